@@ -1,0 +1,67 @@
+"""The full risk assessment of one sampled portfolio, shared by the jobs that need it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lossframe import runtime
+from lossframe.functions.keyed import DEFAULT_SEED
+from lossframe.operators import reports, risk, simulation
+from lossframe.operators.joins import as_scalar
+from lossframe.operators.sampling import PORTFOLIO_SIZE, sample_claims
+from lossframe.sources.artifacts import write_report, write_table
+
+
+def assess_portfolio(
+    scored: DataFrame, folder: str, size: int = PORTFOLIO_SIZE, trials: int = simulation.TRIALS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Fit the error model to all of ``scored``, draw a portfolio from it, simulate that and save the results.
+
+    ``scored`` has id, loss, pred_log and estimate. The result has one row per confidence level, with the risk
+    measures at that level and the figures of the portfolio as a whole.
+    """
+    spark, scored = scored.sparkSession, runtime.checkpoint(scored)
+
+    def save(name: str, table: DataFrame) -> DataFrame:
+        return write_table(table, f"{folder}/{name}")
+
+    errors, portfolio = runtime.concurrently(
+        spark,
+        lambda: simulation.ErrorModel.fit(scored, trials, seed),
+        lambda: runtime.checkpoint(sample_claims(scored, size, seed=seed)),
+    )
+    totals, intervals, sums = runtime.concurrently(
+        spark,
+        lambda: runtime.checkpoint(
+            simulation.totals_by_trial(simulation.simulate_totals(portfolio, errors)).select("trial", "total")
+        ),
+        lambda: save("claim_intervals", risk.assess_intervals(simulation.simulate_intervals(portfolio, errors))),
+        lambda: runtime.checkpoint(risk.portfolio_totals(portfolio)),
+    )
+
+    def summarize() -> DataFrame:
+        figures = {
+            "mu": F.lit(errors.mu),
+            "sigma": F.lit(errors.sigma),
+            "losses": as_scalar(risk.loss_summary(totals)),
+            "coverage": as_scalar(risk.interval_coverage(intervals).select("coverage_pct", "calibrated")),
+        }
+        return sums.withColumns(figures).select("*", "losses.*", "coverage.*").drop("losses", "coverage")
+
+    summary, measures, scenarios, reserves, *_ = runtime.concurrently(
+        spark,
+        lambda: save("summary", summarize()),
+        lambda: save("measures", risk.capital_buffers(risk.tail_value_at_risk(totals), sums.select("point_estimate"))),
+        lambda: save("scenarios", risk.scenario_table(totals, sums)),
+        lambda: save("reserves", risk.reserve_plan(totals, sums)),
+        lambda: save("exceedance", risk.exceedance_curve(totals)),
+        lambda: save("convergence", risk.convergence(totals)),
+        lambda: save("density", risk.loss_density(totals)),
+    )
+    write_report(reports.risk_report(errors, summary, measures, scenarios, reserves), f"{folder}/report.json")
+    return with_summary(measures, summary)
+
+
+def with_summary(measures: DataFrame, summary: DataFrame) -> DataFrame:
+    return measures.drop("point_estimate").withColumn("summary", as_scalar(summary)).select("*", "summary.*").drop("summary")

@@ -1,0 +1,99 @@
+"""Jobs that put the deployed models to work. ``model_dir`` names other saved models to use instead."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lossframe import runtime
+from lossframe.functions.amounts import is_usable, to_dollars
+from lossframe.models import trees
+from lossframe.models.scoring import score_claims
+from lossframe.operators import evaluation, sampling, triage
+from lossframe.plans import inputs
+from lossframe.sources import artifacts
+from lossframe.sources.tables import read_table
+from lossframe.sources.versions import publish
+
+
+def score_open_claims(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Predict and save the dollar size of every open claim, replacing earlier predictions."""
+    with publish(spark, output_dir, "open_predictions") as folder:
+        return artifacts.write_table(_predicted(spark, data_dir, model_dir), f"{folder}/predictions")
+
+
+def score_with_both_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The linear and the tree model's predictions for every open claim, side by side."""
+    folder = model_dir or data_dir
+    (encoder, boosted), linear = runtime.concurrently(
+        spark, lambda: artifacts.load_scorer(spark, folder), lambda: artifacts.load_linear(spark, folder)
+    )
+    encoded = encoder.encode(read_table(spark, data_dir, "open_claims"))
+    logs = encoded.select(
+        "id", linear.log_prediction(encoder).alias("linear_log"), boosted.log_prediction(encoder).alias("boosted_log")
+    )
+    return inputs.one_per_claim(logs).select(
+        "id",
+        "linear_log",
+        to_dollars("linear_log").alias("linear_pred"),
+        "boosted_log",
+        to_dollars("boosted_log").alias("boosted_pred"),
+    )
+
+
+def audit_deployed_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score all settled claims with the tree model, and report its accuracy and the spread of its errors."""
+    scorer = artifacts.load_scorer(spark, model_dir or data_dir)
+    scored = inputs.settled_predictions(read_table(spark, data_dir, "claims"), *scorer)
+    return evaluation.audit(scored.select("loss", "estimate"))
+
+
+def spot_check_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None, n: int = 5) -> DataFrame:
+    """Score a few settled claims drawn at random and grade each prediction, as a quick look at a model."""
+    drawn = sampling.sample_claims(read_table(spark, data_dir, "claims").where(is_usable("loss")), n)
+    scored = score_claims(drawn, *artifacts.load_scorer(spark, model_dir or data_dir), ["id", "loss"])
+    errors = evaluation.prediction_errors(scored.select("id", "loss", F.col("pred").alias("estimate")))
+    return evaluation.grade_predictions(errors)
+
+
+def deployed_feature_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank the tree model's features by mean gain per split, and save the ranking as CSV."""
+    importance = trees.feature_importance(
+        read_table(spark, data_dir, "model_trees"), read_table(spark, data_dir, "model_features")
+    )
+    ranked = runtime.checkpoint(trees.rank_features(importance))
+    with publish(spark, output_dir, "feature_ranking") as folder:
+        artifacts.write_importance(ranked, f"{folder}/importance")
+    return ranked.withColumn("top_ten", F.col("place") <= trees.TOP_FEATURES)
+
+
+def route_claims(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Send every open claim to an adjuster grade and a queue by its predicted size."""
+    return triage.route_claims(_predicted(spark, data_dir, model_dir, "portfolio_id").drop("pred_log"))
+
+
+def fraud_referrals(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The open claims that are both costly and likely to be fraudulent. Only the suspect ones are scored."""
+    suspects = read_table(spark, data_dir, "open_claims").where(triage.is_likely_fraud())
+    scorer = artifacts.load_scorer(spark, model_dir or data_dir)
+    predicted = inputs.open_predictions(suspects, *scorer, ["portfolio_id", "fraud_probability"])
+    return triage.fraud_referrals(predicted).select("id", "portfolio_id", "pred", "fraud_probability")
+
+
+def weekly_work_queue(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Order each week's open claims so that the largest are handled first."""
+    return triage.weekly_work_queue(_predicted(spark, data_dir, model_dir, "reported_at"))
+
+
+def monthly_cashflow(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Expected payouts on open claims by the month in which they were reported."""
+    return triage.monthly_cashflow(_predicted(spark, data_dir, model_dir, "reported_at"))
+
+
+def _predicted(spark: SparkSession, data_dir: str, model_dir: str | None, *keep: str) -> DataFrame:
+    scorer, claims = runtime.concurrently(
+        spark, lambda: artifacts.load_scorer(spark, model_dir or data_dir), lambda: read_table(spark, data_dir, "open_claims")
+    )
+    return inputs.open_predictions(claims, *scorer, keep)

@@ -1,0 +1,49 @@
+"""Exactly-once results from at-least-once input."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from lossframe.kernels.repeats import first_of_each_key
+from lossframe.sources.upserts import KeyedTable
+
+# State grows with the number of messages, so it is kept off the heap unless the session has chosen otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def once(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass each key the first time it is seen.
+
+    There is no watermark: a message or its repeat may be any time late, so every key is remembered. Streaming
+    deduplication shuffles all its input; thinning each batch first keeps a flood of repeats off a single task.
+    """
+    thinned = stream.mapInArrow(partial(first_of_each_key, key=list(key)), stream.schema)
+    return thinned.dropDuplicates(list(key))
+
+
+def start_upserts(figures: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep ``table`` equal to a streaming aggregation. A replayed batch writes the same figures again."""
+    writer = figures.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    return start(figures.sparkSession, writer, checkpoint, every)
+
+
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start or resume a query. It runs a batch at intervals such as '1 minute', or else stops once it has caught up."""
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    defaults = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    try:
+        for name, value in defaults.items():
+            spark.conf.set(name, value)
+        return writer.option("checkpointLocation", checkpoint).start()
+    finally:
+        for name in defaults:
+            spark.conf.unset(name)
