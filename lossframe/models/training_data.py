@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lossframe.functions.amounts import finite
 
 # Below the first number a further task costs more than it saves; above the second it gets too large to cache.
-_MIN_TASK_ROWS = 20_000
+_MIN_TASK_ROWS = 2_500
 _MAX_TASK_ROWS = 1_000_000
 
 
