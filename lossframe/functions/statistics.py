@@ -29,32 +29,34 @@ def percentile_name(pct: float) -> str:
     return f"p{pct:g}".replace(".", "_")
 
 
-def percentile_places(n: Column, pct: float) -> tuple[Column, Column]:
-    """The places, from 1, of the two sorted values around a percentile; equal if it falls on a value.
+def percentile_places(n: str, pct: float) -> tuple[str, str]:
+    """SQL for the places, from 1, of the two sorted values around a percentile; equal if it falls on a value.
 
     Integer arithmetic keeps such a hit exact, which decides whether a total is at or above its Value at Risk.
     """
-    share = _share(pct)
-    steps, whole = (n - 1) * share.numerator, F.lit(share.denominator)
-    return F.call_function("div", steps, whole) + 1, F.call_function("div", steps + whole - 1, whole) + 1
+    steps, whole = _steps(n, pct), _share(pct).denominator
+    return f"({steps} DIV {whole} + 1)", f"(({steps} + {whole - 1}) DIV {whole} + 1)"
 
 
-def interpolated_percentile(n: Column, pct: float, low: Column, high: Column) -> Column:
-    """A percentile of ``n`` values, given the values at its two places."""
-    share = _share(pct)
-    low, high = low.cast("double"), high.cast("double")
-    weight = (n - 1) * share.numerator % share.denominator
-    between = (low * (share.denominator - weight) + high * weight) / share.denominator
-    return F.least(F.greatest(between, low), high)
+def interpolated_percentile(n: str, pct: float, low: str, high: str) -> Column:
+    """A percentile of ``n`` values, given the values at its two places. All three are SQL."""
+    whole = _share(pct).denominator
+    weight = f"double({_steps(n, pct)} % {whole})"
+    between = f"({low} * ({whole} - {weight}) + {high} * {weight}) / {whole}"
+    return F.expr(f"least(greatest({between}, {low}), {high}) AS {percentile_name(pct)}")
 
 
-def sorted_percentile(values: Column, pct: float) -> Column:
-    """A percentile of a sorted, non-empty array."""
-    n = F.size(values).cast("long")
-    around = [F.element_at(values, place.cast("int")) for place in percentile_places(n, pct)]
+def sorted_percentile(values: str, pct: float) -> Column:
+    """A percentile of the sorted, non-empty array in the column ``values``."""
+    n = f"size({values})"
+    around = [f"element_at({values}, int({place}))" for place in percentile_places(n, pct)]
     return interpolated_percentile(n, pct, *around)
 
 
+def _steps(n: str, pct: float) -> str:
+    return f"({n} - 1L) * {_share(pct).numerator}"
+
+
 def _share(pct: float) -> Fraction:
     if not 0 <= pct <= 100:
         raise ValueError(f"A percentile lies between 0 and 100, not at {pct}.")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.linalg import VectorUDT
@@ -38,15 +38,16 @@ class LinearModel:
         return runtime.local_table(spark, self.weights.items(), "term string, weight double")
 
     def log_prediction(self, encoder: Encoder) -> Column:
-        terms = [sql.double(self.weights.get(INTERCEPT, 0.0))]
-        for held, names in (("cats", encoder.categorical), ("conts", encoder.numeric)):
-            terms += [f"{held}[{i}] * {sql.double(self.weights[n])}" for i, n in enumerate(names) if n in self.weights]
-        return F.expr(_balanced_sum(terms))
+        total = sql.double(self.weights.get(INTERCEPT, 0.0))
+        for inputs, names in (("cats", encoder.categorical), ("conts", encoder.numeric)):
+            weights = sql.array((sql.double(self.weights.get(name, 0.0)) for name in names), "DOUBLE")
+            total = f"aggregate(zip_with({inputs}, {weights}, (x, w) -> x * w), {total}, (so_far, term) -> so_far + term)"
+        return F.expr(total)
 
 
 def fit_linear(train: DataFrame, encoder: Encoder) -> LinearModel:
-    """Fit log_loss of encoded claims, with an intercept. Tasks send back sums of products, never rows."""
-    coefficients = _least_squares(as_vectors(train), len(encoder.features))
+    """Fit log_loss of encoded claims, with an intercept. They are read twice, so should be stored."""
+    coefficients = _least_squares(as_vectors(train, encoder), len(encoder.features))
     return LinearModel(dict(zip((INTERCEPT, *encoder.features), coefficients, strict=True)))
 
 
@@ -73,14 +74,10 @@ def fit_one_hot_linear(train: DataFrame, indicators: Indicators) -> DataFrame:
 
 def _least_squares(vectors: DataFrame, width: int) -> list[float]:
     """The intercept and the weights; all 0 if there is nothing to learn from."""
-    vectors = vectors.persist()
-    try:
-        if vectors.count() == 0:
-            return [0.0] * (width + 1)
-        model = LinearRegression(regParam=_RIDGE, maxIter=1_000, tol=1e-12).fit(vectors)
-        return [model.intercept, *model.coefficients.toArray().tolist()]
-    finally:
-        vectors.unpersist()
+    if vectors.select("label").isEmpty():
+        return [0.0] * (width + 1)
+    model = LinearRegression(regParam=_RIDGE, maxIter=1_000, tol=1e-12).fit(vectors)
+    return [model.intercept, *model.coefficients.toArray().tolist()]
 
 
 def _sparse_vectors(train: DataFrame, indicators: Indicators, width: int) -> DataFrame:
@@ -97,11 +94,3 @@ def _sparse_vectors(train: DataFrame, indicators: Indicators, width: int) -> Dat
     rows = train.withColumn("hot", indicators.hot())
     rows.select(fields.alias("features"), F.col("log_loss").alias("label")).write.parquet(path)
     return spark.read.schema(T.StructType().add("features", VectorUDT()).add("label", "double")).parquet(path)
-
-
-def _balanced_sum(terms: Sequence[str]) -> str:
-    """Halving keeps the expression shallow, which the planner's recursion needs for long sums."""
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossframe.functions.amounts import finite
+from lossframe.operators.encoding import Encoder
 
 # Below the first number a further task costs more than it saves; above the second it gets too large to cache.
 _MIN_TASK_ROWS = 2_500
@@ -20,10 +21,11 @@ def with_numbers_filled(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("conts", F.transform("conts", lambda number: F.coalesce(finite(number), F.lit(0.0))))
 
 
-def as_vectors(encoded: DataFrame) -> DataFrame:
+def as_vectors(encoded: DataFrame, encoder: Encoder) -> DataFrame:
     """features and label. Codes enter as plain ordered numbers, ahead of the numeric features."""
-    inputs = F.concat(F.col("cats").cast("array<double>"), "conts")
-    return encoded.select(array_to_vector(inputs).alias("features"), F.col("log_loss").alias("label"))
+    vector = array_to_vector(F.concat(F.col("cats").cast("array<double>"), "conts"))
+    width = {"ml_attr": {"num_attrs": len(encoder.features)}}
+    return encoded.select(vector.alias("features", metadata=width), F.col("log_loss").alias("label"))
 
 
 def in_fixed_order(encoded: DataFrame, n_rows: int, key: str = "id") -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,8 +43,13 @@ class TreeModel:
         As one SQL expression, thousands of splits run no faster and take seconds to plan and compile in
         every query and micro-batch.
         """
-        walk = F.arrow_udf(partial(sum_leaves, self.trees, encoder.features), "double", F.ArrowUDFType.SCALAR)
-        return walk("cats", "conts")
+        trees, features = self.trees, encoder.features
+
+        @F.arrow_udf("double")
+        def walk_trees(cats: pa.Array, conts: pa.Array) -> pa.Array:
+            return sum_leaves(trees, features, cats, conts)
+
+        return walk_trees("cats", "conts")
 
 
 def learning_curve(encoded: DataFrame, encoder: Encoder, model: TreeModel) -> DataFrame:

@@ -1,7 +1,7 @@
 """Turning raw features into model inputs.
 
 Encoded claims carry two lists instead of 130 columns: ``cats`` with the label codes and ``conts`` with the
-numbers, both in the encoder's order. That keeps later plans small and inside whole-stage code generation.
+numbers, both in the encoder's order. That keeps later plans and shuffled rows small.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossframe import runtime
@@ -96,15 +96,15 @@ class Encoder:
         An unseen category, an absent column and a number that is not finite all give 0. With
         ``keep_missing_numbers`` numbers are passed on as they are, except that NaN becomes null.
         """
-        aligned, codes = self.look_up(align_features(df, self.features, keep, absent="string(NULL)"))
-        if keep_missing_numbers:
-            numbers = [f"nanvl(TRY_CAST({sql.identifier(name)} AS DOUBLE), NULL)" for name in self.numeric]
-        else:
-            numbers = [sql.finite(name, otherwise="0D") for name in self.numeric]
-        return aligned.selectExpr(
+        joined, codes = self.look_up(df)
+        present = {name: sql.identifier(name) for name in df.columns}
+        numbers = sql.array((f"TRY_CAST({present.get(name, 'NULL')} AS DOUBLE)" for name in self.numeric), "DOUBLE")
+        cleaned = "nanvl(x, NULL)" if keep_missing_numbers else sql.finite("x", otherwise="0D")
+        # The lambda also keeps this projection out of whole-stage code, where it would be too long to be compiled.
+        return joined.selectExpr(
             *map(sql.identifier, keep),
-            sql.array((f"greatest({code}, 0)" for code in codes.values()), "INT") + " AS cats",
-            sql.array(numbers, "DOUBLE") + " AS conts",
+            sql.array((f"greatest({codes.get(name, 0)}, 0)" for name in self.categorical), "INT") + " AS cats",
+            f"transform({numbers}, x -> {cleaned}) AS conts",
         )
 
     def look_up(self, df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
@@ -137,13 +137,10 @@ def select_features(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     return df.selectExpr(*[sql.identifier(name) for name in df.columns if name in spec.features])
 
 
-def align_features(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ("id",), absent: str = "0") -> DataFrame:
-    """``keep`` and exactly ``features``, in that order. A feature without a column is the SQL value ``absent``."""
-    present = set(df.columns)
-    columns = {name: sql.identifier(name) for name in (*keep, *features)}
-    return df.selectExpr(
-        *[quoted if name in present or name in keep else f"{absent} AS {quoted}" for name, quoted in columns.items()]
-    )
+def align_features(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ("id",)) -> DataFrame:
+    """``keep`` and exactly ``features``, in that order. A feature without a column is 0."""
+    filled = df.withColumns(dict.fromkeys(set(features) - set(df.columns), F.lit(0)))
+    return filled.selectExpr(*map(sql.identifier, (*keep, *features)))
 
 
 def fit_label_encoder(df: DataFrame, spec: FeatureSpec, missing: str | None = MISSING_CATEGORY) -> Encoder:
@@ -219,7 +216,7 @@ def fallback_report(df: DataFrame, encoder: Encoder, key: str = "id") -> DataFra
     return report.withColumn("fallback_pct", percent(F.expr("n_absent + n_unseen + n_missing"), "n_claims"))
 
 
-def _fits_inline(df: DataFrame, n_levels, n_bytes):
+def _fits_inline(df: DataFrame, n_levels: Column, n_bytes: Column) -> Column:
     return (n_levels <= runtime.MAX_INLINE_LEVELS.of(df.sparkSession)) & (n_bytes <= _MAX_INLINE_BYTES)
 
 

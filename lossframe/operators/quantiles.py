@@ -2,70 +2,73 @@
 
 Spark's ``percentile`` gathers all values of a group in one task. Here only groups of a checked size are
 sorted. Otherwise the values are counted in cells, the few cells that hold a wanted place are kept, and those
-are cut finer until they can be sorted. That takes a few scans and shuffles nothing but counts.
+are cut finer until they can be sorted. That takes two scans, which shuffle little more than counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossframe import runtime
+from lossframe.functions import sql_text as sql
 from lossframe.functions.amounts import column
 from lossframe.functions.statistics import interpolated_percentile, percentile_name, percentile_places
 from lossframe.operators.joins import lookup_join, null_safe_join
 
 QUARTILES = (25, 50, 75)
+CELL = "_cell"
 
-_CELLS_PER_DOUBLING = 32
+# The first cells are this many to a unit of ln|value|, which lies within plus or minus _LOG_RANGE for any double.
+_CELLS_PER_LOG_UNIT = 32
+_LOG_RANGE = 750.0
 _CUTS_PER_CELL = 1024
-# Binary exponents of non-zero doubles lie strictly between minus and plus this number.
-_EXPONENT_RANGE = 1100.0
 
 
 def describe(
-    df: DataFrame,
-    value: Column | str,
-    by: Sequence[str] = (),
-    percentiles: Sequence[float] = QUARTILES,
-    large_groups: bool = False,
+    df: DataFrame, value: Column | str, by: Sequence[str] = (), percentiles: Sequence[float] = QUARTILES
 ) -> DataFrame:
     """Per group: n, mean, std_sample, std_population, minimum, maximum and p25, p50, ... of ``value``.
 
     Nulls and NaN are ignored, and a group without other values has no row; without ``by`` there is always
-    one row. ``df`` is read more than once, so checkpoint it if it is costly. ``large_groups`` skips the
-    count of the groups and goes straight to the method that needs no sort.
+    one row. ``df`` is read more than once, so checkpoint it if it is costly.
     """
-    values = df.select(*by, column(value).alias("_value")).where("_value IS NOT NULL AND NOT isnan(_value)")
-    if large_groups or not runtime.groups_fit_a_task(df, by):
-        described = _describe_by_counting(values, by, percentiles)
-    else:
-        described = _describe_by_sorting(values, by, percentiles)
-    squares = F.when(F.col("minimum") == F.col("maximum"), 0.0).otherwise(F.col("_squares"))
-    return described.select(
-        *by,
-        F.coalesce("n", F.lit(0)).alias("n"),
+    if CELL not in df.columns and not runtime.groups_fit_a_task(df, by):
+        df = with_cells(df, value)
+    values = df.withColumn("_value", column(value)).where("_value IS NOT NULL AND NOT isnan(_value)")
+    method = _describe_by_counting if CELL in df.columns else _describe_by_sorting
+    squares = "IF(minimum = maximum, 0D, _squares)"
+    return method(values, by, percentiles).selectExpr(
+        *map(sql.identifier, by),
+        "coalesce(n, 0) AS n",
         "mean",
-        F.sqrt(F.try_divide(squares, F.col("n") - 1)).alias("std_sample"),
-        F.sqrt(F.try_divide(squares, "n")).alias("std_population"),
+        f"sqrt(try_divide({squares}, n - 1)) AS std_sample",
+        f"sqrt(try_divide({squares}, n)) AS std_population",
         "minimum",
         "maximum",
         *map(percentile_name, percentiles),
     )
 
 
+def with_cells(df: DataFrame, value: Column | str) -> DataFrame:
+    """Add :data:`CELL`, a number that never falls as the value rises and needs no knowledge of the values' range.
+
+    Given this column, :func:`describe` takes the groups to be large without counting them.
+    """
+    magnitude = F.least(F.ln(F.abs(column(value).cast("double"))), F.lit(_LOG_RANGE)) + _LOG_RANGE
+    return df.withColumn(CELL, F.floor(F.signum(value) * magnitude * _CELLS_PER_LOG_UNIT))
+
+
 def with_percentiles(df: DataFrame, value: str, by: Sequence[str], percentiles: Sequence[float]) -> DataFrame:
     """Add its group's percentiles to every row. ``value`` must hold neither nulls nor NaN."""
-    names = [percentile_name(pct) for pct in percentiles]
-    if not by or not runtime.groups_fit_a_task(df, by):
-        described = describe(df, value, by, percentiles, large_groups=bool(by))
-        return lookup_join(df, described.select(*by, *names), by)
-    group = Window.partitionBy(*by)
+    if not runtime.groups_fit_a_task(df, by):
+        described = describe(with_cells(df, value), value, by, percentiles)
+        return lookup_join(df, described.select(*by, *map(percentile_name, percentiles)), by)
+    group = f"OVER (PARTITION BY {', '.join(map(sql.identifier, by))})" if by else "OVER ()"
     placed = _placed(df.withColumn("_value", F.col(value)), by)
-    picked = _pick(percentiles, "_value", lambda place: F.col("_place") == place, lambda x: F.max(x).over(group))
-    return placed.select(*df.columns, *picked)
+    return placed.select(*df.columns, *_pick(percentiles, "_value", "{} = _place", group))
 
 
 def _placed(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -74,105 +77,85 @@ def _placed(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.withColumns({"_place": F.row_number().over(ascending), "_n": F.count("*").over(whole)})
 
 
-def _pick(
-    percentiles: Sequence[float], value: str, holds: Callable[[Column], Column], aggregate: Callable = F.max
-) -> list[Column]:
-    """Aggregates that interpolate each percentile between the two rows that hold its places."""
+def _pick(percentiles: Sequence[float], value: str, holds: str, over: str = "") -> list[Column]:
+    """Aggregates that interpolate each percentile between the two rows that, by ``holds``, have its places."""
 
     def percentile(pct: float) -> Column:
-        around = [aggregate(F.when(holds(place), F.col(value))) for place in percentile_places(F.col("_n"), pct)]
-        return interpolated_percentile(aggregate("_n"), pct, *around)
+        around = [f"max(IF({holds.format(place)}, {value}, NULL)) {over}" for place in percentile_places("_n", pct)]
+        return interpolated_percentile(f"max(_n) {over}", pct, *around)
 
-    return [percentile(pct).alias(percentile_name(pct)) for pct in percentiles]
+    return [percentile(pct) for pct in percentiles]
 
 
 def _describe_by_sorting(values: DataFrame, by: Sequence[str], percentiles: Sequence[float]) -> DataFrame:
-    return (
-        _placed(values, by)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("_value").alias("mean"),
-            (F.var_pop("_value") * F.count("*")).alias("_squares"),
-            F.min("_value").alias("minimum"),
-            F.max("_value").alias("maximum"),
-            *_pick(percentiles, "_value", lambda place: F.col("_place") == place),
-        )
+    moments = (
+        "count(*) AS n",
+        "avg(_value) AS mean",
+        "var_pop(_value) * count(*) AS _squares",
+        "min(_value) AS minimum",
+        "max(_value) AS maximum",
     )
+    return _placed(values, by).groupBy(*by).agg(*map(F.expr, moments), *_pick(percentiles, "_value", "{} = _place"))
 
 
 def _describe_by_counting(values: DataFrame, by: Sequence[str], percentiles: Sequence[float]) -> DataFrame:
     """Narrow cells down to single values.
 
     A cell holds the ``_size`` values from ``_low`` to ``_high``, which follow ``_below`` smaller ones in a
-    group of ``_n``. Every cell carries the group's ``_moments`` along, so they cost no scan of their own.
+    group of ``_n``. The first cells also yield the group's moments, so those cost no scan of their own.
     """
+    holds = "{} BETWEEN _below + 1 AND _below + _size"
+    is_wanted = " OR ".join(holds.format(place) for pct in percentiles for place in percentile_places("_n", pct))
+    is_crowded = f"_low < _high AND _size > {runtime.MAX_GROUP_ROWS.of(values.sparkSession)}"
+    even_parts = f"IF(_low < _high, floor((_value - _low) / (_high - _low) * {_CUTS_PER_CELL}), 0)"
 
-    def holds(place: Column) -> Column:
-        return place.between(F.col("_below") + 1, F.col("_below") + F.col("_size"))
-
-    places = [place for pct in percentiles for place in percentile_places(F.col("_n"), pct)]
-    is_wanted = F.array_contains(F.array(*map(holds, places)), True)
-    is_mixed = F.col("_low") < F.col("_high")
-    is_crowded = is_mixed & (F.col("_size") > runtime.MAX_GROUP_ROWS.of(values.sparkSession))
-
-    values = values.withColumn("_cell", _magnitude_cell(F.col("_value")))
     cells = runtime.checkpoint(_first_cells(values, by).where(is_wanted))
+    moments = cells.select(*by, F.col("_n").alias("n"), "mean", "_squares", "minimum", "maximum").distinct()
     while not cells.where(is_crowded).isEmpty():
-        values = _cut(values, cells, by, _linear_cut(F.col("_value"), F.col("_low"), F.col("_high")))
-        values = runtime.checkpoint(values)
-        cells = runtime.checkpoint(_inner_cells(values, cells, by).where(is_wanted))
+        values = runtime.checkpoint(_cut(values, cells, by, even_parts))
+        cells = runtime.checkpoint(_inner_cells(values, by).where(is_wanted))
 
-    single_values = _inner_cells(_cut(values, cells, by, F.col("_value")), cells, by).where(is_wanted)
-    picked = _pick(percentiles, "_low", holds)
-    described = single_values.groupBy(*by).agg(F.max("_n").alias("n"), F.first("_moments").alias("_moments"), *picked)
-    return described.select("*", "_moments.*")
+    single_values = _inner_cells(_cut(values, cells, by, "_value"), by).where(is_wanted)
+    return null_safe_join(single_values.groupBy(*by).agg(*_pick(percentiles, "_low", holds)), moments, by)
 
 
-def _magnitude_cell(value: Column) -> Column:
-    """A cell number that never falls as the value rises, and needs no knowledge of the values' range."""
-    exponent = F.least(F.log2(F.abs(value.cast("double"))), F.lit(_EXPONENT_RANGE))
-    return F.signum(value) * F.floor((exponent + _EXPONENT_RANGE) * _CELLS_PER_DOUBLING)
+def _count_cells(values: DataFrame, by: Sequence[str], *extra: str) -> DataFrame:
+    extent = ("count(*) AS _size", "min(_value) AS _low", "max(_value) AS _high")
+    return values.groupBy(*by, CELL).agg(*map(F.expr, extent + extra))
 
 
-def _linear_cut(value: Column, low: Column, high: Column) -> Column:
-    return F.when(low < high, F.floor((value - low) / (high - low) * _CUTS_PER_CELL)).otherwise(0)
-
-
-def _extent() -> list[Column]:
-    return [F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
-
-
-def _smaller(*within: str) -> Column:
-    before = Window.partitionBy(*within).orderBy("_low").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum("_size").over(before), F.lit(0))
+def _in_lower_cells(*within: str) -> Column:
+    lower = Window.partitionBy(*within).orderBy("_low").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("_size").over(lower), F.lit(0))
 
 
 def _first_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    group = Window.partitionBy(*by)
-    size, mean = F.col("_size"), F.col("_cell_mean")
-    cells = (
-        values.groupBy(*by, "_cell")
-        .agg(*_extent(), F.avg("_value").alias("_cell_mean"), F.var_pop("_value").alias("_cell_variance"))
-        .withColumns({"_n": F.sum(size).over(group), "_sum": F.sum(size * mean).over(group), "_below": _smaller(*by)})
-    )
-    group_mean = F.col("_sum") / F.col("_n")
-    moments = F.struct(
-        group_mean.alias("mean"),
-        F.sum(size * (F.col("_cell_variance") + (mean - group_mean) ** 2)).over(group).alias("_squares"),
-        F.min("_low").over(group).alias("minimum"),
-        F.max("_high").over(group).alias("maximum"),
+    def of_group(aggregate: str) -> Column:
+        return F.expr(aggregate).over(Window.partitionBy(*by))
+
+    return (
+        _count_cells(values, by, "avg(_value) AS _cell_mean", "var_pop(_value) AS _cell_variance")
+        .withColumns(
+            {
+                "_below": _in_lower_cells(*by),
+                "_n": of_group("sum(_size)"),
+                "mean": of_group("sum(_size * _cell_mean)") / of_group("sum(_size)"),
+                "minimum": of_group("min(_low)"),
+                "maximum": of_group("max(_high)"),
+            }
+        )
+        .withColumn("_squares", of_group("sum(_size * (_cell_variance + pow(_cell_mean - mean, 2)))"))
     )
-    return cells.select(*by, "_cell", "_low", "_high", "_size", "_below", "_n", moments.alias("_moments"))
 
 
-def _cut(values: DataFrame, cells: DataFrame, by: Sequence[str], part: Column) -> DataFrame:
-    """Keep the values that lie in ``cells`` and move each to a part of its cell."""
-    inside = lookup_join(values, cells, [*by, "_cell"])
-    return inside.select(*by, "_value", F.struct(F.col("_below").alias("start"), part.alias("part")).alias("_cell"))
+def _cut(values: DataFrame, cells: DataFrame, by: Sequence[str], part: str) -> DataFrame:
+    """Keep the values that lie in ``cells``, and give each a new cell: the ``part`` of the one it was in."""
+    keys = [*by, CELL]
+    inside = lookup_join(values.select(*keys, "_value"), cells, keys)
+    return inside.select(*by, "_value", F.expr(f"struct(_n, _below, {part} AS part) AS {CELL}"))
 
 
-def _inner_cells(values: DataFrame, outer: DataFrame, by: Sequence[str]) -> DataFrame:
-    counted = values.groupBy(*by, "_cell").agg(*_extent()).withColumn("_below", F.col("_cell.start"))
-    located = null_safe_join(counted, outer.select(*by, "_below", "_n", "_moments"), [*by, "_below"])
-    return located.withColumn("_below", F.col("_below") + _smaller(*by, "_below"))
+def _inner_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    start = f"{CELL}._below"
+    placed = {"_n": F.col(f"{CELL}._n"), "_below": F.col(start) + _in_lower_cells(*by, start)}
+    return _count_cells(values, by).withColumns(placed)

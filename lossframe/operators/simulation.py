@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 from statistics import NormalDist
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,12 +20,13 @@ from pyspark.sql import types as T
 from lossframe import runtime
 from lossframe.functions.amounts import to_dollars
 from lossframe.functions.keyed import DEFAULT_SEED, keyed_hash
-from lossframe.functions.statistics import adjusted_skewness, percentile_name, sorted_percentile
+from lossframe.functions.statistics import adjusted_skewness, sorted_percentile
 from lossframe.kernels import draws
 from lossframe.operators.risk import INTERVAL
 
 TRIALS = 10_000
 
+_MIN_DRAWS_PER_TASK = 2_000_000
 _TOTALS = "correlation double, n_claims bigint, totals array<double>"
 
 
@@ -64,10 +66,11 @@ def expand_scenarios(claims: DataFrame, errors: ErrorModel, key: str = "id", kee
 
     This is ``errors.trials`` times the size of ``claims``. Totals and intervals have operators that avoid it.
     """
+    claims = runtime.checkpoint(claims)
     inputs = claims.select(F.struct(*keep, key).alias("claim"), *errors.inputs([key]))
     schema = T.StructType([inputs.schema["claim"]]).add("trial", "long").add("amount", "double")
     return (
-        inputs.repartition(runtime.task_count(claims.sparkSession), "stream")
+        inputs.repartition(_tasks(claims, errors), "stream")
         .mapInArrow(partial(draws.scenario_rows, sigma=errors.sigma, trials=errors.trials), schema)
         .select("claim.*", "trial", "amount")
     )
@@ -89,7 +92,8 @@ def simulate_totals(
     if not all(0 <= correlation <= 1 for correlation in correlations):
         raise ValueError(f"Correlations must lie between 0 and 1: {correlations}.")
     group = F.struct(*by) if by else F.struct(F.lit(0).alias("_book"))
-    inputs = runtime.checkpoint(claims).select(group.alias("group"), *errors.inputs(key))
+    claims = runtime.checkpoint(claims)
+    inputs = claims.select(group.alias("group"), *errors.inputs(key))
     schema = T.StructType([inputs.schema["group"], *T.StructType.fromDDL(_TOTALS)])
     add_up = partial(
         draws.partial_totals,
@@ -99,7 +103,7 @@ def simulate_totals(
         shared_stream=errors.seed,
     )
     return (
-        inputs.repartitionByRange(runtime.task_count(claims.sparkSession), "group", "stream")
+        inputs.repartitionByRange(_tasks(claims, errors), "group", "stream")
         .sortWithinPartitions("group", "stream")
         .mapInArrow(add_up, schema)
         .groupBy("group", "correlation")
@@ -117,19 +121,24 @@ def totals_by_trial(simulated: DataFrame) -> DataFrame:
 
 def summarize_totals(simulated: DataFrame, percentiles: Sequence[float]) -> DataFrame:
     """Replace the array of totals with mean_total and its percentiles, without a shuffle."""
-    totals = F.col("totals")
-    mean = F.aggregate(totals, F.lit(0.0), lambda so_far, total: so_far + total) / F.size(totals)
-    picked = {percentile_name(pct): sorted_percentile(totals, pct) for pct in percentiles}
-    return simulated.withColumn("totals", F.sort_array(totals)).withColumns({"mean_total": mean, **picked}).drop("totals")
+    mean = F.expr("aggregate(totals, 0D, (so_far, total) -> so_far + total) / size(totals) AS mean_total")
+    ordered = simulated.withColumn("totals", F.sort_array("totals"))
+    return ordered.select("*", mean, *[sorted_percentile("totals", pct) for pct in percentiles]).drop("totals")
 
 
 def simulate_intervals(
     claims: DataFrame, errors: ErrorModel, key: str = "id", bounds: Sequence[float] = INTERVAL
 ) -> DataFrame:
     """Add ci_low and ci_high, two percentiles of each claim's own draws."""
-    percentiles = partial(draws.loss_percentiles, sigma=errors.sigma, trials=errors.trials, percentiles=list(bounds))
-    interval = F.arrow_udf(percentiles, "array<double>", F.ArrowUDFType.SCALAR)(*errors.inputs([key]))
-    shared = claims.repartition(runtime.task_count(claims.sparkSession), key)
+    sigma, trials = errors.sigma, errors.trials
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def loss_percentiles(streams: pa.Array, centers: pa.Array) -> pa.Array:
+        return draws.loss_percentiles(streams, centers, sigma, trials, bounds)
+
+    interval = loss_percentiles(*errors.inputs([key]))
+    claims = runtime.checkpoint(claims)
+    shared = claims.repartition(_tasks(claims, errors), key)
     return shared.withColumns({"ci_low": interval[0], "ci_high": interval[1]})
 
 
@@ -140,3 +149,9 @@ def normal_intervals(claims: DataFrame, errors: ErrorModel, bounds: Sequence[flo
     return claims.withColumns(
         {name: F.greatest(to_dollars(F.col("pred_log") + shift), F.lit(0.0)) for name, shift in shifts.items()}
     )
+
+
+def _tasks(claims: DataFrame, errors: ErrorModel) -> int:
+    """Sized by the draws to be made: the claims are so few bytes that Spark would give them to one task."""
+    n_draws = runtime.measured_size(claims).rows * errors.trials
+    return runtime.task_count(claims.sparkSession, useful=n_draws / _MIN_DRAWS_PER_TASK)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossframe import runtime
@@ -75,7 +75,7 @@ def mix_stress(
     totals = runtime.checkpoint(totals_by_trial(shared).groupBy("mix", "trial").agg(F.sum("total").alias("total")))
     plans = risk.reserve_plan(totals, composition, ["mix"]).select("mix", "reserve", "regulatory_capital", "stress_loss")
 
-    def change(figure: str):
+    def change(figure: str) -> Column:
         current = F.max(F.when(F.col("mix") == CURRENT_MIX, F.col(figure))).over(Window.partitionBy())
         return percent(F.col(figure) - current, current)
 

@@ -22,6 +22,15 @@ def prepare_claims(spark: SparkSession, data_dir: str, output_dir: str | None =
     return run.splits().select("id", "split", "cats", "conts", "log_loss")
 
 
+def export_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the train and test sets as headed CSV with a column per feature, for other tools, and read them back."""
+    run = ModelRun(spark, output_dir)
+    encoder = artifacts.load_encoder(spark, run.prepare(data_dir).path)
+    with publish(spark, output_dir, "csv_splits") as folder:
+        artifacts.write_splits(encoder.unpack(run.splits().drop("loss")), f"{folder}/splits", format="csv")
+    return artifacts.read_splits(spark, f"{folder}/splits", format="csv")
+
+
 def preprocessing_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write, and read back, the JSON report of feature counts, split sizes and target statistics."""
     spec = feature_roles(read_table(spark, data_dir, "claims"))
@@ -45,6 +54,13 @@ def encode_open_claims(spark: SparkSession, data_dir: str, model_dir: str | None
     return encoder.encode(read_table(spark, data_dir, "open_claims")).dropDuplicates(["id"])
 
 
+def align_open_claims(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Open claims with one column per model feature, in training order: codes for categories, 0 if absent."""
+    encoder = artifacts.load_encoder(spark, model_dir or data_dir)
+    coded = encoding.apply_label_encoder(read_table(spark, data_dir, "open_claims"), encoder)
+    return encoding.align_features(coded, encoder.features).distinct()
+
+
 def encoding_fallback_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per feature, how many open claims silently get the default input at scoring, and why."""
     encoder = artifacts.load_encoder(spark, model_dir or data_dir)

@@ -11,6 +11,7 @@ from lossframe import runtime
 from lossframe.functions.statistics import percentile_name
 from lossframe.operators import risk, simulation, stress
 from lossframe.operators.joins import null_safe_join
+from lossframe.operators.sampling import sample_claims
 from lossframe.operators.simulation import ErrorModel
 from lossframe.plans import inputs
 from lossframe.plans.assessment import assess_portfolio
@@ -23,15 +24,21 @@ def portfolio_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Value at Risk of a random 1,000-claim portfolio under the deployed model; saves reserves, curves and a report."""
-    scorer = artifacts.load_scorer(spark, model_dir or data_dir)
-    with publish(spark, output_dir, "portfolio_risk") as folder:
-        assessed = assess_portfolio(inputs.settled_predictions(read_table(spark, data_dir, "claims"), *scorer), folder)
+    assessed, folder = _assess(spark, data_dir, output_dir, model_dir)
     members = spark.read.schema("id bigint").parquet(f"{folder}/claim_intervals")
     claim_ids = members.agg(F.sort_array(F.collect_list("id"))).scalar().alias("claim_ids")
     figures = ["point_estimate", "actual_total", "mean_total", "value_at_risk", "tail_var", "buffer_pct", "coverage_pct"]
     return assessed.select("confidence", "mu", "sigma", claim_ids, *figures)
 
 
+def risk_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """The nested report of the same assessment: configuration, summary, risk measures, coverage and scenarios."""
+    _, folder = _assess(spark, data_dir, output_dir, model_dir)
+    return artifacts.read_report(spark, f"{folder}/report.json")
+
+
 def open_portfolio_reserves(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every portfolio's reserve and capital for its open claims, from the deployed model's errors on settled ones."""
     by, levels = ["portfolio_id"], [risk.RESERVE_LEVEL, risk.CAPITAL_LEVEL]
@@ -63,6 +70,14 @@ def book_loss_distribution(spark: SparkSession, data_dir: str, output_dir: str |
         return artifacts.write_table(totals.select("trial", "n_claims", "total"), f"{folder}/totals")
 
 
+def sampled_portfolio_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save every simulated outcome of each claim of a random held-out portfolio, and add them up by trial."""
+    book = inputs.candidate_book(spark, data_dir)
+    outcomes = simulation.expand_scenarios(sample_claims(book), ErrorModel.fit(book))
+    with publish(spark, output_dir, "portfolio_outcomes") as folder:
+        return risk.trial_totals(artifacts.write_table(outcomes, f"{folder}/outcomes"))
+
+
 def book_claim_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 90% interval for every held-out claim, straight from the candidate's Normal error model."""
     book = inputs.candidate_book(spark, data_dir)
@@ -86,6 +101,13 @@ def correlated_book_risk(spark: SparkSession, data_dir: str, correlation_pcts: S
     )
 
 
+def _assess(spark: SparkSession, data_dir: str, output_dir: str | None, model_dir: str | None) -> tuple[DataFrame, str]:
+    scorer = artifacts.load_scorer(spark, model_dir or data_dir)
+    scored = inputs.settled_predictions(read_table(spark, data_dir, "claims"), *scorer)
+    with publish(spark, output_dir, "portfolio_risk") as folder:
+        return assess_portfolio(scored, folder), folder
+
+
 def _open_book(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[DataFrame, ErrorModel]:
     """The predictions for the open claims, and the error that the same model makes on settled claims."""
     scorer = artifacts.load_scorer(spark, model_dir or data_dir)

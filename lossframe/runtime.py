@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -103,22 +104,21 @@ def groups_fit_a_task(df: DataFrame, by: Sequence[str]) -> bool:
     return sizes.where(F.col("_rows") > MAX_GROUP_ROWS.of(df.sparkSession)).isEmpty()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for a shuffle that adaptive execution must not merge."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, useful: float = math.inf) -> int:
+    """How many tasks to use for a shuffle that adaptive execution must not merge; no more than are ``useful``."""
+    available = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(min(available, useful)), 1)
 
 
-def is_narrow_scan(df: DataFrame) -> bool:
-    """Whether ``df`` reads too few Parquet row groups to give every core one. Never true of a large table."""
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Share a scan among all cores ahead of costly per-row work, if it has too few row groups to give each one.
+
+    A large table, or one of many files, is left where it is.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate < cores * _ROW_GROUP_BYTES and 0 < len(df.inputFiles()) < cores
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Share a narrow scan among all cores ahead of costly per-row work; leave any other input in place."""
-    if is_narrow_scan(df):
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    if estimate < cores * _ROW_GROUP_BYTES and 0 < len(df.inputFiles()) < cores:
+        return df.repartition(cores, *keys)
     return df
 
 

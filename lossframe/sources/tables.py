@@ -1,13 +1,16 @@
-"""The input tables: one Parquet file or folder, ``<name>.parquet``, for each in a data folder."""
+"""The input tables: one Parquet file or folder, ``<name>.parquet``, for each in a data folder.
+
+Times are read without a zone and mean UTC, whatever the session's zone is.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossframe.functions.sql_text import identifier
 from lossframe.models.trees import NODE_SCHEMA
 
-# Tables with a fixed layout. Times are read without a zone and mean UTC, whatever the session's zone is.
-# The two tables of features, claims and open_claims, bring their own columns.
+# The tables with a fixed layout. The two tables of features, claims and open_claims, bring their own columns.
 SCHEMAS = {
     "claim_file_lines": "file_id bigint, line_no bigint, delivered_at timestamp_ntz, raw_line string",
     "score_requests": (
@@ -30,8 +33,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if name in SCHEMAS:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    table = spark.read.parquet(path)
+    if "timestamp" not in dict(table.dtypes).values():
+        return table
+    without_zone = [(column, "timestamp_ntz" if kind == "timestamp" else kind) for column, kind in table.dtypes]
+    return spark.read.schema(", ".join(f"{identifier(column)} {kind}" for column, kind in without_zone)).parquet(path)
 
 
 def read_losses(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +22,12 @@ def score_requests(requests: DataFrame, encoder: Encoder, model: SeverityModel,
     A payload is valid if it is one well-formed JSON object. A member that is absent, null or of the wrong JSON
     type gives the input 0.
     """
-    parse = F.arrow_udf(
-        partial(read_features, categorical=encoder.categorical, numeric=encoder.numeric),
-        "struct<cats: array<string>, conts: array<double>>",
-        F.ArrowUDFType.SCALAR,
-    )
+    categorical, numeric = encoder.categorical, encoder.numeric
+
+    @F.arrow_udf("struct<cats: array<string>, conts: array<double>>")
+    def parse(payloads: pa.Array) -> pa.Array:
+        return read_features(payloads, categorical, numeric)
+
     columns = ["request_id", *keep]
     parsed = once(requests.select(*columns, "payload"), ["request_id"]).withColumn("features", parse("payload"))
     claims = parsed.select(
