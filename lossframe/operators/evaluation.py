@@ -94,8 +94,11 @@ def residual_stats(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def error_quantiles(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean and exact quartiles of the absolute error, and the median of the n_pct percentage errors."""
     scored = runtime.checkpoint(scored)
-    dollars = describe(scored, F.abs(residual()), by).selectExpr(*by, "n", "mean AS mean_error", "p25", "p50", "p75")
-    percentages = describe(scored, pct_error(), by, [50]).selectExpr(*by, "n AS n_pct", "p50 AS median_pct_error")
+    dollars, percentages = runtime.concurrently(
+        scored.sparkSession,
+        lambda: describe(scored, F.abs(residual()), by).selectExpr(*by, "n", "mean AS mean_error", "p25", "p50", "p75"),
+        lambda: describe(scored, pct_error(), by, [50]).selectExpr(*by, "n AS n_pct", "p50 AS median_pct_error"),
+    )
     return null_safe_join(dollars, percentages, by)
 
 
@@ -148,12 +151,11 @@ def residuals_by_predicted_size(scored: DataFrame, by: Sequence[str] = (), key:
     )
 
 
-def errors_by_category(claims: DataFrame, estimates: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
-    """Error and bias of ``estimates``, one per claim, for every level, null included, of the given columns."""
-    scored = runtime.spread(claims.join(estimates, key), key)
+def errors_by_category(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Error and bias for every level, null included, of the given columns of ``scored``."""
     errors = scored.withColumns({"residual": residual(), "log_residual": log_residual()})
     by_level = (
-        wide.melt_categories(errors, columns, ["residual", "log_residual"], rescan=False)
+        wide.melt_categories(errors, columns, ["residual", "log_residual"])
         .groupBy("column_no", "category")
         .agg(
             F.count("*").alias("n"),

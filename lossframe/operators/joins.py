@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossframe import runtime
+from lossframe.functions.sql_text import identifier
 
 # How many of the most frequent keys are salted. Any other key holds less than 1/10,000 of the rows.
 _SALTED_KEYS = 10_000
@@ -33,7 +34,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if not keys:
         return lookup_join(left, right, keys)
     renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    equals = {key: "<=>" if left.schema[key].nullable else "=" for key in keys}
+    same = [F.expr(f"{identifier(key)} {equals[key]} {identifier(other)}") for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 

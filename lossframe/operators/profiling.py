@@ -106,7 +106,7 @@ def target_by_category(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The finite target described for every level, null included, of every categorical feature."""
     claims = with_cells(df.where(is_finite(spec.target)), spec.target)
     melted = wide.melt_categories(claims, spec.categorical, [spec.target, CELL])
-    described = describe(melted, spec.target, ["column_no", "category"], [50])
+    described = describe(melted, spec.target, ["column_no", "category"], [50], small_groups=False)
     return wide.name_columns(described, spec.categorical).selectExpr(
         "column_name", "category", "n", "mean", "std_sample AS std", "minimum", "p50", "maximum"
     )

@@ -23,22 +23,27 @@ CELL = "_cell"
 
 # The first cells are this many to a unit of ln|value|, which lies within plus or minus _LOG_RANGE for any double.
 _CELLS_PER_LOG_UNIT = 32
-_LOG_RANGE = 750.0
+_LOG_RANGE = 750
 _CUTS_PER_CELL = 1024
 
 
 def describe(
-    df: DataFrame, value: Column | str, by: Sequence[str] = (), percentiles: Sequence[float] = QUARTILES
+    df: DataFrame,
+    value: Column | str,
+    by: Sequence[str] = (),
+    percentiles: Sequence[float] = QUARTILES,
+    small_groups: bool | None = None,
 ) -> DataFrame:
     """Per group: n, mean, std_sample, std_population, minimum, maximum and p25, p50, ... of ``value``.
 
     Nulls and NaN are ignored, and a group without other values has no row; without ``by`` there is always
-    one row. ``df`` is read more than once, so checkpoint it if it is costly.
+    one row. ``small_groups`` says whether every group fits a task, and saves counting them. Unless it is True,
+    ``df`` is read more than once, so checkpoint it if it is costly.
     """
-    if CELL not in df.columns and not runtime.groups_fit_a_task(df, by):
-        df = with_cells(df, value)
+    if small_groups is None:
+        small_groups = runtime.groups_fit_a_task(df, by)
     values = df.withColumn("_value", column(value)).where("_value IS NOT NULL AND NOT isnan(_value)")
-    method = _describe_by_counting if CELL in df.columns else _describe_by_sorting
+    method = _describe_by_sorting if small_groups else _describe_by_counting
     squares = "IF(minimum = maximum, 0D, _squares)"
     return method(values, by, percentiles).selectExpr(
         *map(sql.identifier, by),
@@ -52,19 +57,20 @@ def describe(
     )
 
 
-def with_cells(df: DataFrame, value: Column | str) -> DataFrame:
+def with_cells(df: DataFrame, value: str) -> DataFrame:
     """Add :data:`CELL`, a number that never falls as the value rises and needs no knowledge of the values' range.
 
-    Given this column, :func:`describe` takes the groups to be large without counting them.
+    :func:`describe` does so itself. Doing it earlier pays if each row is about to be repeated for many groups.
     """
-    magnitude = F.least(F.ln(F.abs(column(value).cast("double"))), F.lit(_LOG_RANGE)) + _LOG_RANGE
-    return df.withColumn(CELL, F.floor(F.signum(value) * magnitude * _CELLS_PER_LOG_UNIT))
+    x = f"double({sql.identifier(value)})"
+    cell = f"floor(signum({x}) * (least(ln(abs({x})), {_LOG_RANGE}) + {_LOG_RANGE}) * {_CELLS_PER_LOG_UNIT})"
+    return df if CELL in df.columns else df.withColumn(CELL, F.expr(f"coalesce({cell}, 0)"))
 
 
 def with_percentiles(df: DataFrame, value: str, by: Sequence[str], percentiles: Sequence[float]) -> DataFrame:
     """Add its group's percentiles to every row. ``value`` must hold neither nulls nor NaN."""
     if not runtime.groups_fit_a_task(df, by):
-        described = describe(with_cells(df, value), value, by, percentiles)
+        described = describe(df, value, by, percentiles, small_groups=False)
         return lookup_join(df, described.select(*by, *map(percentile_name, percentiles)), by)
     group = f"OVER (PARTITION BY {', '.join(map(sql.identifier, by))})" if by else "OVER ()"
     placed = _placed(df.withColumn("_value", F.col(value)), by)
@@ -109,6 +115,7 @@ def _describe_by_counting(values: DataFrame, by: Sequence[str], percentiles: Seq
     is_crowded = f"_low < _high AND _size > {runtime.MAX_GROUP_ROWS.of(values.sparkSession)}"
     even_parts = f"IF(_low < _high, floor((_value - _low) / (_high - _low) * {_CUTS_PER_CELL}), 0)"
 
+    values = with_cells(values, "_value")
     cells = runtime.checkpoint(_first_cells(values, by).where(is_wanted))
     moments = cells.select(*by, F.col("_n").alias("n"), "mean", "_squares", "minimum", "maximum").distinct()
     while not cells.where(is_crowded).isEmpty():

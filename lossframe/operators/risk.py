@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossframe import runtime
 from lossframe.functions.amounts import percent
 from lossframe.functions.statistics import percentile_name
 from lossframe.operators.histograms import histogram
@@ -216,10 +217,13 @@ def loss_density(totals: DataFrame, by: Sequence[str] = (), bins: int = 80) -> D
     return histogram(totals, "total", bins, by, density=True)
 
 
-def claim_intervals(scenarios: DataFrame, claim: Sequence[str] = ("id",), bounds: Sequence[float] = INTERVAL) -> DataFrame:
-    """Per claim: n_trials, and two percentiles of its amounts as ci_low and ci_high."""
+def claim_intervals(draws: DataFrame, claim: Sequence[str] = ("id",), bounds: Sequence[float] = INTERVAL) -> DataFrame:
+    """Per claim: n_trials, and two percentiles of its amounts as ci_low and ci_high. Cleans ``draws`` itself."""
+    small_groups = runtime.groups_fit_a_task(draws, claim)
+    # If no claim has very many rows, one shuffle serves both to merge the copies and to sort.
+    scenarios = clean_scenarios(draws.repartition(*claim)) if small_groups else runtime.checkpoint(clean_scenarios(draws))
     low, high = bounds
-    return describe(scenarios, "amount", claim, bounds).select(
+    return describe(scenarios, "amount", claim, bounds, small_groups).select(
         *claim, F.col("n").alias("n_trials"), _at(low).alias("ci_low"), _at(high).alias("ci_high")
     )
 

@@ -102,8 +102,9 @@ def simulate_totals(
         correlations=[float(correlation) for correlation in correlations],
         shared_stream=errors.seed,
     )
+    deal_out = inputs.repartitionByRange if by else inputs.repartition
     return (
-        inputs.repartitionByRange(_tasks(claims, errors), "group", "stream")
+        deal_out(_tasks(claims, errors), "group", "stream")
         .sortWithinPartitions("group", "stream")
         .mapInArrow(add_up, schema)
         .groupBy("group", "correlation")

@@ -88,7 +88,7 @@ def errors_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category levels on which the candidate is biased or inaccurate."""
     claims = read_table(spark, data_dir, "claims").where(is_usable("loss"))
     estimates = inputs.candidate_estimates(inputs.held_out_estimates(spark, data_dir))
-    return evaluation.errors_by_category(claims, estimates, feature_roles(claims).categorical)
+    return evaluation.errors_by_category(claims.join(estimates, "id"), feature_roles(claims).categorical)
 
 
 def overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def open_predictions(claims: DataFrame, encoder: Encoder, model: SeverityModel,
 
     Copies are merged after scoring, when a row has a few columns rather than all its features.
     """
-    predicted = score_claims(claims, encoder, model, ["id", *keep]).drop("pred")
+    predicted = score_claims(runtime.spread(claims), encoder, model, ["id", *keep]).drop("pred")
     return one_per_claim(predicted).withColumn("pred", to_dollars("pred_log"))
 
 

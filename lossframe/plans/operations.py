@@ -30,7 +30,7 @@ def score_with_both_models(spark: SparkSession, data_dir: str, model_dir: str |
     (encoder, boosted), linear = runtime.concurrently(
         spark, lambda: artifacts.load_scorer(spark, folder), lambda: artifacts.load_linear(spark, folder)
     )
-    encoded = encoder.encode(read_table(spark, data_dir, "open_claims"))
+    encoded = encoder.encode(runtime.spread(read_table(spark, data_dir, "open_claims")))
     logs = encoded.select(
         "id", linear.log_prediction(encoder).alias("linear_log"), boosted.log_prediction(encoder).alias("boosted_log")
     )

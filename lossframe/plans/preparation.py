@@ -51,20 +51,20 @@ def label_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None
 def encode_open_claims(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Encode open claims with the saved encoders, aligned to the layout of the settled claims."""
     encoder = artifacts.load_encoder(spark, model_dir or data_dir).arranged(CLAIM_LAYOUT)
-    return encoder.encode(read_table(spark, data_dir, "open_claims")).dropDuplicates(["id"])
+    return encoder.encode(_open_claims(spark, data_dir)).dropDuplicates(["id"])
 
 
 def align_open_claims(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Open claims with one column per model feature, in training order: codes for categories, 0 if absent."""
     encoder = artifacts.load_encoder(spark, model_dir or data_dir)
-    coded = encoding.apply_label_encoder(read_table(spark, data_dir, "open_claims"), encoder)
+    coded = encoding.apply_label_encoder(_open_claims(spark, data_dir), encoder)
     return encoding.align_features(coded, encoder.features).distinct()
 
 
 def encoding_fallback_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per feature, how many open claims silently get the default input at scoring, and why."""
     encoder = artifacts.load_encoder(spark, model_dir or data_dir)
-    return encoding.fallback_report(read_table(spark, data_dir, "open_claims"), encoder)
+    return encoding.fallback_report(_open_claims(spark, data_dir), encoder)
 
 
 def one_hot_claims(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,3 +99,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 1,000 of the candidate's held-out claims without replacement, repeatably."""
     return sampling.sample_claims(inputs.candidate_book(spark, data_dir)).select("id", "estimate", "loss")
+
+
+def _open_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runtime.spread(read_table(spark, data_dir, "open_claims"))

@@ -94,6 +94,5 @@ def _point_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    scenarios = runtime.checkpoint(risk.clean_scenarios(_draws(spark, data_dir)).drop("trial"))
     losses = read_losses(spark, data_dir).where(is_usable("loss"))
-    return risk.claim_intervals(scenarios, [*_PORTFOLIO, "id"]).join(losses, "id", "left")
+    return risk.claim_intervals(_draws(spark, data_dir), [*_PORTFOLIO, "id"]).join(losses, "id", "left")

@@ -35,6 +35,7 @@ MAX_BROADCAST_BYTES = Limit("spark.lossframe.maxBroadcastBytes", 32 << 20)
 MAX_INLINE_LEVELS = Limit("spark.lossframe.maxInlineLevels", 1_000)
 
 _ROW_GROUP_BYTES = 128 << 20
+_MIN_TASK_BYTES = 128 << 10
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -110,15 +111,17 @@ def task_count(spark: SparkSession, useful: float = math.inf) -> int:
     return max(math.ceil(min(available, useful)), 1)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan among all cores ahead of costly per-row work, if it has too few row groups to give each one.
+def spread(df: DataFrame, *unique_key: str) -> DataFrame:
+    """Share a scan among the cores ahead of costly per-row work, if it has too few row groups to give each one.
 
-    A large table, or one of many files, is left where it is.
+    A large table, or one of many files, is left where it is. Naming a key saves the sort that dealing rows
+    out in turn needs in order to be repeatable.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate < cores * _ROW_GROUP_BYTES and 0 < len(df.inputFiles()) < cores:
-        return df.repartition(cores, *keys)
+    estimate = int(str(df._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
+    tasks = min(cores, estimate // _MIN_TASK_BYTES)
+    if estimate < cores * _ROW_GROUP_BYTES and 0 < len(df.inputFiles()) < tasks:
+        return df.repartition(tasks, *unique_key)
     return df
 
 

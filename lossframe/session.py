@@ -6,11 +6,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": False,
+    "spark.ui.showConsoleProgress": False,
+    # Spark then removes a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+    # The scans of a wide table's column groups are alike and can then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": False,
+    # Recording the Python call site costs milliseconds for every column operation.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
     """Leaves the master and the resources to spark-submit unless they are given."""
     builder = SparkSession.builder.appName("lossframe")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": False, "spark.ui.showConsoleProgress": False}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

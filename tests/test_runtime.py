@@ -26,13 +26,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         runtime.shared_folder(cluster)
 
 
-def test_only_a_scan_of_few_files_is_spread(spark, tmp_path):
+def test_only_a_sizeable_scan_of_few_files_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
-    for name, files in (("one", 1), ("many", cores)):
-        spark.range(10 * cores, numPartitions=files).write.parquet(str(tmp_path / name))
-    many = spark.read.parquet(str(tmp_path / "many"))
-    assert runtime.spread(many, "id") is many
-    assert runtime.spread(spark.read.parquet(str(tmp_path / "one")), "id").rdd.getNumPartitions() == cores
+
+    def scan(rows, files):
+        path = f"{tmp_path}/{rows}-in-{files}"
+        spark.range(rows, numPartitions=files).withColumn("noise", F.rand(1)).write.parquet(path)
+        return spark.read.parquet(path)
+
+    for left_alone in (scan(10, 1), scan(20_000 * cores, cores + 1)):
+        assert runtime.spread(left_alone, "id") is left_alone
+    assert runtime.spread(scan(20_000 * cores, 1), "id").rdd.getNumPartitions() == cores
 
 
 def test_an_oversized_parameter_table_is_refused_rather_than_cut(spark):
