@@ -13,7 +13,7 @@ from lossframe.plans import (
     accuracy,
     exploration,
     ingestion,
-    operations,
+    predictions,
     preparation,
     reserving,
     scenarios,
@@ -22,7 +22,7 @@ from lossframe.plans import (
 )
 from lossframe.session import build_session
 
-_AREAS = (ingestion, exploration, preparation, training, accuracy, operations, scenarios, reserving, streams)
+_AREAS = (ingestion, exploration, preparation, training, accuracy, predictions, scenarios, reserving, streams)
 
 _FOLDER_OPTIONS = {
     "output_dir": "where the job keeps what it saves; give the same folder again to resume or update",

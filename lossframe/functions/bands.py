@@ -15,7 +15,8 @@ GRADE_EDGES = (20, 40, 60)
 # Lower edges, in dollars, of the buckets of absolute error.
 ERROR_EDGES = (0, 1_000, 2_000, 5_000, 10_000)
 
-# Predicted dollars below which a claim is of low severity, and above which it is of high severity.
+# Classes of claim size, and the predicted dollars that bound the middle one.
+SEVERITIES = ("low", "medium", "high")
 LOW_SEVERITY_BELOW = 2_000
 HIGH_SEVERITY_ABOVE = 10_000
 
@@ -51,6 +52,5 @@ def error_bucket_labels(edges: Sequence[float] = ERROR_EDGES) -> list[str]:
 
 
 def severity(predicted: Column) -> Column:
-    return (
-        F.when(predicted < LOW_SEVERITY_BELOW, "low").when(predicted > HIGH_SEVERITY_ABOVE, "high").otherwise("medium")
-    )
+    low, medium, high = SEVERITIES
+    return F.when(predicted < LOW_SEVERITY_BELOW, low).when(predicted > HIGH_SEVERITY_ABOVE, high).otherwise(medium)

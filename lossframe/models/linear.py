@@ -41,7 +41,8 @@ class LinearModel:
         total = sql.double(self.weights.get(INTERCEPT, 0.0))
         for inputs, names in (("cats", encoder.categorical), ("conts", encoder.numeric)):
             weights = sql.array((sql.double(self.weights.get(name, 0.0)) for name in names), "DOUBLE")
-            total = f"aggregate(zip_with({inputs}, {weights}, (x, w) -> x * w), {total}, (so_far, term) -> so_far + term)"
+            terms = f"zip_with({inputs}, {weights}, (x, weight) -> x * weight)"
+            total = f"aggregate({terms}, {total}, (so_far, term) -> so_far + term)"
         return F.expr(total)
 
 
@@ -62,14 +63,12 @@ def fit_one_hot_linear(train: DataFrame, indicators: Indicators) -> DataFrame:
         raise ValueError(f"{width} indicators are too many for one model; leave out the columns that identify claims.")
     intercept, *weights = _least_squares(_sparse_vectors(train, indicators, width), width)
 
-    plain = zip((INTERCEPT, *numeric), (intercept, *weights[indicators.count :]))
-    numbered = runtime.local_table(spark, enumerate(weights[: indicators.count]), "indicator_no int, coefficient double")
-    return (
-        indicators.table()
-        .join(numbered, "indicator_no")
-        .drop("indicator_no")
-        .unionByName(runtime.local_table(spark, plain, "column_name string, coefficient double"), True)
-    )
+    by_number = enumerate(weights[: indicators.count])
+    by_name = zip((INTERCEPT, *numeric), (intercept, *weights[indicators.count :]))
+    categories = runtime.local_table(spark, by_number, "indicator_no int, coefficient double")
+    others = runtime.local_table(spark, by_name, "column_name string, coefficient double")
+    named = indicators.table().join(categories, "indicator_no").drop("indicator_no")
+    return named.unionByName(others, allowMissingColumns=True)
 
 
 def _least_squares(vectors: DataFrame, width: int) -> list[float]:

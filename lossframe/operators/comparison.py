@@ -18,6 +18,8 @@ CLAIMS_PER_YEAR = 100_000
 OVERFIT_GRADES = ("minimal", "slight", "significant")
 OVERFIT_EDGES = (0.05, 0.1)
 
+_MODELS = ("baseline", "candidate")
+
 
 def overfit_check(
     metrics: DataFrame,
@@ -39,7 +41,10 @@ def overfit_check(
         .agg(on("train"), on("test"))
         .where("train IS NOT NULL AND test IS NOT NULL")
         .selectExpr(
-            *by, "test.mae - train.mae AS mae_diff", "test.rmse - train.rmse AS rmse_diff", "train.r2 - test.r2 AS r2_diff"
+            *by,
+            "test.mae - train.mae AS mae_diff",
+            "test.rmse - train.rmse AS rmse_diff",
+            "train.r2 - test.r2 AS r2_diff",
         )
     )
     outcome = (
@@ -89,7 +94,7 @@ def paired_residuals(paired: DataFrame) -> DataFrame:
         .otherwise("tie")
     )
     columns = {"baseline_residual": baseline, "candidate_residual": candidate, "closer": closer}
-    return paired.withColumns(columns).drop("baseline", "candidate")
+    return paired.withColumns(columns).drop(*_MODELS)
 
 
 def compare_models(paired: DataFrame) -> DataFrame:
@@ -98,7 +103,7 @@ def compare_models(paired: DataFrame) -> DataFrame:
     The percentage errors gain in points and have no gain_pct.
     """
     rows = [
-        F.struct(F.lit(name).alias("metric"), *[metric(F.col("loss"), F.col(m)).alias(m) for m in ("baseline", "candidate")])
+        F.struct(F.lit(name).alias("metric"), *[metric(F.col("loss"), F.col(m)).alias(m) for m in _MODELS])
         for name, metric in METRICS.items()
     ]
     gain = F.expr("IF(metric = 'r2', candidate - baseline, baseline - candidate)")
@@ -113,12 +118,11 @@ def annual_impact(comparison: DataFrame, claims_per_year: int = CLAIMS_PER_YEAR)
 
 
 def large_error_reduction(paired: DataFrame, by: Sequence[str] = (), threshold: float = LARGE_ERROR) -> DataFrame:
-    models = ("baseline", "candidate")
-    large = [F.count_if(F.abs(_residual(model)) > threshold).alias(f"{model}_large") for model in models]
+    large = [F.count_if(F.abs(_residual(model)) > threshold).alias(f"{model}_large") for model in _MODELS]
     return (
         paired.groupBy(*by)
         .agg(F.count("*").alias("n"), *large)
-        .withColumns({f"{model}_pct": percent(f"{model}_large", "n") for model in models})
+        .withColumns({f"{model}_pct": percent(f"{model}_large", "n") for model in _MODELS})
         .withColumn("reduction", F.col("baseline_large") - F.col("candidate_large"))
     )
 

@@ -37,14 +37,15 @@ def parse_claims(data: DataFrame, headers: DataFrame, layout: FeatureSpec = CLAI
     layouts = headers.selectExpr(
         "file_id", "size(names) AS width", f"transform({wanted}, name -> int(array_position(names, name)) - 1) AS at"
     )
-    fields = lookup_join(data, layouts, ["file_id"], "left").withColumn("fields", csv_text.split_fields(F.col("raw_line")))
-    arranged = fields.withColumns(
+    lines = lookup_join(data, layouts, ["file_id"], "left")
+    arranged = lines.withColumn("fields", csv_text.split_fields(F.col("raw_line"))).withColumns(
         {
             "n_fields": F.array_size("fields"),
             "values": F.transform(F.transform("at", lambda at: F.get("fields", at)), csv_text.present),
         }
     )
 
+    # The values are now in the order of ``wanted``: key, target, numbers, categories.
     values, n_numeric = F.col("values"), len(layout.numeric)
     reason = (
         F.when(F.isnull("width"), "no_header")

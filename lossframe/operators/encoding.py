@@ -23,6 +23,7 @@ from lossframe.schema import FeatureSpec
 # The category that stands for a missing one.
 MISSING_CATEGORY = "nan"
 
+FEATURE_SCHEMA = "feature string, feature_no bigint, levels array<string>"
 MAX_FEATURES = 4_096
 _MAX_INLINE_BYTES = 32 << 10
 
@@ -46,6 +47,10 @@ class Encoder:
     def features(self) -> tuple[str, ...]:
         return self.categorical + self.numeric
 
+    @property
+    def joined_features(self) -> list[str]:
+        return [name for name in self.categorical if name not in self.inline_levels]
+
     @classmethod
     def from_table(cls, features: DataFrame, long_vocabulary: DataFrame | None = None) -> Encoder:
         """Read a table of feature, feature_no and levels, in which null levels mark a numeric feature.
@@ -72,17 +77,16 @@ class Encoder:
             inline_levels={feature: listed for _, feature, _, listed in rows if listed is not None},
         )
 
-    def to_table(self) -> tuple[DataFrame, DataFrame | None]:
-        """The arguments from which :meth:`from_table` rebuilds this encoder."""
+    def feature_table(self) -> DataFrame:
+        """feature, feature_no and levels, which are left empty for the joined features."""
         levels = {name: self.inline_levels.get(name, []) for name in self.categorical}
         rows = [(name, number, levels.get(name)) for number, name in enumerate(self.features, 1)]
-        schema = "feature string, feature_no bigint, levels array<string>"
-        joined = [name for name in self.categorical if name not in self.inline_levels]
-        long_vocabulary = self.vocabulary.where(F.col("column_name").isin(joined))
-        return (
-            runtime.local_table(self.vocabulary.sparkSession, rows, schema),
-            long_vocabulary.select("column_name", "category", "code") if joined else None,
-        )
+        return runtime.local_table(self.vocabulary.sparkSession, rows, FEATURE_SCHEMA)
+
+    def long_vocabulary(self) -> DataFrame:
+        """The codes of the joined features."""
+        is_joined = F.col("column_name").isin(self.joined_features)
+        return self.vocabulary.where(is_joined).select("column_name", "category", "code")
 
     def arranged(self, layout: FeatureSpec) -> Encoder:
         """The same codes in another layout. A categorical feature that has no levels here is always 0."""
@@ -175,8 +179,8 @@ def fit_label_encoder(df: DataFrame, spec: FeatureSpec, missing: str | None = MI
 def apply_label_encoder(df: DataFrame, encoder: Encoder) -> DataFrame:
     """Replace categories with their codes in place, 0 if unseen. Absent features are skipped."""
     joined, codes = encoder.look_up(df)
-    columns = [(f"greatest({codes[name]}, 0) AS " if name in codes else "") + sql.identifier(name) for name in df.columns]
-    return joined.selectExpr(*columns)
+    coded = joined.withColumns({name: F.expr(f"greatest({code}, 0)") for name, code in codes.items()})
+    return coded.selectExpr(*map(sql.identifier, df.columns))
 
 
 def fallback_report(df: DataFrame, encoder: Encoder, key: str = "id") -> DataFrame:

@@ -17,7 +17,7 @@ from lossframe.functions.amounts import is_finite, is_usable, percent
 from lossframe.functions.metrics import METRICS
 from lossframe.operators import wide
 from lossframe.operators.histograms import count_bins, histogram
-from lossframe.operators.joins import null_safe_join
+from lossframe.operators.joins import null_safe_join, with_columns_of
 from lossframe.operators.quantiles import describe
 from lossframe.operators.ranking import with_places
 
@@ -188,4 +188,4 @@ def audit(scored: DataFrame) -> DataFrame:
         "p25 AS error_p25", "p50 AS error_median", "p75 AS error_p75"
     )
     grades = [f"n_{name}" for name in bands.GRADES]
-    return null_safe_join(accuracy, quartiles, []).select("n", "mae", "rmse", "r2", *quartiles.columns, *grades)
+    return with_columns_of(accuracy, quartiles).select("n", "mae", "rmse", "r2", *quartiles.columns, *grades)

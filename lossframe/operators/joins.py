@@ -21,7 +21,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     frequent keys salted. Without keys it must have one row at most, which every fact receives.
     """
     if not keys:
-        return facts.withColumn("_row", as_scalar(lookup)).select("*", "_row.*").drop("_row")
+        return with_columns_of(facts, lookup)
     lookup = runtime.checkpoint(lookup)
     if runtime.measured_size(lookup).bytes <= runtime.MAX_BROADCAST_BYTES.of(facts.sparkSession):
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
@@ -32,7 +32,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null is a key like any other, as it is in ``groupBy``."""
     if not keys:
-        return lookup_join(left, right, keys)
+        return with_columns_of(left, right)
     renamed = {key: f"_right_{key}" for key in keys}
     equals = {key: "<=>" if left.schema[key].nullable else "=" for key in keys}
     same = [F.expr(f"{identifier(key)} {equals[key]} {identifier(other)}") for key, other in renamed.items()]
@@ -44,6 +44,13 @@ def as_scalar(one_row: DataFrame) -> Column:
     return one_row.select(F.struct("*")).scalar()
 
 
+def with_columns_of(df: DataFrame, *one_row_tables: DataFrame) -> DataFrame:
+    """Give every row the columns of tables that have one row at most, by way of scalar subqueries."""
+    for one_row in one_row_tables:
+        df = df.withColumn("_row", as_scalar(one_row)).select("*", "_row.*").drop("_row")
+    return df
+
+
 def with_group_stats(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of its group to every row, without bringing a large group together."""
     if by and runtime.is_known_small(df):

@@ -13,7 +13,7 @@ from lossframe.functions.amounts import finite, is_finite, log_target
 from lossframe.functions.statistics import adjusted_skewness, skew_shape
 from lossframe.operators import wide
 from lossframe.operators.histograms import histogram
-from lossframe.operators.joins import lookup_join
+from lossframe.operators.joins import with_columns_of
 from lossframe.operators.quantiles import CELL, describe, with_cells
 from lossframe.schema import FeatureSpec
 
@@ -123,7 +123,7 @@ def box_stats(df: DataFrame, value: str, whisker: float = 1.5, described: DataFr
     x, p25, p75 = F.col(value), F.col("p25"), F.col("p75")
     low_fence, high_fence = p25 - whisker * (p75 - p25), p75 + whisker * (p75 - p25)
     inside = F.when(x.between(low_fence, high_fence), x)
-    return lookup_join(values, described.select("p25", "p50", "p75"), []).agg(
+    return with_columns_of(values, described.select("p25", "p50", "p75")).agg(
         F.count("*").alias("n"),
         *[F.max(quartile).alias(quartile) for quartile in ("p25", "p50", "p75")],
         F.min(F.least(inside, p25)).alias("whisker_low"),

@@ -50,9 +50,14 @@ def baseline_report(metrics: DataFrame, residuals: DataFrame, large_errors: Data
 
 
 def candidate_report(
-    metrics: DataFrame, comparison: DataFrame, large_errors: DataFrame, top_features: DataFrame, settings: Mapping
+    settings: Mapping[str, float],
+    metrics: DataFrame,
+    baseline: DataFrame,
+    comparison: DataFrame,
+    large_errors: DataFrame,
+    top_features: DataFrame,
 ) -> DataFrame:
-    """From the candidate's metrics per split, its comparisons with the baseline and its ranked top features."""
+    """From the candidate's metrics per split, the baseline's report, their comparisons and the top features."""
 
     def of(metric: str, figure: str) -> Column:
         return F.max(F.when(F.col("metric") == metric, F.col(figure)))
@@ -73,6 +78,7 @@ def candidate_report(
     ).withColumns(
         {
             "overfitting_check": as_scalar(overfit_check(metrics)),
+            "baseline_test_metrics": baseline.select("test_metrics").scalar(),
             "comparison_with_baseline": as_scalar(gains),
             "top_10_features": ranked.scalar(),
         }
@@ -92,12 +98,16 @@ def risk_report(
         by_level("TVaR_%s", "tail_var").alias("tail_risk_metrics"),
         by_level("buffer_%s_pct", "buffer_pct").alias("capital_buffers"),
     )
-    scenario_totals = scenarios.agg(_ordered_map("pct", F.format_string("%s (%sth %%ile)", "scenario", "pct"), "total_loss"))
+    scenario_name = F.format_string("%s (%sth %%ile)", "scenario", "pct")
+    scenario_totals = scenarios.agg(_ordered_map("pct", scenario_name, "total_loss"))
     residual_model = _struct(distribution="Normal", mean=errors.mu, std=errors.sigma, space="log")
     simulated = {f"simulated_{name}": F.col(f"{name}_total") for name in ("mean", "median", "std", "min", "max")}
     return summary.withColumn("levels", as_scalar(levels)).select(
         _struct(
-            n_simulations=errors.trials, seed=errors.seed, portfolio_size=F.col("n_claims"), residual_model=residual_model
+            n_simulations=errors.trials,
+            seed=errors.seed,
+            portfolio_size=F.col("n_claims"),
+            residual_model=residual_model,
         ).alias("configuration"),
         _struct(point_estimate=F.col("point_estimate"), actual_total=F.col("actual_total"), **simulated).alias(
             "portfolio_summary"
@@ -109,7 +119,7 @@ def risk_report(
     )
 
 
-def _struct(**fields) -> Column:
+def _struct(**fields: Column | str | float) -> Column:
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
 

@@ -173,7 +173,8 @@ def scenario_table(
     return (
         null_safe_join(described, sizes.select(*by, "n_claims"), by)
         .select(*by, "p50", "n_claims", F.inline(F.array(*rows)))
-        .withColumns({"vs_expected": F.col("total_loss") - _at(50), "per_claim": F.try_divide("total_loss", "n_claims")})
+        .withColumn("vs_expected", F.col("total_loss") - _at(50))
+        .withColumn("per_claim", F.try_divide("total_loss", "n_claims"))
         .drop("p50", "n_claims")
     )
 
@@ -220,8 +221,11 @@ def loss_density(totals: DataFrame, by: Sequence[str] = (), bins: int = 80) -> D
 def claim_intervals(draws: DataFrame, claim: Sequence[str] = ("id",), bounds: Sequence[float] = INTERVAL) -> DataFrame:
     """Per claim: n_trials, and two percentiles of its amounts as ci_low and ci_high. Cleans ``draws`` itself."""
     small_groups = runtime.groups_fit_a_task(draws, claim)
-    # If no claim has very many rows, one shuffle serves both to merge the copies and to sort.
-    scenarios = clean_scenarios(draws.repartition(*claim)) if small_groups else runtime.checkpoint(clean_scenarios(draws))
+    if small_groups:
+        # One shuffle then serves both to merge the copies and to sort.
+        scenarios = clean_scenarios(draws.repartition(*claim))
+    else:
+        scenarios = runtime.checkpoint(clean_scenarios(draws))
     low, high = bounds
     return describe(scenarios, "amount", claim, bounds, small_groups).select(
         *claim, F.col("n").alias("n_trials"), _at(low).alias("ci_low"), _at(high).alias("ci_high")
@@ -236,15 +240,17 @@ def assess_intervals(intervals: DataFrame) -> DataFrame:
     )
 
 
-def interval_coverage(intervals: DataFrame, by: Sequence[str] = (), calibrated: Sequence[int] = CALIBRATED) -> DataFrame:
+def interval_coverage(
+    intervals: DataFrame, by: Sequence[str] = (), calibrated: Sequence[int] = CALIBRATED
+) -> DataFrame:
     """How many of the known losses lie inside their interval, and whether that share is as it should be."""
     counted = (
         intervals.where("loss IS NOT NULL")
         .groupBy(*by)
         .agg(F.count("*").alias("n_claims"), F.count_if(_is_covered()).alias("n_covered"))
     )
-    in_band = (100 * F.col("n_covered")).between(*[pct * F.col("n_claims") for pct in calibrated])
-    return counted.withColumns({"coverage_pct": percent("n_covered", "n_claims"), "calibrated": in_band})
+    coverage = percent("n_covered", "n_claims")
+    return counted.withColumns({"coverage_pct": coverage, "calibrated": coverage.between(*calibrated)})
 
 
 def _at(level: float) -> Column:

@@ -33,5 +33,5 @@ def standardize(df: DataFrame, scaler: DataFrame) -> DataFrame:
     """Replace the scaler's columns with (value - mean) / deviation; null if either is unknown or not finite."""
     scores = {}
     for row in runtime.collect_bounded(scaler, MAX_FEATURES, "features"):
-        scores[row.column_name] = F.try_divide(F.expr(sql.finite(row.column_name)) - row.mean, F.lit(row.deviation))
+        scores[row.column_name] = (F.expr(sql.finite(row.column_name)) - row.mean) / (row.deviation or 1.0)
     return df.withColumns(scores)

@@ -7,6 +7,7 @@ same in all of them.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +30,8 @@ TRIALS = 10_000
 _MIN_DRAWS_PER_TASK = 2_000_000
 _TOTALS = "correlation double, n_claims bigint, totals array<double>"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ErrorModel:
@@ -42,7 +45,10 @@ class ErrorModel:
     @classmethod
     def fit(cls, scored: DataFrame, trials: int = TRIALS, seed: int = DEFAULT_SEED) -> ErrorModel:
         fitted = fit_residual_model(scored).first()
-        return cls(fitted.mu or 0.0, fitted.sigma or 0.0, trials, seed)
+        if fitted.n == 0:
+            _log.warning("There are no settled claims to measure the model's error on; it is taken to be 0.")
+            return cls(0.0, 0.0, trials, seed)
+        return cls(fitted.mu, fitted.sigma, trials, seed)
 
     def inputs(self, key: Sequence[str]) -> list[Column]:
         """What the draws of a claim start from: its random stream and the centre of its log loss."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lossframe import runtime
 from lossframe.functions.amounts import percent, to_dollars
-from lossframe.functions.bands import severity
+from lossframe.functions.bands import SEVERITIES, severity
 from lossframe.functions.keyed import keyed_uniform
 from lossframe.operators import risk
 from lossframe.operators.simulation import ErrorModel, simulate_totals, totals_by_trial
@@ -34,7 +34,7 @@ def remix(claims: DataFrame, mixes: Mapping[str, Mapping[str, float]], seed: int
     chance draw, so they share as many claims as they can and differ by their composition rather than by luck.
     """
     classed = runtime.checkpoint(claims).withColumn("severity", severity(to_dollars("pred_log")))
-    sizes = dict(classed.groupBy("severity").count().collect())
+    sizes = dict(runtime.collect_bounded(classed.groupBy("severity").count(), len(SEVERITIES), "severity classes"))
     luck = keyed_uniform("mix", seed, key)
 
     copies = {}
@@ -47,7 +47,8 @@ def remix(claims: DataFrame, mixes: Mapping[str, Mapping[str, float]], seed: int
 
     most = F.greatest(F.lit(0), *copies.values())
     member_of = F.array_compact(F.array(*[F.when(F.col("copy") <= n, name) for name, n in copies.items()]))
-    return classed.where(most > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), most))).withColumn("mixes", member_of)
+    copied = classed.where(most > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), most)))
+    return copied.withColumn("mixes", member_of)
 
 
 def mix_stress(
@@ -66,18 +67,19 @@ def mix_stress(
             F.count("*").alias("n_claims"),
             *[
                 percent(F.count_if(F.col("severity") == label), F.count("*")).alias(f"{label}_pct")
-                for label in ("low", "medium", "high")
+                for label in SEVERITIES
             ],
             F.sum(to_dollars("pred_log")).alias("point_estimate"),
         )
     )
     shared = simulate_totals(book, errors, ["mixes"], [key, "copy"]).select(mix, "totals")
     totals = runtime.checkpoint(totals_by_trial(shared).groupBy("mix", "trial").agg(F.sum("total").alias("total")))
-    plans = risk.reserve_plan(totals, composition, ["mix"]).select("mix", "reserve", "regulatory_capital", "stress_loss")
+    plans = risk.reserve_plan(totals, composition, ["mix"])
 
     def change(figure: str) -> Column:
         current = F.max(F.when(F.col("mix") == CURRENT_MIX, F.col(figure))).over(Window.partitionBy())
         return percent(F.col(figure) - current, current)
 
     changes = {"reserve_change_pct": change("reserve"), "capital_change_pct": change("regulatory_capital")}
-    return composition.join(plans, "mix").withColumns(changes)
+    figures = plans.select("mix", "reserve", "regulatory_capital", "stress_loss")
+    return composition.join(figures, "mix").withColumns(changes)

@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossframe import runtime
 from lossframe.functions import sql_text as sql
 
 # Spark generates whole-stage code for at most 100 columns. Scans of separate column groups stay below that,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lossframe import runtime, schema
 from lossframe.functions.amounts import is_finite
 from lossframe.operators import profiling
-from lossframe.operators.joins import as_scalar
+from lossframe.operators.joins import with_columns_of
 from lossframe.operators.quantiles import describe
 from lossframe.sources.artifacts import write_table
 from lossframe.sources.tables import read_losses, read_table
@@ -36,18 +36,14 @@ def explore_claims(spark: SparkSession, data_dir: str, output_dir: str | None =
             lambda: write_table(profiling.target_histograms(losses), f"{folder}/histograms"),
         )
 
-    figures = {
-        "columns_with_missing": missing.selectExpr("int(count(*))").scalar(),
-        "high_cardinality_columns": levels.selectExpr("int(count_if(high_cardinality))").scalar(),
-        "loss": as_scalar(
-            loss.selectExpr(
-                "minimum AS loss_min", "maximum AS loss_max", "mean AS loss_mean", "p50 AS loss_median", "std_sample AS loss_std"
-            )
-        ),
-        "skew": as_scalar(skewness.selectExpr("raw_skewness AS loss_skewness", "raw_shape AS shape")),
-    }
-    overview = profiling.table_overview(claims, spec).withColumns(figures)
-    return overview.select("*", "loss.*", "skew.*").drop("loss", "skew")
+    names = {"minimum": "min", "maximum": "max", "mean": "mean", "p50": "median", "std_sample": "std"}
+    return with_columns_of(
+        profiling.table_overview(claims, spec),
+        missing.selectExpr("int(count(*)) AS columns_with_missing"),
+        levels.selectExpr("int(count_if(high_cardinality)) AS high_cardinality_columns"),
+        loss.selectExpr(*[f"{figure} AS loss_{name}" for figure, name in names.items()]),
+        skewness.selectExpr("raw_skewness AS loss_skewness", "raw_shape AS shape"),
+    )
 
 
 def preview_claims(spark: SparkSession, data_dir: str) -> DataFrame:

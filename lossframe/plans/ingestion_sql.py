@@ -19,7 +19,8 @@ _CELLS = f"""
         SELECT file_id, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name FROM headers
     ),
     cells AS (
-        SELECT file_id, line_no, column_no, if(field IN ('', 'NA', 'N/A', 'NaN', 'nan', 'null', 'NULL'), NULL, field) AS value
+        SELECT file_id, line_no, column_no,
+               if(field IN ('', 'NA', 'N/A', 'NaN', 'nan', 'null', 'NULL'), NULL, field) AS value
         FROM (
             SELECT file_id, line_no, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS field
             FROM lines JOIN headers USING (file_id) WHERE line_no > 1 AND len(fields) = len(names)

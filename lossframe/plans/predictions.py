@@ -12,7 +12,7 @@ from lossframe.models.scoring import score_claims
 from lossframe.operators import evaluation, sampling, triage
 from lossframe.plans import inputs
 from lossframe.sources import artifacts
-from lossframe.sources.tables import read_table
+from lossframe.sources.tables import read_losses, read_table
 from lossframe.sources.versions import publish
 
 
@@ -52,7 +52,10 @@ def audit_deployed_model(spark: SparkSession, data_dir: str, model_dir: str | No
 
 def spot_check_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None, n: int = 5) -> DataFrame:
     """Score a few settled claims drawn at random and grade each prediction, as a quick look at a model."""
-    drawn = sampling.sample_claims(read_table(spark, data_dir, "claims").where(is_usable("loss")), n)
+    # Drawing from the ids alone lets the scan of the features skip the row groups that hold none of them.
+    sample = sampling.sample_claims(read_losses(spark, data_dir).where(is_usable("loss")), n)
+    ids = [row.id for row in runtime.collect_bounded(sample, n, "sampled claims")]
+    drawn = read_table(spark, data_dir, "claims").where(F.col("id").isin(ids))
     scored = score_claims(drawn, *artifacts.load_scorer(spark, model_dir or data_dir), ["id", "loss"])
     errors = evaluation.prediction_errors(scored.select("id", "loss", F.col("pred").alias("estimate")))
     return evaluation.grade_predictions(errors)
@@ -94,6 +97,8 @@ def monthly_cashflow(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 def _predicted(spark: SparkSession, data_dir: str, model_dir: str | None, *keep: str) -> DataFrame:
     scorer, claims = runtime.concurrently(
-        spark, lambda: artifacts.load_scorer(spark, model_dir or data_dir), lambda: read_table(spark, data_dir, "open_claims")
+        spark,
+        lambda: artifacts.load_scorer(spark, model_dir or data_dir),
+        lambda: read_table(spark, data_dir, "open_claims"),
     )
     return inputs.open_predictions(claims, *scorer, keep)

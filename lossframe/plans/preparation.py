@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lossframe import runtime
 from lossframe.operators import encoding, one_hot, reports, sampling, scaling
 from lossframe.plans import inputs
-from lossframe.plans.stages import ModelRun, label_and_split
+from lossframe.plans.model_run import ModelRun
+from lossframe.plans.stages import label_and_split
 from lossframe.schema import CLAIM_LAYOUT, feature_roles
 from lossframe.sources import artifacts
 from lossframe.sources.tables import read_losses, read_table
@@ -44,7 +45,7 @@ def label_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None
     claims = read_table(spark, data_dir, "claims")
     encoder = encoding.fit_label_encoder(claims, feature_roles(claims))
     with publish(spark, output_dir, "encoders") as folder:
-        artifacts.save_encoder(encoder, folder)
+        artifacts.save_models(folder, encoder)
     return encoder.vocabulary
 
 

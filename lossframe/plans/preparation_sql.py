@@ -4,7 +4,8 @@ from lossframe.plans.inputs_sql import categories, model_inputs, raw_features, w
 from lossframe.schema import CLAIM_LAYOUT
 
 LABEL_VOCABULARY = f"""
-SELECT column_name, category, (row_number() OVER (PARTITION BY column_name ORDER BY category) - 1)::INT AS code, n_claims
+SELECT column_name, category, (row_number() OVER (PARTITION BY column_name ORDER BY category) - 1)::INT AS code,
+       n_claims
 FROM (
     SELECT column_name, coalesce(category, 'nan') AS category, count(*) AS n_claims
     FROM {categories("claims")} GROUP BY ALL

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from lossframe import runtime
 from lossframe.functions.statistics import percentile_name
 from lossframe.operators import risk, simulation, stress
-from lossframe.operators.joins import null_safe_join
+from lossframe.operators.joins import null_safe_join, with_columns_of
 from lossframe.operators.sampling import sample_claims
 from lossframe.operators.simulation import ErrorModel
 from lossframe.plans import inputs
-from lossframe.plans.assessment import assess_portfolio
+from lossframe.plans.stages import assess_portfolio
 from lossframe.sources import artifacts
 from lossframe.sources.tables import read_table
 from lossframe.sources.versions import publish
@@ -24,18 +24,30 @@ def portfolio_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Value at Risk of a random 1,000-claim portfolio under the deployed model; saves reserves, curves and a report."""
-    assessed, folder = _assess(spark, data_dir, output_dir, model_dir)
-    members = spark.read.schema("id bigint").parquet(f"{folder}/claim_intervals")
-    claim_ids = members.agg(F.sort_array(F.collect_list("id"))).scalar().alias("claim_ids")
-    figures = ["point_estimate", "actual_total", "mean_total", "value_at_risk", "tail_var", "buffer_pct", "coverage_pct"]
-    return assessed.select("confidence", "mu", "sigma", claim_ids, *figures)
+    with publish(spark, output_dir, "portfolio_risk") as folder:
+        saved = assess_portfolio(_settled_book(spark, data_dir, model_dir), folder)
+    members = saved["claim_intervals"].agg(F.sort_array(F.collect_list("id")).alias("claim_ids"))
+    return with_columns_of(saved["measures"], saved["summary"], members).select(
+        "confidence",
+        "mu",
+        "sigma",
+        "claim_ids",
+        "point_estimate",
+        "actual_total",
+        "mean_total",
+        "value_at_risk",
+        "tail_var",
+        "buffer_pct",
+        "coverage_pct",
+    )
 
 
 def risk_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """The nested report of the same assessment: configuration, summary, risk measures, coverage and scenarios."""
-    _, folder = _assess(spark, data_dir, output_dir, model_dir)
+    """A random portfolio's nested report of configuration, summary, risk measures, coverage and scenarios."""
+    with publish(spark, output_dir, "portfolio_risk") as folder:
+        assess_portfolio(_settled_book(spark, data_dir, model_dir), folder)
     return artifacts.read_report(spark, f"{folder}/report.json")
 
 
@@ -101,11 +113,9 @@ def correlated_book_risk(spark: SparkSession, data_dir: str, correlation_pcts: S
     )
 
 
-def _assess(spark: SparkSession, data_dir: str, output_dir: str | None, model_dir: str | None) -> tuple[DataFrame, str]:
+def _settled_book(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     scorer = artifacts.load_scorer(spark, model_dir or data_dir)
-    scored = inputs.settled_predictions(read_table(spark, data_dir, "claims"), *scorer)
-    with publish(spark, output_dir, "portfolio_risk") as folder:
-        return assess_portfolio(scored, folder), folder
+    return inputs.settled_predictions(read_table(spark, data_dir, "claims"), *scorer)
 
 
 def _open_book(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[DataFrame, ErrorModel]:

@@ -33,7 +33,9 @@ def capital_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capital that each portfolio needs above its point estimate at four confidence levels."""
     at_risk = risk.value_at_risk(_totals(spark, data_dir), _PORTFOLIO)
     buffers = risk.capital_buffers(at_risk, _point_estimates(spark, data_dir), _PORTFOLIO)
-    return buffers.select(*_PORTFOLIO, "confidence", "point_estimate", "n_unpriced", "value_at_risk", "buffer", "buffer_pct")
+    return buffers.select(
+        *_PORTFOLIO, "confidence", "point_estimate", "n_unpriced", "value_at_risk", "buffer", "buffer_pct"
+    )
 
 
 def reserve_plan(spark: SparkSession, data_dir: str) -> DataFrame:

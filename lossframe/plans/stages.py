@@ -1,34 +1,27 @@
-"""The chain from raw claims to reserves, as stages that hand their work on through saved outputs."""
+"""The four stages from raw claims to reserves. Each writes all its outputs into one new folder."""
 
 from __future__ import annotations
 
-import hashlib
-import logging
-from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe import runtime
-from lossframe.functions.amounts import is_usable, log_target
+from lossframe.functions.amounts import is_usable, log_target, to_dollars
 from lossframe.functions.keyed import DEFAULT_SEED
 from lossframe.models import trees
 from lossframe.models.boosting import BoostingSettings, fit_boosted
 from lossframe.models.linear import fit_linear
-from lossframe.models.scoring import SeverityModel, predict
+from lossframe.models.scoring import predict
 from lossframe.models.training_data import with_numbers_filled
-from lossframe.operators import comparison, evaluation, reports
-from lossframe.operators.encoding import Encoder, fit_label_encoder
-from lossframe.operators.sampling import PORTFOLIO_SIZE, TEST_SIZE, train_test_split
-from lossframe.operators.simulation import TRIALS
-from lossframe.plans.assessment import assess_portfolio
+from lossframe.operators import comparison, evaluation, reports, risk, simulation
+from lossframe.operators.encoding import fit_label_encoder
+from lossframe.operators.joins import with_columns_of
+from lossframe.operators.sampling import PORTFOLIO_SIZE, TEST_SIZE, sample_claims, train_test_split
+from lossframe.operators.simulation import TRIALS, ErrorModel
 from lossframe.schema import validate_claims
 from lossframe.sources import artifacts
-from lossframe.sources.tables import read_table
-from lossframe.sources.versions import Version, Versions
-
-_log = logging.getLogger(__name__)
 
 
 def label_and_split(claims: DataFrame, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -37,149 +30,130 @@ def label_and_split(claims: DataFrame, test_size: float = TEST_SIZE, seed: int =
     return train_test_split(usable, test_size=test_size, seed=seed)
 
 
-class ModelRun:
-    """The stages prepare, baseline, boosted and risk in one output folder.
-
-    Each stage reads the latest output of the one before it. A stage whose latest output was made from the same
-    input and settings is not run again, so calling all four resumes at the first that is unfinished or stale.
+def prepare(claims: DataFrame, folder: str, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED) -> None:
+    """Writes the encoded splits, the encoders, the claims that were set_aside, and report.json."""
+    spark, spec = claims.sparkSession, validate_claims(claims)
+    encoder, labelled, _ = runtime.concurrently(
+        spark,
+        lambda: fit_label_encoder(claims.where(is_usable("loss")), spec),
+        lambda: label_and_split(claims, test_size, seed),
+        lambda: artifacts.write_table(_without_usable_loss(claims), f"{folder}/set_aside"),
+    )
+    keep = ["id", "split", "loss", "log_loss"]
+    encoded = encoder.encode(runtime.spread(labelled, "id"), keep, keep_missing_numbers=True)
+    runtime.concurrently(
+        spark,
+        lambda: artifacts.write_splits(encoded, f"{folder}/splits"),
+        lambda: artifacts.save_models(folder, encoder),
+        lambda: artifacts.write_report(reports.preprocessing_report(labelled, spec), f"{folder}/report.json"),
+    )
+
+
+def fit_baseline(spark: SparkSession, prepared: str, folder: str) -> None:
+    """Writes the linear model with its encoders, its predictions, metrics and large_errors, and report.json."""
+    encoder, claims = artifacts.load_encoder(spark, prepared), _model_inputs(spark, prepared)
+    model = fit_linear(claims.where("split = 'train'"), encoder)
+    scored, _ = runtime.concurrently(
+        spark,
+        lambda: _write_predictions(predict(claims, encoder, model), folder),
+        lambda: artifacts.save_models(folder, encoder, linear=model),
+    )
+
+    test = scored.where("split = 'test'")
+    saved = artifacts.write_tables(
+        folder,
+        metrics=evaluation.regression_metrics(scored, ["split"]),
+        residuals=evaluation.residual_stats(test.select("loss", "estimate")),
+        large_errors=evaluation.large_errors(test),
+    )
+    report = reports.baseline_report(saved["metrics"], saved["residuals"], evaluation.large_error_rate(test))
+    artifacts.write_report(report, f"{folder}/report.json")
+
+
+def fit_candidate(spark: SparkSession, prepared: str, baseline: str, folder: str, settings: BoostingSettings) -> None:
+    """Writes the boosted trees, their predictions, metrics, comparison and importance, and report.json.
+
+    The encoders and the linear model go with them, so the folder can be deployed as it is.
     """
-
-    def __init__(self, spark: SparkSession, output_dir: str | None = None):
-        self.spark = spark
-        self.output_dir = output_dir or runtime.new_folder(spark, "model-run")
-
-    def saved(self, stage: str) -> Version | None:
-        return Versions(self.spark, f"{self.output_dir}/{stage}").latest()
-
-    def table(self, stage: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self._finished(stage).path}/{name}")
-
-    def report(self, stage: str) -> DataFrame:
-        return artifacts.read_report(self.spark, f"{self._finished(stage).path}/report.json")
-
-    def splits(self, split: str | None = None) -> DataFrame:
-        """id, split, loss, log_loss, cats and conts of the prepared claims."""
-        return artifacts.read_splits(self.spark, f"{self._finished('prepare').path}/splits", split)
-
-    def prepare(
-        self, data_dir: str, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED, refresh: bool = False
-    ) -> Version:
-        """Saves splits, the encoders, the claims that were set_aside, and report.json."""
-
-        def build(folder: str) -> None:
-            claims = read_table(self.spark, data_dir, "claims")
-            spec = validate_claims(claims)
-            encoder, labelled, _ = runtime.concurrently(
-                self.spark,
-                lambda: fit_label_encoder(claims.where(is_usable("loss")), spec),
-                lambda: label_and_split(claims, test_size, seed),
-                lambda: _without_usable_loss(claims).write.parquet(f"{folder}/set_aside"),
-            )
-            keep = ["id", "split", "loss", "log_loss"]
-            encoded = encoder.encode(runtime.spread(labelled, "id"), keep, keep_missing_numbers=True)
-            runtime.concurrently(
-                self.spark,
-                lambda: artifacts.write_splits(encoded, f"{folder}/splits"),
-                lambda: artifacts.save_encoder(encoder, folder),
-                lambda: artifacts.write_report(reports.preprocessing_report(labelled, spec), f"{folder}/report.json"),
-            )
-
-        return self._run("prepare", (str(data_dir), test_size, seed), build, refresh)
-
-    def baseline(self, refresh: bool = False) -> Version:
-        """Saves the linear model with its encoders, predictions, metrics, large_errors and report.json."""
-        prepared = self._finished("prepare")
-
-        def build(folder: str) -> None:
-            encoder = artifacts.load_encoder(self.spark, prepared.path)
-            model = fit_linear(with_numbers_filled(self.splits("train")), encoder)
-            scored = self._save_predictions(encoder, model, folder)
-            test = scored.where("split = 'test'")
-            metrics, residuals, *_ = runtime.concurrently(
-                self.spark,
-                lambda: artifacts.write_table(evaluation.regression_metrics(scored, ["split"]), f"{folder}/metrics"),
-                lambda: runtime.checkpoint(evaluation.residual_stats(test.select("loss", "estimate"))),
-                lambda: artifacts.write_table(evaluation.large_errors(test), f"{folder}/large_errors"),
-                lambda: artifacts.save_linear(self.spark, model, folder),
-                lambda: artifacts.save_encoder(encoder, folder),
-            )
-            report = reports.baseline_report(metrics, residuals, evaluation.large_error_rate(test))
-            artifacts.write_report(report, f"{folder}/report.json")
-
-        return self._run("baseline", prepared.token, build, refresh)
-
-    def boosted(self, settings: BoostingSettings = BoostingSettings(), refresh: bool = False) -> Version:
-        """Saves a folder that can be deployed, with both models and their encoders.
-
-        Beside them go predictions, metrics, the comparison with the baseline, importance and report.json.
-        """
-        baseline = self._finished("baseline")
-
-        def build(folder: str) -> None:
-            encoder = artifacts.load_encoder(self.spark, baseline.path)
-            linear = artifacts.load_linear(self.spark, baseline.path)
-            nodes = fit_boosted(with_numbers_filled(self.splits("train")), encoder, settings)
-            scored = self._save_predictions(encoder, trees.TreeModel.from_table(nodes), folder, linear)
-            paired = scored.where("split = 'test'").withColumnRenamed("estimate", "candidate")
-            importance = trees.feature_importance(nodes, encoder.to_table()[0])
-            metrics, compared, *_ = runtime.concurrently(
-                self.spark,
-                lambda: artifacts.write_table(evaluation.regression_metrics(scored, ["split"]), f"{folder}/metrics"),
-                lambda: artifacts.write_table(
-                    comparison.annual_impact(comparison.compare_models(paired)), f"{folder}/comparison"
-                ),
-                lambda: artifacts.write_importance(importance, f"{folder}/importance"),
-                lambda: artifacts.save_trees(nodes, folder),
-                lambda: artifacts.save_linear(self.spark, linear, folder),
-                lambda: artifacts.save_encoder(encoder, folder),
-            )
-            saved_large = comparison.large_error_reduction(paired)
-            report = reports.candidate_report(metrics, compared, saved_large, trees.top_features(importance), asdict(settings))
-            reported_baseline = self.report("baseline").select("test_metrics").scalar()
-            artifacts.write_report(report.withColumn("baseline_test_metrics", reported_baseline), f"{folder}/report.json")
-
-        return self._run("boosted", (baseline.token, settings), build, refresh)
-
-    def risk(
-        self, size: int = PORTFOLIO_SIZE, trials: int = TRIALS, seed: int = DEFAULT_SEED, refresh: bool = False
-    ) -> Version:
-        """Saves the risk assessment of a portfolio of test claims under the boosted model."""
-
-        def build(folder: str) -> None:
-            test = self.table("boosted", "predictions").where("split = 'test'")
-            assess_portfolio(test.select("id", "loss", "pred_log", "estimate"), folder, size, trials, seed)
-
-        return self._run("risk", (self._finished("boosted").token, size, trials, seed), build, refresh)
-
-    def _run(self, stage: str, made_from: object, build: Callable[[str], None], refresh: bool) -> Version:
-        label = hashlib.sha256(repr(made_from).encode()).hexdigest()[:12]
-        saved = self.saved(stage)
-        if saved and saved.label == label and not refresh:
-            _log.info("Keeping the finished stage %s in %s", stage, saved.path)
-            return saved
-        with Versions(self.spark, f"{self.output_dir}/{stage}").publish(label) as folder:
-            _log.info("Running the stage %s into %s", stage, folder)
-            build(folder)
-        return self._finished(stage)
-
-    def _finished(self, stage: str) -> Version:
-        saved = self.saved(stage)
-        if saved is None:
-            raise FileNotFoundError(f"The stage {stage!r} has no finished output in {self.output_dir}; run it first.")
-        return saved
-
-    def _save_predictions(
-        self, encoder: Encoder, model: SeverityModel, folder: str, baseline: SeverityModel | None = None
-    ) -> DataFrame:
-        """Scoring a ``baseline`` in the same pass saves joining its predictions on later."""
-        claims = with_numbers_filled(self.splits()).drop("log_loss")
-        if baseline:
-            claims = claims.withColumn("baseline", F.expm1(baseline.log_prediction(encoder)))
-        scored = predict(claims, encoder, model).withColumnRenamed("pred", "estimate")
-        return artifacts.write_table(scored, f"{folder}/predictions")
+    encoder, claims = artifacts.load_encoder(spark, prepared), _model_inputs(spark, prepared)
+    linear = artifacts.load_linear(spark, baseline)
+    nodes = fit_boosted(claims.where("split = 'train'"), encoder, settings)
+    # Scoring the baseline in the same pass saves joining its predictions on.
+    with_baseline = claims.withColumn("baseline", to_dollars(linear.log_prediction(encoder)))
+    importance = trees.feature_importance(nodes, encoder.feature_table())
+    scored, *_ = runtime.concurrently(
+        spark,
+        lambda: _write_predictions(predict(with_baseline, encoder, trees.TreeModel.from_table(nodes)), folder),
+        lambda: artifacts.save_models(folder, encoder, linear, nodes),
+        lambda: artifacts.write_importance(importance, f"{folder}/importance"),
+    )
+
+    paired = scored.where("split = 'test'").withColumnRenamed("estimate", "candidate")
+    saved = artifacts.write_tables(
+        folder,
+        metrics=evaluation.regression_metrics(scored, ["split"]),
+        comparison=comparison.annual_impact(comparison.compare_models(paired)),
+    )
+    report = reports.candidate_report(
+        asdict(settings),
+        saved["metrics"],
+        artifacts.read_report(spark, f"{baseline}/report.json"),
+        saved["comparison"],
+        comparison.large_error_reduction(paired),
+        trees.top_features(importance),
+    )
+    artifacts.write_report(report, f"{folder}/report.json")
+
+
+def assess_portfolio(
+    scored: DataFrame, folder: str, size: int = PORTFOLIO_SIZE, trials: int = TRIALS, seed: int = DEFAULT_SEED
+) -> dict[str, DataFrame]:
+    """Fits the error model to all of ``scored``, and draws and simulates a portfolio of its claims.
+
+    ``scored`` has id, loss, pred_log and estimate. Writes report.json and the tables that it returns by name.
+    """
+    spark, scored = scored.sparkSession, runtime.checkpoint(scored)
+    errors, portfolio = runtime.concurrently(
+        spark,
+        lambda: ErrorModel.fit(scored, trials, seed),
+        lambda: runtime.checkpoint(sample_claims(scored, size, seed=seed)),
+    )
+    simulated = simulation.totals_by_trial(simulation.simulate_totals(portfolio, errors)).select("trial", "total")
+    totals, intervals, sums = runtime.concurrently(
+        spark,
+        lambda: runtime.checkpoint(simulated),
+        lambda: runtime.checkpoint(simulation.simulate_intervals(portfolio, errors)),
+        lambda: runtime.checkpoint(risk.portfolio_totals(portfolio)),
+    )
+
+    coverage = risk.interval_coverage(intervals).select("coverage_pct", "calibrated")
+    summary = with_columns_of(sums, risk.loss_summary(totals), coverage)
+    saved = artifacts.write_tables(
+        folder,
+        summary=summary.withColumns({"mu": F.lit(errors.mu), "sigma": F.lit(errors.sigma)}),
+        measures=risk.capital_buffers(risk.tail_value_at_risk(totals), sums).drop(*sums.columns),
+        scenarios=risk.scenario_table(totals, sums),
+        reserves=risk.reserve_plan(totals, sums),
+        claim_intervals=risk.assess_intervals(intervals),
+        exceedance=risk.exceedance_curve(totals),
+        convergence=risk.convergence(totals),
+        density=risk.loss_density(totals),
+    )
+    report = reports.risk_report(errors, saved["summary"], saved["measures"], saved["scenarios"], saved["reserves"])
+    artifacts.write_report(report, f"{folder}/report.json")
+    return saved
 
 
 def _without_usable_loss(claims: DataFrame) -> DataFrame:
     loss = F.col("loss")
     reason = F.when(loss.isNull() | F.isnan(loss), "missing").when(loss < 0, "negative").otherwise("infinite")
     return claims.where(loss.isNull() | ~is_usable(loss)).select("id", "loss", reason.alias("reason"))
+
+
+def _model_inputs(spark: SparkSession, prepared: str) -> DataFrame:
+    return with_numbers_filled(artifacts.read_splits(spark, f"{prepared}/splits"))
+
+
+def _write_predictions(predicted: DataFrame, folder: str) -> DataFrame:
+    scored = predicted.drop("log_loss").withColumnRenamed("pred", "estimate")
+    return artifacts.write_table(scored, f"{folder}/predictions")

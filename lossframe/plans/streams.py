@@ -50,7 +50,8 @@ def stream_daily_routing(
 
 def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each model's monthly accuracy on held-out claims as its estimates come in."""
-    monthly = monitoring.monthly_accuracy(stream_table(spark, data_dir, "claim_estimates"), read_losses(spark, data_dir))
+    arriving = stream_table(spark, data_dir, "claim_estimates")
+    monthly = monitoring.monthly_accuracy(arriving, read_losses(spark, data_dir))
     return _maintain(monthly, ["model_name", "month_start"], output_root(spark, output_dir, "model_monitor"))
 
 

@@ -6,6 +6,8 @@ trained model can be used for scoring as it is.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,11 +22,20 @@ from lossframe.sources.tables import read_table, table_path
 _SCHEMA_FILE = "_schema.ddl"
 
 
-def save_encoder(encoder: Encoder, folder: str) -> None:
-    features, long_vocabulary = encoder.to_table()
-    features.coalesce(1).write.parquet(table_path(folder, "model_features"))
-    if long_vocabulary is not None:
-        long_vocabulary.write.parquet(table_path(folder, "model_vocabulary"))
+def save_models(
+    folder: str, encoder: Encoder, linear: LinearModel | None = None, tree_nodes: DataFrame | None = None
+) -> None:
+    """Save the encoders and the feature order, and whichever models are given."""
+    features = encoder.feature_table()
+    tables = {"model_features": features.coalesce(1)}
+    if encoder.joined_features:
+        tables["model_vocabulary"] = encoder.long_vocabulary()
+    if linear is not None:
+        tables["model_weights"] = linear.to_table(features.sparkSession).coalesce(1)
+    if tree_nodes is not None:
+        tables["model_trees"] = tree_nodes.coalesce(1)
+    for name, table in tables.items():
+        table.write.parquet(table_path(folder, name))
 
 
 def load_encoder(spark: SparkSession, folder: str) -> Encoder:
@@ -33,18 +44,10 @@ def load_encoder(spark: SparkSession, folder: str) -> Encoder:
     return Encoder.from_table(read_table(spark, folder, "model_features"), long_vocabulary)
 
 
-def save_linear(spark: SparkSession, model: LinearModel, folder: str) -> None:
-    model.to_table(spark).coalesce(1).write.parquet(table_path(folder, "model_weights"))
-
-
 def load_linear(spark: SparkSession, folder: str) -> LinearModel:
     return LinearModel.from_table(read_table(spark, folder, "model_weights"))
 
 
-def save_trees(nodes: DataFrame, folder: str) -> None:
-    nodes.coalesce(1).write.parquet(table_path(folder, "model_trees"))
-
-
 def load_trees(spark: SparkSession, folder: str) -> TreeModel:
     return TreeModel.from_table(read_table(spark, folder, "model_trees"))
 
@@ -61,6 +64,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """:func:`write_table` for several tables side by side, each under its name."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_table, table, f"{folder}/{name}") for name, table in tables.items()]
+    return dict(zip(tables, runtime.concurrently(spark, *writes)))
+
+
 def write_splits(df: DataFrame, path: str, format: str = "parquet") -> None:
     """One folder per value of ``split``. For CSV, which holds no lists, ``Encoder.unpack`` the features first."""
     df.write.format(format).option("header", True).partitionBy("split").save(path)
@@ -88,5 +98,5 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType | str | Non
 
 def write_importance(importance: DataFrame, path: str) -> None:
     """One headed CSV file of feature and importance, largest first."""
-    ordered = importance.select("feature", "importance").coalesce(1).sortWithinPartitions(F.desc("importance"), "feature")
-    ordered.write.csv(path, header=True)
+    ordered = importance.coalesce(1).sortWithinPartitions(F.desc("importance"), "feature")
+    ordered.select("feature", "importance").write.csv(path, header=True)

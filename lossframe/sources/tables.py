@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossframe.functions.sql_text import identifier
 from lossframe.models.trees import NODE_SCHEMA
+from lossframe.operators.encoding import FEATURE_SCHEMA
 
 # The tables with a fixed layout. The two tables of features, claims and open_claims, bring their own columns.
 SCHEMAS = {
@@ -21,7 +22,7 @@ SCHEMAS = {
         "id bigint, model_name string, split string, portfolio_id bigint, estimate double, booked_at timestamp_ntz"
     ),
     "scenario_draws": "portfolio_id bigint, id bigint, trial bigint, amount bigint",
-    "model_features": "feature string, feature_no bigint, levels array<string>",
+    "model_features": FEATURE_SCHEMA,
     "model_vocabulary": "column_name string, category string, code int",
     "model_weights": "term string, weight double",
     "model_trees": NODE_SCHEMA,

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lossframe.sources.versions import Version, Versions
 
@@ -15,10 +16,13 @@ class KeyedTable:
     """A table with one row per non-null key, kept as a full copy and the changes made since.
 
     An upsert writes only the changed rows, so its cost does not grow with the table. Repeating one changes
-    nothing, which makes the table a safe sink for a stream that replays its last batch.
+    nothing, which makes the table a safe sink for a stream that replays its last batch. After
+    ``max_changes`` upserts the changes are folded into a new full copy, which keeps reading cheap.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType | str, key: Sequence[str], max_changes: int = 16
+    ):
         self.spark, self.schema, self.key, self.max_changes = spark, schema, list(key), max_changes
         self._versions = Versions(spark, root)
 

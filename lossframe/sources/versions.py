@@ -7,6 +7,7 @@ should write to a given root at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -19,6 +20,8 @@ from lossframe.sources import files
 
 _MARKER = "_PUBLISHED"
 
+_log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     number: int
@@ -52,6 +55,7 @@ class Versions:
         folder = f"{self.root}/v{latest.number + 1 if latest else 1:06d}.{label}.{uuid.uuid4().hex[:8]}"
         yield folder
         files.write_text(self.spark, f"{folder}/{_MARKER}", "")
+        _log.info("Published %s", folder)
 
 
 def output_root(spark: SparkSession, output_dir: str | None, name: str) -> str:

@@ -16,7 +16,9 @@ from lossframe.operators.encoding import Encoder
 from lossframe.streaming.delivery import once
 
 
-def score_requests(requests: DataFrame, encoder: Encoder, model: SeverityModel, keep: Sequence[str] = ("id",)) -> DataFrame:
+def score_requests(
+    requests: DataFrame, encoder: Encoder, model: SeverityModel, keep: Sequence[str] = ("id",)
+) -> DataFrame:
     """One row per request_id: ``keep``, valid, pred_log and pred, and the payload if it is not valid.
 
     A payload is valid if it is one well-formed JSON object. A member that is absent, null or of the wrong JSON

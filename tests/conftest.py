@@ -14,8 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": 8,
             "spark.driver.memory": "4g",
-            # Tiny tables are done before the optimising compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.sql.leafNodeDefaultParallelism": 3,
+            "spark.sql.artifact.isolation.enabled": False,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )

@@ -12,6 +12,7 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_job_saves_its_outputs_and_its_result(spark, small_tables, tmp_path):
-    cli.main(["deployed_feature_ranking", small_tables, "--output-dir", f"{tmp_path}/out", "--result", f"{tmp_path}/result"])
+    options = ["--output-dir", f"{tmp_path}/out", "--result", f"{tmp_path}/result"]
+    cli.main(["deployed_feature_ranking", small_tables, *options])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 130
     assert len(list(tmp_path.glob("out/feature_ranking/*/importance/*.csv"))) == 1

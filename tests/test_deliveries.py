@@ -96,7 +96,8 @@ def test_ingesting_again_adds_only_new_lines(spark, tmp_path):
 def data_dir(spark, tmp_path):
     features = [f"string(NULL) AS {name}" for name in CLAIM_LAYOUT.categorical]
     features += [f"double('NaN') AS {name}" for name in CLAIM_LAYOUT.numeric]
-    spark.range(1, 4, numPartitions=1).selectExpr("id", *features, "5D AS loss").write.parquet(f"{tmp_path}/claims.parquet")
+    claims = spark.range(1, 4, numPartitions=1).selectExpr("id", *features, "5D AS loss")
+    claims.write.parquet(f"{tmp_path}/claims.parquet")
     return str(tmp_path)
 
 

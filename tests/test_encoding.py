@@ -40,7 +40,7 @@ def test_characters_beyond_the_basic_plane_sort_last(spark):
 
 def test_a_saved_encoder_gives_the_same_inputs(spark, claims, new_claims, any_limits, tmp_path):
     fitted = fit_label_encoder(claims, feature_roles(claims))
-    artifacts.save_encoder(fitted, str(tmp_path))
+    artifacts.save_models(str(tmp_path), fitted)
     for encoder in (fitted, artifacts.load_encoder(spark, str(tmp_path))):
         assert rows_of(encoder.encode(new_claims)) == [(1, [0, 1], [0.0]), (2, [4, 0], [0.0]), (3, [2, 0], [0.5])]
 

@@ -14,14 +14,17 @@ SCHEMA = "id int, loss double, estimate double"
 @pytest.fixture
 def scored(spark):
     """Errors that lie exactly on the edges of buckets and bands."""
-    pairs = [(100, 100), (1000, 1200), (2500, 1500), (5000, 8000), (10000, 8000), (20000, 10000), (25000, 5000), (4000, 16000)]
-    return table(spark, SCHEMA, [(i, *pair) for i, pair in enumerate(pairs, 1)])
+    losses = [100, 1000, 2500, 5000, 10000, 20000, 25000, 4000]
+    estimates = [100, 1200, 1500, 8000, 8000, 10000, 5000, 16000]
+    return table(spark, SCHEMA, zip(range(1, 9), losses, estimates))
 
 
 def test_only_distinct_usable_pairs_are_scored(spark):
     estimates = [(1, 5.0), (1, 5.0), (2, math.nan), (3, -1.0), (4, 0.0), (5, 5.0), (6, 5.0), (7, None)]
     losses = [(1, 9.0), (2, 9.0), (3, 9.0), (4, 0.0), (5, math.inf), (7, 9.0)]
-    paired = evaluation.attach_actuals(table(spark, "id int, estimate double", estimates), table(spark, "id int, loss double", losses))
+    paired = evaluation.attach_actuals(
+        table(spark, "id int, estimate double", estimates), table(spark, "id int, loss double", losses)
+    )
     assert rows_of(paired) == [(1, 5.0, 9.0), (4, 0.0, 0.0)]
 
 
@@ -39,7 +42,7 @@ def test_metrics_of_constant_and_zero_losses(spark):
 
 
 def test_residuals_and_error_quantiles(scored, any_limits):
-    assert rows_of(evaluation.residual_stats(scored)) == [approx((8, 2225, 9399.354081, 8792.290657, -12000, 20000, 500))]
+    assert evaluation.residual_stats(scored).first() == approx((8, 2225, 9399.354081, 8792.290657, -12000, 20000, 500))
     assert rows_of(evaluation.error_quantiles(scored)) == [approx((8, 6025, 800, 2500, 10500, 8, 45))]
 
 

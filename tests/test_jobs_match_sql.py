@@ -10,8 +10,8 @@ from lossframe.plans import (
     exploration_sql,
     ingestion,
     ingestion_sql,
-    operations,
-    operations_sql,
+    predictions,
+    predictions_sql,
     preparation,
     preparation_sql,
     reserving,
@@ -20,7 +20,6 @@ from lossframe.plans import (
     scenarios_sql,
     streams,
     streams_sql,
-    training,
 )
 from tests.support import assert_matches_sql, plan_of, settings
 
@@ -63,14 +62,14 @@ STATED = {
     accuracy.large_error_reduction: accuracy_sql.LARGE_ERROR_REDUCTION,
     accuracy.residual_model: accuracy_sql.RESIDUAL_MODEL,
     accuracy.portfolio_totals: accuracy_sql.PORTFOLIO_TOTALS,
-    operations.score_open_claims: operations_sql.OPEN_PREDICTIONS,
-    operations.score_with_both_models: operations_sql.BOTH_PREDICTIONS,
-    operations.audit_deployed_model: operations_sql.MODEL_AUDIT,
-    operations.deployed_feature_ranking: operations_sql.FEATURE_RANKING,
-    operations.route_claims: operations_sql.CLAIM_ROUTES,
-    operations.fraud_referrals: operations_sql.FRAUD_REFERRALS,
-    operations.weekly_work_queue: operations_sql.WEEKLY_WORK_QUEUE,
-    operations.monthly_cashflow: operations_sql.MONTHLY_CASHFLOW,
+    predictions.score_open_claims: predictions_sql.OPEN_PREDICTIONS,
+    predictions.score_with_both_models: predictions_sql.BOTH_PREDICTIONS,
+    predictions.audit_deployed_model: predictions_sql.MODEL_AUDIT,
+    predictions.deployed_feature_ranking: predictions_sql.FEATURE_RANKING,
+    predictions.route_claims: predictions_sql.CLAIM_ROUTES,
+    predictions.fraud_referrals: predictions_sql.FRAUD_REFERRALS,
+    predictions.weekly_work_queue: predictions_sql.WEEKLY_WORK_QUEUE,
+    predictions.monthly_cashflow: predictions_sql.MONTHLY_CASHFLOW,
     scenarios.trial_totals: scenarios_sql.TRIAL_TOTALS,
     scenarios.loss_summary: scenarios_sql.LOSS_SUMMARY,
     scenarios.value_at_risk: scenarios_sql.VALUE_AT_RISK,
@@ -105,8 +104,8 @@ SIZE_DEPENDENT = [
     accuracy.regression_metrics,
     accuracy.error_quantiles,
     accuracy.residuals_by_predicted_size,
-    operations.audit_deployed_model,
-    operations.weekly_work_queue,
+    predictions.audit_deployed_model,
+    predictions.weekly_work_queue,
     scenarios.loss_summary,
     scenarios.value_at_risk,
     scenarios.reinsurance_layer_cost,
@@ -138,7 +137,9 @@ def test_plan_for_large_tables_matches_sql(spark, small_tables, job):
         assert_matches_sql(job(spark, small_tables), small_tables, STATED[job])
 
 
-@pytest.mark.parametrize("job", [operations.weekly_work_queue, operations.monthly_cashflow, streams.stream_daily_routing])
+@pytest.mark.parametrize(
+    "job", [predictions.weekly_work_queue, predictions.monthly_cashflow, streams.stream_daily_routing]
+)
 def test_dates_are_utc_in_any_session_zone(spark, small_tables, job):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
         assert_matches_sql(job(spark, small_tables), small_tables, STATED[job])

@@ -12,7 +12,7 @@ from lossframe.models.scoring import predict, score_claims
 from lossframe.models.training_data import as_vectors
 from lossframe.models.trees import NODE_SCHEMA, TreeModel
 from lossframe.operators.encoding import Encoder
-from lossframe.plans import operations, training
+from lossframe.plans import predictions, training
 from lossframe.sources import artifacts
 from lossframe.sources.tables import SCHEMAS, read_table
 from tests.support import plan_of, rows_of, table
@@ -52,7 +52,8 @@ def excess_error(inputs, target, coefficients):
 
 def usable_claims(folder):
     claims = pd.read_parquet(f"{folder}/claims.parquet").query("loss >= 0")
-    return claims.filter(regex="^cat"), claims.filter(regex="^cont").fillna(0).assign(intercept=1.0), np.log1p(claims.loss)
+    numbers = claims.filter(regex="^cont").fillna(0).assign(intercept=1.0)
+    return claims.filter(regex="^cat"), numbers, np.log1p(claims.loss)
 
 
 def test_constant_and_collinear_features_do_not_stop_least_squares(spark, encoder):
@@ -122,9 +123,9 @@ def test_exported_trees_predict_as_the_fitted_model_does(spark, encoder, planted
     fitted = GBTRegressor(maxIter=4, maxDepth=3, stepSize=0.5).fit(as_vectors(planted, encoder))
     nodes = export_nodes(spark, fitted, encoder.features)
     model = TreeModel.from_table(nodes)
-    expected = fitted.transform(as_vectors(planted, encoder)).selectExpr("label - prediction").toPandas().to_numpy().ravel()
+    expected = fitted.transform(as_vectors(planted, encoder)).selectExpr("label - prediction").collect()
     errors = log_errors(planted, encoder, model)
-    assert errors == approx(expected, abs=1e-12)
+    assert errors == approx([error for (error,) in expected], abs=1e-12)
 
     # Unshrunk and unsampled trees remove exactly the squared error that their gains add up to.
     labels = planted.toPandas().log_loss
@@ -144,13 +145,13 @@ def test_boosting_is_repeatable_beats_a_line_and_finds_the_signal(encoder, plant
 
     assert log_errors(test, encoder, again) == approx(boosted)
     assert boosted.std() < 0.25 < 0.45 < log_errors(test, encoder, fit_linear(train, encoder)).std()
-    top = trees.top_features(trees.feature_importance(nodes, encoder.to_table()[0]), 2)
+    top = trees.top_features(trees.feature_importance(nodes, encoder.feature_table()), 2)
     assert rows_of(top, "place", "feature") == [(1, "c"), (2, "x")]
 
 
 def test_importance_is_the_mean_gain_not_the_sum(spark, encoder):
     gains = [("x", 1.0), ("x", 1.0), ("x", 1.0), ("x", 1.0), ("c", 3.0), ("c", -1.0), ("y", None), ("retired", 50.0)]
-    importance = trees.feature_importance(table(spark, "feature string, gain double", gains), encoder.to_table()[0])
+    importance = trees.feature_importance(table(spark, "feature string, gain double", gains), encoder.feature_table())
     assert rows_of(trees.rank_features(importance)) == [("c", 1, 0.75, 1), ("x", 4, 0.25, 2), ("y", 0, 0.0, 3)]
 
 
@@ -174,7 +175,7 @@ def test_learned_intervals_cover_held_out_losses_and_beat_one_spread_for_all(spa
 
 
 def test_spot_checks_grade_a_few_settled_claims(spark, small_tables):
-    checks = operations.spot_check_predictions(spark, small_tables).collect()
+    checks = predictions.spot_check_predictions(spark, small_tables).collect()
     all_claims = score_claims(read_table(spark, small_tables, "claims"), *artifacts.load_scorer(spark, small_tables))
     assert len(checks) == 5
     assert {(row.id, row.estimate) for row in checks} < set(rows_of(all_claims, "id", "pred"))

@@ -63,7 +63,8 @@ def test_convergence_stays_accurate_for_huge_totals(spark, any_limits):
     rows = risk.convergence(totals, std_every=4).orderBy("trial").collect()
     assert [row.running_mean - 1e13 for row in rows] == approx(small.cumsum() / np.arange(1, 11), abs=0.01)
     assert rows[-1].band_high - rows[-1].running_mean == approx(35.605168, abs=0.01)
-    assert [row.running_std for row in rows] == [approx(small[: i + 1].std()) if i % 4 == 0 else None for i in range(10)]
+    deviations = {row.n_so_far: row.running_std for row in rows if row.running_std is not None}
+    assert deviations == approx({n: small[:n].std() for n in (1, 5, 9)})
 
 
 def test_intervals_include_their_ends(spark):
@@ -81,5 +82,6 @@ def test_intervals_include_their_ends(spark):
 
 def test_the_calibrated_band_includes_its_ends(spark):
     rows = [(hits, 0.0, 1.0, 0.5 if i < hits else 2.0) for hits in (16, 17, 19, 20) for i in range(20)]
-    coverage = risk.interval_coverage(table(spark, "hits int, ci_low double, ci_high double, loss double", rows), ["hits"])
+    intervals = table(spark, "hits int, ci_low double, ci_high double, loss double", rows)
+    coverage = risk.interval_coverage(intervals, ["hits"])
     assert rows_of(coverage, "hits", "calibrated") == [(16, False), (17, True), (19, True), (20, False)]

@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,7 @@ from pytest import approx
 
 from lossframe.operators import risk, simulation, stress
 from lossframe.operators.simulation import ErrorModel
-from lossframe.plans import inputs, operations, reserving
+from lossframe.plans import inputs, predictions, reserving
 from lossframe.sources.versions import Versions
 from tests.support import assert_same_rows, rows_of, table
 
@@ -86,8 +87,7 @@ def test_summaries_of_arrays_match_numpy(spark):
 def test_remixing_changes_the_shares_and_keeps_the_size(spark):
     book = spark.range(6_000).withColumn("pred_log", F.expr("IF(id < 600, 10D, 6D)"))
     remixed = stress.remix(book, {"current": {}, "severe": {"high": 3.0}, "mild": {"high": 0.0}}, seed=1)
-    counts = {(mix, label): n for mix, label, n in rows_of(remixed.select(F.explode("mixes"), "severity").groupBy("col", "severity").count())}
-    assert counts == {
+    assert Counter(rows_of(remixed, F.explode("mixes"), "severity")) == {
         ("current", "high"): 600,
         ("current", "low"): 5_400,
         ("severe", "high"): approx(1_500, rel=0.03),
@@ -99,7 +99,8 @@ def test_remixing_changes_the_shares_and_keeps_the_size(spark):
 def test_each_stressed_mix_equals_a_simulation_of_that_mix_alone(claims):
     mixes = {"heavier": {"medium": 3.0}}
     stressed = {row.mix: row for row in stress.mix_stress(claims, FEW_TRIALS, mixes).collect()}
-    alone = simulation.simulate_totals(stress.remix(claims, mixes, FEW_TRIALS.seed), FEW_TRIALS, key=["id", "copy"]).first()
+    remixed = stress.remix(claims, mixes, FEW_TRIALS.seed)
+    alone = simulation.simulate_totals(remixed, FEW_TRIALS, key=["id", "copy"]).first()
     assert stressed["heavier"].n_claims == alone.n_claims
     assert stressed["heavier"].reserve == approx(np.percentile(alone.totals, 95))
     assert stressed["heavier"].reserve_change_pct > stressed["current"].reserve_change_pct == 0
@@ -113,7 +114,7 @@ def test_a_heavier_mix_of_open_claims_needs_a_larger_reserve(spark, tables):
 
 
 def test_open_reserves_hold_against_fresh_draws(spark, small_tables):
-    predicted = operations.route_claims(spark, small_tables).fillna(-1).toPandas()
+    predicted = predictions.route_claims(spark, small_tables).fillna(-1).toPandas()
     reserves = reserving.open_portfolio_reserves(spark, small_tables).fillna(-1).collect()
     assert len(reserves) == predicted.portfolio_id.nunique()
     for row in reserves:
@@ -173,7 +174,8 @@ def test_portfolio_risk_and_its_report(spark, tables, tmp_path):
     assert report["configuration"]["portfolio_size"] == 1_000
     assert report["risk_metrics"] == {f"VaR_{row.confidence}": row.value_at_risk for row in rows}
     assert report["scenarios"]["Severe (95th %ile)"] == report["reserve_plan"]["reserve"] == rows[2].value_at_risk
-    assert spark.read.parquet(f"{folder}/exceedance").count() == spark.read.parquet(f"{folder}/convergence").count() == 10_000
+    for curve in ("exceedance", "convergence"):
+        assert spark.read.parquet(f"{folder}/{curve}").count() == 10_000
 
 
 def test_the_risk_report_can_be_queried_by_field(spark, small_tables):

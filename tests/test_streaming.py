@@ -24,7 +24,7 @@ def data_dir(spark, tmp_path):
     features = [("c", 1, ["A", "B", "1", "nan", "Ä"]), ("x", 2, None)]
     nodes = [(0, 1, None, 7.0), (1, 1, "c", 1.0), (1, 3, None, 1.0), (2, 1, "x", 0.5), (2, 3, None, 2.0)]
     table(spark, SCHEMAS["model_features"], features).write.parquet(f"{tmp_path}/model_features.parquet")
-    artifacts.save_trees(table(spark, NODE_SCHEMA, [(*node, None) for node in nodes]), str(tmp_path))
+    table(spark, NODE_SCHEMA, [(*node, None) for node in nodes]).write.parquet(f"{tmp_path}/model_trees.parquet")
     with settings(spark, {"spark.sql.shuffle.partitions": 2}):
         yield str(tmp_path)
 
@@ -68,16 +68,18 @@ def test_each_request_is_answered_once_across_restarts(spark, data_dir):
     assert rows_of(streams.stream_score_requests(spark, data_dir, output), "request_id") == [(1,)]
 
     arrive(spark, data_dir, "score_requests", [request(1, 5, 1, LOW), request(2, 5, 1, "oops"), request(3, 6, 1, HIGH)])
-    assert rows_of(streams.stream_score_requests(spark, data_dir, output), "request_id", "pred_log") == [(1, 7), (3, 10)]
+    answers = streams.stream_score_requests(spark, data_dir, output)
+    assert rows_of(answers, "request_id", "pred_log") == [(1, 7), (3, 10)]
     assert rows_of(streams.stream_invalid_requests(spark, data_dir, output)) == [(2, 5, "oops")]
 
 
 def test_a_late_older_request_never_replaces_a_newer_one(spark, data_dir):
     output = f"{data_dir}/out"
-    arrive(spark, data_dir, "score_requests", [request(1, 5, 20, HIGH, portfolio=3), request(2, 6, 9, HIGH, portfolio=3)])
+    first = [request(1, 5, 20, HIGH, portfolio=3), request(2, 6, 9, HIGH, portfolio=3)]
+    arrive(spark, data_dir, "score_requests", first)
     streams.stream_reserve_ledger(spark, data_dir, output)
 
-    late, tie, repeat, invalid = request(3, 5, 2, LOW), request(4, 6, 9, LOW), request(1, 5, 20, HIGH, 3), request(5, 5, 30, "")
+    late, tie, repeat, invalid = request(3, 5, 2, LOW), request(4, 6, 9, LOW), first[0], request(5, 5, 30, "")
     arrive(spark, data_dir, "score_requests", [late, tie, repeat, invalid])
     assert rows_of(streams.stream_reserve_ledger(spark, data_dir, output)) == [
         (5, 1, 3, approx(HIGH_PRED), 2),
@@ -106,8 +108,13 @@ def test_a_batch_that_is_replayed_after_a_crash_is_not_counted_twice(spark, data
 
 def test_late_estimates_count_in_their_own_month_and_repeats_once(spark, data_dir):
     output, january, june = f"{data_dir}/out", datetime(2024, 1, 31, 23, 59), datetime(2024, 6, 1)
-    table(spark, "id bigint, loss double", [(1, 100.0), (2, 20_000.0), (3, 50.0)]).write.parquet(f"{data_dir}/claims.parquet")
-    first = [(1, "m", "test", None, 130.0, january), (3, "m", "test", None, 50.0, june), (3, "n", "train", None, 1.0, june)]
+    claims = table(spark, "id bigint, loss double", [(1, 100.0), (2, 20_000.0), (3, 50.0)])
+    claims.write.parquet(f"{data_dir}/claims.parquet")
+    first = [
+        (1, "m", "test", None, 130.0, january),
+        (3, "m", "test", None, 50.0, june),
+        (3, "n", "train", None, 1.0, june),
+    ]
     arrive(spark, data_dir, "claim_estimates", first)
     streams.stream_model_monitor(spark, data_dir, output)
 

@@ -10,8 +10,8 @@ import pytest
 from pytest import approx
 
 from lossframe.models.boosting import BoostingSettings
-from lossframe.plans import operations, preparation, stages, training
-from lossframe.plans.stages import ModelRun
+from lossframe.plans import predictions, preparation, stages, training
+from lossframe.plans.model_run import ModelRun
 from lossframe.sources import artifacts
 from lossframe.sources.versions import Versions
 from tests.support import assert_same_rows, rows_of
@@ -100,7 +100,7 @@ def test_reports_agree_with_the_saved_predictions(run):
 def test_the_saved_models_score_raw_claims_as_they_scored_prepared_ones(spark, small_tables, run, tmp_path):
     shutil.copy(f"{small_tables}/claims.parquet", tmp_path / "open_claims.parquet")
     saved = run.table("boosted", "predictions")
-    rescored = operations.score_with_both_models(spark, str(tmp_path), model_dir=run.saved("boosted").path)
+    rescored = predictions.score_with_both_models(spark, str(tmp_path), model_dir=run.saved("boosted").path)
     assert_same_rows(
         rows_of(rescored.join(saved, "id", "semi"), "id", "linear_pred", "boosted_pred"),
         rows_of(saved, "id", "baseline", "estimate"),
@@ -123,7 +123,7 @@ def test_preparing_again_replaces_the_sets_and_makes_the_baseline_stale(spark, s
 
 
 def test_a_stage_says_which_output_it_lacks(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="'baseline' has no finished output"):
+    with pytest.raises(FileNotFoundError, match="'prepare' has no finished output"):
         ModelRun(spark, str(tmp_path)).boosted()
 
 
