@@ -24,9 +24,10 @@ from lossframe.session import build_session
 
 _AREAS = (ingestion, exploration, preparation, training, accuracy, predictions, scenarios, reserving, streams)
 
-_FOLDER_OPTIONS = {
+_JOB_OPTIONS = {
     "output_dir": "where the job keeps what it saves; give the same folder again to resume or update",
     "model_dir": "the saved models to use instead of those in the data folder",
+    "every": "keep running, and look for new files at this interval, such as '1 minute'",
 }
 
 
@@ -44,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lossframe").setLevel(logging.INFO)
 
-    options = {name: arguments[name] for name in _FOLDER_OPTIONS if name in arguments}
+    options = {name: arguments[name] for name in _JOB_OPTIONS if name in arguments}
     result = jobs()[arguments["job"]](build_session(arguments["master"]), arguments["data_dir"], **options)
     if arguments["result"]:
         result.write.parquet(arguments["result"])
@@ -61,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--result", help="a new folder for the result as Parquet; without it, the top is shown")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        for option, purpose in _FOLDER_OPTIONS.items():
+        for option, purpose in _JOB_OPTIONS.items():
             if option in inspect.signature(job).parameters:
                 command.add_argument("--" + option.replace("_", "-"), help=purpose)
     return parser

@@ -80,6 +80,7 @@ def feature_importance(nodes: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def rank_features(importance: DataFrame) -> DataFrame:
+    """Add place, from 1 for the most important. One window will do, as there is one row per feature."""
     return importance.withColumn("place", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
 
 

@@ -45,7 +45,10 @@ def column_roles(df: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def missing_report(df: DataFrame) -> DataFrame:
-    """The columns that hold nulls or NaN: n_missing, missing_pct to two decimals and place, worst first."""
+    """The columns that hold nulls or NaN: n_missing, missing_pct to two decimals and place, worst first.
+
+    The places come from one window over one row per column.
+    """
     n_missing = F.col("n_rows") - F.col("n_present")
     # Decimals keep an exact half exact, so that it goes to the even digit.
     exact_pct = (100 * n_missing).cast("decimal(20, 0)") / F.col("n_rows").cast("decimal(18, 0)")

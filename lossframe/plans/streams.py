@@ -1,6 +1,7 @@
 """Streaming jobs. Each works through the input that has arrived, stops, and returns its table.
 
-Called again with the same ``output_dir``, a job resumes from its checkpoint and reads only new files.
+Called again with the same ``output_dir``, a job resumes from its checkpoint and reads only new files. With
+``every``, such as '1 minute', it looks for new files at that interval until it is stopped.
 """
 
 from __future__ import annotations
@@ -13,14 +14,18 @@ from lossframe.sources.artifacts import load_scorer
 from lossframe.sources.tables import read_losses, stream_table
 from lossframe.sources.upserts import KeyedTable
 from lossframe.sources.versions import output_root
-from lossframe.streaming import delivery, monitoring, requests
+from lossframe.streaming import exactly_once, monitoring, requests
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Score JSON requests, each exactly once. Invalid payloads are quarantined in the partition valid=false."""
-    answers = _answer_requests(spark, data_dir, output_dir, model_dir)
+    answers = _append_answers(_scored(spark, data_dir, model_dir, "id"), output_dir, every)
     return answers.where("valid").select("request_id", "id", "pred_log", "pred")
 
 
@@ -28,31 +33,41 @@ def stream_invalid_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score JSON requests and list those that were quarantined, for their sender to repeat."""
-    answers = _answer_requests(spark, data_dir, output_dir, model_dir)
+    answers = _append_answers(_scored(spark, data_dir, model_dir, "id"), output_dir, every=None)
     return answers.where("NOT valid").select("request_id", "id", "payload")
 
 
 def stream_reserve_ledger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep one current reserve per claim, set by its first request and replaced by later amendments."""
-    scored = _scored(spark, data_dir, model_dir, "id", "portfolio_id", "submitted_at")
-    return _maintain(requests.current_reserves(scored), ["id"], output_root(spark, output_dir, "reserve_ledger"))
+    reserves = requests.current_reserves(_scored(spark, data_dir, model_dir, "id", "portfolio_id", "submitted_at"))
+    return _maintain(reserves, ["id"], output_root(spark, output_dir, "reserve_ledger"), every)
 
 
 def stream_daily_routing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep daily counts and predicted dollars of incoming requests per severity class."""
     daily = requests.daily_routing(_scored(spark, data_dir, model_dir, "submitted_at"))
-    return _maintain(daily, ["submitted_on", "severity"], output_root(spark, output_dir, "daily_routing"))
+    return _maintain(daily, ["submitted_on", "severity"], output_root(spark, output_dir, "daily_routing"), every)
 
 
-def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_model_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each model's monthly accuracy on held-out claims as its estimates come in."""
     arriving = stream_table(spark, data_dir, "claim_estimates")
     monthly = monitoring.monthly_accuracy(arriving, read_losses(spark, data_dir))
-    return _maintain(monthly, ["model_name", "month_start"], output_root(spark, output_dir, "model_monitor"))
+    return _maintain(monthly, ["model_name", "month_start"], output_root(spark, output_dir, "model_monitor"), every)
 
 
 def _scored(spark: SparkSession, data_dir: str, model_dir: str | None, *keep: str) -> DataFrame:
@@ -60,15 +75,15 @@ def _scored(spark: SparkSession, data_dir: str, model_dir: str | None, *keep: st
     return requests.score_requests(arriving, *load_scorer(spark, model_dir or data_dir), keep)
 
 
-def _answer_requests(spark: SparkSession, data_dir: str, output_dir: str | None, model_dir: str | None) -> DataFrame:
+def _append_answers(scored: DataFrame, output_dir: str | None, every: str | None) -> DataFrame:
+    spark = scored.sparkSession
     root = output_root(spark, output_dir, "request_scores")
-    scored = _scored(spark, data_dir, model_dir, "id")
     writer = scored.writeStream.format("parquet").partitionBy("valid").option("path", f"{root}/table")
-    delivery.start(spark, writer, f"{root}/checkpoint").awaitTermination()
+    exactly_once.start(spark, writer, f"{root}/checkpoint", every).awaitTermination()
     return spark.read.schema(scored.schema).parquet(f"{root}/table")
 
 
-def _maintain(figures: DataFrame, key: Sequence[str], root: str) -> DataFrame:
+def _maintain(figures: DataFrame, key: Sequence[str], root: str, every: str | None) -> DataFrame:
     table = KeyedTable(figures.sparkSession, f"{root}/table", figures.schema, key)
-    delivery.start_upserts(figures, table, f"{root}/checkpoint").awaitTermination()
+    exactly_once.start_upserts(figures, table, f"{root}/checkpoint", every).awaitTermination()
     return table.read()

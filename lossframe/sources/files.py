@@ -10,6 +10,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     system, location = _resolve(spark, pattern)
     return [match.getPath().toString() for match in system.globStatus(location) or []]

@@ -9,15 +9,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lossframe.sources import files
 from lossframe.sources.versions import Version, Versions
 
+# A version holds the whole table, the rows of one upsert, or those of all upserts since the last whole table.
+_FULL, _CHANGES, _ALL_CHANGES = "full", "changes", "all-changes"
+
+# The whole table is rewritten only once the changes have grown to this share of its size.
+_REWRITE_SHARE = 0.25
+
 
 class KeyedTable:
     """A table with one row per non-null key, kept as a full copy and the changes made since.
 
     An upsert writes only the changed rows, so its cost does not grow with the table. Repeating one changes
-    nothing, which makes the table a safe sink for a stream that replays its last batch. After
-    ``max_changes`` upserts the changes are folded into a new full copy, which keeps reading cheap.
+    nothing, which makes the table a safe sink for a stream that replays its last batch. More than
+    ``max_changes`` sets of changes are combined, which keeps reading cheap.
     """
 
     def __init__(
@@ -30,31 +37,48 @@ class KeyedTable:
         return self._versions.latest() is not None
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "full")
+        self._write(rows, _FULL)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, which have distinct keys, in place of the stored rows of those keys."""
-        self._write(rows, "changes" if self.exists() else "full")
-        if len(self._current()) > self.max_changes + 1:
+        self._write(rows, _CHANGES if self.exists() else _FULL)
+        full, *changes = self._current()
+        if len(changes) <= self.max_changes:
+            return
+        changed_bytes = sum(files.size(self.spark, version.path) for version in changes)
+        if changed_bytes >= _REWRITE_SHARE * files.size(self.spark, full.path):
             self.replace(self.read())
+        else:
+            self._write(self._newest(changes), _ALL_CHANGES)
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        full, *changes = [reader.parquet(f"{version.path}/rows") for version in self._current()] or [reader.parquet()]
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        full, *changes = self._current()
+        stored = self._rows(full)
         if not changes:
-            return full
-        newest = changes[0]
-        if len(changes) > 1:
-            stacked = reduce(DataFrame.union, [rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(changes)])
-            place = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
-            newest = stacked.withColumn("_place", place).where("_place = 1").drop("_age", "_place")
-        return full.join(newest.select(*self.key), self.key, "left_anti").unionByName(newest).select(*full.columns)
+            return stored
+        newest = self._newest(changes)
+        return newest.unionByName(stored.join(newest.select(*self.key), self.key, "left_anti"))
+
+    def _current(self) -> list[Version]:
+        """The last full copy, and then the changes that still apply to it."""
+        current = []
+        for version in self._versions.published():
+            still_needed = {_FULL: [], _ALL_CHANGES: current[:1], _CHANGES: current}[version.label]
+            current = [*still_needed, version]
+        return current
+
+    def _newest(self, changes: Sequence[Version]) -> DataFrame:
+        if len(changes) == 1:
+            return self._rows(changes[0])
+        numbered = [self._rows(version).withColumn("_version", F.lit(version.number)) for version in changes]
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return reduce(DataFrame.union, numbered).withColumn("_age", age).where("_age = 1").drop("_version", "_age")
+
+    def _rows(self, version: Version) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{version.path}/rows")
 
     def _write(self, rows: DataFrame, label: str) -> None:
         with self._versions.publish(label) as folder:
             rows.write.parquet(f"{folder}/rows")
-
-    def _current(self) -> list[Version]:
-        """The last full copy and what came after it."""
-        versions = self._versions.published()
-        return versions[max((i for i, version in enumerate(versions) if version.label == "full"), default=0) :]

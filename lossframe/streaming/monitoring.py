@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lossframe.functions.amounts import is_usable
 from lossframe.functions.metrics import mae, rmse
 from lossframe.operators.evaluation import LARGE_ERROR, residual
-from lossframe.streaming.delivery import once
+from lossframe.streaming.exactly_once import once
 
 
 def monthly_accuracy(estimates: DataFrame, claims: DataFrame) -> DataFrame:

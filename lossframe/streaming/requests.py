@@ -13,7 +13,7 @@ from lossframe.functions.bands import severity
 from lossframe.kernels.payloads import read_features
 from lossframe.models.scoring import SeverityModel, score_claims
 from lossframe.operators.encoding import Encoder
-from lossframe.streaming.delivery import once
+from lossframe.streaming.exactly_once import once
 
 
 def score_requests(

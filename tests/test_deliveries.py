@@ -1,7 +1,6 @@
 """The CSV lines here, damaged ones included, are made up for the tests."""
 
 from datetime import datetime
-from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,7 +105,7 @@ def deliver(lines, data_dir):
     return ingestion.merge_claim_deliveries(lines.sparkSession, data_dir, f"{data_dir}/out")
 
 
-@pytest.mark.parametrize("order", permutations(["newer", "older"]))
+@pytest.mark.parametrize("order", [("newer", "older"), ("older", "newer")])
 def test_the_newest_line_wins_in_whatever_order_files_arrive(spark, data_dir, order):
     files = {
         "newer": file_lines(spark, 1, "id,loss", "1,10", "1,NA", "9,90", day=20),

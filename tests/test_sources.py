@@ -24,15 +24,16 @@ def test_an_unfinished_version_is_never_seen(spark, tmp_path):
     assert [version.path for version in versions.published()] == [first, second]
 
 
-def test_upserts_match_a_dictionary_across_compactions(spark, tmp_path):
-    schema = "v string, k int"
-    stored, expected = KeyedTable(spark, str(tmp_path), schema, ["k"], max_changes=2), {}
+@pytest.mark.parametrize(("n_rows", "combined_as"), [(2, ["full"]), (20_000, ["all-changes", "all-changes"])])
+def test_upserts_match_a_dictionary_and_do_not_rewrite_a_large_table(spark, tmp_path, n_rows, combined_as):
+    stored, expected = KeyedTable(spark, str(tmp_path), "v string, k int", ["k"], max_changes=2), {}
     assert stored.read().isEmpty()
-    for changes in [{1: "a", 2: "b"}, {2: "c", 3: "d"}, {2: None}, {2: None}, {}, {1: "e", 4: "f"}]:
+    for changes in [dict.fromkeys(range(n_rows), "a"), {1: "c", -3: "d"}, {1: None}, {1: None}, {}, {1: "e", -4: "f"}]:
         stored.upsert(table(spark, "k int, v string", list(changes.items())))
         expected |= changes
-        assert rows_of(stored.read(), "k", "v") == sorted(expected.items())
-    assert [version.label for version in Versions(spark, str(tmp_path)).published()].count("full") == 2
+        assert sorted((k, v) for v, k in stored.read().collect()) == sorted(expected.items())
+    labels = [version.label for version in Versions(spark, str(tmp_path)).published()]
+    assert labels == ["full", *["changes"] * 3, combined_as[0], *["changes"] * 2, *combined_as[1:]]
 
 
 @pytest.mark.parametrize("format", ["parquet", "csv"])

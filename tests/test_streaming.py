@@ -1,6 +1,8 @@
 """The requests here, damaged ones included, are made up for the tests."""
 
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -106,6 +108,22 @@ def test_a_batch_that_is_replayed_after_a_crash_is_not_counted_twice(spark, data
     ]
 
 
+def test_a_running_job_takes_up_files_as_they_arrive(spark, data_dir):
+    arrive(spark, data_dir, "score_requests", [request(1, 5, 1, LOW)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_reserve_ledger, spark, data_dir, f"{data_dir}/out", every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                arrive(spark, data_dir, "score_requests", [request(2, 5, 2, HIGH)])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert rows_of(job.result()) == [(5, 2, None, approx(HIGH_PRED), 2)]
+
+
 def test_late_estimates_count_in_their_own_month_and_repeats_once(spark, data_dir):
     output, january, june = f"{data_dir}/out", datetime(2024, 1, 31, 23, 59), datetime(2024, 6, 1)
     claims = table(spark, "id bigint, loss double", [(1, 100.0), (2, 20_000.0), (3, 50.0)])
