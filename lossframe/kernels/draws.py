@@ -45,24 +45,26 @@ def scenario_rows(batches: Iterable[pa.RecordBatch], sigma: float, trials: int)
 
 
 def partial_totals(
-    batches: Iterable[pa.RecordBatch], sigma: float, trials: int, correlations: Sequence[float], shared_stream: int
+    batches: Iterable[pa.RecordBatch],
+    schema: pa.Schema,
+    sigma: float,
+    trials: int,
+    correlations: Sequence[float],
+    shared_stream: int,
 ) -> Iterator[pa.RecordBatch]:
     """Turn (group, stream, center), sorted by group, into (group, correlation, n_claims, totals).
 
     Correlated errors follow a one-factor model: each is part its own draw and part a draw shared by all claims.
     """
-    rho = np.array(correlations)[:, np.newaxis]
+    rho = np.array(correlations, float)[:, np.newaxis]
     shared_error, own_spread = sigma * np.sqrt(rho) * normals(shared_stream, trials), sigma * np.sqrt(1 - rho)
-    rows = ((*row, batch["group"].type) for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (group, group_type), claims in groupby(rows, key=itemgetter(0, 3)):
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for group, claims in groupby(rows, key=itemgetter("group")):
         totals, n_claims = np.zeros((len(rho), trials)), 0
-        for _, stream, center, _ in claims:
-            totals += dollars(own_spread * normals(stream, trials) + shared_error + center)
+        for claim in claims:
+            totals += dollars(own_spread * normals(claim["stream"], trials) + shared_error + claim["center"])
             n_claims += 1
-        groups = pa.array([group] * len(rho), group_type)
-        yield pa.record_batch(
-            {"group": groups, "correlation": rho[:, 0], "n_claims": [n_claims] * len(rho), "totals": list(totals)}
-        )
+        yield pa.record_batch([[group] * len(rho), rho[:, 0], [n_claims] * len(rho), list(totals)], schema=schema)
 
 
 def merged_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

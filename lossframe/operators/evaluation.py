@@ -61,7 +61,7 @@ def grade_predictions(scored: DataFrame, edges: Sequence[float] = bands.GRADE_ED
 
 
 def finite_pct_errors(scored: DataFrame) -> DataFrame:
-    """The rows that have a percentage error, with it."""
+    """Add pct_error, and drop the rows that have none because their loss is 0."""
     return scored.withColumn("pct_error", pct_error()).where(is_finite("pct_error"))
 
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lossframe import runtime
 from lossframe.functions.amounts import to_dollars
@@ -103,9 +104,10 @@ def simulate_totals(
     schema = T.StructType([inputs.schema["group"], *T.StructType.fromDDL(_TOTALS)])
     add_up = partial(
         draws.partial_totals,
+        schema=to_arrow_schema(schema),
         sigma=errors.sigma,
         trials=errors.trials,
-        correlations=[float(correlation) for correlation in correlations],
+        correlations=correlations,
         shared_stream=errors.seed,
     )
     deal_out = inputs.repartitionByRange if by else inputs.repartition
