@@ -14,7 +14,7 @@ from lossframe.functions.statistics import adjusted_skewness, skew_shape
 from lossframe.operators import wide
 from lossframe.operators.histograms import histogram
 from lossframe.operators.joins import with_columns_of
-from lossframe.operators.quantiles import CELL, describe, with_cells
+from lossframe.operators.quantiles import CELL, describe, describe_large, with_cells
 from lossframe.schema import FeatureSpec
 
 HIGH_CARDINALITY = 100
@@ -109,7 +109,7 @@ def target_by_category(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The finite target described for every level, null included, of every categorical feature."""
     claims = with_cells(df.where(is_finite(spec.target)), spec.target)
     melted = wide.melt_categories(claims, spec.categorical, [spec.target, CELL])
-    described = describe(melted, spec.target, ["column_no", "category"], [50], small_groups=False)
+    described = describe_large(melted, spec.target, ["column_no", "category"], [50])
     return wide.name_columns(described, spec.categorical).selectExpr(
         "column_name", "category", "n", "mean", "std_sample AS std", "minimum", "p50", "maximum"
     )

@@ -16,6 +16,7 @@ from lossframe import runtime
 from lossframe.functions import sql_text as sql
 from lossframe.functions.amounts import column
 from lossframe.functions.statistics import interpolated_percentile, percentile_name, percentile_places
+from lossframe.operators.groups import by_group_size
 from lossframe.operators.joins import lookup_join, null_safe_join
 
 QUARTILES = (25, 50, 75)
@@ -28,72 +29,38 @@ _CUTS_PER_CELL = 1024
 
 
 def describe(
-    df: DataFrame,
-    value: Column | str,
-    by: Sequence[str] = (),
-    percentiles: Sequence[float] = QUARTILES,
-    small_groups: bool | None = None,
+    df: DataFrame, value: Column | str, by: Sequence[str] = (), percentiles: Sequence[float] = QUARTILES
 ) -> DataFrame:
     """Per group: n, mean, std_sample, std_population, minimum, maximum and p25, p50, ... of ``value``.
 
     Nulls and NaN are ignored, and a group without other values has no row; without ``by`` there is always
-    one row. ``small_groups`` says whether every group fits a task, and saves counting them. Unless it is True,
-    ``df`` is read more than once, so checkpoint it if it is costly.
+    one row. ``df`` is read more than once, so checkpoint it if it is costly.
     """
-    if small_groups is None:
-        small_groups = runtime.groups_fit_a_task(df, by)
-    values = df.withColumn("_value", column(value)).where("_value IS NOT NULL AND NOT isnan(_value)")
-    method = _describe_by_sorting if small_groups else _describe_by_counting
-    squares = "IF(minimum = maximum, 0D, _squares)"
-    return method(values, by, percentiles).selectExpr(
-        *map(sql.identifier, by),
-        "coalesce(n, 0) AS n",
-        "mean",
-        f"sqrt(try_divide({squares}, n - 1)) AS std_sample",
-        f"sqrt(try_divide({squares}, n)) AS std_population",
-        "minimum",
-        "maximum",
-        *map(percentile_name, percentiles),
+    return by_group_size(
+        df,
+        by,
+        lambda small: describe_small(small, value, by, percentiles),
+        lambda large: describe_large(large, value, by, percentiles),
     )
 
 
-def with_cells(df: DataFrame, value: str) -> DataFrame:
-    """Add :data:`CELL`, a number that never falls as the value rises and needs no knowledge of the values' range.
-
-    :func:`describe` does so itself. Doing it earlier pays if each row is about to be repeated for many groups.
-    """
-    x = f"double({sql.identifier(value)})"
-    cell = f"floor(signum({x}) * (least(ln(abs({x})), {_LOG_RANGE}) + {_LOG_RANGE}) * {_CELLS_PER_LOG_UNIT})"
-    return df if CELL in df.columns else df.withColumn(CELL, F.expr(f"coalesce({cell}, 0)"))
-
-
 def with_percentiles(df: DataFrame, value: str, by: Sequence[str], percentiles: Sequence[float]) -> DataFrame:
     """Add its group's percentiles to every row. ``value`` must hold neither nulls nor NaN."""
-    if not runtime.groups_fit_a_task(df, by):
-        described = describe(df, value, by, percentiles, small_groups=False)
-        return lookup_join(df, described.select(*by, *map(percentile_name, percentiles)), by)
-    group = f"OVER (PARTITION BY {', '.join(map(sql.identifier, by))})" if by else "OVER ()"
-    placed = _placed(df.withColumn("_value", F.col(value)), by)
-    return placed.select(*df.columns, *_pick(percentiles, "_value", "{} = _place", group))
 
+    def by_window(small: DataFrame) -> DataFrame:
+        group = f"OVER (PARTITION BY {', '.join(map(sql.identifier, by))})" if by else "OVER ()"
+        picked = _pick(percentiles, "_value", "{} = _place", group)
+        return _placed(_with_value(small, value), by).select(*df.columns, *picked)
 
-def _placed(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    ascending = Window.partitionBy(*by).orderBy("_value")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return values.withColumns({"_place": F.row_number().over(ascending), "_n": F.count("*").over(whole)})
+    def by_join(large: DataFrame) -> DataFrame:
+        described = describe_large(large, value, by, percentiles)
+        return lookup_join(large, described.select(*by, *map(percentile_name, percentiles)), by)
 
+    return by_group_size(df, by, by_window, by_join)
 
-def _pick(percentiles: Sequence[float], value: str, holds: str, over: str = "") -> list[Column]:
-    """Aggregates that interpolate each percentile between the two rows that, by ``holds``, have its places."""
 
-    def percentile(pct: float) -> Column:
-        around = [f"max(IF({holds.format(place)}, {value}, NULL)) {over}" for place in percentile_places("_n", pct)]
-        return interpolated_percentile(f"max(_n) {over}", pct, *around)
-
-    return [percentile(pct) for pct in percentiles]
-
-
-def _describe_by_sorting(values: DataFrame, by: Sequence[str], percentiles: Sequence[float]) -> DataFrame:
+def describe_small(df: DataFrame, value: Column | str, by: Sequence[str], percentiles: Sequence[float]) -> DataFrame:
+    """:func:`describe` by one sort, for groups that are known to fit a task."""
     moments = (
         "count(*) AS n",
         "avg(_value) AS mean",
@@ -101,21 +68,23 @@ def _describe_by_sorting(values: DataFrame, by: Sequence[str], percentiles: Sequ
         "min(_value) AS minimum",
         "max(_value) AS maximum",
     )
-    return _placed(values, by).groupBy(*by).agg(*map(F.expr, moments), *_pick(percentiles, "_value", "{} = _place"))
+    picked = _pick(percentiles, "_value", "{} = _place")
+    described = _placed(_with_value(df, value), by).groupBy(*by).agg(*map(F.expr, moments), *picked)
+    return _finish(described, by, percentiles)
 
 
-def _describe_by_counting(values: DataFrame, by: Sequence[str], percentiles: Sequence[float]) -> DataFrame:
-    """Narrow cells down to single values.
+def describe_large(df: DataFrame, value: Column | str, by: Sequence[str], percentiles: Sequence[float]) -> DataFrame:
+    """:func:`describe` by narrowing cells down to single values, which is safe for groups of any size.
 
     A cell holds the ``_size`` values from ``_low`` to ``_high``, which follow ``_below`` smaller ones in a
     group of ``_n``. The first cells also yield the group's moments, so those cost no scan of their own.
     """
     holds = "{} BETWEEN _below + 1 AND _below + _size"
     is_wanted = " OR ".join(holds.format(place) for pct in percentiles for place in percentile_places("_n", pct))
-    is_crowded = f"_low < _high AND _size > {runtime.MAX_GROUP_ROWS.of(values.sparkSession)}"
+    is_crowded = f"_low < _high AND _size > {runtime.MAX_GROUP_ROWS.of(df.sparkSession)}"
     even_parts = f"IF(_low < _high, floor((_value - _low) / (_high - _low) * {_CUTS_PER_CELL}), 0)"
 
-    values = with_cells(values, "_value")
+    values = with_cells(_with_value(df, value), "_value")
     cells = runtime.checkpoint(_first_cells(values, by).where(is_wanted))
     moments = cells.select(*by, F.col("_n").alias("n"), "mean", "_squares", "minimum", "maximum").distinct()
     while not cells.where(is_crowded).isEmpty():
@@ -123,7 +92,52 @@ def _describe_by_counting(values: DataFrame, by: Sequence[str], percentiles: Seq
         cells = runtime.checkpoint(_inner_cells(values, by).where(is_wanted))
 
     single_values = _inner_cells(_cut(values, cells, by, "_value"), by).where(is_wanted)
-    return null_safe_join(single_values.groupBy(*by).agg(*_pick(percentiles, "_low", holds)), moments, by)
+    picked = single_values.groupBy(*by).agg(*_pick(percentiles, "_low", holds))
+    return _finish(null_safe_join(picked, moments, by), by, percentiles)
+
+
+def with_cells(df: DataFrame, value: str) -> DataFrame:
+    """Add :data:`CELL`, a number that never falls as the value rises and needs no knowledge of the values' range.
+
+    :func:`describe_large` does so itself. Doing it earlier pays if rows are about to be repeated for many groups.
+    """
+    x = f"double({sql.identifier(value)})"
+    cell = f"floor(signum({x}) * (least(ln(abs({x})), {_LOG_RANGE}) + {_LOG_RANGE}) * {_CELLS_PER_LOG_UNIT})"
+    return df if CELL in df.columns else df.withColumn(CELL, F.expr(f"coalesce({cell}, 0)"))
+
+
+def _with_value(df: DataFrame, value: Column | str) -> DataFrame:
+    return df.withColumn("_value", column(value)).where("_value IS NOT NULL AND NOT isnan(_value)")
+
+
+def _finish(described: DataFrame, by: Sequence[str], percentiles: Sequence[float]) -> DataFrame:
+    squares = "IF(minimum = maximum, 0D, _squares)"
+    return described.selectExpr(
+        *map(sql.identifier, by),
+        "coalesce(n, 0) AS n",
+        "mean",
+        f"sqrt(try_divide({squares}, n - 1)) AS std_sample",
+        f"sqrt(try_divide({squares}, n)) AS std_population",
+        "minimum",
+        "maximum",
+        *map(percentile_name, percentiles),
+    )
+
+
+def _placed(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    ascending = Window.partitionBy(*by).orderBy("_value")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return values.withColumns({"_place": F.row_number().over(ascending), "_n": F.count("*").over(whole)})
+
+
+def _pick(percentiles: Sequence[float], value: str, holds: str, over: str = "") -> list[Column]:
+    """Aggregates that interpolate each percentile between the two rows that, by ``holds``, have its places."""
+
+    def percentile(pct: float) -> Column:
+        around = [f"max(IF({holds.format(place)}, {value}, NULL)) {over}" for place in percentile_places("_n", pct)]
+        return interpolated_percentile(f"max(_n) {over}", pct, *around)
+
+    return [percentile(pct) for pct in percentiles]
 
 
 def _count_cells(values: DataFrame, by: Sequence[str], *extra: str) -> DataFrame:

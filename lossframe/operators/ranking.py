@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lossframe import runtime
+from lossframe.operators.groups import by_group_size
 from lossframe.operators.joins import lookup_join
 
 
@@ -18,35 +19,41 @@ def with_places(
 
     ``running`` names values, never null, to sum up to and including each row. ``order`` must have no ties.
 
-    Small groups take a plain window. If any group is large, the table is cut into ordered slices of about
-    equal size; each slice is numbered on its own and then shifted by the sums of the slices before it.
+    Small groups take a plain window. Large ones are cut into ordered slices of about equal size; each slice is
+    numbered on its own and then shifted by the sums of the slices before it.
     """
-    df = runtime.checkpoint(df)
     summed = {"place": F.lit(1).cast("long"), **(running or {})}
-    if runtime.groups_fit_a_task(df, by):
+
+    def sums_within(ordered: WindowSpec) -> dict[str, Column]:
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.sum(value).over(so_far) for name, value in summed.items()}
+
+    def by_window(small: DataFrame) -> DataFrame:
         group = Window.partitionBy(*by).orderBy(*order)
-        so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sums = {name: F.sum(value).over(so_far) for name, value in summed.items()}
-        return df.withColumns({**sums, "group_size": F.count("*").over(whole)})
+        return small.withColumns({**sums_within(group), "group_size": F.count("*").over(whole)})
+
+    def by_slices(large: DataFrame) -> DataFrame:
+        # The checkpoint fixes the sampled slice boundaries, which both readers below have to agree on.
+        ranges = large.repartitionByRange(runtime.task_count(df.sparkSession), *by, *order)
+        sliced = runtime.checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
+        numbered = sliced.withColumns(sums_within(Window.partitionBy(*by, "_slice").orderBy(*order)))
+        return (
+            lookup_join(numbered, _slice_offsets(sliced, by, summed), [*by, "_slice"])
+            .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in summed})
+            .drop("_slice", *[f"_before_{name}" for name in summed])
+        )
 
-    # The checkpoint fixes the sampled slice boundaries, which both readers below have to agree on.
-    ranges = df.repartitionByRange(runtime.task_count(df.sparkSession), *by, *order)
-    sliced = runtime.checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
-    slice_key = [*by, "_slice"]
+    return by_group_size(runtime.checkpoint(df), by, by_window, by_slices)
 
+
+def _slice_offsets(sliced: DataFrame, by: Sequence[str], summed: Mapping[str, Column]) -> DataFrame:
+    """Per slice of a group: the size of the group, and each sum over the slices before it."""
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slice_sums = sliced.groupBy(*slice_key).agg(*[F.sum(value).alias(name) for name, value in summed.items()])
-    offsets = slice_sums.select(
-        *slice_key,
+    slice_sums = sliced.groupBy(*by, "_slice").agg(*[F.sum(value).alias(name) for name, value in summed.items()])
+    return slice_sums.select(
+        *by,
+        "_slice",
         F.sum("place").over(Window.partitionBy(*by)).alias("group_size"),
         *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in summed],
     )
-
-    so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = sliced.withColumns({name: F.sum(value).over(so_far) for name, value in summed.items()})
-    return (
-        lookup_join(within, offsets, slice_key)
-        .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in summed})
-        .drop("_slice", *[f"_before_{name}" for name in summed])
-    )

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from lossframe import runtime
 from lossframe.functions.amounts import percent
 from lossframe.functions.statistics import percentile_name
+from lossframe.operators.groups import by_group_size
 from lossframe.operators.histograms import histogram
 from lossframe.operators.joins import null_safe_join, with_group_stats
-from lossframe.operators.quantiles import describe, with_percentiles
+from lossframe.operators.quantiles import describe, describe_large, describe_small, with_percentiles
 from lossframe.operators.ranking import with_places
 
 CONFIDENCE_LEVELS = (75, 90, 95, 99)
@@ -220,14 +221,15 @@ def loss_density(totals: DataFrame, by: Sequence[str] = (), bins: int = 80) -> D
 
 def claim_intervals(draws: DataFrame, claim: Sequence[str] = ("id",), bounds: Sequence[float] = INTERVAL) -> DataFrame:
     """Per claim: n_trials, and two percentiles of its amounts as ci_low and ci_high. Cleans ``draws`` itself."""
-    small_groups = runtime.groups_fit_a_task(draws, claim)
-    if small_groups:
-        # One shuffle then serves both to merge the copies and to sort.
-        scenarios = clean_scenarios(draws.repartition(*claim))
-    else:
-        scenarios = runtime.checkpoint(clean_scenarios(draws))
+    described = by_group_size(
+        draws,
+        claim,
+        # For claims of few rows, one shuffle serves both to merge the copies and to sort.
+        lambda small: describe_small(clean_scenarios(small.repartition(*claim)), "amount", claim, bounds),
+        lambda large: describe_large(runtime.checkpoint(clean_scenarios(large)), "amount", claim, bounds),
+    )
     low, high = bounds
-    return describe(scenarios, "amount", claim, bounds, small_groups).select(
+    return described.select(
         *claim, F.col("n").alias("n_trials"), _at(low).alias("ci_low"), _at(high).alias("ci_high")
     )
 

@@ -85,26 +85,12 @@ def measured_size(df: DataFrame) -> Size | None:
     return _checkpoint_sizes.get(df)
 
 
-def _row_bytes(df: DataFrame) -> Column:
-    variable = [field.name for field in df.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
-    lengths = [f"coalesce(octet_length(string({identifier(name)})), 0)" for name in variable]
-    return F.expr(" + ".join([f"{8 * (len(df.columns) + 1)}L", *lengths]))
-
-
 def is_known_small(df: DataFrame) -> bool:
     """Whether ``df`` has been measured and all of it fits one task."""
     size = measured_size(df)
     return size is not None and size.rows <= MAX_GROUP_ROWS.of(df.sparkSession)
 
 
-def groups_fit_a_task(df: DataFrame, by: Sequence[str]) -> bool:
-    """Whether every group is small enough to be sorted by one task. Counts the groups unless that is known."""
-    if is_known_small(df):
-        return True
-    sizes = df.groupBy(*by).agg(F.count("*").alias("_rows"))
-    return sizes.where(F.col("_rows") > MAX_GROUP_ROWS.of(df.sparkSession)).isEmpty()
-
-
 def task_count(spark: SparkSession, useful: float = math.inf) -> int:
     """How many tasks to use for a shuffle that adaptive execution must not merge; no more than are ``useful``."""
     available = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -145,3 +131,15 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """Eight bytes for the row, for each column and for each number in a list, plus the length of any text."""
+    parts = [f"{8 * (len(df.columns) + 1)}L"]
+    for field in df.schema:
+        name, kind = identifier(field.name), field.dataType
+        if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
+            parts.append(f"8 * coalesce(array_size({name}), 0)")
+        elif not isinstance(kind, _FIXED_WIDTH):
+            parts.append(f"coalesce(octet_length(string({name})), 0)")
+    return F.expr(" + ".join(parts))
