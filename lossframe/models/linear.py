@@ -75,7 +75,7 @@ def _least_squares(vectors: DataFrame, width: int) -> list[float]:
     """The intercept and the weights; all 0 if there is nothing to learn from."""
     if vectors.select("label").isEmpty():
         return [0.0] * (width + 1)
-    model = LinearRegression(regParam=_RIDGE, maxIter=1_000, tol=1e-12).fit(vectors)
+    model = LinearRegression(regParam=_RIDGE, maxIter=1_000, tol=1e-12, aggregationDepth=4).fit(vectors)
     return [model.intercept, *model.coefficients.toArray().tolist()]
 
 

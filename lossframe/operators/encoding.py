@@ -158,10 +158,8 @@ def fit_label_encoder(df: DataFrame, spec: FeatureSpec, missing: str | None = MI
         .agg(F.count("*").alias("n_claims"))
         .where("category IS NOT NULL")
     )
-    vocabulary = runtime.checkpoint(
-        with_places(wide.name_columns(counts, spec.categorical), ["column_name"], ["category"]).selectExpr(
-            "column_name", "category", "int(place - 1) AS code", "n_claims", "group_size AS n_levels"
-        )
+    vocabulary = with_places(wide.name_columns(counts, spec.categorical), ["column_name"], ["category"]).selectExpr(
+        "column_name", "category", "int(place - 1) AS code", "n_claims", "group_size AS n_levels"
     )
     # Only features with few levels are gathered into lists; each of the others leaves one row to be named by.
     few_levels = F.col("n_levels") <= runtime.MAX_INLINE_LEVELS.of(df.sparkSession)

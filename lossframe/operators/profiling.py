@@ -75,9 +75,12 @@ def approx_cardinality(df: DataFrame, precision: int = 14) -> DataFrame:
     def stats(name: str) -> dict[str, str]:
         present = _is_present(name, types[name])
         sketch = f"hll_sketch_agg(IF({present}, xxhash64({sql.identifier(name)}), NULL), {precision})"
-        return {"n_present": f"count_if({present})", "approx_distinct": f"hll_sketch_estimate({sketch})"}
+        return {"n": f"count_if({present})", "sketch": sketch}
 
-    return wide.summarize_columns(df, df.columns, stats)
+    return wide.sketch_columns(df, df.columns, stats).agg(
+        F.expr("coalesce(sum(n), 0) AS n_present"),
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_distinct"),
+    )
 
 
 def encoding_width(df: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -152,17 +155,19 @@ def skewness_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_quantiles(
-    df: DataFrame, columns: Sequence[str], percentiles: Sequence[int] = TAIL_PERCENTILES, accuracy: int = 4_000
+    df: DataFrame, columns: Sequence[str], percentiles: Sequence[int] = TAIL_PERCENTILES, sketch_size: int = 16_384
 ) -> DataFrame:
-    """Percentiles of each column's finite values from one scan, off by about n / ``accuracy`` places at most."""
+    """Percentiles of each column's finite values from KLL sketches, seldom off by 3 * n / ``sketch_size`` places."""
     shares = sql.array((sql.double(pct / 100) for pct in percentiles), "DOUBLE")
 
     def stats(name: str) -> dict[str, str]:
         value = sql.finite(name)
-        return {"n": f"count({value})", "estimates": f"percentile_approx({value}, {shares}, {accuracy})"}
+        return {"n": f"count({value})", "sketch": f"kll_sketch_agg_double({value}, {sketch_size})"}
 
     return (
-        wide.summarize_columns(df, columns, stats)
+        wide.sketch_columns(df, columns, stats)
+        .agg(F.expr("coalesce(sum(n), 0) AS n"), F.expr(f"kll_merge_agg_double(sketch, {sketch_size}) AS sketch"))
+        .withColumn("estimates", F.expr(f"IF(n > 0, kll_sketch_get_quantile_double(sketch, {shares}), NULL)"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "pct"))
         .select("column_name", "pct", "n", F.get("estimates", "position").alias("approx_value"))
     )

@@ -5,19 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from lossframe import runtime
 from lossframe.functions import sql_text as sql
 
 # Spark generates whole-stage code for at most 100 columns. Scans of separate column groups stay below that,
 # run side by side even within one row group, and together read a columnar file once.
 _COLUMNS_PER_SCAN = 20
+_MERGE_GROUPS = 1_024
 
-
-def column_groups(columns: Sequence[str]) -> list[Sequence[str]]:
-    starts = range(0, max(len(columns), 1), _COLUMNS_PER_SCAN)
-    return [columns[start : start + _COLUMNS_PER_SCAN] for start in starts]
+# Given a column's name, SQL aggregates over it by the names of their results.
+ColumnStats = Callable[[str], Mapping[str, str]]
 
 
 def melt_categories(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), rescan: bool = True) -> DataFrame:
@@ -26,7 +26,7 @@ def melt_categories(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     Pass ``rescan=False`` if ``df`` is costly to compute. Group by the number, then :func:`name_columns`.
     """
     parts, first = [], 0
-    for group in column_groups(columns) if rescan else [columns]:
+    for group in _column_groups(columns) if rescan else [columns]:
         values = sql.array(map(sql.identifier, group), "STRING")
         melted = df.selectExpr(*map(sql.identifier, keep), f"posexplode({values}) AS (column_no, category)")
         parts.append(melted.withColumn("column_no", F.col("column_no") + first))
@@ -40,18 +40,36 @@ def name_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.selectExpr(f"{names}[column_no] AS column_name", "* EXCEPT (column_no)")
 
 
-def summarize_columns(df: DataFrame, columns: Sequence[str], stats: Callable[[str], Mapping[str, str]]) -> DataFrame:
+def summarize_columns(df: DataFrame, columns: Sequence[str], stats: ColumnStats) -> DataFrame:
     """One row per column: column_name and the SQL aggregates that ``stats`` names for that column."""
+    return _summarize(df.groupBy(), columns, stats)
 
-    def row(name: str) -> str:
-        fields = [f"{aggregate} AS {stat}" for stat, aggregate in stats(name).items()]
-        return f"struct({sql.text(name)} AS column_name, {', '.join(fields)})"
 
-    parts = [df.selectExpr(f"array({', '.join(map(row, group))}) AS stats") for group in column_groups(columns)]
-    return reduce(DataFrame.union, parts).select(F.inline("stats"))
+def sketch_columns(df: DataFrame, columns: Sequence[str], stats: ColumnStats) -> GroupedData:
+    """Like :func:`summarize_columns`, but with several rows per column, grouped so that the caller can merge them.
+
+    A sketch takes many kilobytes, so those of a million tasks must not all be sent to the same one.
+    """
+    partial = _summarize(df.groupBy(F.spark_partition_id() % _MERGE_GROUPS), columns, stats)
+    every_column = runtime.local_table(df.sparkSession, zip(columns), "column_name string")
+    return partial.unionByName(every_column, allowMissingColumns=True).groupBy("column_name")
 
 
 def stack_measures(df: DataFrame, keep: Sequence[str] = (), **measures: Column) -> DataFrame:
     """One row per input row and named expression: ``keep``, the name as measure, and value."""
     rows = [F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in measures.items()]
     return df.select(*keep, F.inline(F.array(*rows)))
+
+
+def _summarize(groups: GroupedData, columns: Sequence[str], stats: ColumnStats) -> DataFrame:
+    def row(name: str) -> str:
+        fields = [f"{aggregate} AS {stat}" for stat, aggregate in stats(name).items()]
+        return f"struct({sql.text(name)} AS column_name, {', '.join(fields)})"
+
+    parts = [groups.agg(F.expr(f"array({', '.join(map(row, names))}) AS stats")) for names in _column_groups(columns)]
+    return reduce(DataFrame.union, parts).select(F.inline("stats"))
+
+
+def _column_groups(columns: Sequence[str]) -> list[Sequence[str]]:
+    starts = range(0, max(len(columns), 1), _COLUMNS_PER_SCAN)
+    return [columns[start : start + _COLUMNS_PER_SCAN] for start in starts]

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lossframe import runtime
 from lossframe.kernels.repeats import first_of_each_key
 from lossframe.sources.upserts import KeyedTable
 
@@ -39,7 +40,10 @@ def start_upserts(figures: DataFrame, table: KeyedTable, checkpoint: str, every:
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start or resume a query. It runs a batch at intervals such as '1 minute', or else stops once it has caught up."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    defaults = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    # Adaptive execution does not merge the partitions of a stream, and each has a state store to commit.
+    partitions = spark.sparkContext.defaultParallelism if runtime.is_local(spark) else runtime.task_count(spark)
+    wanted = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    defaults = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     try:
         for name, value in defaults.items():
             spark.conf.set(name, value)

@@ -99,6 +99,15 @@ def test_estimated_cardinalities_are_within_five_percent(spark, tables):
     assert found == {name: [claims[name].count(), approx(claims[name].nunique(), rel=0.05)] for name in claims}
 
 
+def test_sketches_of_many_tasks_are_merged_and_empty_columns_listed(spark):
+    df = spark.range(200_000, numPartitions=5).selectExpr("id", "double('NaN') AS empty")
+    assert rows_of(profiling.approx_cardinality(df)) == [("empty", 0, 0), ("id", 200_000, approx(200_000, rel=0.05))]
+    medians = profiling.approx_quantiles(df, df.columns, [50])
+    assert rows_of(medians) == [("empty", 50, 0, None), ("id", 50, 200_000, approx(100_000, abs=200))]
+    assert rows_of(profiling.approx_cardinality(df.limit(0))) == [("empty", 0, 0), ("id", 0, 0)]
+    assert rows_of(profiling.approx_quantiles(df.limit(0), ["id"], [50])) == [("id", 50, 0, None)]
+
+
 def test_exploring_saves_the_tables_behind_the_summary(spark, small_tables, tmp_path):
     exploration.explore_claims(spark, small_tables, str(tmp_path))
     folder = Versions(spark, f"{tmp_path}/profile").latest().path
