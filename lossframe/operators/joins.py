@@ -30,7 +30,10 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null is a key like any other, as it is in ``groupBy``."""
+    """An equi-join in which null is a key like any other, as it is in ``groupBy``.
+
+    Without keys, ``right`` must have one row at most.
+    """
     if not keys:
         return with_columns_of(left, right)
     renamed = {key: f"_right_{key}" for key in keys}
