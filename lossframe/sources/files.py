@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +25,24 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in system.globStatus(location) or []]
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder if it is absent. The result is its full URI, which names the same place on every machine."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str, prefix: str = "") -> Iterator[str]:
+    """A new folder inside ``parent``, which is removed again with whatever was written to it."""
+    path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _resolve(spark, path)
