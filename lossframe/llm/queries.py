@@ -13,7 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe import runtime
-from lossframe.llm import decontamination, mixing, quality_rules, simhash, token_store
+from lossframe.llm import (
+    corpus,
+    cotraining,
+    decontamination,
+    katz,
+    language_id,
+    mixing,
+    quality_rules,
+    simhash,
+    token_store,
+    warc,
+)
 from lossframe.operators.joins import lookup_join
 from lossframe.sources.tables import read_table
 
@@ -38,6 +49,28 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *REPORTED_SIGNALS, base_failed.alias("base_failed"), "kept")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with two co-trained classifiers, and keep those that are more likely good."""
+    views = cotraining.document_views(_documents(spark, data_dir))
+    scored = cotraining.cotrain(views, read_table(spark, data_dir, "labels")).score(views)
+    return scored.withColumn("kept", F.col("score") >= 0.5)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language with a filter learned from four in five of them."""
+    docs, held_out = _documents(spark, data_dir), corpus.held_out(one_in=5)
+    predicted = language_id.fit_language_filter(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out, "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its log10 probability under a Katz model learned from nine in ten of them."""
+    docs, held_out = _documents(spark, data_dir), corpus.held_out(one_in=10)
+    model = katz.fit_katz(docs.where(~held_out))
+    train_tokens = F.lit(model.statistics.total).cast("long").alias("train_tokens")
+    return model.score(docs).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint in hex and the smallest id of its group of near duplicates."""
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir))
@@ -79,5 +112,14 @@ def stored_token_index(docs: DataFrame, output_dir: str | None = None, tokenizer
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to a deduplicated web archive, and read back each page's payload size, digest and original."""
+    folder = output_dir or runtime.new_folder(spark, "archive")
+    pages = read_table(spark, data_dir, "pages")
+    warc.write_archive(pages.select("page_id", "url", F.col("html").alias("payload")), folder)
+    resolved = warc.resolve_revisits(warc.read_records(warc.archive_files(spark, folder)))
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
