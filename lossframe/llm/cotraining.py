@@ -69,20 +69,22 @@ class _Examples(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityModel:
-    """``views`` give calibrated log odds, which ``combination`` weighs. ``received`` counts each view's pseudo-labels."""
+    """``views`` give calibrated log odds, which ``combination`` weighs. ``received`` counts their pseudo-labels."""
 
     views: Mapping[str, Logistic]
     combination: Logistic
     received: Mapping[str, int]
 
     def score(self, views: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, and the chance of good quality as ``content_score``, ``metadata_score`` and ``score``."""
+        """Per row: ``doc_id`` and the chances of good quality, ``content_score``, ``metadata_score`` and ``score``."""
         odds = views.select("doc_id", *[self.views[view].log_odds_of(view).alias(view) for view in VIEWS])
         combined = probability(self.combination.log_odds_of(F.array(*VIEWS))).alias("score")
         return odds.select("doc_id", *[probability(view).alias(f"{view}_score") for view in VIEWS], combined)
 
 
-def document_views(docs: DataFrame, tag_columns: Sequence[str] = ("source", "lang"), word_buckets: int = 128) -> DataFrame:
+def document_views(
+    docs: DataFrame, tag_columns: Sequence[str] = ("source", "lang"), word_buckets: int = 128
+) -> DataFrame:
     """Per row, stored: ``doc_id``, ``text_hash`` and the vectors ``content`` and ``metadata``.
 
     The content is hashed words and word shapes. The metadata is the values of ``tag_columns``, of which null is one,
@@ -94,7 +96,9 @@ def document_views(docs: DataFrame, tag_columns: Sequence[str] = ("source", "lan
     return runtime.checkpoint(pages.mapInArrow(partial(kernel.describe, word_buckets=word_buckets), schema))
 
 
-def cotrain(views: DataFrame, labels: DataFrame, label: str = "quality", schedule: Schedule = Schedule()) -> QualityModel:
+def cotrain(
+    views: DataFrame, labels: DataFrame, label: str = "quality", schedule: Schedule = Schedule()
+) -> QualityModel:
     """Learn from :func:`document_views` and a table of ``doc_id`` and a 0 or 1 in the column ``label``.
 
     Labels that are null, contradict each other or name no document are ignored. Repeated rows count once. Without
@@ -161,7 +165,9 @@ def _confident_examples(
 ) -> pa.Table:
     """A random choice of what each view is sure of: ``key``, ``label``, the ``pupil`` view and its ``features``."""
     offers = [
-        F.struct(F.lit(pupil).alias("pupil"), F.col(pupil).alias("features"), teachers[view].log_odds_of(view).alias("odds"))
+        F.struct(
+            F.lit(pupil).alias("pupil"), F.col(pupil).alias("features"), teachers[view].log_odds_of(view).alias("odds")
+        )
         for view, pupil in zip(VIEWS, reversed(VIEWS))
     ]
     sure = (
@@ -174,7 +180,8 @@ def _confident_examples(
 
     # Counting first lets about twice as many rows as are wanted into the shuffle, however large the pool is.
     group, draw = ["pupil", "label"], keyed_uniform(f"exchange {exchange}", schedule.seed, "key")
-    drawn = lookup_join(sure, sure.groupBy(*group).count(), group).where(draw * F.col("count") < 2 * wanted)
+    sizes = sure.groupBy(*group).agg(F.approx_count_distinct("key").alias("size"))
+    drawn = lookup_join(sure, sizes, group).where(draw * F.col("size") < 2 * wanted)
     placed = drawn.dropDuplicates(["key", "pupil"]).withColumn(
         "place", F.row_number().over(Window.partitionBy(*group).orderBy(draw, "key"))
     )
