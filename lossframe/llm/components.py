@@ -14,7 +14,7 @@ from lossframe.operators.joins import lookup_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node that it can reach, for every node of the integer edges ``low < high``."""
+    """Every ``node`` of the integer edges ``low < high`` with its ``root``, the smallest node that it can reach."""
     edges, last = runtime.checkpoint(edges.select("low", "high")), None
     while runtime.measured_size(edges).rows:
         # A step that changes anything removes an edge or lowers one of its ends, so equal figures mean no change.

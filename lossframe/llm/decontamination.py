@@ -104,7 +104,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the best-covered of its leaks (of equals, the first item).
+    """Per row: ``doc_id``, ``contaminated``, ``n_items`` and its best-covered leak; of equals, the first item.
 
     A clean document has a null ``item_id``, ``coverage`` 0 and ``reparameterised`` false.
     """
@@ -123,15 +123,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _windows(texts: DataFrame, widest: int) -> DataFrame:
-    """Each run of ``width`` tokens: its ``start``, its ``kinds`` and ``values``, and ``window``, the hash of the kinds."""
+    """Each run of ``width`` tokens: its ``start``, ``kinds`` and ``values``, and ``window``, the hash of the kinds."""
 
     def part(column: str) -> list[Column]:
         return [F.when(F.col("width") > i, F.get(column, F.col("start") + i)) for i in range(widest)]
 
-    last = F.size("template") - F.col("width")
+    kinds, last = part("template"), F.size("template") - F.col("width")
     placed = texts.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     return placed.withColumns(
-        {"window": F.xxhash64(*part("template")), "kinds": F.array(*part("template")), "values": F.array(*part("tokens"))}
+        {"window": F.xxhash64(*kinds), "kinds": F.array(*kinds), "values": F.array(*part("tokens"))}
     )
 
 
@@ -164,7 +164,7 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _consistent(hits: DataFrame, pair: list[str]) -> DataFrame:
-    """The hits that count, with ``item_start`` and ``changed``. An alignment has no more hits than its item has windows."""
+    """The hits that count, with ``item_start`` and ``changed``. An alignment has a hit per item window at most."""
 
     def binding(slot: Column) -> Column:
         filled = F.lower(F.col("values")[slot.place])

@@ -89,7 +89,8 @@ class KatzModel:
 
             # A corpus far larger than the model is answered by several copies of each shard.
             copies = max(n_tokens // (self.shards * SHARD_TOKENS.of(spark)), 1)
-            tables = _stack(self.counts, self.backoffs).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+            each_copy = F.explode(F.sequence(F.lit(1), F.lit(copies)))
+            tables = _stack(self.counts, self.backoffs).withColumn("copy", each_copy)
             asked = _stack(requests.withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)) + 1), tables)
             replies = _per_group(asked, ["n", "shard", "copy"], ngrams.answer_requests, _PIECES)
             answered = _stack(blocks, _stored(replies, f"{scratch}/replies"))
@@ -169,7 +170,7 @@ def _statistics(counts: DataFrame, order: int, max_discounted: int) -> Statistic
 
 @contextmanager
 def _workspace(spark: SparkSession) -> Iterator[str]:
-    """A folder for the tables between the steps. Each step's shuffle files are freed as soon as its table is written."""
+    """A folder for the tables between the steps. A step's shuffle files are freed as soon as its table is written."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, True)
     try:

@@ -1,10 +1,10 @@
-"""Directly addressable codes (Brisaboa, Ladra and Navarro, "DACs: bringing direct access to variable-length codes", 2013).
+"""Directly addressable codes (Brisaboa, Ladra and Navarro, 2013).
 
 A number is cut into chunks, lowest first. Level k holds the k-th chunk of all numbers that have one, and a bitmap of
 those that go on. The count of set bits before a place, its rank, is the number's place in the next level.
 
 All integers are little-endian. The number of levels and each level's width and length come first, as 64-bit integers.
-Each level then has its chunks, its bitmap, and the rank at every 512th bit as a 32-bit integer; the last has only chunks.
+Each level then has its chunks, its bitmap, and the rank at every 512th bit in 32 bits; the last has only chunks.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ class Codes:
         self.n_bytes = bitmap
 
     def between(self, start: int, stop: int, level: int = 0) -> np.ndarray:
-        """The numbers from ``start`` up to ``stop``, at least one. Nothing else is decoded: one takes 100 bytes a level."""
+        """The numbers from ``start`` up to a higher ``stop``. A single one reads under 100 bytes of each level."""
         width, chunks, bitmap, ranks = self._levels[level]
         group, skip = divmod(start, 8)
         packed = self._read_at((-(-stop // 8) - group) * width, chunks + group * width)

@@ -132,7 +132,7 @@ def answer_requests(rows: list[Row]) -> Iterator[Row]:
 def score_block(
     rows: list[Row], discounts: Sequence[Sequence[float]], total: int, types: int, unknown: float, smoothing: float
 ) -> Iterator[Row]:
-    """Per document, as lists: a token takes its discounted share of its context, or else backs off to the order below."""
+    """The documents' figures as lists. A token takes its discounted share of its context, or else backs off."""
     block, replies = _split(rows)
     lengths = unpack(block["lengths"])
 

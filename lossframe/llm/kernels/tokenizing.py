@@ -1,4 +1,4 @@
-"""Encoding many texts with a tokenizer of the ``tokenizers`` library, without encoding the same word again and again."""
+"""Encoding many texts with the ``tokenizers`` library, without encoding the same word again and again."""
 
 from __future__ import annotations
 

@@ -37,7 +37,8 @@ def _content(text: bytes, word_buckets: int) -> np.ndarray:
     counts, n = Counter(words), max(len(words), 1)
     shape_counts = Counter(shapes[:-1][shapes[:-1] != shapes[1:]].tobytes().split())
     repetition = 1 - len(counts) / n, 1 - len(set(zip(words, words[1:]))) / n, max(counts.values(), default=0) / n
-    return np.concatenate([_hashed(counts, word_buckets), _hashed(shape_counts, _SHAPE_BUCKETS), repetition], dtype="f4")
+    parts = _hashed(counts, word_buckets), _hashed(shape_counts, _SHAPE_BUCKETS), repetition
+    return np.concatenate(parts, dtype="f4")
 
 
 def _metadata(page: bytes, tags: list[bytes]) -> np.ndarray:

@@ -26,7 +26,7 @@ MAX_LANGUAGES = 1_024
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``bits`` has a row of bytes per slot. Bit i of a row belongs to ``languages[i]``; those with more text come first."""
+    """``bits`` has a row of bytes per slot, whose bit i belongs to ``languages[i]``. These go by amount of text."""
 
     languages: Sequence[str]
     bits: np.ndarray
@@ -39,7 +39,7 @@ class LanguageFilter:
         return [float(n / len(self.bits)) ** self.n_hashes for n in filled]
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Per row, from its text alone: ``doc_id``, ``lang_pred`` and ``score``, the corrected share of n-grams it holds.
+        """Per row, from its text alone: ``doc_id``, ``lang_pred`` and ``score``, its corrected share of the n-grams.
 
         A text that is null or has no letter gets ``und`` and 0, and so does every text if nothing was learned. A tie
         goes to the language with more training text. Repeated rows each get a row.
@@ -83,7 +83,8 @@ def fit_language_filter(
     one of ``filter_bytes`` per language and n-gram of the richest language. A language without text is not learned.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), corpus.text_bytes())
-    pieces = labelled.mapInArrow(partial(letters.count_grams, lengths=gram_lengths), "lang string, gram bigint, count bigint")
+    count_grams = partial(letters.count_grams, lengths=gram_lengths)
+    pieces = labelled.mapInArrow(count_grams, "lang string, gram bigint, count bigint")
     counts = runtime.checkpoint(pieces.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     totals = runtime.collect_bounded(counts.groupBy("lang").sum("count"), MAX_LANGUAGES, "languages")
     totals = dict(sorted(totals, key=lambda row: (-row[1], row.lang)))

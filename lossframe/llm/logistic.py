@@ -1,4 +1,4 @@
-"""Logistic regression on a bounded sample. Newton's method takes a few steps in memory, and scoring is an expression."""
+"""Logistic regression, fitted to a bounded sample by a few steps of Newton's method and applied as an expression."""
 
 from __future__ import annotations
 

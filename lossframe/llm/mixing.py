@@ -59,7 +59,7 @@ def source_sizes(members: DataFrame) -> dict[Source, int]:
 def targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_epochs: int = MAX_EPOCHS
 ) -> dict[Source, float]:
-    """Share ``total`` words by weight. No source gets more than ``max_epochs`` times its size; the others share the rest."""
+    """Share ``total`` words by weight. What a source would get above ``max_epochs`` times its size goes to the rest."""
     shares = dict.fromkeys(sizes, 0.0)
     weighted = sorted((s for s in sizes if weights.get(s, 0) > 0), key=lambda s: sizes[s] / weights[s])
     weights_left = list(accumulate(weights[source] for source in reversed(weighted)))
@@ -72,7 +72,7 @@ def targets(
 def select_documents(
     members: DataFrame, quotas: Mapping[Source, float], max_epochs: int = MAX_EPOCHS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The rows of :func:`memberships` with ``taken_for`` (the source that each copy counts for), ``copies`` and ``taken``.
+    """The rows of :func:`memberships` with ``taken_for`` (the source of each copy), ``copies`` and ``taken`` words.
 
     Documents are taken whole and ``max_epochs`` times at most; those without words never. A source that shares no
     documents misses its quota by half a document at most, and any other by one document per pool. Quotas that cannot

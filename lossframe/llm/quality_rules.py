@@ -156,8 +156,9 @@ def judge(docs: DataFrame, cascade: Sequence[Step], report: Sequence[str] = ())
         compute = _signals(words)
 
         def with_known(known: Column) -> Column:
-            rule = _first_rejection(cascade, lambda name: known[report.index(name)] if name in report else compute(name))
-            return F.struct(*[known[i].alias(name) for i, name in enumerate(report)], rule.alias("rejected_by"))
+            reported = {name: known[i].alias(name) for i, name in enumerate(report)}
+            rule = _first_rejection(cascade, lambda name: reported[name] if name in reported else compute(name))
+            return F.struct(*reported.values(), rule.alias("rejected_by"))
 
         return let(F.array(*map(compute, report)), with_known)
 

@@ -91,7 +91,8 @@ def near_duplicate_groups(
     as usual; ``component_id`` is null only if nothing in its group has one.
     """
     rows = runtime.checkpoint(fingerprints(docs, shingle_words))
-    distinct = runtime.checkpoint(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
+    per_fingerprint = F.min("doc_id").alias("first"), F.count("*").alias("n")
+    distinct = runtime.checkpoint(rows.groupBy("fingerprint").agg(*per_fingerprint))
     roots = connected_components(close_pairs(distinct, max_distance, n_segments))
     shared = runtime.checkpoint(
         distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")

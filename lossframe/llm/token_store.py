@@ -78,7 +78,8 @@ class TokenStore:
         last = F.col("start") + F.col("n_tokens") - 1
         cells = F.sequence(F.shiftright("start", _CELL_BITS), F.shiftright(last, _CELL_BITS))
         spans = self.manifest.select("file", "start", "n_tokens", F.explode(cells).alias("cell"))
-        wanted = positions.select(F.col("position").cast("long")).withColumn("cell", F.shiftright("position", _CELL_BITS))
+        position = F.col("position").cast("long")
+        wanted = positions.select(position, F.shiftright(position, _CELL_BITS).alias("cell"))
         located = lookup_join(wanted, spans, ["cell"]).where(F.col("position").between(F.col("start"), last))
         read = partial(token_files.read_tokens, folder=self._folder)
         by_file = located.select("file", "start", "position").sortWithinPartitions("position")

@@ -57,7 +57,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     is_inner = F.col("next").isNotNull() & F.col("previous").isNotNull()
     next_day = F.lead("valid_from").over(Window.partitionBy(*entry).orderBy("valid_from"))
     chained = within.where(is_inner).union(within.where(~is_inner).withColumn("next", F.coalesce("next", next_day)))
-    intervals = chained.select(*entry, "change.action", "valid_from", F.least("next", "change.expiry").alias("valid_to"))
+    valid_to = F.least("next", "change.expiry").alias("valid_to")
+    intervals = chained.select(*entry, "change.action", "valid_from", valid_to)
     return intervals.where((F.col("action") != REMOVE) & (F.col("valid_from") < F.col("valid_to")))
 
 
@@ -75,7 +76,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     rows = captures.select("page_id", "url", "fetched_at")
     covering = F.explode(_covering_patterns(F.col("labels"), F.col("folders"), depths[0] or 0, depths[1] or 0))
-    candidates = rows.withColumns({"labels": _labels("url"), "folders": _folders("url")}).withColumn("pattern", covering)
+    parsed = rows.withColumns({"labels": _labels("url"), "folders": _folders("url")})
+    candidates = parsed.withColumn("pattern", covering)
     moment = F.coalesce(_micros("fetched_at"), F.lit(_DUSK - 1))
     probes = (
         lookup_join(candidates.select("url", "fetched_at", "pattern"), scales, ["pattern"])

@@ -33,7 +33,8 @@ def test_signals_match_a_plain_count(spark):
     chance = random.Random(1)
     pieces = ["a ", "a ", "a ", "B# ", "a\n", "\n", " \n"]
     rows = [(i, "".join(chance.choices(pieces, k=i))) for i in range(80)]
-    rows += [(100, "a " * 8), (101, "a " * 9), (102, "x\r\nx\nx\r\n"), (103, "ab c d e f g h i a bc d e f g h i"), *ODD_ROWS]
+    rows += [(100, "a " * 8), (101, "a " * 9), (102, "x\r\nx\nx\r\n"), (103, "ab c d e f g h i a bc d e f g h i")]
+    rows += ODD_ROWS
     judged = quality_rules.judge(documents(spark, rows), [], list(quality_rules.SIGNALS))
     expected = Counter((row[0], *signals_by_hand(row[1]).values()) for row in rows)
     assert bag(judged, "doc_id", *signals_by_hand("")) == expected

@@ -70,14 +70,18 @@ def foreign_record(kind, url, digest, body):
 def test_archives_of_other_tools_are_deduplicated(spark, tmp_path):
     body = prose(2, 50)
     (tmp_path / "a.warc").write_bytes(foreign_record("response", "http://a.example/", "sha1:X", body))
-    records = foreign_record("response", "http://b.example/", "sha1:X", body) + foreign_record("revisit", "http://c.example/", "sha1:X", "")
-    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(records + foreign_record("revisit", "http://d.example/", "sha1:Y", "")))
+    records = [
+        foreign_record("response", "http://b.example/", "sha1:X", body),
+        foreign_record("revisit", "http://c.example/", "sha1:X", ""),
+        foreign_record("revisit", "http://d.example/", "sha1:Y", ""),
+    ]
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"".join(records)))
     uris = table(spark, "uri string", [path.as_uri() for path in tmp_path.iterdir()])
     captures = warc.resolve_revisits(warc.read_records(uris), with_payload=True)
     assert bag(captures.where("payload IS NULL"), "url", "payload_bytes") == {("http://d.example/", None): 1}
 
     warc.write_archive(captures.where("payload IS NOT NULL"), str(tmp_path / "new"))
-    written = [(fields, block) for fields, block in stored_records(tmp_path / "new") if fields["WARC-Type"] != "warcinfo"]
+    written = [record for record in stored_records(tmp_path / "new") if record[0]["WARC-Type"] != "warcinfo"]
     assert sorted(fields["WARC-Type"] for fields, _ in written) == ["response", "revisit", "revisit"]
     assert all(fields["WARC-Date"] == "2020-02-03T04:05:06Z" and b"Server: test" in block for fields, block in written)
 
