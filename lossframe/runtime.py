@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -54,7 +56,7 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which lasts until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -62,6 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="lossframe-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -130,9 +133,9 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_most: int | None = None) -> list:
     """Submit independent steps together, so that their Spark jobs share the cluster; results come in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(at_most or len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
