@@ -18,19 +18,24 @@ def sum_leaves(trees: Sequence[Tree], features: Sequence[str], cats: pa.ListArra
 def squared_errors_by_tree(
     trees: Sequence[Tree], features: Sequence[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch and number of trees, the squared errors that are left after that many."""
+    """Per batch and number of trees, the squared errors that are left after the starting tree and that many more."""
     for batch in batches:
         predictions = accumulate(_walk(trees, features, batch["cats"], batch["conts"]))
         squares = np.array([np.square(batch["log_loss"].to_numpy() - so_far).sum() for so_far in predictions])
-        n_trees = np.arange(1, len(squares) + 1, dtype=np.int32)
+        n_trees = np.arange(len(squares), dtype=np.int32)
         yield pa.record_batch({"n_trees": n_trees, "n": np.full(len(squares), len(batch)), "squares": squares})
 
 
+def columns_by_feature(features: Sequence[str], *packed: pa.ListArray) -> dict[str, np.ndarray]:
+    """The values of each feature in a batch that is not empty."""
+    blocks = [lists.flatten().to_numpy().reshape(len(lists), -1).T.astype(float, order="C") for lists in packed]
+    return dict(zip(features, chain(*blocks), strict=True))
+
+
 def _walk(trees: Sequence[Tree], features: Sequence[str], *packed: pa.ListArray) -> Iterator[np.ndarray]:
     absent = np.zeros(len(packed[0]))
     if len(absent):
-        blocks = [lists.flatten().to_numpy().reshape(len(absent), -1).T.astype(float, order="C") for lists in packed]
-        inputs = dict(zip(features, chain(*blocks), strict=True))
+        inputs = columns_by_feature(features, *packed)
         yield from (_leaf_values(tree, inputs, absent) for tree in trees)
 
 

@@ -22,6 +22,7 @@ INTERCEPT = "intercept"
 # Far too weak to move the fit, but it lets the normal equations be solved when features are constant or collinear.
 _RIDGE = 1e-11
 _MAX_COEFFICIENTS = 10_000_000
+_MAX_ITERATIONS = 5_000
 
 
 @dataclass(frozen=True)
@@ -72,10 +73,15 @@ def fit_one_hot_linear(train: DataFrame, indicators: Indicators) -> DataFrame:
 
 
 def _least_squares(vectors: DataFrame, width: int) -> list[float]:
-    """The intercept and the weights; all 0 if there is nothing to learn from."""
+    """The intercept and the weights; all 0 if there is nothing to learn from.
+
+    MLlib solves up to 4,096 columns directly and more by iterating. A fit that has not converged is an error.
+    """
     if vectors.select("label").isEmpty():
         return [0.0] * (width + 1)
-    model = LinearRegression(regParam=_RIDGE, maxIter=1_000, tol=1e-12, aggregationDepth=4).fit(vectors)
+    model = LinearRegression(regParam=_RIDGE, maxIter=_MAX_ITERATIONS, tol=1e-12, aggregationDepth=4).fit(vectors)
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"Least squares on {width} columns has not converged in {_MAX_ITERATIONS} iterations.")
     return [model.intercept, *model.coefficients.toArray().tolist()]
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from lossframe.functions.amounts import finite
 from lossframe.operators.encoding import Encoder
 
-# Below the first number a further task costs more than it saves; above the second it gets too large to cache.
-_MIN_TASK_ROWS = 2_500
+# Up to the first number of rows one task is fastest; above the second a task gets too large to cache.
+_MIN_TASK_ROWS = 1_250
 _MAX_TASK_ROWS = 1_000_000
 
 
@@ -21,19 +21,17 @@ def with_numbers_filled(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("conts", F.transform("conts", lambda number: F.coalesce(finite(number), F.lit(0.0))))
 
 
+def inputs() -> Column:
+    """All features as one list. Codes enter as plain ordered numbers, ahead of the numeric features."""
+    return F.concat(F.col("cats").cast("array<double>"), "conts")
+
+
 def as_vectors(encoded: DataFrame, encoder: Encoder) -> DataFrame:
-    """features and label. Codes enter as plain ordered numbers, ahead of the numeric features."""
-    vector = array_to_vector(F.concat(F.col("cats").cast("array<double>"), "conts"))
+    """features and label."""
     width = {"ml_attr": {"num_attrs": len(encoder.features)}}
-    return encoded.select(vector.alias("features", metadata=width), F.col("log_loss").alias("label"))
-
+    return encoded.select(array_to_vector(inputs()).alias("features", metadata=width), F.col("log_loss").alias("label"))
 
-def in_fixed_order(encoded: DataFrame, n_rows: int, key: str = "id") -> DataFrame:
-    """Lay the rows out by key.
 
-    MLlib samples rows by their position in a partition. With a fixed layout a fit is repeatable, and a
-    partition that is rebuilt after the loss of an executor gives the same sample as before.
-    """
-    cores = encoded.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(n_rows / _MIN_TASK_ROWS), cores), math.ceil(n_rows / _MAX_TASK_ROWS), 1)
-    return encoded.repartition(tasks, key).sortWithinPartitions(key)
+def task_count(n_rows: int) -> int:
+    """The partitions to fit trees in. Their number and size grow together, and depend on nothing but the rows."""
+    return max(math.ceil(math.sqrt(n_rows / _MIN_TASK_ROWS)), math.ceil(n_rows / _MAX_TASK_ROWS), 1)

@@ -53,7 +53,7 @@ class TreeModel:
 
 
 def learning_curve(encoded: DataFrame, encoder: Encoder, model: TreeModel) -> DataFrame:
-    """For each n_trees, the root mean squared error in log_loss of the first so many trees, over the n claims."""
+    """The root mean squared error in log_loss over the n claims, after the starting tree and n_trees more."""
     add_up = partial(squared_errors_by_tree, model.trees, encoder.features)
     return (
         encoded.select("log_loss", "cats", "conts")

@@ -1,10 +1,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressor
 from pytest import approx
 
-from lossframe.models import trees
+from lossframe.models import linear, trees
 from lossframe.models.boosting import BoostingSettings, export_nodes, fit_boosted
 from lossframe.models.intervals import fit_intervals
 from lossframe.models.linear import LinearModel, fit_linear
@@ -12,10 +13,12 @@ from lossframe.models.scoring import predict, score_claims
 from lossframe.models.training_data import as_vectors
 from lossframe.models.trees import NODE_SCHEMA, TreeModel
 from lossframe.operators.encoding import Encoder
+from lossframe.operators.one_hot import fit_indicators
 from lossframe.plans import predictions, training
+from lossframe.schema import FeatureSpec
 from lossframe.sources import artifacts
 from lossframe.sources.tables import SCHEMAS, read_table
-from tests.support import plan_of, rows_of, table
+from tests.support import plan_of, rows_of, settings, table
 
 ENCODED = "id int, cats array<int>, conts array<double>, log_loss double"
 
@@ -79,6 +82,19 @@ def test_indicator_coefficients_are_the_least_squares_ones(spark, small_tables):
     assert excess_error(inputs.to_numpy(), target, [found[term] for term in inputs]) < 1e-6
 
 
+def test_thousands_of_indicators_are_fitted_to_convergence_or_refused(spark, monkeypatch):
+    claims = spark.range(10_000, numPartitions=2).selectExpr("id", "string(id % 4200) AS c", "7 + sin(id) AS log_loss")
+    indicators = fit_indicators(claims, FeatureSpec(("c",), ()))
+    train = indicators.encoder.encode(claims, ["log_loss"])
+    weights = dict(linear.fit_one_hot_linear(train, indicators).select("category", "coefficient").collect())
+    means = dict(claims.groupBy("c").avg("log_loss").collect())
+    assert {level: weights[None] + weights.get(level, 0) for level in means} == approx(means, abs=1e-3)
+
+    monkeypatch.setattr(linear, "_MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        linear.fit_one_hot_linear(train, indicators)
+
+
 def test_a_linear_term_without_a_weight_adds_nothing(spark, encoder):
     model = LinearModel({"c": 0.5, "y": 2.0, "retired": 9.0})
     assert predict(table(spark, ENCODED, [(1, [2], [7.0, 0.25], 0.0)]), encoder, model).first().pred_log == 1.5
@@ -133,15 +149,15 @@ def test_exported_trees_predict_as_the_fitted_model_does(spark, encoder, planted
 
     curve = rows_of(trees.learning_curve(planted, encoder, model))
     by_tree = fitted.evaluateEachIteration(as_vectors(planted, encoder), "squared")
-    assert curve == [approx((i, 1_500, np.sqrt(error))) for i, error in enumerate(by_tree, 1)]
+    assert curve == [approx((i, 1_500, np.sqrt(error))) for i, error in enumerate(by_tree)]
 
 
 def test_boosting_is_repeatable_beats_a_line_and_finds_the_signal(encoder, planted):
     train, test = planted.where("id < 1000"), planted.where("id >= 1000")
-    settings = BoostingSettings(n_estimators=6, max_depth=3, learning_rate=0.5)
-    nodes = fit_boosted(train, encoder, settings)
+    few_trees = BoostingSettings(n_estimators=6, max_depth=3, learning_rate=0.5)
+    nodes = fit_boosted(train, encoder, few_trees)
     boosted = log_errors(test, encoder, TreeModel.from_table(nodes))
-    again = TreeModel.from_table(fit_boosted(train.repartition(5), encoder, settings))
+    again = TreeModel.from_table(fit_boosted(train.repartition(5), encoder, few_trees))
 
     assert log_errors(test, encoder, again) == approx(boosted)
     assert boosted.std() < 0.25 < 0.45 < log_errors(test, encoder, fit_linear(train, encoder)).std()
@@ -149,6 +165,33 @@ def test_boosting_is_repeatable_beats_a_line_and_finds_the_signal(encoder, plant
     assert rows_of(top, "place", "feature") == [(1, "c"), (2, "x")]
 
 
+def test_the_size_of_the_cluster_does_not_change_the_trees(spark, encoder, monkeypatch):
+    random = np.random.default_rng(7)
+    codes, x, y = random.integers(0, 3, 12_000), random.random(12_000), random.random(12_000)
+    claims = encoded(spark, codes, x, y, 7 + x * y + random.normal(0, 0.5, 12_000))
+
+    def fit_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            return rows_of(fit_boosted(claims.repartition(cores), encoder, BoostingSettings(n_estimators=3)))
+
+    assert fit_on(2) == [approx(node) for node in fit_on(11)]
+
+
+@pytest.mark.parametrize("depth", [1, 9])
+def test_boosting_starts_from_the_mean_and_shrinks_the_first_tree(spark, encoder, depth):
+    x = np.arange(200.0) % 2
+    claims = encoded(spark, np.zeros(200, int), x, x, 5 + 4 * x)
+    nodes = fit_boosted(claims, encoder, BoostingSettings(n_estimators=2, max_depth=depth, subsample=1.0))
+    assert rows_of(nodes.where("tree_no = 0")) == [(0, 1, None, approx(7), None)]
+    assert log_errors(claims, encoder, TreeModel.from_table(nodes)) == approx(0.9**2 * (4 * x - 2), rel=0.002)
+
+
+def test_too_few_claims_for_a_leaf_give_their_mean(spark, encoder):
+    claims = table(spark, ENCODED, [(1, [0], [0.0, 0.0], 2.0), (2, [1], [1.0, 1.0], 4.0)])
+    assert rows_of(fit_boosted(claims, encoder, BoostingSettings(n_estimators=1))) == [(0, 1, None, 3.0, None)]
+
+
 def test_importance_is_the_mean_gain_not_the_sum(spark, encoder):
     gains = [("x", 1.0), ("x", 1.0), ("x", 1.0), ("x", 1.0), ("c", 3.0), ("c", -1.0), ("y", None), ("retired", 50.0)]
     importance = trees.feature_importance(table(spark, "feature string, gain double", gains), encoder.feature_table())
