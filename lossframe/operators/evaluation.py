@@ -16,7 +16,7 @@ from lossframe.functions import bands
 from lossframe.functions.amounts import is_finite, is_usable, percent
 from lossframe.functions.metrics import METRICS
 from lossframe.operators import wide
-from lossframe.operators.histograms import count_bins, histogram
+from lossframe.operators.histograms import count_bins, grid_counts, histogram
 from lossframe.operators.joins import null_safe_join, with_columns_of
 from lossframe.operators.quantiles import describe
 from lossframe.operators.ranking import with_places
@@ -43,12 +43,19 @@ def grade(edges: Sequence[float] = bands.GRADE_EDGES) -> Column:
 
 
 def attach_actuals(estimates: DataFrame, claims: DataFrame, key: str = "id") -> DataFrame:
-    """Build a scored table: each distinct, usable estimate with the usable loss of its claim.
+    """Build a scored table: each distinct, usable estimate with the usable loss of its claim."""
+    return with_losses(estimates.where(is_usable("estimate")), claims, key)
 
-    Copies are merged before the shuffle, so a row that was delivered a billion times burdens no task.
+
+def with_losses(rows: DataFrame, claims: DataFrame, key: str = "id") -> DataFrame:
+    """Each distinct row whose claim has a usable loss, with that loss.
+
+    Copies are merged before the shuffle, so a row that was delivered a billion times burdens no task. They
+    are gathered by claim, which has one row per model, so that the join needs no second shuffle.
     """
     losses = claims.select(key, "loss").where(is_usable("loss"))
-    return estimates.where(is_usable("estimate")).distinct().join(losses, key)
+    distinct = F.collect_set(F.struct(*[name for name in rows.columns if name != key])).alias("rows")
+    return rows.groupBy(key).agg(distinct).join(losses, key).select(key, F.inline("rows"), "loss")
 
 
 def prediction_errors(scored: DataFrame) -> DataFrame:
@@ -133,6 +140,13 @@ def error_histograms(scored: DataFrame, by: Sequence[str] = (), bins: int = 50)
     return histogram(wide.stack_measures(pairs, by, **measures), "value", bins, [*by, "measure"])
 
 
+def actual_vs_predicted(scored: DataFrame, by: Sequence[str] = (), bins: int = 50) -> DataFrame:
+    """Claims on a grid of actual against predicted loss, per measure: 'loss' in dollars and 'log_loss'."""
+    pairs = runtime.checkpoint(scored.select(*by, "loss", "estimate"))
+    scales = "stack(2, 'loss', loss, estimate, 'log_loss', log1p(loss), log1p(estimate)) (measure, actual, predicted)"
+    return grid_counts(pairs.select(*by, F.expr(scales)), ["actual", "predicted"], bins, [*by, "measure"])
+
+
 def residuals_by_predicted_size(scored: DataFrame, by: Sequence[str] = (), key: str = "id") -> DataFrame:
     """Bias (mu) and spread (sigma) of the log residual within each tenth of the claims, ordered by estimate."""
     decile = F.expr("int(1 + 10 * (place - 1) DIV group_size)").alias("decile")
@@ -155,7 +169,7 @@ def errors_by_category(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Error and bias for every level, null included, of the given columns of ``scored``."""
     errors = scored.withColumns({"residual": residual(), "log_residual": log_residual()})
     by_level = (
-        wide.melt_categories(errors, columns, ["residual", "log_residual"])
+        wide.melt_categories(errors, columns, ["residual", "log_residual"], rescan=False)
         .groupBy("column_no", "category")
         .agg(
             F.count("*").alias("n"),

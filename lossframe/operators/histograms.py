@@ -31,15 +31,9 @@ def histogram(df: DataFrame, value: str, bins: int = 50, by: Sequence[str] = (),
     Bins are closed on the left, and the last on both sides. A group of equal values gets a range of width 1
     around them. Values must be finite or null; nulls are ignored. ``df`` is read twice.
     """
-    x, low, high = F.col(value), F.col("_low"), F.col("_high")
-    padding = F.when(low == high, 0.5).otherwise(0.0)
-    ranged = (
-        with_group_stats(df, by, _low=F.min(value), _high=F.max(value))
-        .where(x.isNotNull())
-        .withColumns({"_low": low - padding, "_high": high + padding})
-    )
-    bin_no = F.least(F.lit(bins), 1 + F.floor(F.try_divide(bins * (x - low), high - low))).cast("int")
-    counted = count_bins(ranged, [*by, "_low", "_high"], bin_no, F.sequence(F.lit(1), F.lit(bins)))
+    low, high = F.col("_low"), F.col("_high")
+    ranged = _with_range(df, by, F.min(value), F.max(value)).where(F.isnotnull(value))
+    counted = count_bins(ranged, [*by, "_low", "_high"], _bin_of(value, bins), F.sequence(F.lit(1), F.lit(bins)))
 
     width = (high - low) / bins
     bin_low = low + (F.col("bin") - 1) * (high - low) / bins
@@ -47,3 +41,28 @@ def histogram(df: DataFrame, value: str, bins: int = 50, by: Sequence[str] = (),
     if density:
         columns.append(F.try_divide("n", width * F.col("group_size")).alias("density"))
     return counted.select(*columns)
+
+
+def grid_counts(df: DataFrame, axes: Sequence[str], bins: int = 50, by: Sequence[str] = ()) -> DataFrame:
+    """The filled cells of a grid whose axes share their bins: <axis>_bin and <axis>_low for each, bin_width and n.
+
+    The bins are those of :func:`histogram` over the values of all axes, which must be finite. ``df`` is read twice.
+    """
+    ranged = _with_range(df, by, F.min(F.least(*axes)), F.max(F.greatest(*axes)))
+    cell = {f"{axis}_bin": _bin_of(axis, bins) for axis in axes}
+    counted = ranged.withColumns(cell).groupBy(*by, *cell, "_low", "_high").agg(F.count("*").alias("n"))
+    width = (F.col("_high") - F.col("_low")) / bins
+    lows = [(F.col("_low") + (F.col(f"{axis}_bin") - 1) * width).alias(f"{axis}_low") for axis in axes]
+    return counted.select(*by, *cell, *lows, width.alias("bin_width"), "n")
+
+
+def _with_range(df: DataFrame, by: Sequence[str], smallest: Column, largest: Column) -> DataFrame:
+    low, high = F.col("_low"), F.col("_high")
+    padding = F.when(low == high, 0.5).otherwise(0.0)
+    ranged = with_group_stats(df, by, _low=smallest, _high=largest)
+    return ranged.withColumns({"_low": low - padding, "_high": high + padding})
+
+
+def _bin_of(value: str, bins: int) -> Column:
+    share = F.try_divide(bins * (F.col(value) - F.col("_low")), F.col("_high") - F.col("_low"))
+    return F.least(F.lit(bins), 1 + F.floor(share)).cast("int")

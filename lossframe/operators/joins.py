@@ -13,18 +13,25 @@ from lossframe.functions.sql_text import identifier
 # How many of the most frequent keys are salted. Any other key holds less than 1/10,000 of the rows.
 _SALTED_KEYS = 10_000
 
+# A Bloom filter has at most this many 64-bit words, and is of no use with more than so many keys in each.
+_MAX_FILTER_WORDS = 1 << 21
+_MAX_KEYS_PER_WORD = 32
+
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to ``facts``. Null keys match each other.
 
     The lookup is stored and measured. It is broadcast if it is small, and otherwise shuffled with the
-    frequent keys salted. Without keys it must have one row at most, which every fact receives.
+    frequent keys salted; an inner join first drops most facts without a match by a Bloom filter. A key with a few
+    rows repeats its facts. Without keys the lookup must have one row at most, which every fact receives.
     """
     if not keys:
         return with_columns_of(facts, lookup)
     lookup = runtime.checkpoint(lookup)
     if runtime.measured_size(lookup).bytes <= runtime.MAX_BROADCAST_BYTES.of(facts.sparkSession):
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
+    if how == "inner":
+        facts = _probably_in(facts, lookup, keys)
     salted_facts, salted_lookup = _salt(facts, lookup, keys)
     return null_safe_join(salted_facts, salted_lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -63,11 +70,29 @@ def with_group_stats(df: DataFrame, by: Sequence[str], **aggregates: Column) ->
     return lookup_join(df, stats, by)
 
 
+def _probably_in(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All facts whose key is in the stored ``lookup``, and few others. Each key sets three bits of one word."""
+    n_keys = runtime.measured_size(lookup).rows
+    if n_keys > _MAX_FILTER_WORDS * _MAX_KEYS_PER_WORD:
+        return facts
+    hashed = _key_hash(lookup, keys)
+    word = F.expr(f"shiftrightunsigned({hashed}, 18) % {min(n_keys // 4 + 1, _MAX_FILTER_WORDS)}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return facts.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")
+
+
+def _key_hash(lookup: DataFrame, keys: Sequence[str]) -> str:
+    """SQL that gives equal keys the same hash on both sides of a join, also where one side has narrower numbers."""
+    typed = [f"TRY_CAST({identifier(key)} AS {lookup.schema[key].dataType.simpleString()})" for key in keys]
+    return f"xxhash64({', '.join(typed)})"
+
+
 def _salt(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Deal the facts of each frequent key out to several salts, and repeat its lookup row for each."""
     spark = facts.sparkSession
     group_rows = runtime.MAX_GROUP_ROWS.of(spark)
-    fingerprint = F.xxhash64(*keys)
+    fingerprint = F.expr(_key_hash(lookup, keys))
     salts_needed = F.least(F.ceil(F.col("count") / group_rows), F.lit(runtime.task_count(spark)))
     frequent = runtime.checkpoint(
         facts.groupBy(fingerprint.alias("_key"))

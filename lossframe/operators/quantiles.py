@@ -87,9 +87,14 @@ def describe_large(df: DataFrame, value: Column | str, by: Sequence[str], percen
     values = with_cells(_with_value(df, value), "_value")
     cells = runtime.checkpoint(_first_cells(values, by).where(is_wanted))
     moments = cells.select(*by, F.col("_n").alias("n"), "mean", "_squares", "minimum", "maximum").distinct()
-    while not cells.where(is_crowded).isEmpty():
+    any_crowded, wanted = cells.agg(F.expr(f"bool_or({is_crowded})"), F.collect_set(CELL)).first()
+
+    # There are only so many first cells. Spark applies this filter before rows are repeated for many groups.
+    values = values.where(f"{CELL} IN ({', '.join(map(str, wanted or [0]))})")
+    while any_crowded:
         values = runtime.checkpoint(_cut(values, cells, by, even_parts))
         cells = runtime.checkpoint(_inner_cells(values, by).where(is_wanted))
+        any_crowded = not cells.where(is_crowded).isEmpty()
 
     single_values = _inner_cells(_cut(values, cells, by, "_value"), by).where(is_wanted)
     picked = single_values.groupBy(*by).agg(*_pick(percentiles, "_low", holds))

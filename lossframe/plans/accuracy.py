@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lossframe import runtime
 from lossframe.functions.amounts import is_usable
 from lossframe.operators import comparison, evaluation, risk, simulation
+from lossframe.operators.joins import lookup_join
 from lossframe.plans import inputs
 from lossframe.schema import feature_roles
 from lossframe.sources.tables import read_losses, read_table
@@ -43,9 +44,9 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model's train and test claims have a similar log loss."""
-    members = read_table(spark, data_dir, "claim_estimates").select("id", *_MODEL_AND_SPLIT).distinct()
-    losses = read_losses(spark, data_dir).where(is_usable("loss"))
-    return evaluation.split_summary(members.join(losses, "id"), F.log1p("loss"), _MODEL)
+    members = read_table(spark, data_dir, "claim_estimates").select("id", *_MODEL_AND_SPLIT)
+    settled = evaluation.with_losses(members, read_losses(spark, data_dir))
+    return evaluation.split_summary(settled, F.log1p("loss"), _MODEL)
 
 
 def residual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +80,11 @@ def error_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_histograms(inputs.scored_held_out(spark, data_dir), _MODEL)
 
 
+def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's held-out claims on a 50 by 50 grid of actual against predicted loss, small enough to plot."""
+    return evaluation.actual_vs_predicted(inputs.scored_held_out(spark, data_dir), _MODEL)
+
+
 def residuals_by_predicted_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """By tenths of predicted size, whether a model is biased or errs more on big claims."""
     return evaluation.residuals_by_predicted_size(inputs.scored_held_out(spark, data_dir), _MODEL)
@@ -88,7 +94,8 @@ def errors_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category levels on which the candidate is biased or inaccurate."""
     claims = read_table(spark, data_dir, "claims").where(is_usable("loss"))
     estimates = inputs.candidate_estimates(inputs.held_out_estimates(spark, data_dir))
-    return evaluation.errors_by_category(claims.join(estimates, "id"), feature_roles(claims).categorical)
+    scored = runtime.spread(lookup_join(claims, estimates, ["id"]), "id")
+    return evaluation.errors_by_category(scored, feature_roles(claims).categorical)
 
 
 def overfit_check(spark: SparkSession, data_dir: str) -> DataFrame:

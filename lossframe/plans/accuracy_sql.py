@@ -96,6 +96,25 @@ SELECT column_name, category, count(*) AS n, avg(abs_error) AS mae, avg(residual
        avg(log_residual) AS mean_log_residual
 FROM {categories("claims")} JOIN held_out USING (id) WHERE model_name = 'candidate' GROUP BY ALL"""
 
+ACTUAL_VS_PREDICTED = f"""
+WITH {SCORED},
+pairs AS (
+    SELECT model_name, 'loss' AS measure, loss AS x, estimate AS y FROM held_out
+    UNION ALL SELECT model_name, 'log_loss', ln(1 + loss), ln(1 + estimate) FROM held_out
+), ranges AS (
+    SELECT model_name, measure, if(min(least(x, y)) = max(greatest(x, y)), 5e-1, 0) AS padding,
+           min(least(x, y)) - padding AS lo, max(greatest(x, y)) + padding AS hi
+    FROM pairs GROUP BY model_name, measure
+), cells AS (
+    SELECT model_name, measure, lo, (hi - lo) / 50 AS bin_width,
+           least(50, 1 + floor(50 * (x - lo) / (hi - lo)))::INT AS actual_bin,
+           least(50, 1 + floor(50 * (y - lo) / (hi - lo)))::INT AS predicted_bin
+    FROM pairs JOIN ranges USING (model_name, measure)
+)
+SELECT model_name, measure, actual_bin, predicted_bin, lo + (actual_bin - 1) * bin_width AS actual_low,
+       lo + (predicted_bin - 1) * bin_width AS predicted_low, bin_width, count(*) AS n
+FROM cells GROUP BY ALL"""
+
 OVERFIT_CHECK = f"""
 WITH metrics AS ({REGRESSION_METRICS})
 SELECT model_name, test.mae - train.mae AS mae_diff, test.rmse - train.rmse AS rmse_diff, train.r2 - test.r2 AS r2_diff,
