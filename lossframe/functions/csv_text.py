@@ -24,10 +24,12 @@ def split_fields(line: Column) -> Column:
         inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
 
-    terminated = F.concat(line, F.lit(","))
-    quoted_fields = F.transform(F.regexp_extract_all(terminated, F.lit(_FIELD), 1), unquote)
-    quotes_close = terminated.rlike(rf"\A(?:{_FIELD})++\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(quotes_close, quoted_fields)
+    quoted_fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), unquote)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(~has_open_quote(line), quoted_fields)
+
+
+def has_open_quote(line: Column) -> Column:
+    return line.contains('"') & ~F.concat(line, F.lit(",")).rlike(rf"\A(?:{_FIELD})++\z")
 
 
 def present(field: Column) -> Column:

@@ -9,7 +9,7 @@ from lossframe.operators import deliveries
 from lossframe.sources.delivery_log import DeliveryLog
 from lossframe.sources.tables import read_table
 from lossframe.sources.upserts import KeyedTable
-from lossframe.sources.versions import output_root
+from lossframe.sources.versions import Versions, output_root
 
 _BOOK = (
     "id bigint, cats array<string>, conts array<double>, loss double, outcome string, "
@@ -30,7 +30,8 @@ def quarantined_lines(spark: SparkSession, data_dir: str, output_dir: str | None
 def merge_claim_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert delivered new and corrected claims into a stored copy of the book of settled claims.
 
-    The copy is made on the first run. Each step is published whole, so a stopped run is completed by the next.
+    The copy is made on the first run, and later runs merge only the loads since the last. Each step is published
+    whole, so a stopped run is completed by the next.
     """
     book = KeyedTable(spark, output_root(spark, output_dir, "book"), _BOOK, ["id"])
 
@@ -39,7 +40,10 @@ def merge_claim_deliveries(spark: SparkSession, data_dir: str, output_dir: str |
             book.replace(deliveries.as_book(runtime.spread(read_table(spark, data_dir, "claims"), "id")))
 
     log, _ = runtime.concurrently(spark, lambda: _load(spark, data_dir, output_dir), copy_claims)
-    book.upsert(deliveries.book_changes(book.read(), log.accepted()))
+    merges = Versions(spark, output_root(spark, output_dir, "merged_loads"))
+    last_merge = merges.latest()
+    with merges.publish(label=str(log.n_loads())):
+        book.upsert(deliveries.book_changes(book.read(), log.accepted(int(last_merge.label) if last_merge else 0)))
     return book.read().drop("delivered_at", "line_no")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,19 +14,33 @@ from lossframe.functions import sql_text as sql
 from lossframe.operators import wide
 from lossframe.operators.ranking import with_places
 
+# Fields that mean "no value", quoted or not.
+MISSING_TOKENS = (*csv_text.MISSING_TOKENS, "n/a")
+
+_INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 
-def read_claims(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+
+def read_claims(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    known_types: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Read headed CSV files of one layout, with tokens such as NA as null.
 
-    ``schema`` picks and types columns by name. Without it, one extra scan infers each column's type from all
-    its values. A value that does not fit its type fails the read; to set bad lines aside instead, or to read
-    files of differing layouts, pass :func:`read_file_lines` to :mod:`lossframe.operators.deliveries`.
+    Quoted fields may hold commas, doubled quotes and line breaks. Numbers may be padded or infinite; text is kept
+    as it is. ``schema`` picks and types columns by name. Without it, one extra scan infers the type of each column
+    that is not in ``known_types`` from all its values.
+
+    A value that does not fit its type fails the read; to set bad lines aside instead, or to read files of differing
+    layouts, pass :func:`read_file_lines` to :mod:`lossframe.operators.deliveries`.
     """
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    tokens = ", ".join(map(sql.text, csv_text.MISSING_TOKENS))
+    raw = _read_records(spark, str(path))
+    tokens = ", ".join(map(sql.text, MISSING_TOKENS))
     fields = raw.selectExpr(*[f"IF({c} IN ({tokens}), NULL, {c}) AS {c}" for c in map(sql.identifier, raw.columns)])
     if schema is None:
-        types = _infer_types(fields)
+        types = {name: (known_types or {}).get(name) for name in fields.columns}
+        types |= _infer_types(fields, [name for name, kind in types.items() if kind is None])
     else:
         struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         types = {field.name: field.dataType.simpleString() for field in struct}
@@ -48,12 +64,28 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_id", F.col("place").alias("line_no"), "delivered_at", "raw_line")
 
 
-def _infer_types(fields: DataFrame) -> dict[str, str]:
-    value = F.col("category")
-    inferred = (
-        wide.melt_categories(fields, fields.columns, rescan=False)
-        .groupBy("column_no")
-        .agg(csv_text.inferred_type(value, F.count_if(value.isNull())))
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    """All fields as text. Only a file with a line break inside a field is read by one task; any other is split."""
+
+    def read(whole_files: bool) -> DataFrame:
+        options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+        return spark.read.options(**options, multiLine=whole_files, columnPruning=not whole_files).csv(path)
+
+    file = F.col("_metadata.file_path")
+    broken_lines = spark.read.text(path).where(csv_text.has_open_quote(F.col("value")))
+    whole = [name for (name,) in broken_lines.select(file).distinct().collect()]
+    if not whole:
+        return read(False)
+    return read(True).where(file.isin(whole)).union(read(False).where(~file.isin(whole)))
+
+
+def _infer_types(fields: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    if not columns:
+        return {}
+    bare = F.btrim("category", F.lit(" \t"))
+    values = wide.melt_categories(fields, columns, rescan=False).withColumn(
+        "value", F.when(bare.rlike(_INFINITY), "1e999").otherwise(bare)
     )
-    types = dict(runtime.collect_bounded(inferred, len(fields.columns), "columns"))
-    return {name: types.get(number, "double") for number, name in enumerate(fields.columns)}
+    inferred = values.groupBy("column_no").agg(csv_text.inferred_type(F.col("value"), F.count_if(F.isnull("value"))))
+    types = dict(runtime.collect_bounded(inferred, len(columns), "columns"))
+    return {name: types.get(number, "double") for number, name in enumerate(columns)}

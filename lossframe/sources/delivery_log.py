@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lossframe import runtime
@@ -12,6 +14,7 @@ from lossframe.sources.versions import Versions
 _LINE = "file_id bigint, line_no bigint, delivered_at timestamp_ntz"
 _CLAIM = "id bigint, cats array<string>, conts array<double>, loss double"
 _REJECTION = "reason string, raw_line string"
+_STATUSES = ("accepted", "rejected")
 
 
 class DeliveryLog:
@@ -23,17 +26,24 @@ class DeliveryLog:
         """Validate and store the lines that no earlier load has. Accepted and rejected lines appear together."""
         data = runtime.spread(deliveries.data_lines(lines), "file_id", "line_no")
         if self._loads.latest():
-            data = data.join(self._read(_LINE, "accepted", "rejected"), ["file_id", "line_no"], "left_anti")
+            data = data.join(self._read(_LINE, _STATUSES), ["file_id", "line_no"], "left_anti")
         with self._loads.publish("load") as folder:
             parsed = deliveries.parse_claims(data, deliveries.file_headers(lines))
             parsed.write.partitionBy("status").parquet(f"{folder}/lines")
+            for status in _STATUSES:
+                files.make_folder(self.spark, f"{folder}/lines/status={status}")
+
+    def n_loads(self) -> int:
+        latest = self._loads.latest()
+        return latest.number if latest else 0
 
-    def accepted(self) -> DataFrame:
-        return self._read(f"{_LINE}, {_CLAIM}", "accepted")
+    def accepted(self, after_load: int = 0) -> DataFrame:
+        """The accepted lines, without touching those of the first ``after_load`` loads."""
+        return self._read(f"{_LINE}, {_CLAIM}", ["accepted"], after_load)
 
     def rejected(self) -> DataFrame:
-        return self._read(f"{_LINE}, {_REJECTION}", "rejected")
+        return self._read(f"{_LINE}, {_REJECTION}", ["rejected"])
 
-    def _read(self, schema: str, *statuses: str) -> DataFrame:
-        folders = [f"{load.path}/lines/status={status}" for load in self._loads.published() for status in statuses]
-        return self.spark.read.schema(schema).parquet(*[path for path in folders if files.exists(self.spark, path)])
+    def _read(self, schema: str, statuses: Sequence[str], after_load: int = 0) -> DataFrame:
+        loads = self._loads.published(after_load)
+        return self.spark.read.schema(schema).parquet(*[f"{v.path}/lines/status={s}" for v in loads for s in statuses])

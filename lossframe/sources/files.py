@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -20,6 +21,12 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Hex digits that change when a file under ``path`` is added, removed or rewritten. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+    return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     system, location = _resolve(spark, pattern)
     return [match.getPath().toString() for match in system.globStatus(location) or []]

@@ -1,15 +1,19 @@
 """The input tables: one Parquet file or folder, ``<name>.parquet``, for each in a data folder.
 
-Times are read without a zone and mean UTC, whatever the session's zone is.
+Settled and open claims may be headed CSV instead, as ``<name>.csv``. Times are read without a zone and mean UTC,
+whatever the session's zone is.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossframe import runtime
 from lossframe.functions.sql_text import identifier
 from lossframe.models.trees import NODE_SCHEMA
 from lossframe.operators.encoding import FEATURE_SCHEMA
+from lossframe.schema import CLAIM_LAYOUT
+from lossframe.sources import csv_files, files
 
 # The tables with a fixed layout. The two tables of features, claims and open_claims, bring their own columns.
 SCHEMAS = {
@@ -28,15 +32,41 @@ SCHEMAS = {
     "model_trees": NODE_SCHEMA,
 }
 
+LOSSES = "id bigint, loss double"
+
+# The usual columns of claims keep their types in CSV, even if a category looks like a number or a column is empty.
+_CSV_TYPES = {
+    **dict.fromkeys(("id", "portfolio_id"), "bigint"),
+    **dict.fromkeys((*CLAIM_LAYOUT.categorical, "note"), "string"),
+    **dict.fromkeys((*CLAIM_LAYOUT.numeric, "loss", "fraud_probability"), "double"),
+    "reported_at": "timestamp_ntz",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def claims_path(spark: SparkSession, folder: str, name: str = "claims") -> str:
+    """Where a table of claims lies: as Parquet, unless there is only CSV."""
+    parquet, csv = table_path(folder, name), f"{folder}/{name}.csv"
+    return csv if not files.exists(spark, parquet) and files.exists(spark, csv) else parquet
+
+
+def read_csv_claims(spark: SparkSession, path: str) -> DataFrame:
+    """Claims from a CSV file or folder. They are parsed once into shared Parquet, as jobs scan columns separately."""
+    claims = csv_files.read_claims(spark, path, known_types=_CSV_TYPES)
+    copy = runtime.new_folder(spark, "parsed-claims")
+    claims.write.parquet(copy)
+    return spark.read.schema(claims.schema).parquet(copy)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    path = table_path(folder, name)
     if name in SCHEMAS:
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    path = claims_path(spark, folder, name)
+    if path.endswith(".csv"):
+        return read_csv_claims(spark, path)
     table = spark.read.parquet(path)
     if "timestamp" not in dict(table.dtypes).values():
         return table
@@ -46,7 +76,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_losses(spark: SparkSession, folder: str) -> DataFrame:
     """The id and loss of the settled claims, without the cost of planning over their features."""
-    return spark.read.schema("id bigint, loss double").parquet(table_path(folder, "claims"))
+    path = claims_path(spark, folder)
+    if path.endswith(".csv"):
+        return csv_files.read_claims(spark, path, LOSSES)
+    return spark.read.schema(LOSSES).parquet(path)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000) -> DataFrame:

@@ -49,7 +49,9 @@ class KeyedTable:
         if changed_bytes >= _REWRITE_SHARE * files.size(self.spark, full.path):
             self.replace(self.read())
         else:
-            self._write(self._newest(changes), _ALL_CHANGES)
+            with self._versions.publish(_ALL_CHANGES) as folder:
+                self._newest(changes).write.parquet(f"{folder}/rows")
+                files.write_text(self.spark, f"{folder}/full_version", str(full.number))
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -63,10 +65,11 @@ class KeyedTable:
 
     def _current(self) -> list[Version]:
         """The last full copy, and then the changes that still apply to it."""
-        current = []
-        for version in self._versions.published():
-            still_needed = {_FULL: [], _ALL_CHANGES: current[:1], _CHANGES: current}[version.label]
-            current = [*still_needed, version]
+        current = [self._versions.latest()]
+        while current[0].label == _CHANGES:
+            current.insert(0, self._versions.get(current[0].number - 1))
+        if current[0].label == _ALL_CHANGES:
+            current.insert(0, self._versions.get(int(files.read_text(self.spark, f"{current[0].path}/full_version"))))
         return current
 
     def _newest(self, changes: Sequence[Version]) -> DataFrame:

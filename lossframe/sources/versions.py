@@ -11,6 +11,7 @@ import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import SparkSession
 from lossframe import runtime
 from lossframe.sources import files
 
-_MARKER = "_PUBLISHED"
+_MARKERS = "_published"
 
 _log = logging.getLogger(__name__)
 
@@ -31,31 +32,48 @@ class Version(NamedTuple):
 
 
 class Versions:
-    """The numbered folders ``v<number>.<label>.<token>`` under one root."""
+    """The numbered folders ``v<number>.<label>.<token>`` under one root.
+
+    A version is marked by the file ``_published/<number>/<its name>``. Numbers have no gaps, so the latest is found by
+    a few dozen probes at most and the history is never listed.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, str(root).rstrip("/")
+        self._seen: Version | None = None
+
+    def get(self, number: int) -> Version | None:
+        for marker in files.glob(self.spark, f"{self.root}/{_MARKERS}/{number}/v*"):
+            name = marker.rpartition("/")[2]
+            _, label, token = name.split(".")
+            return Version(number, label, token, f"{self.root}/{name}")
+        return None
 
-    def published(self) -> list[Version]:
-        """Oldest first."""
-        versions = []
-        for marker in files.glob(self.spark, f"{self.root}/v*.*.*/{_MARKER}"):
-            name = marker.split("/")[-2]
-            number, label, token = name[1:].split(".")
-            versions.append(Version(int(number), label, token, f"{self.root}/{name}"))
-        return sorted(versions)
+    def published(self, after: int = 0) -> list[Version]:
+        """Those with a number above ``after``, oldest first."""
+        return list(takewhile(bool, map(self.get, count(after + 1))))
 
     def latest(self) -> Version | None:
-        return max(self.published(), default=None)
+        """Searches on from the last version that this object has seen, in steps that double and then halve."""
+        step, growing = 1, True
+        while step:
+            found = self.get(self._last_number() + step)
+            self._seen, growing = found or self._seen, growing and found is not None
+            step = 2 * step if growing else step // 2
+        return self._seen
 
     @contextmanager
     def publish(self, label: str = "full") -> Iterator[str]:
         """Give a new folder to write to, and mark it unless the block raises."""
-        latest = self.latest()
-        folder = f"{self.root}/v{latest.number + 1 if latest else 1:06d}.{label}.{uuid.uuid4().hex[:8]}"
-        yield folder
-        files.write_text(self.spark, f"{folder}/{_MARKER}", "")
-        _log.info("Published %s", folder)
+        self.latest()
+        number = self._last_number() + 1
+        name = f"v{number:06d}.{label}.{uuid.uuid4().hex[:8]}"
+        yield f"{self.root}/{name}"
+        files.write_text(self.spark, f"{self.root}/{_MARKERS}/{number}/{name}", "")
+        _log.info("Published %s/%s", self.root, name)
+
+    def _last_number(self) -> int:
+        return self._seen.number if self._seen else 0
 
 
 def output_root(spark: SparkSession, output_dir: str | None, name: str) -> str:

@@ -131,3 +131,11 @@ def test_a_restart_completes_a_merge_that_stopped_after_loading(spark, data_dir,
         deliver(file_lines(spark, 1, "id,loss", "1,10"), data_dir)
     book = ingestion.merge_claim_deliveries(spark, data_dir, f"{data_dir}/out")
     assert rows_of(book, "id", "loss") == [(1, 10.0), (2, 5.0), (3, 5.0)]
+
+
+def test_a_merge_reads_only_the_loads_since_the_last(spark, data_dir, monkeypatch):
+    merged, book_changes = [], deliveries.book_changes
+    monkeypatch.setattr(deliveries, "book_changes", lambda book, new: merged.append(new) or book_changes(book, new))
+    for file_id in (1, 2):
+        deliver(file_lines(spark, file_id, "id,loss", "1,10"), data_dir)
+    assert [rows_of(lines, "file_id") for lines in merged] == [[(1,)], [(2,)]]

@@ -3,7 +3,8 @@ from datetime import datetime
 import pytest
 
 from lossframe.operators import deliveries
-from lossframe.sources import artifacts, csv_files
+from lossframe.sources import artifacts, csv_files, files
+from lossframe.sources.sorted_table import SortedTable, write_sorted
 from lossframe.sources.tables import read_table
 from lossframe.sources.upserts import KeyedTable
 from lossframe.sources.versions import Versions
@@ -24,6 +25,24 @@ def test_an_unfinished_version_is_never_seen(spark, tmp_path):
     assert [version.path for version in versions.published()] == [first, second]
 
 
+def test_the_latest_version_is_found_without_reading_the_history(spark, tmp_path, monkeypatch):
+    versions, probes, glob = Versions(spark, str(tmp_path)), [], files.glob
+    for _ in range(100):
+        with versions.publish() as folder:
+            pass
+    monkeypatch.setattr(files, "glob", lambda spark, pattern: probes.append(glob(spark, pattern)) or probes[-1])
+    assert Versions(spark, str(tmp_path)).latest().path == folder
+    assert len(probes) < 16 and max(map(len, probes)) == 1
+
+
+def test_a_batch_reads_only_the_files_that_can_hold_its_keys(spark, tmp_path):
+    write_sorted(spark.range(1_000).selectExpr("2 * id AS id", "id AS value"), str(tmp_path), file_rows=50)
+    stored = SortedTable(spark, str(tmp_path), "id bigint, value bigint")
+    joined = stored.join(table(spark, "id bigint", [-5, 0, 0, 3, 1_998, None]))
+    assert rows_of(joined) == [(0, 0), (0, 0), (1_998, 999)]
+    assert len(joined.inputFiles()) == 2 and "Exchange hashpartitioning" not in plan_of(joined)
+
+
 @pytest.mark.parametrize(("n_rows", "combined_as"), [(2, ["full"]), (20_000, ["all-changes", "all-changes"])])
 def test_upserts_match_a_dictionary_and_do_not_rewrite_a_large_table(spark, tmp_path, n_rows, combined_as):
     stored, expected = KeyedTable(spark, str(tmp_path), "v string, k int", ["k"], max_changes=2), {}
@@ -70,6 +89,22 @@ def test_csv_types_are_inferred_or_picked_by_name(spark, tmp_path):
     assert rows_of(csv_files.read_claims(spark, str(path), "count int, id bigint")) == [(3, 1), (None, 2**32)]
 
 
+def test_quoted_line_breaks_stay_in_their_field_and_other_files_are_still_split(spark, tmp_path):
+    (tmp_path / "with notes.csv").write_bytes(b'id,note,loss\n1,"A\n7,B,3",5\n2,"C\r\nD",6\n')
+    (tmp_path / "plain.csv").write_text("id,note,loss\n" + "".join(f'{i},"x,y",1\n' for i in range(3, 1_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_024}):
+        claims = csv_files.read_claims(spark, str(tmp_path))
+        assert rows_of(claims) == [(1, "A\n7,B,3", 5), (2, "C\r\nD", 6), *[(i, "x,y", 1) for i in range(3, 1_000)]]
+        assert claims.count() == len(claims.select("loss").collect()) == 999
+        assert claims.rdd.getNumPartitions() > 10
+
+
+def test_padded_infinite_and_missing_numbers_keep_a_column_numeric(spark, tmp_path):
+    (tmp_path / "claims.csv").write_text('id,x,c\n 1,inf, A\n2, 0.5 ,inf\n3,"n/a",B\n4,-Infinity,""\n')
+    claims = csv_files.read_claims(spark, str(tmp_path))
+    assert rows_of(claims) == [(1, float("inf"), " A"), (2, 0.5, "inf"), (3, None, "B"), (4, float("-inf"), None)]
+
+
 def test_lines_of_a_file_keep_their_numbers_when_many_tasks_read_it(spark, tmp_path):
     (tmp_path / "long.csv").write_text("id\n\n" + "".join(f"{number}\n" for number in range(3, 2_000)))
     (tmp_path / "short.csv").write_text("loss,id\n5,2\n")
