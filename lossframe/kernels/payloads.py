@@ -1,36 +1,52 @@
-"""Strict reading of JSON scoring requests.
-
-Spark's JSON functions accept text after the object and convert between strings and numbers, so a damaged or
-mistyped request would be scored as if it were sound.
-"""
+"""A strict parser for the JSON scoring requests that Spark's own cannot be trusted with."""
 
 import json
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
 
 _FEATURES = pa.struct({"cats": pa.list_(pa.string()), "conts": pa.list_(pa.float64())})
 
-
-def _refuse(constant: str):
-    raise ValueError(f"{constant} is not JSON")
+# A string, which may lack its end; a run without strings or brackets; or a bracket.
+_PARTS = r'"[^"\\]*(?:\\.[^"\\]*)*"?|[^"\[\]{}]+|.'
 
 
 def read_features(payloads: pa.Array, categorical: Sequence[str], numeric: Sequence[str]) -> pa.StructArray:
     """The members that have their feature's JSON type, null for the rest; null for an invalid payload."""
-    decode = json.JSONDecoder(parse_int=float, parse_constant=_refuse).decode
 
     def features(payload: str | None) -> tuple[list, list] | None:
         try:
-            members = decode(payload or "")
-        except (ValueError, RecursionError):
+            members = payload and _outermost(payload)
+        except ValueError:
             return None
         if not isinstance(members, dict):
             return None
-        cats = [value if type(value) is str else None for value in map(members.get, categorical)]
-        if "\\u" in payload:
-            # An escape can spell half a surrogate pair, which has no UTF-8 form.
-            cats = [value and value.encode(errors="backslashreplace") for value in cats]
+        # An escape can spell half a surrogate pair, which has no UTF-8 form.
+        cats = [v.encode(errors="backslashreplace") if type(v) is str else None for v in map(members.get, categorical)]
         return cats, [value if type(value) is float else None for value in map(members.get, numeric)]
 
     return pa.array(map(features, payloads.to_pylist()), _FEATURES)
+
+
+def _outermost(payload: str) -> object:
+    """The value with every array and object inside it checked and then replaced by null, so that any depth will do."""
+    unclosed = [[]]
+    for part in re.findall(_PARTS, payload, re.DOTALL):
+        if part in ("[", "{"):
+            unclosed.append([])
+        unclosed[-1].append(part)
+        if part in ("]", "}") and len(unclosed) > 2:
+            _decode(unclosed.pop())
+            unclosed[-1].append(" null ")
+    if len(unclosed) != 2:
+        raise ValueError("The brackets do not match.")
+    return _decode(unclosed[0] + unclosed[1])
+
+
+def _decode(parts: list[str]) -> object:
+    return json.loads("".join(parts), parse_int=float, parse_constant=_refuse)
+
+
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")

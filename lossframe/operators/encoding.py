@@ -129,16 +129,17 @@ class Encoder:
                 codes[name] = f"coalesce(int({position}) - 1, {if_missing})"
         return df, codes
 
-    def unpack(self, encoded: DataFrame) -> DataFrame:
-        """Replace cats and conts with one column per feature."""
-        lists = {"cats": self.categorical, "conts": self.numeric}
-        flat = [f"{held}[{i}] AS {sql.identifier(name)}" for held in lists for i, name in enumerate(lists[held])]
-        return encoded.selectExpr("* EXCEPT (cats, conts)", *flat)
 
+def unpack(packed: DataFrame, layout: Encoder | FeatureSpec) -> DataFrame:
+    """Replace cats and conts with one column per feature."""
+    lists = {"cats": layout.categorical, "conts": layout.numeric}
+    flat = [f"{held}[{i}] AS {sql.identifier(name)}" for held in lists for i, name in enumerate(lists[held])]
+    return packed.selectExpr("* EXCEPT (cats, conts)", *flat)
 
-def select_features(df: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The feature columns alone, in the order of the table."""
-    return df.selectExpr(*[sql.identifier(name) for name in df.columns if name in spec.features])
+
+def select_features(df: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and the feature columns, in the order of the table."""
+    return df.selectExpr(*map(sql.identifier, [*keep, *[name for name in df.columns if name in spec.features]]))
 
 
 def align_features(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ("id",)) -> DataFrame:
@@ -147,6 +148,11 @@ def align_features(df: DataFrame, features: Sequence[str], keep: Sequence[str] =
     return filled.selectExpr(*map(sql.identifier, (*keep, *features)))
 
 
+def fill_numbers(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    """Make these columns doubles, with 0 for a value that is missing or not finite, as scoring does."""
+    return df.withColumns({name: F.expr(sql.finite(name, otherwise="0D")) for name in numeric})
+
+
 def fit_label_encoder(df: DataFrame, spec: FeatureSpec, missing: str | None = MISSING_CATEGORY) -> Encoder:
     """Number each feature's categories from 0 in code point order; the vocabulary also counts their n_claims.
 

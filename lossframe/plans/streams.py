@@ -10,10 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossframe.functions.amounts import is_usable
+from lossframe.sources import files
 from lossframe.sources.artifacts import load_scorer
-from lossframe.sources.tables import read_losses, stream_table
+from lossframe.sources.sorted_table import SortedTable, write_sorted
+from lossframe.sources.tables import LOSSES, claims_path, read_losses, stream_table
 from lossframe.sources.upserts import KeyedTable
-from lossframe.sources.versions import output_root
+from lossframe.sources.versions import Versions, output_root
 from lossframe.streaming import exactly_once, monitoring, requests
 
 
@@ -64,10 +67,22 @@ def stream_daily_routing(
 def stream_model_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each model's monthly accuracy on held-out claims as its estimates come in."""
-    arriving = stream_table(spark, data_dir, "claim_estimates")
-    monthly = monitoring.monthly_accuracy(arriving, read_losses(spark, data_dir))
-    return _maintain(monthly, ["model_name", "month_start"], output_root(spark, output_dir, "model_monitor"), every)
+    """Keep each model's monthly accuracy on held-out claims as its estimates come in.
+
+    The losses are stored in the order of their ids, once for each state of the claims, and a batch reads only its part.
+    """
+    root = output_root(spark, output_dir, "model_monitor")
+    copies, label = Versions(spark, f"{root}/losses"), files.fingerprint(spark, claims_path(spark, data_dir))
+    if not (latest := copies.latest()) or latest.label != label:
+        with copies.publish(label) as folder:
+            write_sorted(read_losses(spark, data_dir).where(is_usable("loss")), folder)
+    losses = SortedTable(spark, copies.latest().path, LOSSES)
+    sums = KeyedTable(spark, f"{root}/table", monitoring.SUMS, monitoring.KEY)
+
+    estimates = monitoring.new_estimates(stream_table(spark, data_dir, "claim_estimates"))
+    writer = estimates.writeStream.foreachBatch(lambda new, batch: monitoring.add_batch(sums, losses.join(new), batch))
+    exactly_once.start(spark, writer, f"{root}/checkpoint", every).awaitTermination()
+    return monitoring.monthly_accuracy(sums.read())
 
 
 def _scored(spark: SparkSession, data_dir: str, model_dir: str | None, *keep: str) -> DataFrame:

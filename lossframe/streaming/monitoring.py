@@ -6,25 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossframe.functions.amounts import is_usable
-from lossframe.functions.metrics import mae, rmse
 from lossframe.operators.evaluation import LARGE_ERROR, residual
+from lossframe.sources.upserts import KeyedTable
 from lossframe.streaming.exactly_once import once
 
+KEY = ("model_name", "month_start")
+SUMS = (
+    "model_name string, month_start date, n bigint, errors double, squares double, residuals double, n_large bigint, "
+    "batch bigint"
+)
 
-def monthly_accuracy(estimates: DataFrame, claims: DataFrame) -> DataFrame:
-    """Each model's errors on held-out claims, by the month in which the estimate was booked. ``claims`` is static."""
+
+def new_estimates(estimates: DataFrame) -> DataFrame:
+    """Each usable estimate of a held-out claim, the first time it arrives, with the month in which it was booked."""
     month = F.trunc(F.to_date("booked_at"), "month").alias("month_start")
     held_out = estimates.where((F.col("split") == "test") & is_usable("estimate"))
-    loss, estimate = F.col("loss"), F.col("estimate")
-    return (
-        once(held_out.select("id", "model_name", "estimate", month), ["id", "model_name"])
-        .join(claims.select("id", "loss").where(is_usable("loss")), "id")
-        .groupBy("model_name", "month_start")
-        .agg(
-            F.count("*").alias("n"),
-            mae(loss, estimate).alias("mae"),
-            rmse(loss, estimate).alias("rmse"),
-            F.avg(residual()).alias("mean_residual"),
-            F.count_if(F.abs(residual()) > LARGE_ERROR).alias("n_large"),
-        )
+    return once(held_out.select("id", "model_name", "estimate", month), ["id", "model_name"])
+
+
+def add_batch(sums: KeyedTable, scored: DataFrame, batch: int) -> None:
+    """Add a batch's errors to the stored ``SUMS``. Rows note their last batch, so a replayed one adds nothing."""
+    terms = {
+        "n": F.lit(1),
+        "errors": F.abs(residual()),
+        "squares": residual() * residual(),
+        "residuals": residual(),
+        "n_large": (F.abs(residual()) > LARGE_ERROR).cast("long"),
+    }
+    added = scored.withColumns(terms).select(*KEY, *terms).unionByName(sums.read(), allowMissingColumns=True)
+    is_due = F.bool_or(F.isnull("batch")) & ~F.max("batch").eqNullSafe(batch)
+    totals = added.groupBy(*KEY).agg(*[F.sum(name).alias(name) for name in terms], is_due.alias("due"))
+    sums.upsert(totals.where("due").drop("due").withColumn("batch", F.lit(batch).cast("long")))
+
+
+def monthly_accuracy(sums: DataFrame) -> DataFrame:
+    """Each model's errors by month, from rows of ``SUMS``."""
+    return sums.selectExpr(
+        *KEY, "n", "errors / n AS mae", "sqrt(squares / n) AS rmse", "residuals / n AS mean_residual", "n_large"
     )

@@ -5,15 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossframe.functions.bands import severity
-from lossframe.kernels.payloads import read_features
 from lossframe.models.scoring import SeverityModel, score_claims
-from lossframe.operators.encoding import Encoder
+from lossframe.operators.encoding import Encoder, unpack
 from lossframe.streaming.exactly_once import once
+from lossframe.streaming.payloads import with_features
 
 
 def score_requests(
@@ -24,21 +23,17 @@ def score_requests(
     A payload is valid if it is one well-formed JSON object. A member that is absent, null or of the wrong JSON
     type gives the input 0.
     """
-    categorical, numeric = encoder.categorical, encoder.numeric
-
-    @F.arrow_udf("struct<cats: array<string>, conts: array<double>>")
-    def parse(payloads: pa.Array) -> pa.Array:
-        return read_features(payloads, categorical, numeric)
-
     columns = ["request_id", *keep]
-    parsed = once(requests.select(*columns, "payload"), ["request_id"]).withColumn("features", parse("payload"))
+    fresh = once(requests.select(*columns, "payload"), ["request_id"])
+    parsed = with_features(fresh, encoder.categorical, encoder.numeric)
     claims = parsed.select(
         *columns,
         F.isnotnull("features").alias("valid"),
         F.when(F.isnull("features"), F.col("payload")).alias("payload"),
         "features.*",
     )
-    scored = score_claims(encoder.unpack(claims), replace(encoder, missing=None), model, [*columns, "valid", "payload"])
+    kept = [*columns, "valid", "payload"]
+    scored = score_claims(unpack(claims, encoder), replace(encoder, missing=None), model, kept)
     return scored.withColumns({name: F.when(F.col("valid"), F.col(name)) for name in ("pred_log", "pred")})
 
 

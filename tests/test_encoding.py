@@ -71,15 +71,15 @@ def test_features_can_be_coded_aligned_and_selected_as_columns(claims, new_claim
     encoder = fit_label_encoder(claims, feature_roles(claims))
     coded = encoding.apply_label_encoder(new_claims.drop("flag"), encoder)
     assert rows_of(encoding.align_features(coded, ["flag", "c"])) == [(1, 0, 0), (2, 0, 4), (3, 0, 2)]
-    assert rows_of(encoder.unpack(encoder.encode(new_claims)))[2] == (3, 2, 0, 0.5)
+    assert rows_of(encoding.unpack(encoder.encode(new_claims), encoder))[2] == (3, 2, 0, 0.5)
     assert encoding.select_features(claims, FeatureSpec(("flag", "c"), ())).columns == ["c", "flag"]
 
 
-def test_aligned_open_claims_hold_the_same_codes_as_encoded_ones(spark, small_tables):
+def test_aligned_open_claims_hold_the_same_inputs_as_encoded_ones(spark, small_tables):
     aligned = preparation.align_open_claims(spark, small_tables)
     assert aligned.columns == ["id", *CLAIM_LAYOUT.features]
-    encoded = rows_of(preparation.encode_open_claims(spark, small_tables), "id", "cats")
-    assert [(row[0], list(row[1:117])) for row in rows_of(aligned)] == encoded
+    encoded = rows_of(preparation.encode_open_claims(spark, small_tables), "id", "cats", "conts")
+    assert [(row[0], list(row[1:117]), list(row[117:])) for row in rows_of(aligned)] == encoded
 
 
 def test_fallbacks_are_counted_by_cause_and_once_per_claim(claims, new_claims, any_limits):

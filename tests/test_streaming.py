@@ -10,11 +10,14 @@ from pytest import approx
 
 from lossframe.models.trees import NODE_SCHEMA
 from lossframe.plans import streams
+from lossframe.schema import CLAIM_LAYOUT
 from lossframe.sources import artifacts
-from lossframe.sources.tables import SCHEMAS
+from lossframe.sources.tables import SCHEMAS, read_table
 from lossframe.sources.upserts import KeyedTable
+from lossframe.streaming import monitoring
+from lossframe.streaming.payloads import with_ordinary_features
 from lossframe.streaming.requests import score_requests
-from tests.support import rows_of, settings, table
+from tests.support import plan_of, rows_of, settings, table
 
 LOW, HIGH = "{}", '{"c": "B", "x": 1}'
 LOW_PRED, HIGH_PRED = math.expm1(7), math.expm1(10)
@@ -49,6 +52,14 @@ def test_payloads_are_read_strictly(spark, data_dir):
         '{"c": "B", "c": "A", "x": 0, "x": 3}': 9,
         '{"C": "B", "previous": {"c": "B", "c": "B"}}': 7,
         '{"c": "\\ud835", "x": 1}': 9,
+        '{"x": "Infinity", "c": "B"}': 8,
+        '{"x": 0.6' + "0" * 2_000 + "}": 9,
+        '{"c": "B", "deep": ' + '[{"]": ' * 25_000 + "1" + "}]" * 25_000 + "}": 8,
+        '{"c": "B", "deep": ' + "[" * 50_000 + "1," + "]" * 50_000 + "}": None,
+        '{"c": "B", "other": [1}}': None,
+        '{"c": "B"}{}': None,
+        '{"c": "B\n"}': None,
+        '{"x": 01}': None,
         '{"c": "B"} and more': None,
         '{"c": "B",}': None,
         "{'c': 'B'}": None,
@@ -64,6 +75,13 @@ def test_payloads_are_read_strictly(spark, data_dir):
     assert rows_of(scored, "request_id", "pred_log") == list(enumerate(expected.values()))
 
 
+def test_ordinary_payloads_are_read_without_python(spark, tables):
+    requests = read_table(spark, tables, "score_requests")
+    parsed = with_ordinary_features(requests, CLAIM_LAYOUT.categorical, CLAIM_LAYOUT.numeric)
+    assert "Python" not in plan_of(parsed) and plan_of(parsed).count("from_json") == 1
+    assert parsed.where("features IS NOT NULL").count() > 0.9 * requests.count()
+
+
 def test_each_request_is_answered_once_across_restarts(spark, data_dir):
     output = f"{data_dir}/out"
     arrive(spark, data_dir, "score_requests", [request(1, 5, 1, LOW)] * 3 + [request(2, 5, 1, "oops")])
@@ -142,3 +160,11 @@ def test_late_estimates_count_in_their_own_month_and_repeats_once(spark, data_di
         ("m", date(2024, 6, 1), 1, 0.0, 0.0, 0),
     ]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_replayed_batch_of_estimates_adds_nothing(spark, tmp_path):
+    sums = KeyedTable(spark, str(tmp_path), monitoring.SUMS, monitoring.KEY)
+    scored = table(spark, "model_name string, month_start date, loss double, estimate double", [("m", date.max, 5, 2)])
+    for batch in (0, 0, 1, 1):
+        monitoring.add_batch(sums, scored, batch)
+    assert rows_of(monitoring.monthly_accuracy(sums.read())) == [("m", date.max, 2, 3.0, 3.0, 3.0, 0)]
