@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lossframe.functions.metrics import METRICS
 from lossframe.functions.statistics import adjusted_skewness
 from lossframe.operators.comparison import overfit_check
 from lossframe.operators.joins import as_scalar
@@ -85,6 +86,19 @@ def candidate_report(
     )
 
 
+def promotion_report(settings: Mapping[str, float], test: DataFrame) -> DataFrame:
+    """From held-out claims with loss, deployed_pred and challenger_pred: both models' metrics, and the decision."""
+
+    def metrics(model: str) -> Column:
+        figures = {name: metric(F.col("loss"), F.col(f"{model}_pred")) for name, metric in METRICS.items()}
+        return _struct(**figures).alias(model)
+
+    report = test.agg(
+        _struct(**settings).alias("settings"), F.count("*").alias("n_test"), metrics("deployed"), metrics("challenger")
+    )
+    return report.withColumn("promoted", F.expr("coalesce(challenger.mae < deployed.mae, false)"))
+
+
 def risk_report(
     errors: ErrorModel, summary: DataFrame, measures: DataFrame, scenarios: DataFrame, reserves: DataFrame
 ) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +16,8 @@ from lossframe.models.boosting import BoostingSettings
 from lossframe.operators.sampling import PORTFOLIO_SIZE, TEST_SIZE
 from lossframe.operators.simulation import TRIALS
 from lossframe.plans import stages
-from lossframe.sources import artifacts
-from lossframe.sources.tables import read_table
+from lossframe.sources import artifacts, files
+from lossframe.sources.tables import claims_path, read_csv_claims, read_table
 from lossframe.sources.versions import Version, Versions
 
 _log = logging.getLogger(__name__)
@@ -25,7 +27,8 @@ class ModelRun:
     """The stages prepare, baseline, boosted and risk, each of which reads the latest output of the one before.
 
     A stage whose latest output was made from the same input and settings is run again only with ``refresh``.
-    Calling all four therefore resumes at the first that is unfinished or stale.
+    Calling all four therefore resumes at the first that is unfinished or stale. The claims count as changed when a
+    file of theirs has been added, removed or rewritten.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
@@ -33,14 +36,15 @@ class ModelRun:
         self.output_dir = output_dir or runtime.new_folder(spark, "model-run")
 
     def prepare(
-        self, data_dir: str, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED, refresh: bool = False
+        self, data_dir: str, test_size: float | None = None, seed: int | None = None, refresh: bool = False
     ) -> Version:
-        """The input is known by its path, so pass ``refresh`` when the claims in it have changed."""
+        """Prepare the claims of a data folder. The split is drawn as last time, unless its settings are given."""
+        read = partial(read_table, self.spark, data_dir, "claims")
+        return self._prepare(claims_path(self.spark, data_dir), read, test_size, seed, refresh)
 
-        def build(folder: str) -> None:
-            stages.prepare(read_table(self.spark, data_dir, "claims"), folder, test_size, seed)
-
-        return self._run("prepare", (str(data_dir).rstrip("/"), test_size, seed), build, refresh)
+    def prepare_csv(self, path: str, test_size: float | None = None, seed: int | None = None) -> Version:
+        """Like :meth:`prepare` with ``refresh``, for a CSV file or a folder of them."""
+        return self._prepare(path, partial(read_csv_claims, self.spark, path), test_size, seed, refresh=True)
 
     def baseline(self, refresh: bool = False) -> Version:
         prepared = self._finished("prepare")
@@ -81,6 +85,20 @@ class ModelRun:
         """id, split, loss, log_loss, cats and conts of the prepared claims."""
         return artifacts.read_splits(self.spark, f"{self._finished('prepare').path}/splits", split)
 
+    def _prepare(
+        self, path: str, read: Callable[[], DataFrame], test_size: float | None, seed: int | None, refresh: bool
+    ) -> Version:
+        split = {"test_size": TEST_SIZE, "seed": DEFAULT_SEED}
+        if saved := self.saved("prepare"):
+            split = json.loads(files.read_text(self.spark, f"{saved.path}/split.json"))
+        split |= {name: value for name, value in (("test_size", test_size), ("seed", seed)) if value is not None}
+
+        def build(folder: str) -> None:
+            stages.prepare(read(), folder, **split)
+            files.write_text(self.spark, f"{folder}/split.json", json.dumps(split))
+
+        return self._run("prepare", (files.fingerprint(self.spark, path), split), build, refresh)
+
     def _run(self, stage: str, made_from: object, build: Callable[[str], None], refresh: bool) -> Version:
         label = hashlib.sha256(repr(made_from).encode()).hexdigest()[:12]
         saved = self.saved(stage)

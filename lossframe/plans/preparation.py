@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe import runtime
+from lossframe.functions.keyed import DEFAULT_SEED
 from lossframe.operators import encoding, one_hot, reports, sampling, scaling
+from lossframe.operators.sampling import PORTFOLIO_SIZE, TEST_SIZE
 from lossframe.plans import inputs
 from lossframe.plans.model_run import ModelRun
 from lossframe.plans.stages import label_and_split
@@ -15,12 +17,39 @@ from lossframe.sources import artifacts
 from lossframe.sources.tables import read_losses, read_table
 from lossframe.sources.versions import publish
 
+_PREPARED = ("id", "split", "cats", "conts", "log_loss")
 
-def prepare_claims(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def prepare_claims(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_size: float = TEST_SIZE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Save train and test sets with a log target and label codes, their encoders and a report, replacing older ones."""
     run = ModelRun(spark, output_dir)
-    run.prepare(data_dir, refresh=True)
-    return run.splits().select("id", "split", "cats", "conts", "log_loss")
+    run.prepare(data_dir, test_size, seed, refresh=True)
+    return run.splits().select(*_PREPARED)
+
+
+def prepare_from_csv(
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str | None = None,
+    test_size: float = TEST_SIZE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Do what prepare_claims does, from a headed CSV file of claims or a folder of them in place of a data folder."""
+    run = ModelRun(spark, output_dir)
+    run.prepare_csv(csv_path, test_size, seed)
+    return run.splits().select(*_PREPARED)
+
+
+def claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settled claims with only their id and features, to hand to an outside model without giving away the loss."""
+    claims = read_table(spark, data_dir, "claims")
+    return encoding.select_features(claims, feature_roles(claims), keep=["id"])
 
 
 def export_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,7 +57,7 @@ def export_splits(spark: SparkSession, data_dir: str, output_dir: str | None = N
     run = ModelRun(spark, output_dir)
     encoder = artifacts.load_encoder(spark, run.prepare(data_dir).path)
     with publish(spark, output_dir, "csv_splits") as folder:
-        artifacts.write_splits(encoder.unpack(run.splits().drop("loss")), f"{folder}/splits", format="csv")
+        artifacts.write_splits(encoding.unpack(run.splits().drop("loss"), encoder), f"{folder}/splits", format="csv")
     return artifacts.read_splits(spark, f"{folder}/splits", format="csv")
 
 
@@ -56,10 +85,11 @@ def encode_open_claims(spark: SparkSession, data_dir: str, model_dir: str | None
 
 
 def align_open_claims(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Open claims with one column per model feature, in training order: codes for categories, 0 if absent."""
+    """Open claims with one column per model feature, in training order: the inputs that scoring gives it."""
     encoder = artifacts.load_encoder(spark, model_dir or data_dir)
     coded = encoding.apply_label_encoder(_open_claims(spark, data_dir), encoder)
-    return encoding.align_features(coded, encoder.features).distinct()
+    aligned = encoding.align_features(coded, encoder.features)
+    return encoding.fill_numbers(aligned, encoder.numeric).dropDuplicates(["id"])
 
 
 def encoding_fallback_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -92,14 +122,19 @@ def standardize_features(spark: SparkSession, data_dir: str, output_dir: str | N
     return scaling.standardize(marked, scaler)
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split all claims at random, repeatably, into exactly 80% train and 20% test."""
-    return sampling.train_test_split(read_losses(spark, data_dir).select("id"))
+def train_test_split(
+    spark: SparkSession, data_dir: str, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Split all claims at random, repeatably, into train and test sets of exact sizes: 80% and 20% by default."""
+    return sampling.train_test_split(read_losses(spark, data_dir).select("id"), test_size=test_size, seed=seed)
 
 
-def sample_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw 1,000 of the candidate's held-out claims without replacement, repeatably."""
-    return sampling.sample_claims(inputs.candidate_book(spark, data_dir)).select("id", "estimate", "loss")
+def sample_portfolio(
+    spark: SparkSession, data_dir: str, portfolio_size: int = PORTFOLIO_SIZE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Draw a portfolio of the candidate's held-out claims without replacement, repeatably."""
+    drawn = sampling.sample_claims(inputs.candidate_book(spark, data_dir), portfolio_size, seed=seed)
+    return drawn.select("id", "estimate", "loss")
 
 
 def _open_claims(spark: SparkSession, data_dir: str) -> DataFrame:

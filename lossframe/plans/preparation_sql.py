@@ -60,3 +60,5 @@ def _standard_score(column: str) -> str:
 STANDARDIZED_FEATURES = f"""
 SELECT id, is_train, {", ".join(map(_standard_score, CLAIM_LAYOUT.numeric))}
 FROM (SELECT *, id IN (SELECT id FROM claim_estimates WHERE split = 'train') AS is_train FROM claims)"""
+
+CLAIM_FEATURES = "SELECT * EXCLUDE (loss) FROM claims"

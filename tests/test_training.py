@@ -10,8 +10,10 @@ import pytest
 from pytest import approx
 
 from lossframe.models.boosting import BoostingSettings
-from lossframe.plans import predictions, preparation, stages, training
+from lossframe.operators.encoding import unpack
+from lossframe.plans import ingestion, predictions, preparation, stages, training
 from lossframe.plans.model_run import ModelRun
+from lossframe.schema import CLAIM_LAYOUT
 from lossframe.sources import artifacts
 from lossframe.sources.versions import Versions
 from tests.support import assert_same_rows, rows_of
@@ -122,6 +124,54 @@ def test_preparing_again_replaces_the_sets_and_makes_the_baseline_stale(spark, s
     assert [copied_run.saved(stage).number for stage in ("prepare", "baseline")] == [2, 2]
 
 
+def test_added_claims_are_noticed_and_split_as_before(spark, tmp_path):
+    def add_claims(start, stop):
+        claims = spark.range(start, stop, 1, 1).selectExpr("id", "'A' AS c", "sin(id) AS x", "double(id) AS loss")
+        claims.write.mode("append").parquet(f"{tmp_path}/claims.parquet")
+
+    add_claims(0, 20)
+    preparation.prepare_claims(spark, str(tmp_path), f"{tmp_path}/out", test_size=0.5)
+    add_claims(20, 30)
+    predicted = training.train_baseline(spark, str(tmp_path), f"{tmp_path}/out")
+    assert rows_of(predicted.groupBy("split").count()) == [("test", 15), ("train", 15)]
+
+
+def test_csv_files_give_the_same_prepared_claims_as_parquet(spark, tmp_path):
+    levels = ["10", "9", None, 'a,"b"\nc', " é "]
+    features = {"cat1": levels * 4, "cat2": "7", "cont1": [0.1, np.inf] * 10}
+    claims = pd.DataFrame({"id": range(20), **features, "loss": range(-1, 19)})
+    claims.astype({"loss": float}).to_parquet(tmp_path / "claims.parquet")
+    expected = rows_of(preparation.prepare_claims(spark, str(tmp_path), test_size=0.3, seed=5))
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    claims.head(9).to_csv(folder / "claims.csv", index=False)
+    assert preparation.prepare_claims(spark, str(folder), f"{folder}/out").count() == 8
+    claims.to_csv(folder / "claims.csv", index=False)
+    assert rows_of(preparation.prepare_from_csv(spark, f"{folder}/claims.csv", f"{folder}/out", 0.3, 5)) == expected
+
+
+@pytest.mark.parametrize("deployed_shift", [0.0, 3.0])
+def test_only_a_better_model_is_promoted(spark, small_tables, tmp_path, deployed_shift):
+    nodes = pd.read_parquet(f"{small_tables}/model_trees.parquet")
+    nodes.loc[nodes.tree_no == 0, "node_value"] += deployed_shift
+    nodes.to_parquet(tmp_path / "model_trees.parquet")
+    shutil.copy(f"{small_tables}/model_features.parquet", tmp_path)
+    result = training.retrain_and_promote(spark, small_tables, f"{tmp_path}/out", str(tmp_path), FEW_TREES).toPandas()
+    assert set(result.promoted) == {deployed_shift > 0}
+
+    current, test = Versions(spark, f"{tmp_path}/out/current_model").latest().path, result[result.split == "test"]
+    decision = json.loads(Path(current, "decision.json").read_text())
+    assert decision["n_test"] == len(test) == -(-len(result) // 5)
+    assert decision["challenger"]["mae"] == approx((test.loss - test.challenger_pred).abs().mean())
+
+    book = ingestion.merge_claim_deliveries(spark, small_tables, f"{tmp_path}/out")
+    unpack(book, CLAIM_LAYOUT).write.parquet(f"{tmp_path}/open_claims.parquet")
+    rescored = result.merge(predictions.score_open_claims(spark, str(tmp_path), model_dir=current).toPandas(), on="id")
+    assert len(rescored) == len(result)
+    np.testing.assert_allclose(rescored.pred, rescored.challenger_pred if deployed_shift else rescored.deployed_pred)
+
+
 def test_a_stage_says_which_output_it_lacks(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="'prepare' has no finished output"):
         ModelRun(spark, str(tmp_path)).boosted()
@@ -154,4 +204,4 @@ def test_tuning_saves_the_model_with_the_lowest_held_out_error(spark, small_tabl
     folder = Versions(spark, f"{tmp_path}/tuned").latest().path
     saved = json.loads(Path(folder, "settings.json").read_text())
     assert (saved["max_depth"], saved["learning_rate"]) == (best.max_depth, best.rate_pct / 100)
-    assert len(artifacts.load_scorer(spark, folder)[1].trees) == 3
+    assert len(artifacts.load_scorer(spark, folder)[1].trees) == 1 + FEW_TREES.n_estimators
