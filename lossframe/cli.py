@@ -6,9 +6,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
+from lossframe.models.boosting import BoostingSettings
 from lossframe.plans import (
     accuracy,
     exploration,
@@ -24,11 +26,24 @@ from lossframe.session import build_session
 
 _AREAS = (ingestion, exploration, preparation, training, accuracy, predictions, scenarios, reserving, streams)
 
-_JOB_OPTIONS = {
-    "output_dir": "where the job keeps what it saves; give the same folder again to resume or update",
-    "model_dir": "the saved models to use instead of those in the data folder",
-    "every": "keep running, and look for new files at this interval, such as '1 minute'",
+# A job is offered the options that it has a parameter for, and the tree settings if it takes ``settings``.
+_OPTIONS = {
+    "output_dir": (str, "where the job keeps what it saves; give the same folder again to resume or update"),
+    "model_dir": (str, "the saved models to use instead of those in the data folder"),
+    "every": (str, "keep running, and look for new files at this interval, such as '1 minute'"),
+    "test_size": (float, "the share of claims to hold out"),
+    "portfolio_size": (int, "how many claims to draw for the portfolio"),
+    "trials": (int, "how many possible outcomes to simulate"),
+    "seed": (int, "the seed of the job's random draws"),
+    "n_estimators": (int, "the number of trees"),
+    "max_depth": (int, "the depth of each tree"),
+    "learning_rate": (float, "the weight of each tree"),
+    "subsample": (float, "the share of claims drawn for each tree"),
+    "colsample": (float, "the share of features drawn for each split"),
+    "min_leaf_rows": (int, "the fewest claims in a leaf"),
+    "max_bins": (int, "the most ranges that a feature is cut into"),
 }
+_TREE_SETTINGS = asdict(BoostingSettings())
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -45,8 +60,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lossframe").setLevel(logging.INFO)
 
-    options = {name: arguments[name] for name in _JOB_OPTIONS if name in arguments}
-    result = jobs()[arguments["job"]](build_session(arguments["master"]), arguments["data_dir"], **options)
+    job = jobs()[arguments["job"]]
+    parameters = inspect.signature(job).parameters
+    options = {name: arguments[name] for name in _OPTIONS if name in parameters}
+    if "settings" in parameters:
+        options["settings"] = BoostingSettings(**{name: arguments[name] for name in _TREE_SETTINGS})
+    result = job(build_session(arguments["master"]), arguments["data_dir"], **options)
     if arguments["result"]:
         result.write.parquet(arguments["result"])
     else:
@@ -62,7 +81,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--result", help="a new folder for the result as Parquet; without it, the top is shown")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        for option, purpose in _JOB_OPTIONS.items():
-            if option in inspect.signature(job).parameters:
-                command.add_argument("--" + option.replace("_", "-"), help=purpose)
+        defaults = {option: parameter.default for option, parameter in inspect.signature(job).parameters.items()}
+        if "settings" in defaults:
+            defaults |= _TREE_SETTINGS
+        for option, (kind, purpose) in _OPTIONS.items():
+            if option in defaults:
+                shown = purpose if defaults[option] is None else f"{purpose} (default: {defaults[option]})"
+                command.add_argument("--" + option.replace("_", "-"), type=kind, default=defaults[option], help=shown)
     return parser

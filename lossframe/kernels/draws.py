@@ -23,46 +23,46 @@ def dollars(log_losses: np.ndarray) -> np.ndarray:
     return np.maximum(log_losses, 0, out=log_losses)
 
 
-def claim_losses(streams: pa.Array, centers: pa.Array, sigma: float, trials: int) -> Iterator[np.ndarray]:
+def claim_losses(streams: pa.Array, centers: pa.Array, sigmas: pa.Array, trials: int) -> Iterator[np.ndarray]:
     """For each claim, its loss in every trial."""
-    for stream, center in zip(streams.to_pylist(), centers.to_pylist()):
+    for stream, center, sigma in zip(streams.to_pylist(), centers.to_pylist(), sigmas.to_pylist()):
         yield dollars(center + sigma * normals(stream, trials))
 
 
 def loss_percentiles(
-    streams: pa.Array, centers: pa.Array, sigma: float, trials: int, percentiles: Sequence[float]
+    streams: pa.Array, centers: pa.Array, sigmas: pa.Array, trials: int, percentiles: Sequence[float]
 ) -> pa.ListArray:
-    picked = [np.percentile(losses, percentiles) for losses in claim_losses(streams, centers, sigma, trials)]
+    picked = [np.percentile(losses, percentiles) for losses in claim_losses(streams, centers, sigmas, trials)]
     return pa.array(picked, pa.list_(pa.float64()))
 
 
-def scenario_rows(batches: Iterable[pa.RecordBatch], sigma: float, trials: int) -> Iterator[pa.RecordBatch]:
-    """Turn (claim, stream, center) into (claim, trial, amount), holding one claim in memory at a time."""
+def scenario_rows(batches: Iterable[pa.RecordBatch], trials: int) -> Iterator[pa.RecordBatch]:
+    """Turn (claim, stream, center, sigma) into (claim, trial, amount), holding one claim in memory at a time."""
     numbers = np.arange(1, trials + 1)
     for batch in batches:
-        for row, losses in enumerate(claim_losses(batch["stream"], batch["center"], sigma, trials)):
+        for row, losses in enumerate(claim_losses(batch["stream"], batch["center"], batch["sigma"], trials)):
             yield pa.record_batch({"claim": pa.repeat(batch["claim"][row], trials), "trial": numbers, "amount": losses})
 
 
 def partial_totals(
     batches: Iterable[pa.RecordBatch],
     schema: pa.Schema,
-    sigma: float,
     trials: int,
     correlations: Sequence[float],
     shared_stream: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Turn (group, stream, center), sorted by group, into (group, correlation, n_claims, totals).
+    """Turn (group, stream, center, sigma), sorted by group, into (group, correlation, n_claims, totals).
 
     Correlated errors follow a one-factor model: each is part its own draw and part a draw shared by all claims.
     """
     rho = np.array(correlations, float)[:, np.newaxis]
-    shared_error, own_spread = sigma * np.sqrt(rho) * normals(shared_stream, trials), sigma * np.sqrt(1 - rho)
+    shared_error, own_spread = np.sqrt(rho) * normals(shared_stream, trials), np.sqrt(1 - rho)
     rows = (row for batch in batches for row in batch.to_pylist())
     for group, claims in groupby(rows, key=itemgetter("group")):
         totals, n_claims = np.zeros((len(rho), trials)), 0
         for claim in claims:
-            totals += dollars(own_spread * normals(claim["stream"], trials) + shared_error + claim["center"])
+            errors = own_spread * normals(claim["stream"], trials) + shared_error
+            totals += dollars(claim["sigma"] * errors + claim["center"])
             n_claims += 1
         yield pa.record_batch([[group] * len(rho), rho[:, 0], [n_claims] * len(rho), list(totals)], schema=schema)
 

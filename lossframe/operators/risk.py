@@ -17,7 +17,7 @@ from lossframe.functions.amounts import percent
 from lossframe.functions.statistics import percentile_name
 from lossframe.operators.groups import by_group_size
 from lossframe.operators.histograms import histogram
-from lossframe.operators.joins import null_safe_join, with_group_stats
+from lossframe.operators.joins import lookup_join, null_safe_join, with_group_stats
 from lossframe.operators.quantiles import describe, describe_large, describe_small, with_percentiles
 from lossframe.operators.ranking import with_places
 
@@ -112,6 +112,46 @@ def tail_value_at_risk(
     return measured.select(*by, F.inline("levels")).where("n_tail > 0")
 
 
+def tail_allocation(
+    scenarios: DataFrame, by: Sequence[str], key: str = "id", levels: Sequence[float] = CONFIDENCE_LEVELS
+) -> DataFrame:
+    """Split each portfolio's tail_var among its claims, per confidence level. ``scenarios`` is read twice.
+
+    A claim's tail_contribution is its mean over the n_tail trials at or above the Value at Risk, and its capital what
+    that exceeds its mean_amount over all trials by. A trial in which it has no row counts 0.
+    """
+    totals = runtime.checkpoint(trial_totals(scenarios, by).drop("n_claims"))
+    in_tails = F.array(*[F.col("total") >= _at(level) for level in levels]).alias("in_tail")
+    trials = runtime.checkpoint(with_percentiles(totals, "total", by, levels).select(*by, "trial", "total", in_tails))
+
+    def sums_in_tails(value: Column) -> Column:
+        return F.array(*[F.sum(F.when(F.col("in_tail")[i], value).otherwise(0)) for i in range(len(levels))])
+
+    portfolios = trials.groupBy(*by).agg(
+        F.count("*").alias("n_trials"),
+        sums_in_tails(F.lit(1)).alias("n_tail"),
+        sums_in_tails(F.col("total")).alias("tail_total"),
+    )
+    claims = (
+        lookup_join(scenarios, trials, [*by, "trial"], "left")
+        .groupBy(*by, key)
+        .agg(F.sum("amount").alias("amount"), sums_in_tails(F.col("amount")).alias("tail_amount"))
+    )
+    per_level = F.arrays_zip("confidence", "n_tail", "tail_total", "tail_amount")
+    rows = lookup_join(claims, portfolios, by, "left").withColumn("confidence", F.lit(list(levels)))
+    mean, contribution = F.col("amount") / F.col("n_trials"), F.col("tail_amount") / F.col("n_tail")
+    return rows.select(*by, key, "amount", "n_trials", F.inline(per_level)).select(
+        *by,
+        key,
+        "confidence",
+        "n_tail",
+        mean.alias("mean_amount"),
+        contribution.alias("tail_contribution"),
+        (contribution - mean).alias("capital"),
+        percent("tail_amount", "tail_total").alias("share_pct"),
+    )
+
+
 def capital_buffers(at_risk: DataFrame, estimates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Join each portfolio's point_estimate, and add how far the Value at Risk lies above it."""
     buffer = F.col("value_at_risk") - F.col("point_estimate")

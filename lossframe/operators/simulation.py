@@ -8,6 +8,7 @@ same in all of them.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -29,6 +30,8 @@ from lossframe.operators.risk import INTERVAL
 TRIALS = 10_000
 
 _MIN_DRAWS_PER_TASK = 2_000_000
+_MAX_DRAWS_PER_TASK = 2_000_000_000
+_MAX_MERGED_AT_ONCE = 256
 _TOTALS = "correlation double, n_claims bigint, totals array<double>"
 
 _log = logging.getLogger(__name__)
@@ -36,10 +39,13 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ErrorModel:
-    """A Normal error on the log scale, and how often and with which seed to draw from it."""
+    """A Normal error on the log scale, and how often and with which seed to draw from it.
 
-    mu: float
-    sigma: float
+    To draw with an error that differs between claims, give ``mu`` and ``sigma`` as their columns.
+    """
+
+    mu: float | Column
+    sigma: float | Column
     trials: int = TRIALS
     seed: int = DEFAULT_SEED
 
@@ -52,9 +58,10 @@ class ErrorModel:
         return cls(fitted.mu, fitted.sigma, trials, seed)
 
     def inputs(self, key: Sequence[str]) -> list[Column]:
-        """What the draws of a claim start from: its random stream and the centre of its log loss."""
+        """What the draws of a claim start from: its random stream, and the centre and spread of its log loss."""
         pred_log = F.coalesce("pred_log", F.raise_error("A claim without pred_log cannot be simulated."))
-        return [keyed_hash("noise", self.seed, *key).alias("stream"), (pred_log + self.mu).alias("center")]
+        stream = keyed_hash("noise", self.seed, *key)
+        return [stream.alias("stream"), (pred_log + self.mu).alias("center"), F.lit(self.sigma).alias("sigma")]
 
 
 def fit_residual_model(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +85,7 @@ def expand_scenarios(claims: DataFrame, errors: ErrorModel, key: str = "id", kee
     schema = T.StructType([inputs.schema["claim"]]).add("trial", "long").add("amount", "double")
     return (
         inputs.repartition(_tasks(claims, errors), "stream")
-        .mapInArrow(partial(draws.scenario_rows, sigma=errors.sigma, trials=errors.trials), schema)
+        .mapInArrow(partial(draws.scenario_rows, trials=errors.trials), schema)
         .select("claim.*", "trial", "amount")
     )
 
@@ -94,7 +101,8 @@ def simulate_totals(
 
     Claims are dealt to tasks in equal ranges, so a large portfolio is shared by many. Each task adds its
     claims' draws into one array per portfolio, and only those arrays are shuffled: no more of them than there
-    are portfolios plus tasks. Independent errors (correlation 0) give the thinnest tail.
+    are portfolios plus tasks, and those of many tasks are merged in two levels. Independent errors (correlation 0)
+    give the thinnest tail.
     """
     if not all(0 <= correlation <= 1 for correlation in correlations):
         raise ValueError(f"Correlations must lie between 0 and 1: {correlations}.")
@@ -105,21 +113,17 @@ def simulate_totals(
     add_up = partial(
         draws.partial_totals,
         schema=to_arrow_schema(schema),
-        sigma=errors.sigma,
         trials=errors.trials,
         correlations=correlations,
         shared_stream=errors.seed,
     )
-    deal_out = inputs.repartitionByRange if by else inputs.repartition
-    return (
-        deal_out(_tasks(claims, errors), "group", "stream")
-        .sortWithinPartitions("group", "stream")
-        .mapInArrow(add_up, schema)
-        .groupBy("group", "correlation")
-        .applyInArrow(draws.merged_totals, schema)
-        .select("group.*", "correlation", "n_claims", "totals")
-        .drop("_book")
-    )
+    tasks, deal_out = _tasks(claims, errors), inputs.repartitionByRange if by else inputs.repartition
+    totals = deal_out(tasks, "group", "stream").sortWithinPartitions("group", "stream").mapInArrow(add_up, schema)
+    if tasks > _MAX_MERGED_AT_ONCE:
+        lanes = totals.withColumn("lane", F.spark_partition_id() % math.isqrt(tasks))
+        totals = lanes.groupBy("group", "correlation", "lane").applyInArrow(draws.merged_totals, schema)
+    totals = totals.groupBy("group", "correlation").applyInArrow(draws.merged_totals, schema)
+    return totals.select("group.*", "correlation", "n_claims", "totals").drop("_book")
 
 
 def totals_by_trial(simulated: DataFrame) -> DataFrame:
@@ -139,11 +143,11 @@ def simulate_intervals(
     claims: DataFrame, errors: ErrorModel, key: str = "id", bounds: Sequence[float] = INTERVAL
 ) -> DataFrame:
     """Add ci_low and ci_high, two percentiles of each claim's own draws."""
-    sigma, trials = errors.sigma, errors.trials
+    trials = errors.trials
 
     @F.arrow_udf(T.ArrayType(T.DoubleType()))
-    def loss_percentiles(streams: pa.Array, centers: pa.Array) -> pa.Array:
-        return draws.loss_percentiles(streams, centers, sigma, trials, bounds)
+    def loss_percentiles(streams: pa.Array, centers: pa.Array, sigmas: pa.Array) -> pa.Array:
+        return draws.loss_percentiles(streams, centers, sigmas, trials, bounds)
 
     interval = loss_percentiles(*errors.inputs([key]))
     claims = runtime.checkpoint(claims)
@@ -163,4 +167,5 @@ def normal_intervals(claims: DataFrame, errors: ErrorModel, bounds: Sequence[flo
 def _tasks(claims: DataFrame, errors: ErrorModel) -> int:
     """Sized by the draws to be made: the claims are so few bytes that Spark would give them to one task."""
     n_draws = runtime.measured_size(claims).rows * errors.trials
-    return runtime.task_count(claims.sparkSession, useful=n_draws / _MIN_DRAWS_PER_TASK)
+    busy = runtime.task_count(claims.sparkSession, useful=n_draws / _MIN_DRAWS_PER_TASK)
+    return max(busy, math.ceil(n_draws / _MAX_DRAWS_PER_TASK))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossframe import runtime, schema
 from lossframe.functions.amounts import is_finite
-from lossframe.operators import profiling
+from lossframe.operators import drift, profiling
+from lossframe.operators.encoding import select_features
 from lossframe.operators.joins import with_columns_of
 from lossframe.operators.quantiles import describe
 from lossframe.sources.artifacts import write_table
@@ -109,6 +110,13 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_cardinality(read_table(spark, data_dir, "claims"))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every feature, how far the open claims differ from the settled ones, whose errors set their reserves."""
+    claims, spec = _claims(spark, data_dir)
+    reported = select_features(read_table(spark, data_dir, "open_claims"), spec, keep=["id"])
+    return drift.feature_drift(claims, runtime.checkpoint(reported.distinct()), spec)
+
+
 def _claims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, schema.FeatureSpec]:
     claims = read_table(spark, data_dir, "claims")
     return claims, schema.feature_roles(claims)

@@ -1,6 +1,6 @@
 """What the profiling jobs return, in DuckDB SQL."""
 
-from lossframe.plans.inputs_sql import categories, histogram, shape, skewness, usable, without_nan
+from lossframe.plans.inputs_sql import categories, histogram, raw_features, shape, skewness, usable, without_nan
 
 _COLUMNS = f"""
     roles AS (
@@ -98,3 +98,19 @@ SELECT count(*) AS n, max(q[1]) AS p25, max(q[2]) AS p50, max(q[3]) AS p75,
        greatest(p75, max(loss) FILTER (loss <= high_fence)) AS whisker_high,
        count(*) FILTER (loss < low_fence) AS n_low_outliers, count(*) FILTER (loss > high_fence) AS n_high_outliers
 FROM boxed"""
+
+FEATURE_DRIFT = f"""
+WITH sides AS (
+    SELECT *, false AS is_open FROM {raw_features("claims")} UNION ALL SELECT *, true FROM {raw_features("open_claims")}
+), counts AS (
+    SELECT feature, if(feature LIKE 'cat%', raw, NULL) AS category,
+           if(feature LIKE 'cont%', TRY_CAST(raw AS DOUBLE), NULL) AS x,
+           count_if(NOT is_open) AS in_settled, count_if(is_open) AS in_open
+    FROM sides WHERE category IS NOT NULL OR isfinite(x) GROUP BY ALL
+), gaps AS (
+    SELECT *, in_settled / nullif(sum(in_settled) OVER whole, 0) - in_open / nullif(sum(in_open) OVER whole, 0) AS gap
+    FROM counts WINDOW whole AS (PARTITION BY feature)
+)
+SELECT feature, sum(in_settled)::BIGINT AS n_settled, sum(in_open)::BIGINT AS n_open,
+       if(feature LIKE 'cat%', sum(abs(gap)) / 2, max(abs(so_far))) AS distance
+FROM (SELECT *, sum(gap) OVER (PARTITION BY feature ORDER BY x) AS so_far FROM gaps) GROUP BY feature"""

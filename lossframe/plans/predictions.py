@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lossframe import runtime
 from lossframe.functions.amounts import is_usable, to_dollars
-from lossframe.models import trees
+from lossframe.models import explanations, trees
 from lossframe.models.scoring import score_claims
 from lossframe.operators import evaluation, sampling, triage
 from lossframe.plans import inputs
@@ -43,6 +43,15 @@ def score_with_both_models(spark: SparkSession, data_dir: str, model_dir: str |
     )
 
 
+def explain_open_claims(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The five features that most raise or lower each open claim's prediction, compared with the settled claims."""
+    encoder, model = artifacts.load_scorer(spark, model_dir or data_dir)
+    settled = encoder.encode(runtime.spread(read_table(spark, data_dir, "claims"), "id"))
+    reported = encoder.encode(runtime.spread(read_table(spark, data_dir, "open_claims")))
+    explained = explanations.explain(reported, settled, encoder, model).dropDuplicates(["id"])
+    return explained.select("id", F.inline("reasons"), "base_log", "pred_log")
+
+
 def audit_deployed_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score all settled claims with the tree model, and report its accuracy and the spread of its errors."""
     scorer = artifacts.load_scorer(spark, model_dir or data_dir)

@@ -8,24 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe import runtime
+from lossframe.functions.keyed import DEFAULT_SEED
 from lossframe.functions.statistics import percentile_name
-from lossframe.operators import risk, simulation, stress
+from lossframe.operators import backtest, evaluation, risk, simulation, stress
 from lossframe.operators.joins import null_safe_join, with_columns_of
-from lossframe.operators.sampling import sample_claims
-from lossframe.operators.simulation import ErrorModel
+from lossframe.operators.sampling import PORTFOLIO_SIZE, sample_claims
+from lossframe.operators.simulation import TRIALS, ErrorModel
 from lossframe.plans import inputs
 from lossframe.plans.stages import assess_portfolio
 from lossframe.sources import artifacts
-from lossframe.sources.tables import read_table
+from lossframe.sources.tables import read_losses, read_table
 from lossframe.sources.versions import publish
 
 
 def portfolio_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    portfolio_size: int = PORTFOLIO_SIZE,
+    trials: int = TRIALS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Value at Risk of a random 1,000-claim portfolio under the deployed model; saves reserves, curves and a report."""
+    """Value at Risk of a random portfolio under the deployed model; saves reserves, curves and a report."""
     with publish(spark, output_dir, "portfolio_risk") as folder:
-        saved = assess_portfolio(_settled_book(spark, data_dir, model_dir), folder)
+        saved = assess_portfolio(_settled_book(spark, data_dir, model_dir), folder, portfolio_size, trials, seed)
     members = saved["claim_intervals"].agg(F.sort_array(F.collect_list("id")).alias("claim_ids"))
     return with_columns_of(saved["measures"], saved["summary"], members).select(
         "confidence",
@@ -43,18 +50,30 @@ def portfolio_risk(
 
 
 def risk_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    portfolio_size: int = PORTFOLIO_SIZE,
+    trials: int = TRIALS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """A random portfolio's nested report of configuration, summary, risk measures, coverage and scenarios."""
     with publish(spark, output_dir, "portfolio_risk") as folder:
-        assess_portfolio(_settled_book(spark, data_dir, model_dir), folder)
+        assess_portfolio(_settled_book(spark, data_dir, model_dir), folder, portfolio_size, trials, seed)
     return artifacts.read_report(spark, f"{folder}/report.json")
 
 
-def open_portfolio_reserves(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def open_portfolio_reserves(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    trials: int = TRIALS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Every portfolio's reserve and capital for its open claims, from the deployed model's errors on settled ones."""
     by, levels = ["portfolio_id"], [risk.RESERVE_LEVEL, risk.CAPITAL_LEVEL]
-    claims, errors = _open_book(spark, data_dir, model_dir)
+    claims, errors = _open_book(spark, data_dir, model_dir, trials, seed)
     simulated = simulation.summarize_totals(simulation.simulate_totals(claims, errors, by), levels)
     estimates = claims.groupBy(*by).agg(F.sum("pred").alias("point_estimate"))
     return null_safe_join(simulated, estimates, by).select(
@@ -69,23 +88,43 @@ def open_portfolio_reserves(spark: SparkSession, data_dir: str, model_dir: str |
     )
 
 
-def portfolio_mix_stress(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def portfolio_mix_stress(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    trials: int = TRIALS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """The reserve and capital of all open claims if light, medium or severe claims made up more of them."""
-    return stress.mix_stress(*_open_book(spark, data_dir, model_dir))
+    return stress.mix_stress(*_open_book(spark, data_dir, model_dir, trials, seed))
 
 
-def book_loss_distribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Simulate and save 10,000 possible total losses of all the candidate's held-out claims."""
+def book_loss_distribution(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trials: int = TRIALS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Simulate and save possible total losses of all the candidate's held-out claims."""
     book = inputs.candidate_book(spark, data_dir)
-    totals = simulation.totals_by_trial(simulation.simulate_totals(book, ErrorModel.fit(book)))
+    totals = simulation.totals_by_trial(simulation.simulate_totals(book, ErrorModel.fit(book, trials, seed)))
     with publish(spark, output_dir, "book_losses") as folder:
         return artifacts.write_table(totals.select("trial", "n_claims", "total"), f"{folder}/totals")
 
 
-def sampled_portfolio_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sampled_portfolio_totals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    portfolio_size: int = PORTFOLIO_SIZE,
+    trials: int = TRIALS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Save every simulated outcome of each claim of a random held-out portfolio, and add them up by trial."""
     book = inputs.candidate_book(spark, data_dir)
-    outcomes = simulation.expand_scenarios(sample_claims(book), ErrorModel.fit(book))
+    portfolio = sample_claims(book, portfolio_size, seed=seed)
+    outcomes = simulation.expand_scenarios(portfolio, ErrorModel.fit(book, trials, seed))
     with publish(spark, output_dir, "portfolio_outcomes") as folder:
         return risk.trial_totals(artifacts.write_table(outcomes, f"{folder}/outcomes"))
 
@@ -102,23 +141,53 @@ def simulated_claim_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.assess_intervals(simulation.simulate_intervals(book, ErrorModel.fit(book))).drop("pred_log")
 
 
-def correlated_book_risk(spark: SparkSession, data_dir: str, correlation_pcts: Sequence[int] = (5, 20)) -> DataFrame:
+def correlated_book_risk(
+    spark: SparkSession,
+    data_dir: str,
+    correlation_pcts: Sequence[int] = (5, 20),
+    trials: int = TRIALS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """How the held-out book's Value at Risk grows when the errors of its claims move together."""
     book = inputs.candidate_book(spark, data_dir)
     correlations = [pct / 100 for pct in correlation_pcts]
-    simulated = simulation.simulate_totals(book, ErrorModel.fit(book), correlations=correlations)
+    simulated = simulation.simulate_totals(book, ErrorModel.fit(book, trials, seed), correlations=correlations)
     totals = runtime.checkpoint(simulation.totals_by_trial(simulated))
     return risk.tail_value_at_risk(totals, ["correlation", "n_claims"]).selectExpr(
         "int(rint(100 * correlation)) AS correlation_pct", "confidence", "n_claims", "value_at_risk", "tail_var"
     )
 
 
+def reserve_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trials: int = TRIALS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Month by month, whether reserves set from earlier months' errors would have covered each portfolio's losses.
+
+    Saves the results, and a report of how often the point estimate, the reserve and the capital were exceeded.
+    """
+    month = F.trunc(F.to_date("booked_at"), "month").alias("month_start")
+    booked = inputs.held_out_estimates(spark, data_dir).where("model_name = 'candidate'")
+    estimates = booked.select("id", "portfolio_id", month, "estimate")
+    scored = evaluation.attach_actuals(estimates, read_losses(spark, data_dir))
+    results = backtest.backtest_reserves(scored, ["portfolio_id"], "month_start", trials, seed)
+    with publish(spark, output_dir, "reserve_backtest") as folder:
+        saved = artifacts.write_table(results, f"{folder}/months")
+        artifacts.write_report(backtest.breach_report(saved), f"{folder}/report.json")
+    return saved
+
+
 def _settled_book(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     scorer = artifacts.load_scorer(spark, model_dir or data_dir)
     return inputs.settled_predictions(read_table(spark, data_dir, "claims"), *scorer)
 
 
-def _open_book(spark: SparkSession, data_dir: str, model_dir: str | None) -> tuple[DataFrame, ErrorModel]:
+def _open_book(
+    spark: SparkSession, data_dir: str, model_dir: str | None, trials: int, seed: int
+) -> tuple[DataFrame, ErrorModel]:
     """The predictions for the open claims, and the error that the same model makes on settled claims."""
     scorer = artifacts.load_scorer(spark, model_dir or data_dir)
 
@@ -127,6 +196,6 @@ def _open_book(spark: SparkSession, data_dir: str, model_dir: str | None) -> tup
         return runtime.checkpoint(inputs.open_predictions(claims, *scorer, ["portfolio_id"]))
 
     def measure() -> ErrorModel:
-        return ErrorModel.fit(inputs.settled_predictions(read_table(spark, data_dir, "claims"), *scorer))
+        return ErrorModel.fit(inputs.settled_predictions(read_table(spark, data_dir, "claims"), *scorer), trials, seed)
 
     return tuple(runtime.concurrently(spark, predict, measure))

@@ -29,6 +29,11 @@ def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.tail_value_at_risk(_totals(spark, data_dir), _PORTFOLIO)
 
 
+def tail_risk_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each claim's part of its portfolio's tail Value at Risk, to show which claims tie up the capital."""
+    return risk.tail_allocation(runtime.checkpoint(risk.clean_scenarios(_draws(spark, data_dir))), _PORTFOLIO)
+
+
 def capital_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capital that each portfolio needs above its point estimate at four confidence levels."""
     at_risk = risk.value_at_risk(_totals(spark, data_dir), _PORTFOLIO)

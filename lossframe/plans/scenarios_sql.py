@@ -27,6 +27,15 @@ TRIAL_TOTALS = f"WITH {_DRAWS} SELECT * FROM totals"
 
 VALUE_AT_RISK = f"WITH {_DRAWS} SELECT * FROM tails"
 
+TAIL_ALLOCATION = f"""
+WITH {_DRAWS},
+trials AS (SELECT *, count(*) OVER (PARTITION BY portfolio_id) AS n_trials FROM totals)
+SELECT portfolio_id, id, confidence, n_tail, sum(amount) / n_trials AS mean_amount,
+       sum(if(total >= value_at_risk, amount, 0)) / n_tail AS tail_contribution,
+       tail_contribution - mean_amount AS capital, 100 * tail_contribution / nullif(tail_var, 0) AS share_pct
+FROM draws JOIN trials USING (portfolio_id, trial) JOIN tails USING (portfolio_id)
+GROUP BY portfolio_id, id, confidence, n_tail, n_trials, tail_var"""
+
 LOSS_SUMMARY = f"""
 WITH {_DRAWS}
 SELECT portfolio_id, count(*) AS n_trials, avg(total) AS mean_total, median(total::DOUBLE) AS median_total,

@@ -4,7 +4,7 @@ import pytest
 
 from lossframe import runtime
 from lossframe.session import build_session
-from tests.support import settings
+from tests.support import plan_of, settings
 
 
 @pytest.fixture(scope="session")
@@ -24,14 +24,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_folder("sf0.01")
 
 
 @pytest.fixture
@@ -42,6 +48,24 @@ def tight_limits(spark):
         yield
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch):
+    """Gathers the plan of every frame that is stored, written or fetched, not only that of a job's result."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def run(df, *arguments, **options):
+            plans.append(plan_of(df))
+            return action(df, *arguments, **options)
+
+        return run
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return plans
+
+
 @pytest.fixture(params=["usual limits", "tight limits"])
 def any_limits(request):
     if request.param == "tight limits":

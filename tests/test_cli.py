@@ -1,6 +1,10 @@
+from functools import wraps
+
 import pytest
 
 from lossframe import cli
+from lossframe.models.boosting import BoostingSettings
+from lossframe.plans import training
 
 
 def test_help_lists_every_job(capsys):
@@ -16,3 +20,18 @@ def test_a_job_saves_its_outputs_and_its_result(spark, small_tables, tmp_path):
     cli.main(["deployed_feature_ranking", small_tables, *options])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 130
     assert len(list(tmp_path.glob("out/feature_ranking/*/importance/*.csv"))) == 1
+
+
+def test_options_reach_the_job(spark, monkeypatch):
+    received = {}
+
+    @wraps(training.claims_to_reserves)
+    def record(spark, data_dir, **options):
+        received.update(options)
+        return spark.range(0)
+
+    monkeypatch.setattr(training, "claims_to_reserves", record)
+    cli.main("claims_to_reserves data --trials 50 --portfolio-size 9 --seed 3 --max-depth 2 --test-size 0.4".split())
+    trees = BoostingSettings(max_depth=2, seed=3)
+    assert received.pop("settings") == trees
+    assert received == {"output_dir": None, "test_size": 0.4, "portfolio_size": 9, "trials": 50, "seed": 3}

@@ -21,7 +21,7 @@ from lossframe.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql, plan_of, settings
+from tests.support import assert_matches_sql, settings
 
 STATED = {
     ingestion.ingest_claim_files: ingestion_sql.ACCEPTED_LINES,
@@ -39,6 +39,8 @@ STATED = {
     exploration.encoding_width: exploration_sql.ENCODING_WIDTH,
     exploration.loss_histogram: exploration_sql.LOSS_HISTOGRAM,
     exploration.loss_box_stats: exploration_sql.LOSS_BOX_STATS,
+    exploration.feature_drift: exploration_sql.FEATURE_DRIFT,
+    preparation.claim_features: preparation_sql.CLAIM_FEATURES,
     preparation.label_vocabulary: preparation_sql.LABEL_VOCABULARY,
     preparation.encode_open_claims: preparation_sql.ENCODED_OPEN_CLAIMS,
     preparation.encoding_fallback_report: preparation_sql.ENCODING_FALLBACKS,
@@ -54,6 +56,7 @@ STATED = {
     accuracy.error_buckets: accuracy_sql.ERROR_BUCKETS,
     accuracy.pct_error_bands: accuracy_sql.PCT_ERROR_BANDS,
     accuracy.error_histograms: accuracy_sql.ERROR_HISTOGRAMS,
+    accuracy.actual_vs_predicted: accuracy_sql.ACTUAL_VS_PREDICTED,
     accuracy.residuals_by_predicted_size: accuracy_sql.RESIDUALS_BY_PREDICTED_SIZE,
     accuracy.errors_by_category: accuracy_sql.ERRORS_BY_CATEGORY,
     accuracy.overfit_check: accuracy_sql.OVERFIT_CHECK,
@@ -73,6 +76,7 @@ STATED = {
     scenarios.trial_totals: scenarios_sql.TRIAL_TOTALS,
     scenarios.loss_summary: scenarios_sql.LOSS_SUMMARY,
     scenarios.value_at_risk: scenarios_sql.VALUE_AT_RISK,
+    scenarios.tail_risk_allocation: scenarios_sql.TAIL_ALLOCATION,
     scenarios.capital_buffers: scenarios_sql.CAPITAL_BUFFERS,
     scenarios.reserve_plan: scenarios_sql.RESERVE_PLAN,
     scenarios.reinsurance_layer_cost: scenarios_sql.REINSURANCE_LAYER_COST,
@@ -118,11 +122,10 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("job", STATED)
-def test_job_matches_sql(spark, tables, job):
-    result = job(spark, tables)
-    assert_matches_sql(result, tables, STATED[job])
+def test_job_matches_sql(spark, tables, executed_plans, job):
+    assert_matches_sql(job(spark, tables), tables, STATED[job])
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
+        assert not [plan for plan in executed_plans if operator in plan]
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT)

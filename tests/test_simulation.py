@@ -181,3 +181,12 @@ def test_portfolio_risk_and_its_report(spark, tables, tmp_path):
 def test_the_risk_report_can_be_queried_by_field(spark, small_tables):
     report = reserving.risk_report(spark, small_tables)
     assert report.selectExpr("tail_risk_metrics.TVaR_99 > risk_metrics.VaR_99").first()[0]
+
+
+def test_many_small_tasks_are_merged_in_two_levels_to_the_same_totals(spark, monkeypatch):
+    claims = spark.range(200).selectExpr("id", "7D AS pred_log")
+    expected = simulation.simulate_totals(claims, FEW_TRIALS).first()
+    monkeypatch.setattr(simulation, "_MAX_DRAWS_PER_TASK", 500)
+    monkeypatch.setattr(simulation, "_MAX_MERGED_AT_ONCE", 4)
+    (merged,) = simulation.simulate_totals(claims, FEW_TRIALS).collect()
+    assert merged.n_claims == 200 and merged.totals == approx(expected.totals)
