@@ -7,6 +7,7 @@
 ``sources``    readers and writers
 ``streaming``  Structured Streaming jobs
 ``plans``      complete jobs over a folder of tables
+``llm``        preparing text corpora for language models; nothing else depends on it
 """
 
 __version__ = "0.1.0"

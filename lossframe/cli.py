@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -46,21 +47,23 @@ _OPTIONS = {
 _TREE_SETTINGS = asdict(BoostingSettings())
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(areas: Sequence[ModuleType] = _AREAS) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of these modules that take a session."""
     return {
         name: job
-        for area in _AREAS
+        for area in areas
         for name, job in vars(area).items()
         if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
+        if "spark" in inspect.signature(job).parameters
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, areas: Sequence[ModuleType] = _AREAS) -> None:
+    arguments = vars(_parser(areas).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lossframe").setLevel(logging.INFO)
 
-    job = jobs()[arguments["job"]]
+    job = jobs(areas)[arguments["job"]]
     parameters = inspect.signature(job).parameters
     options = {name: arguments[name] for name in _OPTIONS if name in parameters}
     if "settings" in parameters:
@@ -72,10 +75,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("lossframe", description="Claim severity modelling and portfolio risk on Spark.")
+def _parser(areas: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("lossframe", description="Run a job on a folder of tables with Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(areas).items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=inspect.getdoc(job))
         command.add_argument("data_dir", help="the folder of input tables")
