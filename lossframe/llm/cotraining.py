@@ -147,17 +147,17 @@ def _labelled_sample(keyed: DataFrame, labels: DataFrame, label: str, size: int)
 def _fit_view(true: _Examples, received: _Examples) -> tuple[Logistic, np.ndarray]:
     """A calibrated classifier, and its log odds for each true example as given by a fit without that example."""
 
-    def fit(examples: _Examples) -> Logistic:
+    def fit(examples: _Examples, start: Logistic | None = None) -> Logistic:
         examples = examples.plus(received)
-        return fit_logistic(examples.features, examples.labels, _VIEW_PENALTY)
+        return fit_logistic(examples.features, examples.labels, _VIEW_PENALTY, start)
 
     # Each class is dealt out to the folds in turn.
     folds = np.argsort(np.argsort(true.labels, kind="stable")) % _FOLDS
-    odds = np.zeros((len(folds), 1))
+    model, odds = fit(true), np.zeros((len(folds), 1))
     for fold in range(_FOLDS):
-        odds[folds == fold, 0] = fit(true.where(folds != fold)).log_odds(true.features[folds == fold])
+        odds[folds == fold, 0] = fit(true.where(folds != fold), model).log_odds(true.features[folds == fold])
     calibration = fit_logistic(odds, true.labels, _CALIBRATION_PENALTY)
-    return fit(true).then(calibration), calibration.log_odds(odds)
+    return model.then(calibration), calibration.log_odds(odds)
 
 
 def _confident_examples(

@@ -33,7 +33,7 @@ class Logistic(NamedTuple):
         return Logistic(slope * self.weights, slope * self.intercept + scaling.intercept)
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) -> Logistic:
+def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float, start: Logistic | None = None) -> Logistic:
     """Minimise the summed log loss plus ``penalty / 2`` times the squared weights. Without rows all odds are even."""
     design = np.column_stack([features, np.ones(len(features))])
     penalties = np.append(np.full(features.shape[1], penalty), _INTERCEPT_PENALTY)
@@ -42,7 +42,7 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) -> Lo
         odds = design @ candidate
         return np.sum(np.logaddexp(0, odds) - labels * odds) + penalties @ candidate**2 / 2
 
-    weights = np.zeros(len(penalties))
+    weights = np.append(*start) if start else np.zeros(len(penalties))
     for _ in range(_MAX_STEPS):
         fitted = (1 + np.tanh(design @ weights / 2)) / 2
         gradient = design.T @ (fitted - labels) + penalties * weights
