@@ -1,14 +1,16 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, mix and tokenise.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``. To run them all: ``python corpus_pipeline.py run DATA_DIR --output-dir FOLDER``.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lossframe import runtime
+from lossframe import cli, runtime
 from lossframe.llm import decontamination, mixing, quality_rules, queries, simhash
 from lossframe.sources.tables import read_table
 
@@ -61,3 +63,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(areas=[sys.modules[__name__]])
