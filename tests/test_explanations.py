@@ -3,7 +3,6 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
-from pytest import approx
 
 from lossframe.models.explanations import explain
 from lossframe.models.trees import TreeModel
