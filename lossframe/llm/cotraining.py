@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossframe import runtime
@@ -38,7 +38,7 @@ _CALIBRATION_PENALTY = 1.0
 class Schedule(NamedTuple):
     """At most ``max_labelled`` true labels are used, chosen at random.
 
-    In each of the ``exchanges`` a view passes on at most ``per_exchange`` documents whose class has a calibrated
+    In each of the ``exchanges`` a view passes on about ``per_exchange`` documents whose class has a calibrated
     probability of ``confidence`` or more, with the classes in the proportion of the true labels.
     """
 
@@ -178,11 +178,8 @@ def _confident_examples(
     good = round(schedule.per_exchange * good_share)
     wanted = F.when(F.col("label") == 1, good).otherwise(schedule.per_exchange - good)
 
-    # Counting first lets about twice as many rows as are wanted into the shuffle, however large the pool is.
+    # Counting first lets each task draw its own part, so no ranking of the whole pool is needed.
     group, draw = ["pupil", "label"], keyed_uniform(f"exchange {exchange}", schedule.seed, "key")
     sizes = sure.groupBy(*group).agg(F.approx_count_distinct("key").alias("size"))
-    drawn = lookup_join(sure, sizes, group).where(draw * F.col("size") < 2 * wanted)
-    placed = drawn.dropDuplicates(["key", "pupil"]).withColumn(
-        "place", F.row_number().over(Window.partitionBy(*group).orderBy(draw, "key"))
-    )
-    return placed.where(F.col("place") <= wanted).select("key", "label", "pupil", "features").toArrow()
+    drawn = lookup_join(sure, sizes, group).where(draw * F.col("size") < wanted)
+    return drawn.select("key", "label", "pupil", "features").dropDuplicates(["key", "pupil"]).toArrow()
