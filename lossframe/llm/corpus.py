@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe import runtime
@@ -44,6 +45,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Change a setting of the session for the jobs that run within the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Every row of ``docs`` as the struct ``row``, beside the one row of ``findings`` with its key, if there is one."""
     return lookup_join(docs.select(F.struct("*").alias("row"), *key()), findings, KEY, "left")

@@ -85,18 +85,11 @@ class KatzModel:
         lists = ", ".join(f"{name} array<{kind}>" for name, kind in {"doc_id": "bigint", **columns}.items())
         with _workspace(spark) as scratch:
             blocks, n_tokens = _blocks(docs, f"{scratch}/blocks")
-            requests = _requests(blocks, len(self.statistics.discounts), self.shards, counted=False)
-
-            # A corpus far larger than the model is answered by several copies of each shard.
-            copies = max(n_tokens // (self.shards * SHARD_TOKENS.of(spark)), 1)
-            each_copy = F.explode(F.sequence(F.lit(1), F.lit(copies)))
-            tables = _stack(self.counts, self.backoffs).withColumn("copy", each_copy)
-            asked = _stack(requests.withColumn("copy", F.pmod(F.xxhash64("block"), F.lit(copies)) + 1), tables)
-            replies = _per_group(asked, ["n", "shard", "copy"], ngrams.answer_requests, _PIECES)
-            answered = _stack(blocks, _stored(replies, f"{scratch}/replies"))
-
+            # One order at a time and the largest first, so that only its requests are on disk at once.
+            orders = range(len(self.statistics.discounts), 0, -1)
+            replies = [_stored(self._look_up(blocks, n_tokens, n), f"{scratch}/replies-{n}") for n in orders]
             evaluate = partial(ngrams.score_block, **self.statistics._asdict(), smoothing=smoothing)
-            scored = _per_group(answered, ["block"], evaluate, lists)
+            scored = _per_group(_stack(blocks, *replies), ["block"], evaluate, lists)
             return runtime.checkpoint(scored.select(F.inline(F.arrays_zip(*scored.columns))))
 
     def save(self, folder: str) -> None:
@@ -112,6 +105,16 @@ class KatzModel:
         counts, backoffs = (spark.read.schema(_PIECES).parquet(f"{folder}/{name}") for name in ("counts", "backoffs"))
         return cls(counts, backoffs, description.pop("shards"), Statistics(**description))
 
+    def _look_up(self, blocks: DataFrame, n_tokens: int, n: int) -> DataFrame:
+        """The replies of the tables of order ``n``. For a corpus far larger than the model, each shard has copies."""
+        copies = F.lit(max(n_tokens // (self.shards * SHARD_TOKENS.of(blocks.sparkSession)), 1))
+        tables = _stack(self.counts, self.backoffs).where(F.col("n") == n)
+        asked = _stack(
+            _requests(blocks, [n], self.shards, False).withColumn("copy", F.pmod(F.xxhash64("block"), copies)),
+            tables.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))),
+        )
+        return _per_group(asked, ["shard", "copy"], ngrams.answer_requests, _PIECES)
+
 
 def fit_katz(docs: DataFrame, order: int = ORDER, max_discounted: int = MAX_DISCOUNTED_COUNT) -> KatzModel:
     """Learn from every row; the tables are written to the shared folder.
@@ -127,7 +130,8 @@ def fit_katz(docs: DataFrame, order: int = ORDER, max_discounted: int = MAX_DISC
 
         add_up = partial(ngrams.add_up_counts, n_frequencies=max_discounted + 1)
         figures = "types bigint, total bigint, frequencies array<bigint>"
-        summed = _per_group(_requests(blocks, order, shards, True), ["n", "shard"], add_up, f"{_PIECES}, {figures}")
+        requests = _requests(blocks, range(1, order + 1), shards, True)
+        summed = _per_group(requests, ["n", "shard"], add_up, f"{_PIECES}, {figures}")
         summed = _stored(summed.withColumn("is_reply", F.col("block").isNotNull()), f"{scratch}/sums", "is_reply")
         counts = summed.where("NOT is_reply")
         statistics = _statistics(counts, order, max_discounted)
@@ -171,13 +175,9 @@ def _statistics(counts: DataFrame, order: int, max_discounted: int) -> Statistic
 @contextmanager
 def _workspace(spark: SparkSession) -> Iterator[str]:
     """A folder for the tables between the steps. A step's shuffle files are freed as soon as its table is written."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
+    with corpus.setting(spark, _SHUFFLE_CLEANUP, True):
         with files.scratch_folder(spark, runtime.shared_folder(spark), "ngrams-") as scratch:
             yield scratch
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _blocks(docs: DataFrame, path: str) -> tuple[DataFrame, int]:
@@ -189,8 +189,8 @@ def _blocks(docs: DataFrame, path: str) -> tuple[DataFrame, int]:
     return blocks, blocks.agg(F.sum("size")).first()[0] or 0
 
 
-def _requests(blocks: DataFrame, order: int, shards: int, counted: bool) -> DataFrame:
-    layout, list_ngrams = _arrow(_PIECES), partial(ngrams.list_ngrams, order=order, shards=shards, counted=counted)
+def _requests(blocks: DataFrame, orders: Sequence[int], shards: int, counted: bool) -> DataFrame:
+    layout, list_ngrams = _arrow(_PIECES), partial(ngrams.list_ngrams, orders=orders, shards=shards, counted=counted)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_pylist()):

@@ -58,12 +58,13 @@ def make_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
         yield pa.record_batch(columns)
 
 
-def list_ngrams(block: Row, order: int, shards: int, counted: bool) -> Iterator[Row]:
-    """The block's distinct n-grams, as one request to each shard."""
-    for n, (keys, fits) in enumerate(_keys(block, order), 1):
-        keys, counts = np.unique(keys[fits], return_counts=True)
-        for piece in _by_shard(keys, shards, **({"counts": counts} if counted else {})):
-            yield {"block": block["block"], "n": n, **piece}
+def list_ngrams(block: Row, orders: Sequence[int], shards: int, counted: bool) -> Iterator[Row]:
+    """The block's distinct n-grams, as one request to each shard of each of the ``orders``."""
+    for n, (keys, fits) in enumerate(_keys(block, max(orders)), 1):
+        if n in orders:
+            keys, counts = np.unique(keys[fits], return_counts=True)
+            for piece in _by_shard(keys, shards, **({"counts": counts} if counted else {})):
+                yield {"block": block["block"], "n": n, **piece}
 
 
 def add_up_counts(requests: list[Row], n_frequencies: int) -> Iterator[Row]:
