@@ -20,8 +20,8 @@ class Encoder:
     that are new to this encoder go to the tokenizer. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._known: dict[bytes, bytes] = {}
@@ -35,7 +35,7 @@ class Encoder:
         texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
         joined, text_ends = b"".join(texts), np.cumsum(list(map(len, texts)))
         edges = np.ones(len(joined) + 1, bool)
-        edges[1:-1] = self._cuts.take(np.ndarray(max(len(joined) - 1, 0), ">u2", joined, 0, (1,)))
+        edges[1:-1] = self._cuts.ravel()[np.ndarray(max(len(joined) - 1, 0), ">u2", joined, 0, (1,))]
         edges[text_ends] = True
         offsets = np.flatnonzero(edges)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]

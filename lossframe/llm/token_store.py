@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 from functools import partial
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lossframe import runtime
 from lossframe.llm import corpus
@@ -46,14 +46,20 @@ def write_tokens(
     # The partition that a row comes from tells even equal rows apart, so that no range has to take them all.
     order = F.asc_nulls_last("doc_id"), F.col("text_hash"), F.col("origin")
     ordered = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(tasks, *order)
+
+    # A worker loads a broadcast once. Loading the tokenizer in every task would leave a few megabytes behind each time.
     write = partial(
         token_files.write,
         folder=files.make_folder(spark, folder),
-        tokenizer=spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8")),
+        tokenizer=spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file)),
         end_id=end_id,
         file_text_bytes=file_text_bytes,
     )
     written = ordered.sortWithinPartitions(*order).select("doc_id", "text").mapInArrow(write, token_files.FILES)
+
+    # Larger batches would only wait in memory, in several copies on both sides.
+    with corpus.setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", token_files.ENCODED_AT_ONCE):
+        written = runtime.checkpoint(written)
     placed = with_places(written, [], ["part", "number"], {"stop": F.col("n_tokens")})
     start = (F.col("stop") - F.col("n_tokens")).alias("start")
     placed.select("file", start, "n_tokens", "n_documents", "n_bytes").write.parquet(f"{folder}/manifest")

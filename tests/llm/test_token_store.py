@@ -24,7 +24,7 @@ def tokenizer_file(name="byte_bpe_50k.json"):
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     path = tokenizer_file(request.param)
-    return Tokenizer.from_file(path), Encoder(Path(path).read_text())
+    return Tokenizer.from_file(path), Encoder(Tokenizer.from_file(path))
 
 
 @settings(deadline=None, max_examples=400)
