@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 from lossframe import runtime
 from lossframe.operators.joins import lookup_join
 
+_MIN_TASK_EDGES = 20_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of the integer edges ``low < high`` with its ``root``, the smallest node that it can reach."""
     edges, last = runtime.checkpoint(edges.select("low", "high")), None
-    while runtime.measured_size(edges).rows:
+    while n_edges := runtime.measured_size(edges).rows:
+        # The graph is far smaller than the tables that the session's partitions are set for.
+        tasks = runtime.task_count(edges.sparkSession, n_edges / _MIN_TASK_EDGES)
+        stars = _small_star(_large_star(edges.coalesce(tasks), tasks), tasks).distinct().coalesce(tasks)
+
         # A step that changes anything removes an edge or lowers one of its ends, so equal figures mean no change.
         seen = Observation()
         figures = F.count("*").alias("edges"), F.sum(F.col("low").cast("decimal(20)") + F.col("high")).alias("ends")
-        edges = runtime.checkpoint(_small_star(_large_star(edges)).distinct().observe(seen, *figures))
+        edges = runtime.checkpoint(stars.observe(seen, *figures))
         if seen.get == last:
             break
         last = seen.get
@@ -28,18 +34,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return leaves.union(edges.select("low").distinct().select("low", "low"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Tie the larger neighbours of every node to its smallest one."""
-    return _with_smallest(edges, "low").select(F.coalesce("smallest", "low").alias("low"), "high")
+    return _with_smallest(edges, "low", tasks).select(F.coalesce("smallest", "low").alias("low"), "high")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
     other = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return _with_smallest(edges, "high").select(F.col("smallest").alias("low"), other.alias("high"))
+    return _with_smallest(edges, "high", tasks).select(F.col("smallest").alias("low"), other.alias("high"))
 
 
-def _with_smallest(edges: DataFrame, end: str) -> DataFrame:
+def _with_smallest(edges: DataFrame, end: str, tasks: int) -> DataFrame:
     """Add the smallest neighbour of one end of each edge; null if it has none below itself."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest")).withColumnRenamed("high", end)
-    return lookup_join(edges, smallest, [end], "left")
+    return lookup_join(edges, smallest.coalesce(tasks), [end], "left")
