@@ -21,7 +21,7 @@ DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
 TOKENS = "position bigint, token_id bigint"
 
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("end", "<i8")])
-ENCODED_AT_ONCE = 2 << 20
+ENCODED_AT_ONCE = 1 << 20
 _DECODED_AT_ONCE = 1 << 18
 
 
@@ -36,6 +36,7 @@ def write(
     encoded = (_encode(batch, encoder, end_id) for batch in by_text_bytes(batches, step))
     for number, pieces in enumerate(iter(lambda: list(islice(encoded, file_text_bytes // step)), [])):
         ids, documents = map(np.concatenate, zip(*pieces))
+        pieces.clear()
         documents["end"] = np.cumsum(documents["end"])
         name = f"tokens-{part:06d}-{number:04d}-{uuid.uuid4().hex[:12]}.dac"
         with system.open_output_stream(f"{path}/{name}") as out:

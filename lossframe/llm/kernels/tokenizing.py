@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import string
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-_REMEMBERED_PIECES = 500_000
-_REMEMBERED_PIECE_BYTES = 48
+# The table of recent pieces: 32 MiB for a vocabulary of 16-bit ids. A piece that does not fit a slot is not kept.
+_SLOT_BITS = 20
+_KEY_BYTES = 15
+_SLOT_IDS = 7
+
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _PIECES_PER_CALL = 256
 
 
@@ -17,55 +24,108 @@ class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without its special tokens, padding or truncation.
 
     Plain byte-level BPE never lets a token span certain pairs of bytes. Texts are cut there, and only the pieces
-    that are new to this encoder go to the tokenizer. Any other tokenizer gets whole texts.
+    that are not in a table of ``2 ** slot_bits`` recent ones go to the tokenizer. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, slot_bits: int = _SLOT_BITS):
         self._tokenizer = tokenizer
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._known: dict[bytes, bytes] = {}
         self._cuts = _cuts(self._tokenizer)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
+        # An entry is a piece's ids, and in the last place how many they are.
+        self._slot_shift = np.uint64(64 - slot_bits)
+        self._keys = np.zeros((1 << slot_bits, (_KEY_BYTES + 1) // 8), np.uint64)
+        self._entries = np.zeros((1 << slot_bits, _SLOT_IDS + 1), np.min_scalar_type(len(self._token_bytes) - 1))
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each text end. Malformed UTF-8 is read as U+FFFD."""
         texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
         joined, text_ends = b"".join(texts), np.cumsum(list(map(len, texts)))
         edges = np.ones(len(joined) + 1, bool)
-        edges[1:-1] = self._cuts.ravel()[np.ndarray(max(len(joined) - 1, 0), ">u2", joined, 0, (1,))]
+        edges[1:-1] = self._cuts.take(np.ndarray(max(len(joined) - 1, 0), ">u2", joined, 0, (1,)))
         edges[text_ends] = True
         offsets = np.flatnonzero(edges)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
-        _, id_offsets, ids = self._look_up(pieces.dictionary.to_numpy(False).tolist()).take(pieces.indices).buffers()
-        id_ends = np.frombuffer(id_offsets, np.int64)[np.searchsorted(offsets, text_ends)] // 4
-        return np.frombuffer(ids, np.uint32, id_ends[-1]), id_ends
-
-    def _look_up(self, pieces: list[bytes]) -> pa.Array:
-        found = list(map(self._known.get, pieces))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(new, self._tokenize([pieces[i] for i in new])):
-            found[i] = ids
-            if len(self._known) < _REMEMBERED_PIECES and len(pieces[i]) <= _REMEMBERED_PIECE_BYTES:
-                self._known[pieces[i]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _tokenize(self, pieces: list[bytes]) -> list[bytes]:
-        """Pieces that would be cut apart again share a call, and their ids are told apart by the tokens' lengths."""
-        encoded, start = [], 0
-        apart = self._cuts[[piece[-1] for piece in pieces[:-1]], [piece[0] for piece in pieces[1:]]].tolist()
-        for stop in range(1, len(pieces) + 1):
-            if stop == len(pieces) or stop - start == _PIECES_PER_CALL or not apart[stop - 1]:
-                run, start = pieces[start:stop], stop
-                [encoding] = self._tokenizer.encode_batch_fast([b"".join(run).decode()], add_special_tokens=False)
-                ids = np.array(encoding.ids, np.uint32)
-                inner = np.searchsorted(self._token_bytes[ids].cumsum(), np.cumsum(list(map(len, run[:-1]))), "right")
-                packed, ends = ids.tobytes(), [*(4 * inner).tolist(), ids.nbytes]
-                encoded += [packed[begin:end] for begin, end in zip([0, *ends], ends)]
-        return encoded
+        pieces = _cut_at(offsets, joined).dictionary_encode()
+        id_offsets, ids = _layout(self._look_up(pieces.dictionary).take(pieces.indices))
+        return ids.view(np.uint32), id_offsets[np.searchsorted(offsets, text_ends)] // 4
+
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct pieces. A new piece takes its slot from whichever held it."""
+        keys, is_whole = _keys(pieces)
+        hashes = reduce(lambda mixed, word: (mixed + word) * _GOLDEN_RATIO, keys.T, np.uint64(0))
+        slots = (hashes >> self._slot_shift).astype(np.intp)
+        known = reduce(np.logical_and, (self._keys.take(slots, axis=0) == keys).T)
+        entries = self._entries.take(slots[known], axis=0)
+        new_ids, new_counts = self._tokenize(pieces.filter(pa.array(~known)))
+
+        counts = np.empty(len(pieces), np.int64)
+        counts[known], counts[~known] = entries[:, -1], new_counts
+        offsets, from_table = np.append(0, np.cumsum(counts)), np.repeat(known, counts)
+        ids = np.empty(offsets[-1], np.uint32)
+        ids[from_table], ids[~from_table] = entries[_leading(entries[:, -1], _SLOT_IDS + 1)], new_ids
+
+        fitting = np.flatnonzero(~known & is_whole & (counts <= _SLOT_IDS))
+        taken, first = np.unique(slots[fitting], return_index=True)
+        kept = fitting[first]
+        entries = _rows_from(ids.astype(entries.dtype), offsets[kept], _SLOT_IDS + 1)
+        entries[:, -1] = counts[kept]
+        self._keys[taken], self._entries[taken] = keys[kept], entries
+        return _cut_at(4 * offsets, ids)
+
+    def _tokenize(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces in a row, and how many each has.
+
+        Pieces that would be cut apart again share a call, and their ids are told apart by the tokens' lengths.
+        """
+        offsets, data = _layout(pieces)
+        breaks = np.ones(len(offsets), bool)
+        breaks[1:-1] = ~self._cuts[data[offsets[1:-1] - 1], data[offsets[1:-1]]]
+        breaks[::_PIECES_PER_CALL] = True
+        encoded, id_offsets = [np.empty(0, np.uint32)], np.zeros(len(offsets), np.int64)
+        for start, stop in pairwise(np.flatnonzero(breaks).tolist()):
+            text = data[offsets[start] : offsets[stop]].tobytes().decode()
+            [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.uint32)
+            inner = self._token_bytes[ids].cumsum().searchsorted(offsets[start + 1 : stop] - offsets[start], "right")
+            id_offsets[start + 1 : stop], id_offsets[stop] = id_offsets[start] + inner, id_offsets[start] + len(ids)
+            encoded.append(ids)
+        return np.concatenate(encoded), np.diff(id_offsets)
+
+
+def _cut_at(offsets: np.ndarray, data: bytes | np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _layout(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the bytes of an array that is no slice of another."""
+    if not len(pieces):
+        return np.zeros(1, np.int64), np.empty(0, np.uint8)
+    _, offsets, data = pieces.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(pieces) + 1)
+    return offsets, np.frombuffer(data, np.uint8, offsets[-1])
+
+
+def _keys(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's first bytes and its length as a row of 64-bit words, and whether that is all of the piece."""
+    (offsets, data), width = _layout(pieces), _KEY_BYTES + 1
+    lengths = np.minimum(np.diff(offsets), width)
+    keys = _rows_from(data, offsets[:-1], width) * _leading(lengths, width)
+    keys[:, -1] = lengths
+    return keys.view(np.uint64), lengths < width
+
+
+def _rows_from(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` values from each start on, with zeros beyond the end."""
+    return sliding_window_view(np.pad(values, (0, width)), width)[starts]
+
+
+def _leading(counts: np.ndarray, width: int) -> np.ndarray:
+    """For each count, a row that is true in that many first places."""
+    return np.tri(width + 1, width, -1, bool).take(counts, axis=0)
 
 
 def _cuts(tokenizer: Tokenizer) -> np.ndarray:

@@ -36,6 +36,18 @@ def test_encoding_in_pieces_gives_the_ids_of_whole_texts(encoders, texts):
     assert [own.tolist() for own in np.split(ids, ends[:-1])] == expected
 
 
+@pytest.mark.parametrize("slot_bits", [1, 6, 16])
+def test_pieces_that_share_a_slot_or_their_first_bytes_keep_their_own_ids(slot_bits):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = Encoder(tokenizer, slot_bits)
+    alike = [" " + "a" * n + end for n in range(36) for end in ("", "\x00", "\x00\x00", "q", "東京")]
+    batches = [[prose(i % 3, 600), "", "".join(alike[i % 2 :: 2])] for i in range(6)] + [[text] for text in alike]
+    for texts in [*batches, [""]]:
+        ids, ends = encoder.encode([text.encode() for text in texts])
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [own.tolist() for own in np.split(ids, ends[:-1])] == expected
+
+
 @pytest.mark.parametrize("n, bits", [(1, 0), (7, 1), (512, 9), (513, 16), (3_000, 26), (3_000, 32)])
 def test_every_code_can_be_read_alone(n, bits):
     chance = np.random.default_rng(n)
