@@ -5,8 +5,9 @@ Both sides are cut into tokens and turned into templates: "Mia buys 3 kg of pear
 an item up with one place in a document must then fill the slots consistently: whatever the item repeats, the
 document repeats, and different names stay different. A window that fills them as the item does always counts.
 
-Only built-in functions are used. The benchmark's windows are broadcast if they are measured to be small, so that
-only matching windows of the corpus are ever shuffled.
+Only built-in functions are used. The hashes of the benchmark's windows are broadcast if they are measured to be small,
+so that only matching windows of the corpus are ever shuffled. Those of one document are its *excerpt*. Items are
+compared with distinct excerpts, so an instruction that many items and many documents share costs no row per pair.
 """
 
 from __future__ import annotations
@@ -85,22 +86,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     ``reparameterised`` (whether a slot was filled differently). Null and empty texts match nothing. Repeated rows
     count once, and items with equal texts are reported under their smallest id.
     """
-    index = runtime.checkpoint(_index(benchmark, matching))
-    widths = index.agg(F.collect_set("width")).first()[0] or [matching.window]
-    texts = docs.select(*corpus.key(), tokens().alias("tokens")).withColumn("template", template(F.col("tokens")))
-    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))), matching.window)
-    hits = lookup_join(windows.select(*corpus.KEY, "start", "window", "values"), index, ["window"])
-
-    pair = [*corpus.KEY, "item_id", "item_hash", "item_tokens", "width"]
-    spans = F.transform(F.collect_set("item_start"), lambda start: F.sequence(start, start + F.col("width") - 1))
-    found = (
-        _consistent(hits, pair)
-        .groupBy(*pair)
-        .agg(F.size(F.array_distinct(F.flatten(spans))).alias("covered"), F.bool_or("changed").alias("reparameterised"))
-        .withColumn("coverage", F.col("covered") / F.col("item_tokens"))
-    )
-    enough = (F.col("covered") >= matching.enough_tokens) | (F.col("coverage") >= matching.enough_share)
-    return found.where(enough).select(*corpus.KEY, "item_id", "coverage", "reparameterised")
+    quoting, leaks = _search(docs, benchmark, matching)
+    return lookup_join(quoting, leaks, ["excerpt"]).drop("excerpt")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -109,17 +96,54 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     A clean document has a null ``item_id``, ``coverage`` 0 and ``reparameterised`` false.
     """
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised"))
-    leaks = find_leaks(docs, benchmark, matching)
-    summary = leaks.groupBy(*corpus.KEY).agg(F.count("*").alias("n_items"), best.alias("best"))
-    flagged = corpus.with_findings(docs, summary).withColumn("contaminated", F.col("n_items").isNotNull())
+    summarised = _with_summary(docs, benchmark, matching, F.count("*").alias("n_items"), best.alias("best"))
+    flagged = summarised.withColumn("contaminated", F.col("n_items").isNotNull())
     columns = "doc_id", "contaminated", "n_items", "best.item_id", "best.coverage", "best.reparameterised"
     return flagged.select(*columns).fillna({"n_items": 0, "coverage": 0.0, "reparameterised": False})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_leaks` finds nothing."""
-    leaks = find_leaks(docs, benchmark, matching).groupBy(*corpus.KEY).count()
-    return corpus.with_findings(docs, leaks).where("count IS NULL").select("row.*")
+    summarised = _with_summary(docs, benchmark, matching, F.count("*").alias("n_items"))
+    return summarised.where("n_items IS NULL").select("row.*")
+
+
+def _with_summary(docs: DataFrame, benchmark: DataFrame, matching: Matching, *aggregates: Column) -> DataFrame:
+    """Every row beside the aggregates of its leaks, which are null if it has none."""
+    quoting, leaks = _search(docs, benchmark, matching)
+    return corpus.with_findings(docs, lookup_join(quoting, leaks.groupBy("excerpt").agg(*aggregates), ["excerpt"]))
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame]:
+    """The key and ``excerpt`` of each document that shares a window with an item, and the leaks in each excerpt."""
+    index = runtime.checkpoint(_index(benchmark, matching))
+    quoting = runtime.checkpoint(_excerpts(docs, index, matching.window))
+    hits = lookup_join(quoting.dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows")), index, ["window"])
+
+    pair = ["excerpt", "item_id", "item_hash", "item_tokens", "width"]
+    spans = F.transform(F.collect_set("item_start"), lambda start: F.sequence(start, start + F.col("width") - 1))
+    found = (
+        _consistent(hits, pair)
+        .groupBy(*pair)
+        .agg(F.size(F.array_distinct(F.flatten(spans))).alias("covered"), F.bool_or("changed").alias("reparameterised"))
+        .withColumn("coverage", F.col("covered") / F.col("item_tokens"))
+    )
+    enough = (F.col("covered") >= matching.enough_tokens) | (F.col("coverage") >= matching.enough_share)
+    return quoting.drop("windows"), found.where(enough).select("excerpt", "item_id", "coverage", "reparameterised")
+
+
+def _excerpts(docs: DataFrame, index: DataFrame, widest: int) -> DataFrame:
+    """Per document: its ``windows`` that ``index`` has too, placed from the first on, and their hash, ``excerpt``."""
+    widths = index.agg(F.collect_set("width")).first()[0] or [widest]
+    texts = docs.select(*corpus.key(), tokens().alias("tokens")).withColumn("template", template(F.col("tokens")))
+    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))), widest)
+    parts = "start", "window", "values"
+    shared = lookup_join(windows.select(*corpus.KEY, *parts), index.select("window").distinct(), ["window"])
+    gathered = shared.groupBy(*corpus.KEY).agg(
+        F.min("start").alias("first"), F.sort_array(F.collect_set(F.struct(*parts))).alias("windows")
+    )
+    from_first = F.transform("windows", lambda window: window.withField("start", window.start - F.col("first")))
+    return gathered.select(*corpus.KEY, from_first.alias("windows")).withColumn("excerpt", F.xxhash64("windows"))
 
 
 def _windows(texts: DataFrame, widest: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """The questions and the documents that leak them are made up for these tests."""
 
+from collections import Counter
+
 from lossframe.llm import decontamination
 from tests.llm.support import ODD_ROWS, bag, documents, prose, with_clashing_columns
 from tests.support import table
@@ -53,6 +55,29 @@ def test_leaks_are_told_from_lookalikes(spark, any_limits):
     assert [row.coverage for row in flagged] == [1.0] * 8 + [0.0] * 6
 
 
+def test_every_item_of_every_document_is_listed_once(spark):
+    rows = [(1, f"{PEARS} {RIVER}"), (2, f"{prose(2, 9)} {PEARS} {RIVER}"), (3, RIVER), (3, RIVER), (4, prose(4, 40))]
+    leaks = decontamination.find_leaks(documents(spark, rows), benchmark(spark))
+    assert leaks.columns == ["doc_id", "text_hash", "item_id", "coverage", "reparameterised"]
+    assert bag(leaks, "doc_id", "item_id") == Counter([(1, 1), (1, 2), (2, 1), (2, 2), (3, 2)])
+
+
+def test_a_passage_of_many_documents_is_compared_with_the_items_once(spark, monkeypatch):
+    instruction = "choose the best answer to the question that follows"
+    items = [(i, f"{instruction} {prose(f'item {i}', 30)}") for i in range(50)]
+    rows = [(i, f"{prose(i, 5 + i)} {instruction} below") for i in range(200)] + [(200, items[7][1])]
+    compare, compared = decontamination._consistent, []
+
+    def counting(hits, pair):
+        compared.append(hits.count())
+        return compare(hits, pair)
+
+    monkeypatch.setattr(decontamination, "_consistent", counting)
+    flagged = decontamination.flag_contaminated(documents(spark, rows), benchmark(spark, items))
+    assert bag(flagged.where("contaminated"), "doc_id", "n_items", "item_id") == Counter([(200, 1, 7)])
+    assert 0 < sum(compared) < 5 * len(items)
+
+
 def test_only_the_leaking_rows_go(spark):
     leaking = [(1, PEARS), (1, PEARS), (None, RIVER), (906, RIVER), (2, f"{prose('before', 30_000)} {PEARS} {RIVER}")]
     docs = with_clashing_columns(documents(spark, leaking + ODD_ROWS))
