@@ -94,7 +94,7 @@ def resolve_revisits(records: DataFrame, with_payload: bool = False) -> DataFram
 
     Both are computed from the stored bytes. A revisit takes them, and the payload if that is asked for, from the
     response with its stated digest, whose page id is ``refers_to``; of several, that with the smallest. Without such a
-    response they are null.
+    response they are null. Responses that nothing revisits take no part in that search.
     """
     is_response = F.col("record_type") == "response"
     measured = records.withColumns(
@@ -103,12 +103,11 @@ def resolve_revisits(records: DataFrame, with_payload: bool = False) -> DataFram
     stored = runtime.checkpoint(measured if with_payload else measured.drop("payload", "http_headers"))
     inherited = ["payload_bytes", "payload_digest", *["payload"] * with_payload]
 
-    revisited = stored.where(~is_response).select("stated_digest").distinct()
+    revisited = stored.where(~is_response).select("stated_digest").dropna().distinct()
     originals = (
-        stored.where(is_response)
+        lookup_join(stored.where(is_response), revisited, ["stated_digest"])
         .groupBy("stated_digest")
         .agg(F.min(F.struct(F.col("page_id").isNull().alias("unnumbered"), "page_id", *inherited)).alias("original"))
-        .join(revisited, "stated_digest", "left_semi")
     )
     resolved = {name: F.when(is_response, F.col(name)).otherwise(F.col("original")[name]) for name in inherited}
     resolved["refers_to"] = F.when(~is_response, F.col("original.page_id"))
