@@ -6,6 +6,8 @@ numbers, both in the encoder's order. That keeps later plans and shuffled rows s
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -27,6 +29,9 @@ FEATURE_SCHEMA = "feature string, feature_no bigint, levels array<string>"
 MAX_FEATURES = 4_096
 _MAX_INLINE_BYTES = 32 << 10
 
+# So many levels are read through sooner than a category is hashed.
+_MAX_SCANNED_LEVELS = 16
+
 
 @dataclass(frozen=True)
 class Encoder:
@@ -125,8 +130,7 @@ class Encoder:
                 codes[name] = f"coalesce(_code_{number}, -1)"
             else:
                 if_missing = levels.index(self.missing) if self.missing is not None and self.missing in levels else -1
-                position = f"array_position({sql.array(map(sql.text, levels), 'STRING')}, {category})"
-                codes[name] = f"coalesce(int({position}) - 1, {if_missing})"
+                codes[name] = _inline_code(category, levels, if_missing)
         return df, codes
 
 
@@ -228,6 +232,20 @@ def _fits_inline(df: DataFrame, n_levels: Column, n_bytes: Column) -> Column:
     return (n_levels <= runtime.MAX_INLINE_LEVELS.of(df.sparkSession)) & (n_bytes <= _MAX_INLINE_BYTES)
 
 
+def _inline_code(category: str, levels: Sequence[str], if_missing: int) -> str:
+    """SQL for the first position of a category in ``levels``, or -1. Many levels become a constant hash table."""
+    if len(levels) <= _MAX_SCANNED_LEVELS:
+        position = f"array_position({sql.array(map(sql.text, levels), 'STRING')}, {category})"
+        return f"coalesce(int({position}) - 1, {if_missing})"
+    buckets = [{} for _ in levels]
+    for code, level in enumerate(levels):
+        if level is not None:
+            buckets[zlib.crc32(level.encode()) % len(buckets)].setdefault(level, code)
+    table = f"from_json({sql.text(json.dumps(buckets))}, 'ARRAY<MAP<STRING, INT>>', map('mode', 'FAILFAST'))"
+    found = f"{table}[int(crc32(binary({category})) % {len(buckets)})][{category}]"
+    return f"coalesce({found}, IF({category} IS NULL, {if_missing}, -1))"
+
+
 def _join_codes(df: DataFrame, known: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df.join(known, "_category", "left")

@@ -54,6 +54,19 @@ def test_small_vocabularies_are_applied_without_a_join(claims):
     assert "Join" not in plan_of(fit_label_encoder(claims, feature_roles(claims)).encode(claims))
 
 
+@pytest.mark.parametrize("n_plain", [2, 900])
+def test_a_code_is_the_first_position_among_few_or_many_levels(spark, n_plain):
+    odd = ["", " A", 'a"b\\', "\x00", "𝐀", None, "nan", "L1", "${env:HOME}"]
+    levels = [f"L{i}" for i in range(n_plain)] + odd
+    encoder = Encoder.from_table(table(spark, encoding.FEATURE_SCHEMA, [("c", 1, levels)]))
+    values = [*levels, "unseen", "l1"]
+    df, codes = encoder.look_up(table(spark, "id int, c string", list(enumerate(values))))
+    filled = ["nan" if value is None else value for value in values]
+    expected = [levels.index(value) if value in levels else -1 for value in filled]
+    assert not encoder.joined_features
+    assert rows_of(df.selectExpr("id", f"{codes['c']} AS code")) == list(enumerate(expected))
+
+
 def test_very_long_levels_stay_out_of_the_plan(spark):
     df = table(spark, "id int, c string", [(1, "A"), (2, "Z" * 50_000)])
     encoder = fit_label_encoder(df, feature_roles(df))
