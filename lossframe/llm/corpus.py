@@ -16,6 +16,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows are the same document if they agree in id and text, so a null or reused id never mixes up two texts.
 KEY = ["doc_id", "text_hash"]
 
+_TEXT_BATCH_BYTES = 1 << 20
+
 
 def text() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
@@ -56,6 +58,12 @@ def setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]
         spark.conf.set(name, before)
 
 
+def checkpoint_in_batches(df: DataFrame) -> DataFrame:
+    """Store what Python tasks make of texts, sent in small batches. Large ones only wait in memory, in many copies."""
+    with setting(df.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _TEXT_BATCH_BYTES):
+        return runtime.checkpoint(df)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Every row of ``docs`` as the struct ``row``, beside the one row of ``findings`` with its key, if there is one."""
     return lookup_join(docs.select(F.struct("*").alias("row"), *key()), findings, KEY, "left")

@@ -21,7 +21,7 @@ DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
 TOKENS = "position bigint, token_id bigint"
 
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("end", "<i8")])
-ENCODED_AT_ONCE = 1 << 20
+_ENCODED_AT_ONCE = 1 << 20
 _DECODED_AT_ONCE = 1 << 18
 
 
@@ -32,7 +32,7 @@ def write(
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     (system, path), encoder = FileSystem.from_uri(folder), Encoder(tokenizer.value)
-    part, step = TaskContext.get().partitionId(), min(file_text_bytes, ENCODED_AT_ONCE)
+    part, step = TaskContext.get().partitionId(), min(file_text_bytes, _ENCODED_AT_ONCE)
     encoded = (_encode(batch, encoder, end_id) for batch in by_text_bytes(batches, step))
     for number, pieces in enumerate(iter(lambda: list(islice(encoded, file_text_bytes // step)), [])):
         ids, documents = map(np.concatenate, zip(*pieces))

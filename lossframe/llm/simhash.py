@@ -90,7 +90,7 @@ def near_duplicate_groups(
     Texts without words are linked like any other. Repeated rows each get a row. A row without an id links others
     as usual; ``component_id`` is null only if nothing in its group has one.
     """
-    rows = runtime.checkpoint(fingerprints(docs, shingle_words))
+    rows = corpus.checkpoint_in_batches(fingerprints(docs, shingle_words))
     per_fingerprint = F.min("doc_id").alias("first"), F.count("*").alias("n")
     distinct = runtime.checkpoint(rows.groupBy("fingerprint").agg(*per_fingerprint))
     roots = connected_components(close_pairs(distinct, max_distance, n_segments))

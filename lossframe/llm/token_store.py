@@ -56,11 +56,7 @@ def write_tokens(
         file_text_bytes=file_text_bytes,
     )
     written = ordered.sortWithinPartitions(*order).select("doc_id", "text").mapInArrow(write, token_files.FILES)
-
-    # Larger batches would only wait in memory, in several copies on both sides.
-    with corpus.setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", token_files.ENCODED_AT_ONCE):
-        written = runtime.checkpoint(written)
-    placed = with_places(written, [], ["part", "number"], {"stop": F.col("n_tokens")})
+    placed = with_places(corpus.checkpoint_in_batches(written), [], ["part", "number"], {"stop": F.col("n_tokens")})
     start = (F.col("stop") - F.col("n_tokens")).alias("start")
     placed.select("file", start, "n_tokens", "n_documents", "n_bytes").write.parquet(f"{folder}/manifest")
     return TokenStore(spark, folder)
