@@ -47,10 +47,10 @@ _UNITS = [*_COUNTED_UNITS, *[unit + "s" for unit in _COUNTED_UNITS], *_OTHER_UNI
 class Matching(NamedTuple):
     """When a document counts as holding an item.
 
-    ``window`` tokens in a row must agree; a shorter item must agree whole. A window with fewer than ``min_literals``
-    tokens outside slots says too little, and is used only for an item that has no better ones, and then only
-    verbatim. An item with fewer tokens than that is ignored. The windows found must cover ``enough_tokens`` of the
-    item, or the share ``enough_share`` of it.
+    ``window`` tokens in a row must agree; a shorter item must agree whole. Verbatim windows always count. Those with
+    other values count if the whole match, all windows that line the item up with one place, has ``min_literals`` tokens
+    outside slots: any row of numbers would otherwise be a copy of any other. An item with fewer tokens than that is
+    ignored. The windows that count must cover ``enough_tokens`` of the item, or the share ``enough_share`` of it.
     """
 
     window: int = 8
@@ -118,12 +118,13 @@ def _search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[
     """The key and ``excerpt`` of each document that shares a window with an item, and the leaks in each excerpt."""
     index = runtime.checkpoint(_index(benchmark, matching))
     quoting = runtime.checkpoint(_excerpts(docs, index, matching.window))
-    hits = lookup_join(quoting.dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows")), index, ["window"])
+    hits = _hits(quoting.dropDuplicates(["excerpt"]).select("excerpt", F.inline("windows")), index, matching)
 
     pair = ["excerpt", "item_id", "item_hash", "item_tokens", "width"]
     spans = F.transform(F.collect_set("item_start"), lambda start: F.sequence(start, start + F.col("width") - 1))
     found = (
         _consistent(hits, pair)
+        .where(~F.col("changed") | (F.col("n_literals") >= matching.min_literals))
         .groupBy(*pair)
         .agg(F.size(F.array_distinct(F.flatten(spans))).alias("covered"), F.bool_or("changed").alias("reparameterised"))
         .withColumn("coverage", F.col("covered") / F.col("item_tokens"))
@@ -160,7 +161,10 @@ def _windows(texts: DataFrame, widest: int) -> DataFrame:
 
 
 def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The items' windows with their slots. Each item is also read without names, to find it all in one case."""
+    """All windows of the items, with their ``slots`` and ``literals``, the places of their other tokens in the item.
+
+    Each item is also read without names, to find it all in one case.
+    """
     readings = F.array_distinct(F.array(template(F.col("tokens")), template(F.col("tokens"), names=False)))
     items = (
         benchmark.groupBy("text")
@@ -171,24 +175,45 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .withColumn("template", F.explode(readings))
     )
 
-    def is_telling(start: Column) -> Column:
-        places = F.sequence(start, start + F.col("width") - 1)
-        return F.size(F.filter(places, lambda i: ~_is_slot(F.col("template")[i]))) >= matching.min_literals
-
     def slot(kind: Column, place: Column) -> Column:
         return F.struct(kind.alias("kind"), place.alias("place"), F.lower(F.col("values")[place]).alias("value"))
 
-    starts = F.sequence(F.lit(0), F.col("item_tokens") - F.col("width"))
-    windows = _windows(items.withColumn("verbatim_only", ~F.exists(starts, is_telling)), matching.window)
-    return windows.where(F.col("verbatim_only") | is_telling(F.col("start"))).select(
-        *["window", "width", "item_id", "item_hash", "item_tokens", "verbatim_only"],
+    places = F.sequence("start", F.col("start") + F.col("width") - 1)
+    windows = _windows(items, matching.window)
+    return windows.select(
+        *["window", "width", "item_id", "item_hash", "item_tokens"],
         F.col("start").alias("item_start"),
         F.filter(F.transform("kinds", slot), lambda entry: _is_slot(entry.kind)).alias("slots"),
+        F.filter(places, lambda i: ~_is_slot(F.col("template")[i])).alias("literals"),
     ).distinct()
 
 
+def _hits(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
+    """The excerpts' ``windows``, each beside the windows of ``index`` with which it could count.
+
+    A window of slots alone fits every place of every table of numbers. It can only count verbatim or in line with a
+    window that has literals, so it is sought by its values and at those places, and the other pairs are never formed.
+    """
+    is_bare = F.size("literals") < min(matching.min_literals, 1)
+    bare = index.where(is_bare)
+    if bare.isEmpty():
+        return lookup_join(windows, index, ["window"])
+    worded = lookup_join(windows, index.where(~is_bare), ["window"])
+
+    values = F.transform(F.array_compact("values"), lambda value: F.lower(value))
+    verbatim = lookup_join(
+        windows.withColumn("filling", F.xxhash64(values)),
+        bare.withColumn("filling", F.xxhash64("slots.value")),
+        ["window", "filling"],
+    )
+    alignments = worded.select("excerpt", "item_hash", (F.col("start") - F.col("item_start")).alias("shift")).distinct()
+    expected = lookup_join(alignments, bare, ["item_hash"]).withColumn("start", F.col("item_start") + F.col("shift"))
+    in_line = windows.join(expected, ["excerpt", "start", "window"])
+    return worded.unionByName(verbatim.drop("filling")).unionByName(in_line.drop("shift"))
+
+
 def _consistent(hits: DataFrame, pair: list[str]) -> DataFrame:
-    """The hits that count, with ``item_start`` and ``changed``. An alignment has a hit per item window at most."""
+    """The verbatim and the consistent hits, with ``item_start``, ``changed`` and their alignment's ``n_literals``."""
 
     def binding(slot: Column) -> Column:
         filled = F.lower(F.col("values")[slot.place])
@@ -203,11 +228,11 @@ def _consistent(hits: DataFrame, pair: list[str]) -> DataFrame:
     return (
         hits.withColumn("bindings", F.transform("slots", binding))
         .withColumn("changed", F.exists("bindings", lambda b: b.original != b.filled))
-        .where(~(F.col("changed") & F.col("verbatim_only")))
         .groupBy(*pair, (F.col("start") - F.col("item_start")).alias("shift"))
-        .agg(F.collect_set(F.struct("item_start", "changed", "bindings")).alias("hits"))
+        .agg(F.collect_set(F.struct("item_start", "changed", "bindings", "literals")).alias("hits"))
         .withColumn("consistent", let(F.array_distinct(F.flatten("hits.bindings")), agree))
-        .select(*pair, "consistent", F.inline("hits"))
+        .withColumn("n_literals", F.size(F.array_distinct(F.flatten("hits.literals"))))
+        .select(*pair, "consistent", "n_literals", F.inline("hits"))
         .where("consistent OR NOT changed")
     )
 

@@ -55,6 +55,50 @@ def test_leaks_are_told_from_lookalikes(spark, any_limits):
     assert [row.coverage for row in flagged] == [1.0] * 8 + [0.0] * 6
 
 
+def numbers(first, count):
+    return " ".join(map(str, range(first, first + count)))
+
+
+def test_items_that_are_mostly_slots_are_found_whole(spark, any_limits):
+    three = "Tom has 5 kg and Ann has 3 kg. Bob has 2 kg. How many kg in total?"
+    two = "Tom had 5 kg and Ann had 3 kg. How many kg?"
+    mean = "Find the mean of the following:"
+    cases = [
+        (three, (1, 1.0, False)),
+        (three.replace("Tom", "Eva").replace("5", "9").replace("kg", "pounds"), (1, 1.0, True)),
+        (two, (2, 1.0, False)),
+        (two.replace("Ann", "Ida").replace("3", "8"), (2, 1.0, True)),
+        (f"{mean} {numbers(10, 20)}", (3, 1.0, False)),
+        (f"{mean} {numbers(50, 20)}", (3, 1.0, True)),
+        (numbers(10, 13), (3, 0.5, False)),
+        (two.replace("Ann", "Tom"), None),
+        ("Eva had 9 kg and Ida had 8 kg", None),
+        (numbers(50, 40), None),
+        (f"{mean} {numbers(50, 3)} {prose('gap', 30)} {numbers(60, 20)}", None),
+    ]
+    docs = documents(spark, [(i, f"{prose(i, 30)} {text} {prose(-i, 30)}") for i, (text, _) in enumerate(cases)])
+    items = benchmark(spark, [(1, three), (2, two), (3, f"{mean} {numbers(10, 20)}")])
+    found = bag(decontamination.find_leaks(docs, items), "doc_id", "item_id", "coverage", "reparameterised")
+    assert found == Counter((i, *leak) for i, (_, leak) in enumerate(cases) if leak)
+    kept = bag(decontamination.drop_contaminated(docs, items), "doc_id")
+    assert kept == Counter((i,) for i, (_, leak) in enumerate(cases) if not leak)
+
+
+def test_a_table_of_numbers_is_not_paired_with_every_list_of_numbers(spark, monkeypatch):
+    items = [(i, f"{prose(f'item {i}', 6)} {numbers(100 * i, 20)}") for i in range(20)]
+    rows = [(1, numbers(10_000, 2_000)), (2, items[7][1])]
+    compare, compared = decontamination._consistent, []
+
+    def counting(hits, pair):
+        compared.append(hits.count())
+        return compare(hits, pair)
+
+    monkeypatch.setattr(decontamination, "_consistent", counting)
+    leaks = decontamination.find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert bag(leaks, "doc_id", "item_id", "coverage") == Counter([(2, 7, 1.0)])
+    assert 0 < sum(compared) < 100
+
+
 def test_every_item_of_every_document_is_listed_once(spark):
     rows = [(1, f"{PEARS} {RIVER}"), (2, f"{prose(2, 9)} {PEARS} {RIVER}"), (3, RIVER), (3, RIVER), (4, prose(4, 40))]
     leaks = decontamination.find_leaks(documents(spark, rows), benchmark(spark))
