@@ -1,9 +1,13 @@
-"""Hashed letter n-grams of texts: counting them by language, and looking them up in a bit-sliced Bloom filter."""
+"""Hashed letter n-grams of texts: counting them by language, and looking them up in a bit-sliced Bloom filter.
+
+A shard of the filter has a row of bytes for each slot, with one bit for each language. An n-gram's hash modulo the
+number of shards gives the shard that has all its slots.
+"""
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +19,7 @@ from lossframe.llm.kernels.batches import by_text_bytes
 _SPACE = ord(" ")
 _COUNTED_AT_ONCE = 3 << 20
 _HASHED_AT_ONCE = 1 << 17
+_BLOCK_BYTES = 2 << 20
 
 
 def count_grams(batches: Iterable[pa.RecordBatch], lengths: Sequence[int]) -> Iterator[pa.RecordBatch]:
@@ -27,28 +32,98 @@ def count_grams(batches: Iterable[pa.RecordBatch], lengths: Sequence[int]) -> It
             yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
 
+def make_shard(words: pa.Table, slots: int, width: int, n_languages: int, n_hashes: int) -> pa.Table:
+    """A ``shard`` from its 64-bit words that are not 0: its ``bits`` and each language's false-positive ``rates``."""
+    packed = np.zeros(slots * width // 8, "<i8")
+    packed[words["word"].to_numpy()] = words["bits"].to_numpy()
+    bits = packed.view(np.uint8).reshape(slots, width)
+    rates = [(np.count_nonzero(bits[:, i // 8] & (1 << i % 8)) / slots) ** n_hashes for i in range(n_languages)]
+    return pa.table({"shard": words["shard"][:1], "bits": [bits.tobytes()], "rates": [rates]})
+
+
 def count_hits(
     batches: Iterable[pa.RecordBatch], bits: Broadcast, n_languages: int, n_hashes: int, lengths: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
     """The rows with ``n_grams`` and, per language, the ``hits`` among them in place of their ``text``.
 
-    ``bits`` has a row of bytes for each slot of the filter, with one bit for each language.
+    ``bits`` is the whole filter, by shard, slot and byte.
     """
-    slots = bits.value
     for batch in by_text_bytes(batches, _HASHED_AT_ONCE):
-        hits, n_grams = np.zeros((batch.num_rows, n_languages), np.int64), np.zeros(batch.num_rows, np.int64)
-        for grams, per_text in _grams(batch["text"], lengths):
-            masks = slots.take(grams & (len(slots) - 1), axis=0)
-            for i in range(1, n_hashes):
-                masks &= slots.take((grams + i * ((grams >> 32) | 1)) & (len(slots) - 1), axis=0)
-            filled = np.flatnonzero(per_text)
-            starts = (np.cumsum(per_text) - per_text)[filled]
-            for language in range(n_languages):
-                present = (masks[:, language // 8] >> (language % 8)) & 1
-                hits[filled, language] += np.add.reduceat(present, starts, dtype=np.int64)
-            n_grams += per_text
-        lists = pa.ListArray.from_arrays(np.arange(0, hits.size + 1, n_languages, dtype=np.int32), hits.ravel())
-        yield batch.drop_columns("text").append_column("n_grams", pa.array(n_grams)).append_column("hits", lists)
+        yield _with_hits(batch, lambda grams: _masks(bits.value, grams, n_hashes), n_languages, lengths)
+
+
+def make_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each piece of a partition as one list, ``rows``."""
+    for batch in by_text_bytes(batches, _BLOCK_BYTES):
+        yield pa.record_batch({"rows": pa.ListArray.from_arrays([0, batch.num_rows], batch.to_struct_array())})
+
+
+def ask_shards(batches: Iterable[pa.RecordBatch], n_shards: int, lengths: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """Per ``block`` and ``shard``: the block's distinct ``grams`` that belong to the shard."""
+    for batch in batches:
+        for block, rows in zip(batch["block"], batch["rows"]):
+            grams = _distinct_grams(pa.RecordBatch.from_struct_array(rows.values), n_shards, lengths)
+            shards, starts = np.unique(grams % n_shards, return_index=True)
+            parts = pa.array([part.tobytes() for part in np.split(grams, starts)[1:]], pa.binary())
+            yield pa.record_batch({"block": pa.repeat(block, len(shards)), "shard": shards, "grams": parts})
+
+
+def answer_blocks(batches: Iterable[pa.RecordBatch], width: int, n_hashes: int) -> Iterator[pa.RecordBatch]:
+    """The ``masks`` of each request's ``grams``. The row with a shard's ``bits`` comes ahead of the requests to it."""
+    for batch in batches:
+        replies = []
+        for row in batch.to_pylist():
+            if row["block"] is None:
+                bits = np.frombuffer(row["bits"], np.uint8).reshape(1, -1, width)
+            else:
+                masks = _masks(bits, np.frombuffer(row["grams"], np.int64), n_hashes)
+                replies.append({"block": row["block"], "shard": row["shard"], "masks": masks.tobytes()})
+        if replies:
+            yield pa.RecordBatch.from_pylist(replies)
+
+
+def count_answers(
+    block: pa.Table, replies: pa.Table, n_shards: int, width: int, n_languages: int, lengths: Sequence[int]
+) -> pa.Table:
+    """What :func:`count_hits` gives for the rows of a block, from the shards' replies to it."""
+    batch = pa.RecordBatch.from_struct_array(block["rows"][0].values)
+    asked = pa.array(_distinct_grams(batch, n_shards, lengths))
+    masks = np.frombuffer(b"".join(replies.sort_by("shard")["masks"].to_pylist()), np.uint8).reshape(-1, width)
+    counted = _with_hits(batch, lambda grams: masks[pc.index_in(grams, asked).to_numpy()], n_languages, lengths)
+    return pa.Table.from_batches([counted])
+
+
+def _masks(bits: np.ndarray, grams: np.ndarray, n_hashes: int) -> np.ndarray:
+    """Per n-gram, the bits that are set in all its slots."""
+    n_shards, slots, width = bits.shape
+    rows, offsets = bits.reshape(-1, width), grams % n_shards * slots if n_shards > 1 else 0
+    masks = rows.take(offsets + (grams & (slots - 1)), axis=0)
+    for i in range(1, n_hashes):
+        masks &= rows.take(offsets + ((grams + i * ((grams >> 32) | 1)) & (slots - 1)), axis=0)
+    return masks
+
+
+def _with_hits(
+    batch: pa.RecordBatch, look_up: Callable[[np.ndarray], np.ndarray], n_languages: int, lengths: Sequence[int]
+) -> pa.RecordBatch:
+    hits, n_grams = np.zeros((batch.num_rows, n_languages), np.int64), np.zeros(batch.num_rows, np.int64)
+    for grams, per_text in _grams(batch["text"], lengths):
+        masks = look_up(grams)
+        filled = np.flatnonzero(per_text)
+        starts = (np.cumsum(per_text) - per_text)[filled]
+        for language in range(n_languages):
+            present = (masks[:, language // 8] >> (language % 8)) & 1
+            hits[filled, language] += np.add.reduceat(present, starts, dtype=np.int64)
+        n_grams += per_text
+    lists = pa.ListArray.from_arrays(np.arange(0, hits.size + 1, n_languages, dtype=np.int32), hits.ravel())
+    return batch.drop_columns("text").append_column("n_grams", pa.array(n_grams)).append_column("hits", lists)
+
+
+def _distinct_grams(batch: pa.RecordBatch, n_shards: int, lengths: Sequence[int]) -> np.ndarray:
+    """The hashes of the texts' n-grams, each once, in order of shard and then of value."""
+    hashes = [grams for some in by_text_bytes([batch], _HASHED_AT_ONCE) for grams, _ in _grams(some["text"], lengths)]
+    grams = np.sort(pa.chunked_array(hashes).unique().to_numpy())
+    return grams[np.argsort(grams % n_shards, kind="stable")]
 
 
 def _grams(texts: pa.Array, lengths: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

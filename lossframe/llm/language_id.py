@@ -2,7 +2,9 @@
 
 Each slot of the filter has a bit per language, so a few look-ups give the mask of all languages that hold a letter
 n-gram. A text's masks are counted per language, the hits expected from false positives are taken off, and the language
-with most hits wins. All training text is counted; the filter has a fixed size and is the only thing broadcast.
+with most hits wins. All training text is counted, and the filter gets as many shards as the richest language needs.
+
+A small filter is broadcast. A large one stays a table: each block of texts asks the shards for its distinct n-grams.
 """
 
 from __future__ import annotations
@@ -23,20 +25,28 @@ from lossframe.llm.kernels import letters
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_024
 
+_SHARD_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``bits`` has a row of bytes per slot, whose bit i belongs to ``languages[i]``. These go by amount of text."""
+    """``shards`` has a row per ``shard``; ``shape`` counts the shards, the slots of each and the bytes of a slot.
+
+    Bit i of a slot belongs to ``languages[i]``. These go by amount of text.
+    """
 
     languages: Sequence[str]
-    bits: np.ndarray
+    shards: DataFrame
+    shape: tuple[int, int, int]
     n_hashes: int
     gram_lengths: Sequence[int]
 
     def false_positive_rates(self) -> list[float]:
         """Per language, the chance that an n-gram which it does not hold finds all its bits set."""
-        filled = [np.count_nonzero(self.bits[:, i // 8] & (1 << i % 8)) for i in range(len(self.languages))]
-        return [float(n / len(self.bits)) ** self.n_hashes for n in filled]
+        rates = self.shards.select(F.posexplode("rates").alias("language", "rate"))
+        # Decimals add up to the same in any order.
+        sums = dict(rates.groupBy("language").agg(F.sum(F.col("rate").cast("decimal(38, 28)"))).collect())
+        return [float(sums.get(i, 0)) / self.shape[0] for i in range(len(self.languages))]
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Per row, from its text alone: ``doc_id``, ``lang_pred`` and ``score``, its corrected share of the n-grams.
@@ -46,19 +56,14 @@ class LanguageFilter:
         """
         if not self.languages:
             return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        count_hits = partial(
-            letters.count_hits,
-            bits=docs.sparkSession.sparkContext.broadcast(self.bits),
-            n_languages=len(self.languages),
-            n_hashes=self.n_hashes,
-            lengths=self.gram_lengths,
-        )
+        rates = self.false_positive_rates()
+        if max(rates) == 1:
+            raise ValueError(f"The filter is full for {self.languages[rates.index(1)]}; fit it without filter_bytes.")
         has_letter = corpus.text().rlike(r"\p{L}").alias("has_letter")
-        texts = docs.select(F.col("doc_id").cast("long"), has_letter, corpus.text_bytes())
-        counted = texts.mapInArrow(count_hits, "doc_id bigint, has_letter boolean, n_grams bigint, hits array<bigint>")
+        counted = self._count_hits(docs.select(F.col("doc_id").cast("long"), has_letter, corpus.text_bytes()))
         shares = F.zip_with(
             "hits",
-            F.lit(self.false_positive_rates()),
+            F.lit(rates),
             lambda hits, rate: F.greatest(F.try_divide(F.try_divide(hits, "n_grams") - rate, 1 - rate), F.lit(0.0)),
         )
         best = F.element_at(F.lit(list(self.languages)), F.array_position("shares", F.array_max("shares")).cast("int"))
@@ -68,20 +73,54 @@ class LanguageFilter:
             F.when(F.col("has_letter"), F.array_max("shares")).otherwise(0.0).alias("score"),
         )
 
+    def _count_hits(self, texts: DataFrame) -> DataFrame:
+        """The rows with ``n_grams`` and each language's ``hits`` in place of their text."""
+        spark, (n_shards, _, width) = texts.sparkSession, self.shape
+        schema = "doc_id bigint, has_letter boolean, n_grams bigint, hits array<bigint>"
+        options = {"n_languages": len(self.languages), "lengths": self.gram_lengths}
+        if math.prod(self.shape) <= runtime.MAX_BROADCAST_BYTES.of(spark):
+            bits = np.zeros(self.shape, np.uint8)
+            for row in self.shards.select("shard", "bits").collect():
+                bits[row.shard] = np.frombuffer(row.bits, np.uint8).reshape(-1, width)
+            shared = spark.sparkContext.broadcast(bits)
+            return texts.mapInArrow(partial(letters.count_hits, bits=shared, n_hashes=self.n_hashes, **options), schema)
+
+        # The blocks are stored, since a reply fits only the very block that asked.
+        made = texts.mapInArrow(letters.make_blocks, f"rows array<{texts.schema.simpleString()}>")
+        blocks = corpus.checkpoint_in_batches(made.withColumn("block", F.monotonically_increasing_id()))
+        ask = partial(letters.ask_shards, n_shards=n_shards, lengths=self.gram_lengths)
+        answer = partial(letters.answer_blocks, width=width, n_hashes=self.n_hashes)
+        replies = (
+            blocks.mapInArrow(ask, "block bigint, shard bigint, grams binary")
+            .unionByName(self.shards.select("shard", "bits"), allowMissingColumns=True)
+            .repartition(runtime.task_count(spark, n_shards), "shard")
+            .sortWithinPartitions("shard", F.asc_nulls_first("block"))
+            .mapInArrow(answer, "block bigint, shard bigint, masks binary")
+        )
+        count = partial(letters.count_answers, n_shards=n_shards, width=width, **options)
+        answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
+        return corpus.checkpoint_in_batches(answered.applyInArrow(lambda block, masks: count(block, masks), schema))
+
 
 def fit_language_filter(
     docs: DataFrame,
     gram_lengths: Sequence[int] = (3, 5),
     min_relative_frequency: float = 0.25,
-    filter_bytes: int = 2 << 20,
+    filter_bytes: int | None = None,
     n_hashes: int = 3,
+    false_positive_rate: float = 0.01,
 ) -> LanguageFilter:
     """Learn from the ``text`` of every row that has a ``lang``. Repeated rows count as often as they occur.
 
     A language holds the n-grams that are at least ``min_relative_frequency`` times as frequent in it as in any other.
-    Mere presence would not do: with enough text, quotations put every common n-gram into every language. Allow about
-    one of ``filter_bytes`` per language and n-gram of the richest language. A language without text is not learned.
+    Mere presence would not do: with enough text, quotations put every common n-gram into every language. A language
+    without text is not learned.
+
+    The filter is sized to give the language that holds most n-grams at most about ``false_positive_rate``, unless
+    ``filter_bytes`` fixes its size.
     """
+    if not 0 < false_positive_rate < 1:
+        raise ValueError("false_positive_rate must lie between 0 and 1.")
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), corpus.text_bytes())
     count_grams = partial(letters.count_grams, lengths=gram_lengths)
     pieces = labelled.mapInArrow(count_grams, "lang string, gram bigint, count bigint")
@@ -89,26 +128,39 @@ def fit_language_filter(
     totals = runtime.collect_bounded(counts.groupBy("lang").sum("count"), MAX_LANGUAGES, "languages")
     totals = dict(sorted(totals, key=lambda row: (-row[1], row.lang)))
 
-    width = max(math.ceil(len(totals) / 8), 1)
-    slots = 1 << max(filter_bytes // width, 8).bit_length() - 1
-    words = np.zeros(slots * width // 8, "<i8")
-    if totals:
-        number = F.array_position(F.lit(list(totals)), F.col("lang")).cast("int") - 1
-        frequency = F.col("count") / F.lit([float(total) for total in totals.values()])[number]
-        typical = frequency >= min_relative_frequency * F.max(frequency).over(Window.partitionBy("gram"))
-        held = counts.select("gram", number.alias("language"), typical.alias("typical")).where("typical")
-        filled = _set_bits(held, slots, width, n_hashes).toArrow()
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return LanguageFilter(list(totals), words.view(np.uint8).reshape(slots, width), n_hashes, gram_lengths)
-
-
-def _set_bits(held: DataFrame, slots: int, width: int, n_hashes: int) -> DataFrame:
-    """The filter's 64-bit words that are not 0. The halves of an n-gram's hash give its first slot and its stride."""
+    schema = "shard bigint, bits binary, rates array<double>"
+    if not totals:
+        return LanguageFilter([], runtime.local_table(docs.sparkSession, [], schema), (0, 0, 0), n_hashes, gram_lengths)
+
+    number = F.array_position(F.lit(list(totals)), F.col("lang")).cast("int") - 1
+    frequency = F.col("count") / F.lit([float(total) for total in totals.values()])[number]
+    typical = frequency >= min_relative_frequency * F.max(frequency).over(Window.partitionBy("gram"))
+    marked = counts.select("gram", number.alias("language"), typical.alias("typical"))
+    held = runtime.checkpoint(marked.where("typical").drop("typical"))
+
+    width = math.ceil(len(totals) / 8)
+    slots = 1 << max((filter_bytes or _SHARD_BYTES) // width, 8).bit_length() - 1
+    n_shards = 1 if filter_bytes else _shards_needed(held, slots, n_hashes, false_positive_rate)
+    shape = n_shards, slots, width
+    make = partial(letters.make_shard, slots=slots, width=width, n_languages=len(totals), n_hashes=n_hashes)
+    shards = _set_bits(held, shape, n_hashes).groupBy("shard").applyInArrow(lambda words: make(words), schema)
+    return LanguageFilter(list(totals), runtime.checkpoint(shards), shape, n_hashes, gram_lengths)
+
+
+def _shards_needed(held: DataFrame, slots: int, n_hashes: int, rate: float) -> int:
+    """By Bloom's formula. The number is odd, so that an n-gram's shard says nothing about its slots there."""
+    richest = held.groupBy("language").count().agg(F.max("count")).first()[0] or 0
+    return math.ceil(-n_hashes * richest / math.log1p(-(rate ** (1 / n_hashes))) / slots) | 1
+
+
+def _set_bits(held: DataFrame, shape: tuple[int, int, int], n_hashes: int) -> DataFrame:
+    """Each shard's 64-bit words that are not 0. The halves of an n-gram's hash give its first slot and its stride."""
+    n_shards, slots, width = shape
     first = F.col("gram").bitwiseAND(slots - 1)
     stride = F.shiftrightunsigned("gram", 32).bitwiseOR(1)
     places = [(first + i * stride) % slots * (8 * width) + F.col("language") for i in range(n_hashes)]
     return (
-        held.select(F.explode(F.array(*places)).alias("place"))
-        .groupBy(F.shiftright("place", 6).alias("word"))
+        held.select(F.pmod("gram", F.lit(n_shards)).alias("shard"), F.explode(F.array(*places)).alias("place"))
+        .groupBy("shard", F.shiftright("place", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits"))
     )

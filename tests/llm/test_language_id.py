@@ -5,8 +5,10 @@ from collections import Counter
 
 import pytest
 
+from lossframe import runtime
 from lossframe.llm.language_id import fit_language_filter
 from tests.llm.support import ODD_ROWS, bag, documents, with_clashing_columns
+from tests.support import settings
 
 
 def speak(language, seed, n_words):
@@ -43,6 +45,35 @@ def test_a_crowded_filter_does_not_win_by_false_positives(spark):
     assert row.lang_pred == "rare" and row.score < 0.9
 
 
+def rich_text(seed, n_letters):
+    """Made-up text of random ideographs, nearly all of whose n-grams differ."""
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5E00), k=n_letters)))
+
+
+def test_the_filter_grows_with_the_richest_language_and_need_not_be_broadcast(spark, monkeypatch):
+    rich = [(-i, rich_text(i, 50_000), "rich") for i in range(1, 9)]
+    model = fit_language_filter(documents(spark, rich + samples(99, [0], 100)))
+    assert max(model.false_positive_rates()) <= 0.01
+
+    known = [(-1, rich[0][1][:40], "rich"), *samples(99, [0], 15)]
+    docs = documents(spark, [*known, (500, rich_text("unseen", 5_000)), *ODD_ROWS])
+    predicted = model.predict(docs).collect()
+    by_id = {row.doc_id: row for row in predicted}
+    assert [by_id[i].lang_pred for i, _, _ in known] == [lang for _, _, lang in known]
+    assert by_id[-1].score > 0.9 and by_id[500].score < 0.01
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("The filter was broadcast."))
+    with settings(spark, {runtime.MAX_BROADCAST_BYTES.setting: 4 << 20}):
+        assert Counter(model.predict(docs).collect()) == Counter(predicted)
+        assert model.predict(documents(spark, [(1, None)])).collect() == [(1, "und", 0.0)]
+
+
+def test_a_full_filter_is_refused(spark):
+    docs = documents(spark, [(1, rich_text(0, 1_000), "rich")])
+    with pytest.raises(ValueError, match="full for rich"):
+        fit_language_filter(docs, filter_bytes=8).predict(docs)
+
+
 def test_odd_rows_get_a_defined_language(spark):
     rows = [*ODD_ROWS, (1, "12 + 34 = 46!", "digits"), (2, "a", "fr"), (3, None, "silent"), (4, "Ω", None)]
     docs = with_clashing_columns(documents(spark, rows))
