@@ -88,7 +88,12 @@ def _parser(areas: Sequence[ModuleType]) -> argparse.ArgumentParser:
         if "settings" in defaults:
             defaults |= _TREE_SETTINGS
         for option, (kind, purpose) in _OPTIONS.items():
-            if option in defaults:
-                shown = purpose if defaults[option] is None else f"{purpose} (default: {defaults[option]})"
-                command.add_argument("--" + option.replace("_", "-"), type=kind, default=defaults[option], help=shown)
+            if option not in defaults:
+                continue
+            flag, default = "--" + option.replace("_", "-"), defaults[option]
+            if default is inspect.Parameter.empty:
+                command.add_argument(flag, type=kind, required=True, help=purpose)
+            else:
+                shown = purpose if default is None else f"{purpose} (default: {default})"
+                command.add_argument(flag, type=kind, default=default, help=shown)
     return parser

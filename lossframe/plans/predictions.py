@@ -11,9 +11,12 @@ from lossframe.models import explanations, trees
 from lossframe.models.scoring import score_claims
 from lossframe.operators import evaluation, sampling, triage
 from lossframe.plans import inputs
-from lossframe.sources import artifacts
-from lossframe.sources.tables import read_losses, read_table
-from lossframe.sources.versions import publish
+from lossframe.sources import artifacts, csv_files
+from lossframe.sources.tables import parse_csv_claims, read_losses, read_table
+from lossframe.sources.versions import Versions, output_root, publish
+
+# What a prediction from CSV carries along, and the type it has if the files lack it.
+_PASSED_ON = {"portfolio_id": "bigint", "note": "string"}
 
 
 def score_open_claims(
@@ -24,6 +27,25 @@ def score_open_claims(
         return artifacts.write_table(_predicted(spark, data_dir, model_dir), f"{folder}/predictions")
 
 
+def score_from_csv(spark: SparkSession, csv_path: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict and save the size of the open claims in a headed CSV file, or a folder of them, beside their notes.
+
+    The claims are kept as the typed table ``parsed_claims``. A rerun parses them again only if a file has changed, and
+    scores them again only if they or the model have.
+    """
+    parsed = parse_csv_claims(spark, csv_path, output_dir and f"{output_dir}/parsed_claims")
+
+    def score(folder: str) -> None:
+        claims = csv_files.read_parsed(spark, parsed)
+        absent = {name: F.lit(None).cast(kind) for name, kind in _PASSED_ON.items() if name not in claims.columns}
+        scorer = artifacts.load_scorer(spark, model_dir)
+        inputs.open_predictions(claims.withColumns(absent), *scorer, _PASSED_ON).write.parquet(f"{folder}/predictions")
+
+    made_from = parsed.token, artifacts.scorer_fingerprint(spark, model_dir)
+    saved = Versions(spark, output_root(spark, output_dir, "open_predictions")).made_from(made_from, score)
+    return spark.read.parquet(f"{saved.path}/predictions")
+
+
 def score_with_both_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The linear and the tree model's predictions for every open claim, side by side."""
     folder = model_dir or data_dir

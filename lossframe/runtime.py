@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import atexit
 import math
+import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
@@ -53,6 +54,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which jobs that run beside it in ``spark`` do not see."""
+    own = spark.newSession()
+    inherited = spark.conf.getAll.items() - own.conf.getAll.items()
+    # An isolated session would start Python workers of its own, which outlive it.
+    for name, value in {**dict(inherited), "spark.sql.artifact.isolation.enabled": False, **settings}.items():
+        own.conf.set(name, value)
+    return own
+
+
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``128m`` in bytes."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -75,6 +92,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lossframe/{purpose}-{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, purpose: str, subject: object) -> str:
+    """A path in the shared folder that every application gets for the same purpose and ``repr(subject)``."""
+    return f"{shared_folder(spark)}/lossframe/{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, repr(subject)).hex}"
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage, where it outlives executors, and note its size on the way."""
     if df in _checkpoint_sizes:

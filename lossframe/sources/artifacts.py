@@ -58,6 +58,11 @@ def load_scorer(spark: SparkSession, folder: str) -> tuple[Encoder, TreeModel]:
     return encoder, trees
 
 
+def scorer_fingerprint(spark: SparkSession, folder: str) -> str:
+    """Changes with any file that :func:`load_scorer` reads."""
+    return files.fingerprint(spark, table_path(folder, "{model_features,model_vocabulary,model_trees}"))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write Parquet and return the stored rows, so that later steps do not compute them again."""
     df.write.parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,15 @@ from lossframe.functions import csv_text
 from lossframe.functions import sql_text as sql
 from lossframe.operators import wide
 from lossframe.operators.ranking import with_places
+from lossframe.sources import files
+from lossframe.sources.csv_records import CsvFiles, read_records
+from lossframe.sources.versions import Version, Versions
 
 # Fields that mean "no value", quoted or not.
 MISSING_TOKENS = (*csv_text.MISSING_TOKENS, "n/a")
 
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
+_TYPES_FILE = "_types.json"
 
 
 def read_claims(
@@ -25,26 +30,52 @@ def read_claims(
     path: str,
     schema: T.StructType | str | None = None,
     known_types: Mapping[str, str] | None = None,
+    store: str | None = None,
 ) -> DataFrame:
-    """Read headed CSV files of one layout, with tokens such as NA as null.
+    """Read headed CSV files, with tokens such as NA as null. Many tasks share each large file.
 
     Quoted fields may hold commas, doubled quotes and line breaks. Numbers may be padded or infinite; text is kept
-    as it is. ``schema`` picks and types columns by name. Without it, one extra scan infers the type of each column
-    that is not in ``known_types`` from all its values.
+    as it is. Columns are matched by name across files. ``schema`` picks and types columns by name. Without it, the
+    type of each column that is not in ``known_types`` is inferred from all its values.
 
-    A value that does not fit its type fails the read; to set bad lines aside instead, or to read files of differing
-    layouts, pass :func:`read_file_lines` to :mod:`lossframe.operators.deliveries`.
+    The files are parsed into Parquet under ``store``, or else in the shared folder, and the result is read from
+    there. A later call, also of another application, parses them again only if one was added, removed or rewritten.
+
+    A value that does not fit its type fails the read; to set bad lines aside instead, pass :func:`read_file_lines` to
+    :mod:`lossframe.operators.deliveries`.
     """
-    raw = _read_records(spark, str(path))
-    tokens = ", ".join(map(sql.text, MISSING_TOKENS))
-    fields = raw.selectExpr(*[f"IF({c} IN ({tokens}), NULL, {c}) AS {c}" for c in map(sql.identifier, raw.columns)])
-    if schema is None:
-        types = {name: (known_types or {}).get(name) for name in fields.columns}
-        types |= _infer_types(fields, [name for name, kind in types.items() if kind is None])
-    else:
+    return read_parsed(spark, parse_claims(spark, path, schema, known_types, store))
+
+
+def parse_claims(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    known_types: Mapping[str, str] | None = None,
+    store: str | None = None,
+) -> Version:
+    """The stored table behind :func:`read_claims`. It stays the same version for as long as the files do."""
+    path, given = str(path), dict(known_types or {})
+    if schema is not None:
         struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        types = {field.name: field.dataType.simpleString() for field in struct}
-    return fields.selectExpr(*[f"CAST({sql.identifier(name)} AS {kind})" for name, kind in types.items()])
+        given = {field.name: field.dataType.simpleString() for field in struct}
+
+    def build(folder: str) -> None:
+        source = CsvFiles(spark, path)
+        types = {name: given.get(name, "string") for name in (source.columns if schema is None else given)}
+        stored = source.write(folder, [_typed(name, kind) for name, kind in types.items()])
+        types |= _infer_types(stored, [name for name in types if name not in given])
+        files.write_text(spark, f"{folder}/{_TYPES_FILE}", json.dumps(types))
+
+    request = path, given, schema is None
+    root = store or runtime.lasting_folder(spark, "parsed-csv", request)
+    return Versions(spark, root).made_from((request, files.fingerprint(spark, path)), build)
+
+
+def read_parsed(spark: SparkSession, parsed: Version) -> DataFrame:
+    types = json.loads(files.read_text(spark, f"{parsed.path}/{_TYPES_FILE}"))
+    casts = [f"CAST({sql.identifier(name)} AS {kind})" for name, kind in types.items()]
+    return read_records(spark, parsed.path).selectExpr(*casts)
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -64,19 +95,9 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_id", F.col("place").alias("line_no"), "delivered_at", "raw_line")
 
 
-def _read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All fields as text. Only a file with a line break inside a field is read by one task; any other is split."""
-
-    def read(whole_files: bool) -> DataFrame:
-        options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
-        return spark.read.options(**options, multiLine=whole_files, columnPruning=not whole_files).csv(path)
-
-    file = F.col("_metadata.file_path")
-    broken_lines = spark.read.text(path).where(csv_text.has_open_quote(F.col("value")))
-    whole = [name for (name,) in broken_lines.select(file).distinct().collect()]
-    if not whole:
-        return read(False)
-    return read(True).where(file.isin(whole)).union(read(False).where(~file.isin(whole)))
+def _typed(name: str, kind: str) -> str:
+    field, tokens = sql.identifier(name), ", ".join(map(sql.text, MISSING_TOKENS))
+    return f"CAST(IF({field} IN ({tokens}), NULL, {field}) AS {kind}) AS {field}"
 
 
 def _infer_types(fields: DataFrame, columns: Sequence[str]) -> dict[str, str]:

@@ -14,6 +14,7 @@ from lossframe.models.trees import NODE_SCHEMA
 from lossframe.operators.encoding import FEATURE_SCHEMA
 from lossframe.schema import CLAIM_LAYOUT
 from lossframe.sources import csv_files, files
+from lossframe.sources.versions import Version
 
 # The tables with a fixed layout. The two tables of features, claims and open_claims, bring their own columns.
 SCHEMAS = {
@@ -53,12 +54,13 @@ def claims_path(spark: SparkSession, folder: str, name: str = "claims") -> str:
     return csv if not files.exists(spark, parquet) and files.exists(spark, csv) else parquet
 
 
+def parse_csv_claims(spark: SparkSession, path: str, store: str | None = None) -> Version:
+    """Claims from a CSV file or folder as a stored table, which is made anew only when the files have changed."""
+    return csv_files.parse_claims(spark, path, known_types=_CSV_TYPES, store=store)
+
+
 def read_csv_claims(spark: SparkSession, path: str) -> DataFrame:
-    """Claims from a CSV file or folder. They are parsed once into shared Parquet, as jobs scan columns separately."""
-    claims = csv_files.read_claims(spark, path, known_types=_CSV_TYPES)
-    copy = runtime.new_folder(spark, "parsed-claims")
-    claims.write.parquet(copy)
-    return spark.read.schema(claims.schema).parquet(copy)
+    return csv_files.read_parsed(spark, parse_csv_claims(spark, path))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,7 +80,7 @@ def read_losses(spark: SparkSession, folder: str) -> DataFrame:
     """The id and loss of the settled claims, without the cost of planning over their features."""
     path = claims_path(spark, folder)
     if path.endswith(".csv"):
-        return csv_files.read_claims(spark, path, LOSSES)
+        return read_csv_claims(spark, path).select("id", "loss")
     return spark.read.schema(LOSSES).parquet(path)
 
 

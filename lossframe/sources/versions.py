@@ -7,9 +7,10 @@ should write to a given root at a time.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from itertools import count, takewhile
 from typing import NamedTuple
@@ -72,6 +73,19 @@ class Versions:
         files.write_text(self.spark, f"{self.root}/{_MARKERS}/{number}/{name}", "")
         _log.info("Published %s/%s", self.root, name)
 
+    def made_from(self, source: object, build: Callable[[str], object]) -> Version:
+        """The latest version if it was made from this very ``source``, else a new one that ``build`` writes.
+
+        ``source`` is anything whose ``repr`` names the input and the settings.
+        """
+        label = hashlib.sha256(repr(source).encode()).hexdigest()[:12]
+        if (latest := self.latest()) and latest.label == label:
+            _log.info("Keeping %s, which is up to date", latest.path)
+            return latest
+        with self.publish(label) as folder:
+            build(folder)
+        return Version(self._last_number() + 1, label, folder.rpartition(".")[2], folder)
+
     def _last_number(self) -> int:
         return self._seen.number if self._seen else 0
 
