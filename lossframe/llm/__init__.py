@@ -14,5 +14,8 @@ id is an id like any other, texts are read whole however long they are, and an e
 ``mixing``           sources mixed to target weights
 ``warc``             web archives that store each payload once
 ``token_store``      token ids in compressed files with random access
+``bpe``              byte-pair encoding and decoding of independent fragments
+``periodic_runs``    stretches that repeat the same words, and texts without them
+``hard_negatives``   triples for contrastive training, mined from embeddings
 ``queries``          complete jobs over a folder of tables
 """

@@ -1,7 +1,8 @@
 """Complete corpus jobs, each a function of a session and a folder of tables.
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; ``labels`` has ``doc_id`` and ``quality``;
-``benchmark`` has ``item_id`` and ``text``; ``pages`` has ``page_id``, ``url`` and ``html``.
+``benchmark`` has ``item_id`` and ``text``; ``pages`` has ``page_id``, ``url`` and ``html``; ``embeddings`` has
+``vec_id``, ``embedding`` and ``label``.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ from pyspark.sql import functions as F
 
 from lossframe import runtime
 from lossframe.llm import (
+    bpe,
     corpus,
     cotraining,
     decontamination,
+    hard_negatives,
     katz,
     language_id,
     mixing,
+    periodic_runs,
     quality_rules,
     simhash,
     token_store,
@@ -34,6 +38,9 @@ MIX_SIZE = 1.5
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+
+ANCHOR_EVERY = 50
 
 REPORTED_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -121,5 +128,54 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document with word-level BPE, and give its token count and digests of both results.
+
+    ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``. The ids are digested as decimal numbers between single spaces.
+    """
+    code = bpe.BytePairCode(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE))
+    digests = code.decode(code.encode(_documents(spark, data_dir))).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+    return corpus.checkpoint_in_batches(digests)
+
+
+def repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its runs of repeated words, and its text with each run cut down to one period."""
+    return periodic_runs.find_runs(_documents(spark, data_dir))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per row: ``n_runs``, the longest run, and digests of all runs and of the collapsed text, to compare corpora by.
+
+    ``exponent_milli`` says in thousandths how many periods the longest run holds.
+    """
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return (
+        periodic_runs.find_runs(docs)
+        .withColumn("longest", periodic_runs.longest_run())
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length DIV longest.period AS exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every fiftieth embedding its closest rows of the same label, each with hard negatives of other labels."""
+    return standard_triples(read_table(spark, data_dir, "embeddings"))
+
+
+def standard_triples(embeddings: DataFrame) -> DataFrame:
+    return hard_negatives.mine(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")

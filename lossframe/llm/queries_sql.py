@@ -37,3 +37,23 @@ SELECT page_id, payload_bytes, payload_digest,
        if(record_type = 'revisit', first_id, NULL) AS refers_to
 FROM payloads
 """
+
+TRAINING_TRIPLES = """
+WITH vectors AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT a.vec_id AS anchor_id, r.vec_id, a.label = r.label AS alike,
+           list_dot_product(a.vector, r.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors r ON a.vec_id % 50 = 0 AND a.vec_id != r.vec_id
+), positives AS (
+    FROM scores WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+       row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""
