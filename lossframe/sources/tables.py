@@ -1,19 +1,19 @@
 """The input tables: one Parquet file or folder, ``<name>.parquet``, for each in a data folder.
 
 Settled and open claims may be headed CSV instead, as ``<name>.csv``. Times are read without a zone and mean UTC,
-whatever the session's zone is.
+whatever the session's zone is. A table that was stored in buckets is read so that Spark knows of them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossframe import runtime
 from lossframe.functions.sql_text import identifier
+from lossframe.models.calibration import STEP_SCHEMA
 from lossframe.models.trees import NODE_SCHEMA
 from lossframe.operators.encoding import FEATURE_SCHEMA
 from lossframe.schema import CLAIM_LAYOUT
-from lossframe.sources import csv_files, files
+from lossframe.sources import buckets, csv_files, files
 from lossframe.sources.versions import Version
 
 # The tables with a fixed layout. The two tables of features, claims and open_claims, bring their own columns.
@@ -31,6 +31,7 @@ SCHEMAS = {
     "model_vocabulary": "column_name string, category string, code int",
     "model_weights": "term string, weight double",
     "model_trees": NODE_SCHEMA,
+    "model_calibration": STEP_SCHEMA,
 }
 
 LOSSES = "id bigint, loss double"
@@ -64,6 +65,8 @@ def read_csv_claims(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if buckets.is_bucketed(spark, table_path(folder, name)):
+        return buckets.read_bucketed(spark, table_path(folder, name))
     if name in SCHEMAS:
         return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
     path = claims_path(spark, folder, name)
@@ -79,8 +82,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_losses(spark: SparkSession, folder: str) -> DataFrame:
     """The id and loss of the settled claims, without the cost of planning over their features."""
     path = claims_path(spark, folder)
-    if path.endswith(".csv"):
-        return read_csv_claims(spark, path).select("id", "loss")
+    if path.endswith(".csv") or buckets.is_bucketed(spark, path):
+        return read_table(spark, folder, "claims").select("id", "loss")
     return spark.read.schema(LOSSES).parquet(path)
 
 
