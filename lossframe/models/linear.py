@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from lossframe import runtime
 from lossframe.functions import sql_text as sql
 from lossframe.models.training_data import as_vectors
-from lossframe.operators.encoding import MAX_FEATURES, Encoder
+from lossframe.operators.encoding import MAX_FEATURES, Layout
 from lossframe.operators.one_hot import Indicators
 
 INTERCEPT = "intercept"
@@ -38,7 +38,7 @@ class LinearModel:
     def to_table(self, spark: SparkSession) -> DataFrame:
         return runtime.local_table(spark, self.weights.items(), "term string, weight double")
 
-    def log_prediction(self, encoder: Encoder) -> Column:
+    def log_prediction(self, encoder: Layout) -> Column:
         total = sql.double(self.weights.get(INTERCEPT, 0.0))
         for inputs, names in (("cats", encoder.categorical), ("conts", encoder.numeric)):
             weights = sql.array((sql.double(self.weights.get(name, 0.0)) for name in names), "DOUBLE")
@@ -47,7 +47,7 @@ class LinearModel:
         return F.expr(total)
 
 
-def fit_linear(train: DataFrame, encoder: Encoder) -> LinearModel:
+def fit_linear(train: DataFrame, encoder: Layout) -> LinearModel:
     """Fit log_loss of encoded claims, with an intercept. They are read twice, so should be stored."""
     coefficients = _least_squares(as_vectors(train, encoder), len(encoder.features))
     return LinearModel(dict(zip((INTERCEPT, *encoder.features), coefficients, strict=True)))

@@ -8,15 +8,15 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 
 from lossframe.functions.amounts import to_dollars
-from lossframe.operators.encoding import Encoder
+from lossframe.operators.encoding import Encoder, Layout
 
 
 class SeverityModel(Protocol):
-    def log_prediction(self, encoder: Encoder) -> Column:
+    def log_prediction(self, encoder: Layout) -> Column:
         """The predicted ln(1 + loss) of claims that ``encoder`` has encoded."""
 
 
-def predict(encoded: DataFrame, encoder: Encoder, model: SeverityModel) -> DataFrame:
+def predict(encoded: DataFrame, encoder: Layout, model: SeverityModel) -> DataFrame:
     """Replace cats and conts with pred_log and pred, the prediction in dollars."""
     logs = encoded.withColumn("pred_log", model.log_prediction(encoder)).drop("cats", "conts")
     return logs.withColumn("pred", to_dollars("pred_log"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossframe.functions.amounts import finite
-from lossframe.operators.encoding import Encoder
+from lossframe.operators.encoding import Layout
 
 # Up to the first number of rows one task is fastest; above the second a task gets too large to cache.
 _MIN_TASK_ROWS = 1_250
@@ -26,7 +26,7 @@ def inputs() -> Column:
     return F.concat(F.col("cats").cast("array<double>"), "conts")
 
 
-def as_vectors(encoded: DataFrame, encoder: Encoder) -> DataFrame:
+def as_vectors(encoded: DataFrame, encoder: Layout) -> DataFrame:
     """features and label."""
     width = {"ml_attr": {"num_attrs": len(encoder.features)}}
     return encoded.select(array_to_vector(inputs()).alias("features", metadata=width), F.col("log_loss").alias("label"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lossframe import runtime
 from lossframe.functions.amounts import is_usable
 from lossframe.kernels.trees import Tree, squared_errors_by_tree, sum_leaves
-from lossframe.operators.encoding import Encoder
+from lossframe.operators.encoding import Layout
 
 NODE_SCHEMA = "tree_no bigint, node_no bigint, feature string, node_value double, gain double"
 MAX_NODES = 1_000_000
@@ -37,7 +37,7 @@ class TreeModel:
             trees.setdefault(tree_no, {})[node_no] = (feature, value)
         return cls([trees[tree_no] for tree_no in sorted(trees)])
 
-    def log_prediction(self, encoder: Encoder) -> Column:
+    def log_prediction(self, encoder: Layout) -> Column:
         """Walks the trees on Arrow batches.
 
         As one SQL expression, thousands of splits run no faster and take seconds to plan and compile in
@@ -52,7 +52,7 @@ class TreeModel:
         return walk_trees("cats", "conts")
 
 
-def learning_curve(encoded: DataFrame, encoder: Encoder, model: TreeModel) -> DataFrame:
+def learning_curve(encoded: DataFrame, encoder: Layout, model: TreeModel) -> DataFrame:
     """The root mean squared error in log_loss over the n claims, after the starting tree and n_trees more."""
     add_up = partial(squared_errors_by_tree, model.trees, encoder.features)
     return (

@@ -134,7 +134,11 @@ class Encoder:
         return df, codes
 
 
-def unpack(packed: DataFrame, layout: Encoder | FeatureSpec) -> DataFrame:
+# Either says which features ``cats`` and ``conts`` hold.
+Layout = Encoder | FeatureSpec
+
+
+def unpack(packed: DataFrame, layout: Layout) -> DataFrame:
     """Replace cats and conts with one column per feature."""
     lists = {"cats": layout.categorical, "conts": layout.numeric}
     flat = [f"{held}[{i}] AS {sql.identifier(name)}" for held in lists for i, name in enumerate(lists[held])]

@@ -5,7 +5,7 @@ from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressor
 from pytest import approx
 
-from lossframe.models import linear, trees
+from lossframe.models import boosting, linear, trees
 from lossframe.models.boosting import BoostingSettings, export_nodes, fit_boosted
 from lossframe.models.intervals import fit_intervals
 from lossframe.models.linear import LinearModel, fit_linear
@@ -192,6 +192,43 @@ def test_too_few_claims_for_a_leaf_give_their_mean(spark, encoder):
     assert rows_of(fit_boosted(claims, encoder, BoostingSettings(n_estimators=1))) == [(0, 1, None, 3.0, None)]
 
 
+@pytest.mark.parametrize("unusual", [{"max_bins": 2}, {"max_bins": 4, "max_depth": 30}, {"max_depth": 30}])
+def test_any_valid_settings_start_from_the_mean_and_shrink_every_tree(spark, encoder, unusual):
+    x = np.arange(200.0) % 2
+    claims = encoded(spark, x.astype(int), x, x, 5 + 4 * x)
+    nodes = fit_boosted(claims, encoder, BoostingSettings(n_estimators=2, subsample=1.0, **unusual))
+    assert log_errors(claims, encoder, TreeModel.from_table(nodes)) == approx(0.9**2 * (4 * x - 2), rel=0.002)
+
+
+@pytest.mark.parametrize("n_claims", [8, 400])
+def test_trees_are_grown_one_by_one_whenever_the_decoys_fail(spark, encoder, monkeypatch, n_claims):
+    monkeypatch.setattr(boosting, "_decoys_per_level", lambda settings: 0)
+    x = np.arange(float(n_claims)) % 2
+    claims = encoded(spark, x.astype(int), x, x, 5 + 4 * x)
+    nodes = fit_boosted(claims, encoder, BoostingSettings(n_estimators=3, max_depth=1, subsample=1.0))
+    assert rows_of(nodes.where("tree_no = 0")) == [(0, 1, None, 7, None)]
+    assert log_errors(claims, encoder, TreeModel.from_table(nodes)) == approx(0.9**3 * (4 * x - 2))
+
+
+def test_the_shortcut_gives_the_trees_that_are_grown_one_by_one(spark, encoder, monkeypatch):
+    random = np.random.default_rng(8)
+    codes, x, y = random.integers(0, 3, 600), *random.integers(0, 9, (2, 600)) / 8
+    claims = encoded(spark, codes, x, y, 7 + (codes == 1) + x * y + random.normal(0, 0.2, 600))
+    unsampled = BoostingSettings(n_estimators=11, max_depth=2, learning_rate=0.3, subsample=1.0, colsample=1.0)
+
+    def nodes():
+        return rows_of(fit_boosted(claims, encoder, unsampled).fillna({"feature": "leaf", "gain": 0.0}))
+
+    at_once = nodes()
+    monkeypatch.setattr(boosting, "_MAX_MARKERS", 0)
+    assert nodes() == [(*place, approx(value, abs=1e-3), approx(gain, rel=0.01)) for *place, value, gain in at_once]
+
+
+def test_unusable_settings_are_all_named():
+    with pytest.raises(ValueError, match="max_depth must .*; max_bins must .*; subsample must"):
+        BoostingSettings(max_depth=31, max_bins=1, subsample=0)
+
+
 def test_importance_is_the_mean_gain_not_the_sum(spark, encoder):
     gains = [("x", 1.0), ("x", 1.0), ("x", 1.0), ("x", 1.0), ("c", 3.0), ("c", -1.0), ("y", None), ("retired", 50.0)]
     importance = trees.feature_importance(table(spark, "feature string, gain double", gains), encoder.feature_table())
