@@ -3,6 +3,7 @@
 ``functions``  column expressions
 ``operators``  DataFrame-in, DataFrame-out building blocks
 ``models``     fitting, saving and applying severity models
+``ml``         the same models as stages of a ``pyspark.ml`` pipeline
 ``kernels``    the few NumPy and Arrow helpers that run inside tasks
 ``sources``    readers and writers
 ``streaming``  Structured Streaming jobs

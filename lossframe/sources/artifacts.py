@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lossframe import runtime
+from lossframe.models.calibration import Calibration
 from lossframe.models.linear import LinearModel
 from lossframe.models.trees import TreeModel
 from lossframe.operators.encoding import Encoder
@@ -52,6 +53,14 @@ def load_trees(spark: SparkSession, folder: str) -> TreeModel:
     return TreeModel.from_table(read_table(spark, folder, "model_trees"))
 
 
+def save_calibration(folder: str, calibration: Calibration) -> None:
+    calibration.steps.write.parquet(table_path(folder, "model_calibration"))
+
+
+def load_calibration(spark: SparkSession, folder: str) -> Calibration:
+    return Calibration(read_table(spark, folder, "model_calibration"))
+
+
 def load_scorer(spark: SparkSession, folder: str) -> tuple[Encoder, TreeModel]:
     """All that is needed to score raw claims with the tree model."""
     encoder, trees = runtime.concurrently(spark, lambda: load_encoder(spark, folder), lambda: load_trees(spark, folder))
