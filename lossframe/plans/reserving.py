@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe import runtime
+from lossframe.functions.amounts import is_finite
 from lossframe.functions.keyed import DEFAULT_SEED
 from lossframe.functions.statistics import percentile_name
-from lossframe.operators import backtest, evaluation, risk, simulation, stress
+from lossframe.operators import backtest, convolution, evaluation, risk, simulation, stress
 from lossframe.operators.joins import null_safe_join, with_columns_of
 from lossframe.operators.sampling import PORTFOLIO_SIZE, sample_claims
 from lossframe.operators.simulation import TRIALS, ErrorModel
@@ -20,6 +21,8 @@ from lossframe.sources import artifacts
 from lossframe.sources.tables import read_losses, read_table
 from lossframe.sources.versions import publish
 
+RETURN_PERIODS = (10, 20, 50, 100, 200, 500, 1_000, 10_000)
+
 
 def portfolio_risk(
     spark: SparkSession,
@@ -88,6 +91,28 @@ def open_portfolio_reserves(
     )
 
 
+def convolved_portfolio_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every portfolio's Value at Risk, tail Value at Risk and buffer for its open claims, computed without trials."""
+    by = ["portfolio_id"]
+    claims, errors = _open_book(spark, data_dir, model_dir, TRIALS, DEFAULT_SEED)
+    claims = claims.where(is_finite("pred") & is_finite("pred_log"))
+    at_risk = convolution.distribution_at_risk(convolution.loss_distribution(claims, errors, by), by)
+    estimates = claims.groupBy(*by).agg(F.count("*").alias("n_claims"), F.sum("pred").alias("point_estimate"))
+    return risk.capital_buffers(at_risk, estimates, by)
+
+
+def book_return_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The total that the candidate's held-out book exceeds once in 10 to 10,000 outcomes; saves its distribution.
+
+    The rarest of these are beyond what a simulation of 10,000 trials can tell.
+    """
+    book = inputs.candidate_book(spark, data_dir)
+    with publish(spark, output_dir, "book_distribution") as folder:
+        cells = artifacts.write_table(convolution.loss_distribution(book, ErrorModel.fit(book)), f"{folder}/cells")
+    at_risk = convolution.distribution_at_risk(cells, levels=[100 - 100 / period for period in RETURN_PERIODS])
+    return at_risk.select(F.round(100 / (100 - F.col("confidence"))).cast("int").alias("return_period"), "*")
+
+
 def portfolio_mix_stress(
     spark: SparkSession,
     data_dir: str,
