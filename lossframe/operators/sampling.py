@@ -7,18 +7,24 @@ last winning ticket is found by counting tickets by their leading bits, so the t
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossframe import runtime
+from lossframe.functions.amounts import finite
 from lossframe.functions.keyed import DEFAULT_SEED, keyed_hash
+from lossframe.operators.ranking import with_places
 
 TEST_SIZE = 0.2
 PORTFOLIO_SIZE = 1_000
+FOLDS = 5
 
+_MAX_FOLDS = 100
 _BITS_PER_PASS = 10
 
 
@@ -49,25 +55,77 @@ def sample_claims(df: DataFrame, n: int = PORTFOLIO_SIZE, key: str = "id", seed:
     return df.where(_holds_low_ticket(df, key, ticket, lambda rows: min(n, rows)))
 
 
+def assign_folds(df: DataFrame, folds: int = FOLDS, key: str = "id", seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add ``fold``, from 1, at random and in sizes that differ by one at most; null if a fold would stay empty."""
+    if not 2 <= folds <= _MAX_FOLDS:
+        raise ValueError(f"folds must lie between 2 and {_MAX_FOLDS}, not at {folds}.")
+
+    def last_places(rows: int) -> list[int]:
+        return [rows * fold // folds for fold in range(1, folds + 1)] if rows >= folds else []
+
+    up_to = _up_to_places(df, key, keyed_hash("fold", seed, key), last_places)
+    numbers = [F.when(condition, number) for number, condition in enumerate(up_to, 1)]
+    return df.withColumn("fold", F.coalesce(*numbers, F.lit(None).cast("int")))
+
+
+def priority_sample(
+    df: DataFrame, size: str, n: int = PORTFOLIO_SIZE, key: str = "id", seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """``n`` of the rows whose ``size`` is finite and positive, large ones favoured, with ``threshold`` and ``weight``.
+
+    A row's priority is its size over a uniform draw, and the highest win, of equals the lower key (Duffield, Lund and
+    Thorup, "Priority sampling for estimation of arbitrary subset sums", 2007). The threshold is the highest priority
+    that lost, or 0 if none did. Over seeds, the weighted sum of any value averages its total over all those rows.
+    """
+    if n < 2:
+        raise ValueError(f"A priority sample needs at least 2 rows for its errors to be finite, not {n}.")
+    uniform = (F.shiftrightunsigned(keyed_hash("priority", seed, key), 12) + 0.5) / 2.0**52
+    rows = runtime.checkpoint(df.where(finite(size) > 0).withColumn("_priority", F.col(size) / uniform))
+
+    # A few thousand counts at most, by quarter octaves of the doubles, tell which rows are worth ranking.
+    band = F.floor(4 * F.log2("_priority"))
+    counts = sorted(rows.groupBy(band).count().collect(), reverse=True)
+    from_top = accumulate(count for _, count in counts)
+    lowest = next((low for (low, _), seen in zip(counts, from_top) if seen > n), -math.inf)
+    ranked = runtime.checkpoint(with_places(rows.where(band >= lowest), [], [F.desc("_priority"), key]))
+
+    threshold = ranked.where(F.col("place") > n).agg(F.max("_priority")).first()[0] or 0.0
+    drawn = ranked.where(F.col("place") <= n).drop("_priority", "place", "group_size")
+    return drawn.withColumns({"threshold": F.lit(threshold), "weight": F.greatest(F.lit(1.0), threshold / F.col(size))})
+
+
+def estimate_totals(sample: DataFrame, values: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """From a priority sample: n_drawn, and each of ``values`` summed over all rows, with its standard ``_error``."""
+    weight, estimates = F.col("weight"), []
+    for name, value in values.items():
+        variance = F.sum(weight * (weight - 1) * value * value)
+        estimates += [F.sum(weight * value).alias(name), F.sqrt(variance).alias(f"{name}_error")]
+    return sample.groupBy(*by).agg(F.count("*").alias("n_drawn"), *estimates)
+
+
 def _holds_low_ticket(df: DataFrame, key: str, ticket: Column, winners_among: Callable[[int], int]) -> Column:
     """A condition that holds for exactly ``winners_among(row count)`` rows."""
-    undecided = df.select(ticket.alias("ticket"), F.col(key).alias("key"))
-    group_rows = runtime.MAX_GROUP_ROWS.of(df.sparkSession)
-    wanted = None
+    conditions = _up_to_places(df, key, ticket, lambda rows: [winners_among(rows)] if winners_among(rows) else [])
+    return conditions[0] if conditions else F.lit(False)
+
+
+def _up_to_places(df: DataFrame, key: str, ticket: Column, places_among: Callable[[int], list[int]]) -> list[Column]:
+    """For each of ``places_among(row count)``, a condition that holds for that many rows with the lowest tickets."""
+    undecided, places = df.select(ticket.alias("ticket"), F.col(key).alias("key")), None
     for shift in range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS):
         leading_bits = F.shiftright("ticket", shift)
-        # At most 2 ** _BITS_PER_PASS counts, whatever the size of the table.
+        # At most 2 ** _BITS_PER_PASS counts for each place, whatever the size of the table.
         counts = sorted(undecided.groupBy(leading_bits).count().collect())
-        if wanted is None:
-            wanted = winners_among(sum(size for _, size in counts))
-        if wanted == 0:
-            return F.lit(False)
-        for bits, size in counts:
-            if wanted <= size:
-                break
-            wanted -= size
-        undecided = undecided.where(leading_bits == bits)
-        if size <= group_rows:
+        sizes = [size for _, size in counts]
+        if not (places := places or places_among(sum(sizes))):
+            return []
+        ends = list(accumulate(sizes))
+        cells = [bisect_left(ends, place) for place in places]
+        dropped = list(accumulate(0 if cell in cells else size for cell, size in enumerate(sizes)))
+        places = [place - dropped[cell] for place, cell in zip(places, cells)]
+        undecided = undecided.where(leading_bits.isin([counts[cell][0] for cell in cells]))
+        if ends[-1] - dropped[-1] <= max(runtime.MAX_GROUP_ROWS.of(df.sparkSession), len(places)):
             break
-    last = undecided.orderBy("ticket", "key").offset(wanted - 1).first()
-    return (ticket < last.ticket) | ((ticket == last.ticket) & (F.col(key) <= last.key))
+    ordered = undecided.agg(F.sort_array(F.collect_list(F.struct("ticket", "key"))).alias("rows"))
+    lasts = ordered.select(*[F.col("rows")[place - 1] for place in places]).first()
+    return [(ticket < last.ticket) | ((ticket == last.ticket) & (F.col(key) <= last.key)) for last in lasts]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lossframe import runtime
 from lossframe.functions.amounts import is_usable, to_dollars
+from lossframe.functions.keyed import DEFAULT_SEED
 from lossframe.models import explanations, trees
 from lossframe.models.scoring import score_claims
 from lossframe.operators import evaluation, sampling, triage
@@ -15,6 +16,8 @@ from lossframe.sources import artifacts, csv_files
 from lossframe.sources.tables import parse_csv_claims, read_losses, read_table
 from lossframe.sources.versions import Versions, output_root, publish
 
+REVIEW_SIZE = 1_000
+
 # What a prediction from CSV carries along, and the type it has if the files lack it.
 _PASSED_ON = {"portfolio_id": "bigint", "note": "string"}
 
@@ -92,6 +95,36 @@ def spot_check_predictions(spark: SparkSession, data_dir: str, model_dir: str |
     return evaluation.grade_predictions(errors)
 
 
+def review_sample(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    sample_size: int = REVIEW_SIZE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Pick open claims for review by hand, large ones more often, with weights that carry findings to the book."""
+    predicted = _predicted(spark, data_dir, model_dir).drop("pred_log")
+    return sampling.priority_sample(predicted, "pred", sample_size, seed=seed)
+
+
+def review_estimates(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    sample_size: int = REVIEW_SIZE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """What the review sample alone says of each severity class: its claims, payout and suspect payout, with errors.
+
+    Run before a review, it shows how precise findings from a sample of this size will be.
+    """
+    predicted = _predicted(spark, data_dir, model_dir, "fraud_probability")
+    sample = triage.route_claims(sampling.priority_sample(predicted, "pred", sample_size, seed=seed))
+    suspect = F.when(triage.is_likely_fraud(), F.col("pred")).otherwise(0.0)
+    findings = {"n_claims": F.lit(1), "payout": F.col("pred"), "suspect_payout": suspect}
+    return sampling.estimate_totals(sample, findings, ["severity"])
+
+
 def deployed_feature_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the tree model's features by mean gain per split, and save the ranking as CSV."""
     importance = trees.feature_importance(
