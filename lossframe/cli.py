@@ -11,21 +11,38 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from lossframe.models.boosting import BoostingSettings
+from lossframe.models.boosting import SETTING_PURPOSES, BoostingSettings
 from lossframe.plans import (
     accuracy,
+    books,
     exploration,
     ingestion,
+    pipelines,
     predictions,
     preparation,
     reserving,
     scenarios,
     streams,
     training,
+    validation,
 )
 from lossframe.session import build_session
 
-_AREAS = (ingestion, exploration, preparation, training, accuracy, predictions, scenarios, reserving, streams)
+_AREAS = (
+    ingestion,
+    exploration,
+    preparation,
+    training,
+    accuracy,
+    books,
+    validation,
+    predictions,
+    pipelines,
+    scenarios,
+    reserving,
+    streams,
+)
+_TREE_SETTINGS = asdict(BoostingSettings())
 
 # A job is offered the options that it has a parameter for, and the tree settings if it takes ``settings``.
 _OPTIONS = {
@@ -33,18 +50,14 @@ _OPTIONS = {
     "model_dir": (str, "the saved models to use instead of those in the data folder"),
     "every": (str, "keep running, and look for new files at this interval, such as '1 minute'"),
     "test_size": (float, "the share of claims to hold out"),
+    "folds": (int, "into how many parts to divide the claims"),
+    "buckets": (int, "into how many files to divide each table, instead of going by their size"),
     "portfolio_size": (int, "how many claims to draw for the portfolio"),
+    "sample_size": (int, "how many claims to draw for review"),
     "trials": (int, "how many possible outcomes to simulate"),
-    "seed": (int, "the seed of the job's random draws"),
-    "n_estimators": (int, "the number of trees"),
-    "max_depth": (int, "the depth of each tree"),
-    "learning_rate": (float, "the weight of each tree"),
-    "subsample": (float, "the share of claims drawn for each tree"),
-    "colsample": (float, "the share of features drawn for each split"),
-    "min_leaf_rows": (int, "the fewest claims in a leaf"),
-    "max_bins": (int, "the most ranges that a feature is cut into"),
+    "resamples": (int, "how often to resample the claims"),
+    **{name: (type(default), SETTING_PURPOSES[name]) for name, default in _TREE_SETTINGS.items()},
 }
-_TREE_SETTINGS = asdict(BoostingSettings())
 
 
 def jobs(areas: Sequence[ModuleType] = _AREAS) -> dict[str, Callable[..., DataFrame]]:

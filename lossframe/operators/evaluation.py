@@ -147,12 +147,28 @@ def actual_vs_predicted(scored: DataFrame, by: Sequence[str] = (), bins: int = 5
     return grid_counts(pairs.select(*by, F.expr(scales)), ["actual", "predicted"], bins, [*by, "measure"])
 
 
+def with_deciles(scored: DataFrame, by: Sequence[str] = (), key: str = "id") -> DataFrame:
+    """Add decile, from 1 for the tenth of the claims with the lowest estimates."""
+    decile = F.expr("int(1 + 10 * (place - 1) DIV group_size)")
+    return with_places(scored, by, ["estimate", key]).withColumn("decile", decile).drop("place", "group_size")
+
+
+def totals_by_predicted_size(calibrated: DataFrame, by: Sequence[str] = (), key: str = "id") -> DataFrame:
+    """Per decile, the sums of loss, estimate and expected_loss, and the last two as percentages of the first."""
+    totals = {"actual_total": "loss", "estimated_total": "estimate", "expected_total": "expected_loss"}
+    return (
+        with_deciles(calibrated, by, key)
+        .groupBy(*by, "decile")
+        .agg(F.count("*").alias("n"), *[F.sum(amount).alias(name) for name, amount in totals.items()])
+        .withColumns({f"{kind}_pct": percent(f"{kind}_total", "actual_total") for kind in ("estimated", "expected")})
+    )
+
+
 def residuals_by_predicted_size(scored: DataFrame, by: Sequence[str] = (), key: str = "id") -> DataFrame:
     """Bias (mu) and spread (sigma) of the log residual within each tenth of the claims, ordered by estimate."""
-    decile = F.expr("int(1 + 10 * (place - 1) DIV group_size)").alias("decile")
     return (
-        with_places(scored, by, ["estimate", key])
-        .groupBy(*by, decile)
+        with_deciles(scored, by, key)
+        .groupBy(*by, "decile")
         .agg(
             F.count("*").alias("n"),
             F.min("estimate").alias("min_estimate"),

@@ -99,6 +99,16 @@ def promotion_report(settings: Mapping[str, float], test: DataFrame) -> DataFram
     return report.withColumn("promoted", F.expr("coalesce(challenger.mae < deployed.mae, false)"))
 
 
+def cross_validation_report(seed: int, metrics: DataFrame, summary: DataFrame) -> DataFrame:
+    """From the metrics of each fold and split, and their mean and spread for each split and metric."""
+    folds = metrics.agg(F.count_distinct("fold").alias("n_folds"), F.sort_array(F.collect_list(F.struct("*"))))
+    spreads = summary.select(
+        F.concat_ws("_", "split", "metric").alias("name"), F.struct("mean", "std", "min", "max").alias("figures")
+    )
+    over_folds = spreads.agg(_ordered_map("name", F.col("name"), "figures")).scalar()
+    return folds.select(F.lit(seed), "*", over_folds).toDF("seed", "n_folds", "folds", "over_folds")
+
+
 def risk_report(
     errors: ErrorModel, summary: DataFrame, measures: DataFrame, scenarios: DataFrame, reserves: DataFrame
 ) -> DataFrame:

@@ -6,10 +6,13 @@ from lossframe import runtime
 from lossframe.plans import (
     accuracy,
     accuracy_sql,
+    books,
+    books_sql,
     exploration,
     exploration_sql,
     ingestion,
     ingestion_sql,
+    pipelines,
     predictions,
     predictions_sql,
     preparation,
@@ -20,6 +23,8 @@ from lossframe.plans import (
     scenarios_sql,
     streams,
     streams_sql,
+    validation,
+    validation_sql,
 )
 from tests.support import assert_matches_sql, settings
 
@@ -87,6 +92,12 @@ STATED = {
     scenarios.claim_intervals: scenarios_sql.CLAIM_INTERVALS,
     scenarios.interval_coverage: scenarios_sql.INTERVAL_COVERAGE,
     reserving.book_claim_intervals: reserving_sql.BOOK_CLAIM_INTERVALS,
+    books.bucket_claim_book: books_sql.BOOK_CONTENTS,
+    books.bucketed_prediction_errors: accuracy_sql.PREDICTION_ERRORS,
+    books.bucketed_model_residuals: accuracy_sql.PAIRED_RESIDUALS,
+    validation.calibrate_open_claims: validation_sql.CALIBRATED_OPEN_CLAIMS,
+    validation.calibration_by_decile: validation_sql.CALIBRATION_BY_DECILE,
+    pipelines.export_scoring_pipeline: predictions_sql.OPEN_PREDICTIONS,
     streams.stream_score_requests: streams_sql.REQUEST_SCORES,
     streams.stream_invalid_requests: streams_sql.INVALID_REQUESTS,
     streams.stream_reserve_ledger: streams_sql.RESERVE_LEDGER,
