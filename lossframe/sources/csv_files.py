@@ -22,6 +22,7 @@ from lossframe.sources.versions import Version, Versions
 MISSING_TOKENS = (*csv_text.MISSING_TOKENS, "n/a")
 
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
+_FIRST_ROWS = 100
 _TYPES_FILE = "_types.json"
 
 
@@ -64,7 +65,9 @@ def parse_claims(
         source = CsvFiles(spark, path)
         types = {name: given.get(name, "string") for name in (source.columns if schema is None else given)}
         stored = source.write(folder, [_typed(name, kind) for name, kind in types.items()])
-        types |= _infer_types(stored, [name for name in types if name not in given])
+        # One value that is no number settles a column as text, so only the others have to be read to their ends.
+        at_first = _infer_types(stored.limit(_FIRST_ROWS), [name for name in types if name not in given])
+        types |= _infer_types(stored, [name for name, kind in at_first.items() if kind != "string"])
         files.write_text(spark, f"{folder}/{_TYPES_FILE}", json.dumps(types))
 
     request = path, given, schema is None

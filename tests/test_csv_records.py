@@ -98,6 +98,11 @@ def test_files_may_differ_in_columns_and_compression(spark, tmp_path):
     assert rows_of(claims) == [(1, 1.5, None)] * 40 + [(2, 2.5, "x\ny")] * 40 + [(3, 3.5, None)]
 
 
+def test_the_last_value_of_a_long_column_still_decides_its_type(spark, tmp_path):
+    (tmp_path / "claims.csv").write_text("a,b,c,d\n" + "1,1,1,\n" * 5_000 + "1,1.5,x,y\n")
+    assert [kind for _, kind in csv_files.read_claims(spark, tmp_path).dtypes] == ["bigint", "double", *["string"] * 2]
+
+
 def test_a_header_alone_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "claims.csv").write_text("id,loss\r\n")
     claims = read_table(spark, str(tmp_path), "claims")
