@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ _MAX_POINTS = 1 << 19
 
 # The chance at either end that is moved in to the outermost point that is kept.
 _TAIL = 1e-9
+_Z_OF_TAIL = -NormalDist().inv_cdf(_TAIL)
 
 _Z = np.linspace(-6.5, 8.5, 8_192)
 _Z_MASSES = np.exp(-_Z * _Z / 2) / np.exp(-_Z * _Z / 2).sum()
@@ -45,9 +47,9 @@ class Grid:
 
 def lognormal(center: float, sigma: float) -> Grid:
     """max(exp(center + sigma * z) - 1, 0) for a standard Normal z."""
-    values = np.expm1(center + sigma * _Z).clip(0)
-    step = _step(*_mean_and_deviation(values, _Z_MASSES), np.ptp(values))
-    return _trimmed(values[0], step, _shared_out(values, _Z_MASSES, step))
+    values, kept = (np.expm1(center + sigma * z).clip(0) for z in (_Z, _Z.clip(max=_Z_OF_TAIL)))
+    step = _step(*_mean_and_deviation(kept, _Z_MASSES), np.ptp(kept))
+    return _trimmed(kept[0] + _Z_MASSES @ (values - kept), step, _shared_out(kept, _Z_MASSES, step))
 
 
 def repeated(grid: Grid, n: int) -> Grid:
