@@ -56,14 +56,14 @@ class Calibration:
 def fit_calibration(scored: DataFrame, column: str = "pred", target: str = "loss") -> Calibration:
     """Fit to every row with a finite prediction and a usable loss. Their calibrated amounts add up to their losses."""
     spark = scored.sparkSession
-    usable = scored.where(is_finite(column) & is_usable(target))
-    groups = runtime.checkpoint(
-        usable.groupBy(F.col(column).cast("double").alias("low")).agg(
-            F.count("*").alias("n"), F.sum(F.col(target).cast("double")).alias("total")
-        )
-    )
+    by_prediction = scored.where(is_usable(target)).groupBy(F.col(column).cast("double").alias("low"))
+    total = F.sum(F.col(target).cast("double")).alias("total")
+    groups = runtime.checkpoint(by_prediction.agg(F.count("*").alias("n"), total))
     tasks = runtime.task_count(spark, runtime.measured_size(groups).rows / runtime.MAX_GROUP_ROWS.of(spark))
-    ordered = groups.repartitionByRange(tasks, "low").sortWithinPartitions("low").withColumn("high", F.col("low"))
+
+    # Ahead of the checkpoint, this filter would have the model run once more for every mention of its prediction.
+    groups = groups.where(is_finite("low")).withColumn("high", F.col("low"))
+    ordered = groups.repartitionByRange(tasks, "low").sortWithinPartitions("low")
     pool = partial(pooling.pool_slices, max_pools=_MAX_SLICE_POOLS)
     pools = _pooled_across_slices(runtime.checkpoint(ordered.mapInArrow(pool, pooling.POOLS)))
 

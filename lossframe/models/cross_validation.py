@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lossframe import runtime
 from lossframe.functions.amounts import to_dollars
+from lossframe.functions.metrics import METRICS
 from lossframe.kernels import moments
 from lossframe.kernels.moments import Moments
 from lossframe.models.linear import INTERCEPT, LinearModel
@@ -25,8 +26,6 @@ from lossframe.models.training_data import inputs
 from lossframe.operators.encoding import Encoder
 from lossframe.operators.evaluation import regression_metrics
 
-REPORTED_METRICS = ("mae", "rmse", "r2", "mape")
-
 # The matrices of all folds come to the driver.
 _MAX_ENTRIES = 50_000_000
 
@@ -96,13 +95,13 @@ def fold_metrics(predicted: DataFrame) -> DataFrame:
         "loss",
         to_dollars("pred_log").alias("estimate"),
     )
-    return regression_metrics(judged, ["fold", "split"]).select("fold", "split", "n", *REPORTED_METRICS)
+    return regression_metrics(judged, ["fold", "split"])
 
 
 def summarize_folds(metrics: DataFrame) -> DataFrame:
     """Per split and metric: its mean, sample deviation and extremes over the folds."""
     spread = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
-    values = metrics.unpivot("split", list(REPORTED_METRICS), "metric", "value").groupBy("split", "metric")
+    values = metrics.unpivot("split", list(METRICS), "metric", "value").groupBy("split", "metric")
     return values.agg(F.count("*").alias("n_folds"), *[of("value").alias(name) for name, of in spread.items()])
 
 

@@ -25,7 +25,7 @@ def train_linear_pipeline(spark: SparkSession, data_dir: str, output_dir: str |
     """Fit encoder, least squares and calibration to all settled claims as one pipeline, save it and score with it."""
     pipeline = Pipeline(stages=[ml.ClaimEncoder(), ml.LinearSeverity(), ml.SeverityCalibrator()])
     with publish(spark, output_dir, "linear_pipeline") as folder:
-        pipeline.fit(read_table(spark, data_dir, "claims")).save(f"{folder}/pipeline")
+        pipeline.fit(runtime.spread(read_table(spark, data_dir, "claims"), "id")).save(f"{folder}/pipeline")
         return _score_open_claims(spark, data_dir, folder, "pred_log", "pred", "expected_loss")
 
 

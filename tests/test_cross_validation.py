@@ -25,8 +25,9 @@ def separate_fits(folder, result):
 
 def metrics(loss, pred):
     miss, mse = (loss - pred).abs(), np.square(loss - pred).mean()
-    mape = 100 * (miss / loss.clip(np.finfo(float).eps)).mean()
-    return {"mae": miss.mean(), "rmse": np.sqrt(mse), "r2": 1 - mse / loss.var(ddof=0), "mape": mape}
+    pct = 100 * miss / loss.clip(np.finfo(float).eps)
+    percentages = {"mape": pct.mean(), "mape_nonzero": pct[loss > 0].mean()}
+    return {"mae": miss.mean(), "rmse": np.sqrt(mse), "r2": 1 - mse / loss.var(ddof=0), **percentages}
 
 
 def test_predictions_gaps_and_report_equal_those_of_separate_fits(spark, tables, tmp_path):
