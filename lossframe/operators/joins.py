@@ -28,7 +28,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if not keys:
         return with_columns_of(facts, lookup)
     lookup = runtime.checkpoint(lookup)
-    if runtime.measured_size(lookup).bytes <= runtime.MAX_BROADCAST_BYTES.of(facts.sparkSession):
+    if _can_broadcast(lookup):
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
     if how == "inner":
         facts = _probably_in(facts, lookup, keys)
@@ -36,6 +36,19 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return null_safe_join(salted_facts, salted_lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def sparse_lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup_join` for wide facts of which few have a match.
+
+    If the lookup is too large to broadcast, the facts that its Bloom filter rules out are passed on without being
+    shuffled. ``facts`` is then read more than once.
+    """
+    lookup = runtime.checkpoint(lookup)
+    if _can_broadcast(lookup):
+        return lookup_join(facts, lookup, keys, "left")
+    possible, ruled_out = (_probably_in(facts, lookup, keys, how) for how in ("semi", "anti"))
+    return lookup_join(possible, lookup, keys, "left").unionByName(ruled_out, allowMissingColumns=True)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null is a key like any other, as it is in ``groupBy``.
 
@@ -70,16 +83,23 @@ def with_group_stats(df: DataFrame, by: Sequence[str], **aggregates: Column) ->
     return lookup_join(df, stats, by)
 
 
-def _probably_in(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All facts whose key is in the stored ``lookup``, and few others. Each key sets three bits of one word."""
+def _can_broadcast(stored: DataFrame) -> bool:
+    return runtime.measured_size(stored).bytes <= runtime.MAX_BROADCAST_BYTES.of(stored.sparkSession)
+
+
+def _probably_in(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
+    """All facts whose key is in the stored ``lookup`` and few others, or with 'anti' the rest.
+
+    Each key sets three bits of one word.
+    """
     n_keys = runtime.measured_size(lookup).rows
     if n_keys > _MAX_FILTER_WORDS * _MAX_KEYS_PER_WORD:
-        return facts
+        return facts.where(F.lit(how == "semi"))
     hashed = _key_hash(lookup, keys)
     word = F.expr(f"shiftrightunsigned({hashed}, 18) % {min(n_keys // 4 + 1, _MAX_FILTER_WORDS)}")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
     words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return facts.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")
+    return facts.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), how)
 
 
 def _key_hash(lookup: DataFrame, keys: Sequence[str]) -> str:

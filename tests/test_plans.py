@@ -5,8 +5,9 @@ import re
 import pytest
 
 from lossframe import runtime
+from lossframe.operators.joins import sparse_lookup_join
 from lossframe.plans import accuracy, exploration, inputs
-from tests.support import plan_of, settings
+from tests.support import plan_of, rows_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -41,3 +42,11 @@ def test_errors_by_category_joins_once_and_shuffles_only_claims_that_may_match(s
 def test_loss_by_category_shuffles_a_small_part_of_the_melted_claims(spark, tables):
     n_claims = spark.read.parquet(f"{tables}/claims.parquet").count()
     assert max(rows for _, rows in shuffled_rows(exploration.loss_by_category(spark, tables))) < 116 * n_claims / 25
+
+
+def test_a_sparse_lookup_shuffles_little_more_than_the_facts_that_match(spark):
+    facts = spark.range(20_000).selectExpr("nullif(id, 0) AS id", *[f"id AS wide_{n}" for n in range(9)])
+    lookup = spark.range(0, 20_000, 50).selectExpr("nullif(id, 0) AS id", "id AS found")
+    joined = sparse_lookup_join(facts, lookup, ["id"])
+    assert rows_of(joined, "wide_0", "found") == [(i, None if i % 50 else i) for i in range(20_000)]
+    assert 400 <= sum(rows for columns, rows in shuffled_rows(joined) if columns > 9) < 800
