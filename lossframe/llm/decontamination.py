@@ -5,6 +5,9 @@ Both sides are cut into tokens and turned into templates: "Mia buys 3 kg of pear
 an item up with one place in a document must then fill the slots consistently: whatever the item repeats, the
 document repeats, and different names stay different. A window that fills them as the item does always counts.
 
+Capitals alone never hide a copy: both sides are also read without names. And a capital alone does not make a name
+that may be swapped. Function words are none, nor is a word that the benchmark mostly writes in lower case.
+
 Only built-in functions are used. The hashes of the benchmark's windows are broadcast if they are measured to be small,
 so that only matching windows of the corpus are ever shuffled. Those of one document are its *excerpt*. Items are
 compared with distinct excerpts, so an instruction that many items and many documents share costs no row per pair.
@@ -24,6 +27,9 @@ from lossframe.operators.joins import lookup_join
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
+# The kind of a slot that looks like a name but holds an ordinary word, and so takes no other.
+_ORDINARY = "<word>"
+
 # A word, a number with its separators, or a single sign of an amount. White space and punctuation do not count.
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,:/][0-9]+)*+|[\p{N}\p{Sc}%°]"
 _CAPITALISED = r"^\p{Lu}.*\p{Ll}"
@@ -34,6 +40,16 @@ _NUMBER_WORDS = """
     eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
 """.split()
 
+# English words that often begin a sentence or a task: question words, determiners, pronouns, auxiliaries,
+# prepositions, conjunctions and instructions.
+_FUNCTION_WORDS = """
+    what which who whom whose when where why how the an this that these those each every all some any no not
+    it its he his she her we our you your they their my there here is are was were do does did has have had can could
+    would should of in on at to for from by with about after before during and or but if then as so because while
+    find name calculate compute solve determine evaluate simplify explain describe write choose select give given
+    let suppose assume consider
+""".split()
+
 # Units of length, mass, volume, time and money: those that form their plural with an s, and the others.
 _COUNTED_UNITS = """
     millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile
@@ -63,20 +79,9 @@ def tokens() -> Column:
     return F.regexp_extract_all(corpus.text(), F.lit(_TOKEN), 0)
 
 
-def template(found: Column, names: bool = True) -> Column:
-    """The tokens in lower case, with placeholders for numbers, units and names. Any capitalised word is a name."""
-
-    def canonical(token: Column) -> Column:
-        def classify(word: Column) -> Column:
-            starts_with_digit = (word < ":") & (word >= "0")
-            kind = F.when(starts_with_digit | word.isin(_NUMBER_WORDS), NUMBER).when(word.isin(_UNITS), UNIT)
-            if names:
-                kind = kind.when((word != token) & token.rlike(_CAPITALISED), NAME)
-            return kind.otherwise(word)
-
-        return let(F.lower(token), classify)
-
-    return F.transform(found, canonical)
+def template(found: Column) -> Column:
+    """The tokens in lower case, with placeholders for numbers, units and capitalised words but for function words."""
+    return _with_names(_without_names(found), found)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -108,6 +113,32 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return summarised.where("n_items IS NULL").select("row.*")
 
 
+def _without_names(found: Column) -> Column:
+    def classify(word: Column) -> Column:
+        is_number = ((word < ":") & (word >= "0")) | word.isin(_NUMBER_WORDS)
+        return F.when(is_number, NUMBER).when(word.isin(_UNITS), UNIT).otherwise(word)
+
+    return F.transform(F.transform(found, lambda token: F.lower(token)), classify)
+
+
+def _with_names(kinds: Column, found: Column) -> Column:
+    def classify(kind: Column, token: Column) -> Column:
+        is_name = (kind != token) & ~kind.isin(NUMBER, UNIT, *_FUNCTION_WORDS) & token.rlike(_CAPITALISED)
+        return F.when(is_name, NAME).otherwise(kind)
+
+    return F.zip_with(kinds, found, classify)
+
+
+def _each_reading() -> Column:
+    """A row for the template of ``tokens`` without names, and one for that with them if there are any."""
+
+    def readings(plain: Column) -> Column:
+        named = F.array(_with_names(plain, F.col("tokens")))
+        return F.array_append(F.filter(named, lambda kinds: F.array_contains(kinds, NAME)), plain)
+
+    return F.explode(let(_without_names(F.col("tokens")), readings))
+
+
 def _with_summary(docs: DataFrame, benchmark: DataFrame, matching: Matching, *aggregates: Column) -> DataFrame:
     """Every row beside the aggregates of its leaks, which are null if it has none."""
     quoting, leaks = _search(docs, benchmark, matching)
@@ -136,7 +167,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[
 def _excerpts(docs: DataFrame, index: DataFrame, widest: int) -> DataFrame:
     """Per document: its ``windows`` that ``index`` has too, placed from the first on, and their hash, ``excerpt``."""
     widths = index.agg(F.collect_set("width")).first()[0] or [widest]
-    texts = docs.select(*corpus.key(), tokens().alias("tokens")).withColumn("template", template(F.col("tokens")))
+    texts = docs.select(*corpus.key(), tokens().alias("tokens")).withColumn("template", _each_reading())
     windows = _windows(texts.withColumn("width", F.explode(F.lit(widths))), widest)
     parts = "start", "window", "values"
     shared = lookup_join(windows.select(*corpus.KEY, *parts), index.select("window").distinct(), ["window"])
@@ -160,23 +191,34 @@ def _windows(texts: DataFrame, widest: int) -> DataFrame:
     )
 
 
-def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """All windows of the items, with their ``slots`` and ``literals``, the places of their other tokens in the item.
-
-    Each item is also read without names, to find it all in one case.
-    """
-    readings = F.array_distinct(F.array(template(F.col("tokens")), template(F.col("tokens"), names=False)))
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The distinct items with their ``tokens``, and the capitalised ones that are ``ordinary`` words, in lower case."""
     items = (
         benchmark.groupBy("text")
         .agg(F.min("item_id").alias("item_id"))
         .select("item_id", F.xxhash64("text").alias("item_hash"), tokens().alias("tokens"))
+    )
+    token, is_capitalised = F.col("token"), F.col("token").rlike(_CAPITALISED)
+    uses = items.select("item_hash", F.explode("tokens").alias("token")).withColumn("word", F.lower(token))
+    counts = F.count_if(token == F.col("word")).alias("lower"), F.count_if(is_capitalised).alias("capitalised")
+    mostly_lower = uses.groupBy("word").agg(*counts).where("lower > capitalised AND capitalised > 0")
+    ordinary = lookup_join(uses.where(is_capitalised), mostly_lower, ["word"]).groupBy("item_hash")
+    return items.join(ordinary.agg(F.collect_set("word").alias("ordinary")), "item_hash", "left")
+
+
+def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """All windows of the items, with their ``slots`` and ``literals``, the places of their other tokens in the item."""
+    items = (
+        _items(benchmark)
         .withColumns({"item_tokens": F.size("tokens"), "width": F.least(F.size("tokens"), F.lit(matching.window))})
         .where(F.col("item_tokens") >= max(matching.min_literals, 1))
-        .withColumn("template", F.explode(readings))
+        .withColumn("template", _each_reading())
     )
 
     def slot(kind: Column, place: Column) -> Column:
-        return F.struct(kind.alias("kind"), place.alias("place"), F.lower(F.col("values")[place]).alias("value"))
+        value = F.lower(F.col("values")[place])
+        kind = F.when((kind == NAME) & F.array_contains("ordinary", value), _ORDINARY).otherwise(kind)
+        return F.struct(kind.alias("kind"), place.alias("place"), value.alias("value"))
 
     places = F.sequence("start", F.col("start") + F.col("width") - 1)
     windows = _windows(items, matching.window)
@@ -227,6 +269,7 @@ def _consistent(hits: DataFrame, pair: list[str]) -> DataFrame:
 
     return (
         hits.withColumn("bindings", F.transform("slots", binding))
+        .where(F.forall("bindings", lambda b: (b.kind != _ORDINARY) | (b.original == b.filled)))
         .withColumn("changed", F.exists("bindings", lambda b: b.original != b.filled))
         .groupBy(*pair, (F.col("start") - F.col("item_start")).alias("shift"))
         .agg(F.collect_set(F.struct("item_start", "changed", "bindings", "literals")).alias("hits"))
@@ -238,4 +281,4 @@ def _consistent(hits: DataFrame, pair: list[str]) -> DataFrame:
 
 
 def _is_slot(kind: Column) -> Column:
-    return kind.isin(NUMBER, NAME, UNIT)
+    return kind.isin(NUMBER, NAME, UNIT, _ORDINARY)

@@ -1,6 +1,9 @@
 """The questions and the documents that leak them are made up for these tests."""
 
+import random
+import re
 from collections import Counter
+from itertools import product
 
 from lossframe.llm import decontamination
 from tests.llm.support import ODD_ROWS, bag, documents, prose, with_clashing_columns
@@ -55,6 +58,102 @@ def test_leaks_are_told_from_lookalikes(spark, any_limits):
     assert [row.coverage for row in flagged] == [1.0] * 8 + [0.0] * 6
 
 
+def test_capitals_neither_hide_a_copy_nor_make_a_name(spark):
+    items = {
+        1: PEARS,
+        2: RIVER,
+        3: "name the largest even prime",
+        4: "How many moons does the planet Jupiter have?",
+        5: "What is the capital of France?",
+        6: "Water is boiled in a large pot.",
+        7: "why does water freeze before salt water",
+    }
+    cases = [
+        (PEARS.title(), (1, False)),
+        (RIVER.title(), (2, False)),
+        (" ".join(word.title() if i % 7 == 3 else word for i, word in enumerate(RIVER.split())), (2, False)),
+        ("Name the largest even prime.", (3, False)),
+        ("She asked: how many moons does the planet Jupiter have?", (4, False)),
+        ("She asked: how many moons does the planet Saturn have?", (4, True)),
+        ("What is the capital of Peru?", (5, True)),
+        ("Water Is Boiled In A Large Pot", (6, False)),
+        ("Lima is the capital of Peru.", None),
+        ("Rice is boiled in a large pot.", None),
+    ]
+    docs = documents(spark, [(i, f"{prose(i, 30)} {text} {prose(-i, 30)}") for i, (text, _) in enumerate(cases)])
+    leaks = decontamination.find_leaks(docs, benchmark(spark, items.items()))
+    found = bag(leaks, "doc_id", "item_id", "reparameterised")
+    assert found == Counter((i, *leak) for i, (_, leak) in enumerate(cases) if leak)
+
+
+def test_of_equally_covered_items_the_first_is_named(spark):
+    items = benchmark(spark, [(9, PEARS), (4, RIVER), (1, f"{RIVER} and back again")])
+    flagged = decontamination.flag_contaminated(documents(spark, [(1, f"{PEARS} {RIVER}")]), items)
+    assert flagged.collect() == [(1, True, 3, 4, 1.0, False)]
+
+
+FILLINGS = {
+    "<name>": "Mia Leo Noor Ida Ravi Émile Chen Olu".split(),
+    "<number>": "2 3 7 12 40 1,200 0.5 nine".split(),
+    "<unit>": "kg km hours pounds litres $ miles %".split(),
+}
+
+
+def leak_by_hand(item, text, window=8):
+    """The coverage and whether a slot was changed, from laying the item over the text at every place; or None."""
+
+    def readings(tokens):
+        kinds = {value.lower(): kind for kind in ("<number>", "<unit>") for value in FILLINGS[kind]}
+        plain = [kinds.get(token.lower(), token.lower()) for token in tokens]
+        named = ["<name>" if token.istitle() and kind not in FILLINGS else kind for kind, token in zip(plain, tokens)]
+        return plain, named
+
+    item, text, counted = item.split(), text.split(), []
+    pairs = list(product(readings(item), readings(text)))
+    for shift in range(-len(item), len(text)):
+        hits = [
+            [(i, own[i], item[i].lower(), text[i + shift].lower()) for i in range(start, start + window)]
+            for own, other in pairs
+            for start in range(max(-shift, 0), len(item) - window + 1)
+            if own[start : start + window] == other[start + shift : start + shift + window]
+        ]
+        slots = {token[1:] for hit in hits for token in hit if token[1] in FILLINGS}
+        names = [filled for kind, _, filled in slots if kind == "<name>"]
+        consistent = len({original for _, original, _ in slots}) == len(slots) and len(set(names)) == len(names)
+        worded = len({i for hit in hits for i, kind, _, _ in hit if kind not in FILLINGS}) >= 4
+        counted += [token for hit in hits if consistent and worded or all(a == b for *_, a, b in hit) for token in hit]
+    covered = len({i for i, *_ in counted})
+    return (covered / len(item), any(a != b for *_, a, b in counted)) if covered >= min(13, len(item) / 2) else None
+
+
+def test_random_leaks_match_brute_force_and_all_reparameterised_ones_are_found(spark):
+    chance = random.Random(6)
+    slots = [value for values in FILLINGS.values() for value in values[:3]]
+
+    def question(number):
+        return altered(prose(number, 12 + number), 0.3, lambda word: chance.choice(slots))
+
+    def swapped(item):
+        others = {old: new for own in FILLINGS.values() for old, new in zip(own, chance.sample(own, len(own)))}
+        return " ".join(others.get(word, word) for word in item.split())
+
+    def altered(item, share, change):
+        return re.sub(r"\S+", lambda word: change(word[0]) if chance.random() < share else word[0], item)
+
+    items = list(map(question, range(25)))
+    texts = [swapped(item) for item in items]
+    for item in items:
+        texts += [altered(item, 0.3, str.title), altered(swapped(item), 0.1, str.upper), altered(item, 0.7, swapped)]
+        texts += [altered(swapped(item), 0.08, lambda word: chance.choice(["", f"{word} aside"]))]
+    texts = [f"{prose(f'before {i}', 9)} {text} {prose(f'after {i}', 3)}" for i, text in enumerate(texts)]
+
+    leaks = decontamination.find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, enumerate(items)))
+    found = {(row.doc_id, row.item_id): (row.coverage, row.reparameterised) for row in leaks.collect()}
+    expected = {(i, j): leak_by_hand(item, text) for i, text in enumerate(texts) for j, item in enumerate(items)}
+    assert found == {pair: leak for pair, leak in expected.items() if leak}
+    assert all(found[i, i][0] == 1 for i in range(len(items))) and len(found) < len(texts)
+
+
 def numbers(first, count):
     return " ".join(map(str, range(first, first + count)))
 
