@@ -6,30 +6,53 @@ import gzip
 import io
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 
+PLACE = "uri string, offset bigint, length bigint"
 FILES = "file string, n_records bigint, n_bytes bigint"
 RECORDS = "headers map<string, string>, http_headers binary, payload binary"
 
 _RECORD = pa.schema({"headers": pa.map_(pa.string(), pa.string()), "http_headers": pa.binary(), "payload": pa.binary()})
 _BATCH_BYTES = 8 << 20
+_BUFFER_BYTES = 1 << 20
+
+
+def stage(batches: Iterable[pa.RecordBatch], folder: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Compress each ``record`` into a file, and give its place there instead. A full file ends with its batch."""
+    system, path = FileSystem.from_uri(folder)
+    batches = filter(len, batches)
+    for first in batches:
+        name = uuid.uuid4().hex
+        with system.open_output_stream(f"{path}/{name}", buffer_size=_BUFFER_BYTES) as out:
+            for batch in chain([first], batches):
+                members = (gzip.compress(record.as_py(), compresslevel=4, mtime=0) for record in batch["record"])
+                ends = np.cumsum([out.tell(), *map(out.write, members)])
+                place = {"uri": pa.repeat(f"{folder}/{name}", len(batch)), "offset": ends[:-1], "length": np.diff(ends)}
+                yield pa.record_batch({key: batch[key] for key in batch.column_names if key != "record"} | place)
+                if ends[-1] >= file_bytes:
+                    break
 
 
 def write(batches: Iterable[pa.RecordBatch], folder: str, file_bytes: int, date: str) -> Iterator[pa.RecordBatch]:
-    """Write each ``record`` and describe the files. Every attempt at a task uses names of its own."""
+    """Write each ``record``, or where that is null the one staged at its place, and describe the files.
+
+    Every attempt at a task uses names of its own.
+    """
     system, path = FileSystem.from_uri(folder)
-    records = (record.as_py() for batch in batches for record in batch["record"])
-    for first in records:
+    members = _members(batches)
+    for first in members:
         name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}.warc.gz"
-        with system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=1 << 20) as out:
+        with system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=_BUFFER_BYTES) as out:
             n_bytes = out.write(gzip.compress(_description(name, date), mtime=0))
-            for n_records, record in enumerate(chain([first], records), 1):
-                n_bytes += out.write(gzip.compress(record, compresslevel=4, mtime=0))
+            for n_records, member in enumerate(chain([first], members), 1):
+                n_bytes += out.write(member)
                 if n_bytes >= file_bytes:
                     break
         yield pa.record_batch({"file": [name], "n_records": [n_records], "n_bytes": [n_bytes]})
@@ -41,7 +64,7 @@ def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
         system, path = FileSystem.from_uri(uri)
         with system.open_input_stream(path) as stream:
-            for headers, block in _records(io.BufferedReader(stream, 1 << 20), uri):
+            for headers, block in _records(io.BufferedReader(stream, _BUFFER_BYTES), uri):
                 is_http = headers.get("content-type", "").startswith("application/http")
                 http_headers, _, payload = block.partition(b"\r\n\r\n") if is_http else (None, None, block)
                 rows.append({"headers": list(headers.items()), "http_headers": http_headers, "payload": payload})
@@ -52,6 +75,16 @@ def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
+def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
+    """The rows must name all records of each staged file, in order."""
+    for uri, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("uri")):
+        system, path = FileSystem.from_uri(uri)
+        with system.open_input_stream(path, buffer_size=_BUFFER_BYTES) as staged:
+            for row in rows:
+                member = staged.read(row["length"])
+                yield member if row["record"] is None else gzip.compress(row["record"], compresslevel=4, mtime=0)
+
+
 def _records(stream: BinaryIO, uri: str) -> Iterator[tuple[dict[str, str], bytes]]:
     for version in filter(bytes.strip, stream):
         headers, name = {}, ""

@@ -3,6 +3,9 @@
 An archive is a folder of ``.warc.gz`` files and a Parquet table, ``manifest``, that lists them. The manifest is written
 last, so the files of a lost or repeated task are never read. Tasks reach the folder through PyArrow's file systems.
 
+No payload is ever shuffled. Each is read, digested and compressed once, into a staged file. The headers are shuffled by
+digest to find the revisits, and then back to those files, whose records are copied or replaced as they say.
+
 To deduplicate existing files, pass them through :func:`read_records`, :func:`resolve_revisits` with their payloads,
 and :func:`write_archive`.
 """
@@ -15,6 +18,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lossframe import runtime
 from lossframe.llm.kernels import archives
@@ -44,18 +48,21 @@ def write_archive(
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds an archive.")
     now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    described = _described(captures, now)
-    first = F.min(F.struct(F.col("page_id").isNull().alias("unnumbered"), "page_id", "record_id", "url", "date"))
-    originals = (
-        described.where(F.octet_length("payload") >= min_revisit_bytes)
-        .select("digest", "page_id", "record_id", "url", "date")
-        .groupBy("digest")
-        .agg(first.alias("original"), F.count("*").alias("captures"))
-        .where("captures > 1")
-    )
-    records = lookup_join(described, originals, ["digest"], "left").select(_record().alias("record"))
-    write = partial(archives.write, folder=files.make_folder(spark, folder), file_bytes=file_bytes, date=now)
-    records.mapInArrow(write, archives.FILES).write.parquet(f"{folder}/manifest")
+    target = files.make_folder(spark, folder)
+    with files.scratch_folder(spark, folder, "_staged-") as scratch:
+        stage = partial(archives.stage, folder=files.make_folder(spark, scratch), file_bytes=file_bytes)
+        responses = _described(captures, now).withColumns({"record": _record(), "size": F.octet_length("payload")})
+        schema = T.StructType([*responses.drop("payload", "record").schema, *T.StructType.fromDDL(archives.PLACE)])
+        headers = runtime.checkpoint(responses.drop("payload").mapInArrow(stage, schema))
+
+        original = F.col("original")
+        revisit = F.when(original.record_id != F.col("record_id"), _record(original)).alias("record")
+        decided = lookup_join(headers, _originals(headers, min_revisit_bytes), ["digest"], "left")
+        n_staged = max(headers.where("offset = 0").count(), 1)
+        by_file = decided.select("uri", "offset", "length", revisit).repartition(n_staged, "uri")
+        write = partial(archives.write, folder=target, file_bytes=file_bytes, date=now)
+        manifest = by_file.sortWithinPartitions("uri", "offset").mapInArrow(write, archives.FILES)
+        manifest.write.parquet(f"{folder}/manifest")
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +121,13 @@ def resolve_revisits(records: DataFrame, with_payload: bool = False) -> DataFram
     return lookup_join(stored, originals, ["stated_digest"], "left").withColumns(resolved).drop("original")
 
 
+def _originals(headers: DataFrame, min_bytes: int) -> DataFrame:
+    """The ``original`` of each digest that several captures share."""
+    first = F.min(F.struct(F.col("page_id").isNull().alias("unnumbered"), "page_id", "record_id", "url", "date"))
+    by_digest = headers.where(F.col("size") >= min_bytes).groupBy("digest")
+    return by_digest.agg(first.alias("original"), F.count("*").alias("captures")).where("captures > 1")
+
+
 def _described(captures: DataFrame, now: str) -> DataFrame:
     """The captures with all that their headers need. Record ids follow from the content, so a retry repeats them."""
 
@@ -137,20 +151,24 @@ def _described(captures: DataFrame, now: str) -> DataFrame:
     return described.withColumn("record_id", as_uuid)
 
 
-def _record() -> Column:
-    is_revisit = F.coalesce(F.col("original.record_id") != F.col("record_id"), F.lit(False))
-    blank_line = F.lit(b"\r\n\r\n")
-    block = F.concat("http_headers", blank_line, F.when(is_revisit, b"").otherwise(F.col("payload")))
+def _record(original: Column | None = None) -> Column:
+    """A response with its payload, or a revisit of ``original`` without."""
+    blank_line, references = F.lit(b"\r\n\r\n"), {}
+    block = F.concat("http_headers", blank_line, F.col("payload") if original is None else F.lit(b""))
+    if original is not None:
+        references = {
+            "WARC-Profile": F.lit(_REVISIT_PROFILE),
+            "WARC-Refers-To": original.record_id,
+            "WARC-Refers-To-Target-URI": original.url,
+            "WARC-Refers-To-Date": original.date,
+        }
     fields = {
-        "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
+        "WARC-Type": F.lit("revisit" if references else "response"),
         "WARC-Record-ID": F.col("record_id"),
         "WARC-Date": F.col("date"),
         "WARC-Target-URI": F.col("url"),
         "WARC-Page-ID": F.col("page_id"),
-        "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
-        "WARC-Refers-To": F.when(is_revisit, F.col("original.record_id")),
-        "WARC-Refers-To-Target-URI": F.when(is_revisit, F.col("original.url")),
-        "WARC-Refers-To-Date": F.when(is_revisit, F.col("original.date")),
+        **references,
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
         "WARC-Block-Digest": F.concat(F.lit("sha256:"), F.sha2(block, 256)),
         "Content-Type": F.lit("application/http; msgtype=response"),

@@ -58,6 +58,16 @@ def test_pages_come_back_with_their_originals(spark, tmp_path, any_limits):
             assert fields["WARC-Block-Digest"] == f"sha256:{hashlib.sha256(block).hexdigest()}"
 
 
+def test_no_payload_is_shuffled_however_many_are_duplicates(spark, tmp_path, tight_limits, executed_plans):
+    rows = [(i, f"http://example.org/{i}", prose(i if i % 3 == 0 else i % 7, 100)) for i in range(300)]
+    table(spark, CAPTURES, rows).write.parquet(f"{tmp_path}/captures")
+    warc.write_archive(spark.read.parquet(f"{tmp_path}/captures"), str(tmp_path))
+    [with_payloads] = [plan for plan in executed_plans[1:] if "payload#" in plan]
+    assert "Exchange" not in with_payloads and not list(tmp_path.glob("_staged*"))
+    kinds = Counter(fields["WARC-Type"] for fields, _ in stored_records(tmp_path))
+    assert (kinds["response"], kinds["revisit"]) == (104, 196)
+
+
 def foreign_record(kind, url, digest, body):
     block = f"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n{body}"
     return (
