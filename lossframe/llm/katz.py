@@ -3,14 +3,16 @@
 Tokens are the words of a text with A to Z in lower case, and then an end token. Counts and backoff weights lie in
 tables that are sharded by a 64-bit hash of the whole n-gram. Nothing is pruned, and no table is broadcast or collected.
 
-Documents are gathered into blocks. A block asks each shard for its distinct n-grams and gets their figures back, so a
-frequent word or context costs one entry per block and no shard is hot. Requests and replies are compressed arrays.
+Documents are gathered into blocks. A block asks the shards for its distinct n-grams and gets their figures back, as
+compressed arrays. Where shards are many it asks through relays, each of which merges the requests of some blocks to
+some shards. So nothing sends or receives more than a bounded number of pieces, not even the shard of a frequent word.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lossframe import runtime
+from lossframe.functions.keyed import keyed_hash
 from lossframe.llm import corpus
 from lossframe.llm.kernels import ngrams
 from lossframe.sources import files
@@ -35,6 +38,9 @@ MAX_DISCOUNTED_COUNT = 5
 BLOCK_BYTES = runtime.Limit("spark.lossframe.ngramBlockBytes", 10 << 20)
 SHARD_TOKENS = runtime.Limit("spark.lossframe.ngramShardTokens", 2_000_000)
 
+# Into how many pieces a block or a relay cuts the n-grams of one order, and about how many a relay merges.
+FAN_OUT = runtime.Limit("spark.lossframe.ngramFanOut", 512)
+
 # Katz leaves higher counts whole, so a context with only such counts could not back off. They give up this much.
 _RESERVE = 0.01
 _FALLBACK_DISCOUNT = 0.5
@@ -51,6 +57,7 @@ _PARQUET_OPTIONS = {
 
 _SHARD = "n int, shard int"
 _PIECES = f"block bigint, {_SHARD}, keys binary, counts binary, weights binary"
+_CONTEXT_SUMS = f"block bigint, {_SHARD}, keys binary, freed binary, covered binary"
 
 
 class Statistics(NamedTuple):
@@ -87,7 +94,8 @@ class KatzModel:
             blocks, n_tokens = _blocks(docs, f"{scratch}/blocks")
             # One order at a time and the largest first, so that only its requests are on disk at once.
             orders = range(len(self.statistics.discounts), 0, -1)
-            replies = [_stored(self._look_up(blocks, n_tokens, n), f"{scratch}/replies-{n}") for n in orders]
+            route = _Route(blocks, self.shards, scratch)
+            replies = [_stored(self._look_up(route, n_tokens, n), f"{scratch}/replies-{n}") for n in orders]
             evaluate = partial(ngrams.score_block, **self.statistics._asdict(), smoothing=smoothing)
             scored = _per_group(_stack(blocks, *replies), ["block"], evaluate, lists)
             return runtime.checkpoint(scored.select(F.inline(F.arrays_zip(*scored.columns))))
@@ -105,15 +113,60 @@ class KatzModel:
         counts, backoffs = (spark.read.schema(_PIECES).parquet(f"{folder}/{name}") for name in ("counts", "backoffs"))
         return cls(counts, backoffs, description.pop("shards"), Statistics(**description))
 
-    def _look_up(self, blocks: DataFrame, n_tokens: int, n: int) -> DataFrame:
+    def _look_up(self, route: _Route, n_tokens: int, n: int) -> DataFrame:
         """The replies of the tables of order ``n``. For a corpus far larger than the model, each shard has copies."""
-        copies = F.lit(max(n_tokens // (self.shards * SHARD_TOKENS.of(blocks.sparkSession)), 1))
+        requests, relayed = route.requests([n], counted=False)
+        copies = F.lit(max(n_tokens // (self.shards * SHARD_TOKENS.of(requests.sparkSession)), 1))
         tables = _stack(self.counts, self.backoffs).where(F.col("n") == n)
         asked = _stack(
-            _requests(blocks, [n], self.shards, False).withColumn("copy", F.pmod(F.xxhash64("block"), copies)),
+            requests.withColumn("copy", F.pmod(keyed_hash("copy", 0, "block"), copies)),
             tables.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))),
         )
-        return _per_group(asked, ["shard", "copy"], ngrams.answer_requests, _PIECES)
+        return route.back(_per_group(asked, ["shard", "copy"], ngrams.answer_requests, _PIECES), relayed)
+
+
+class _Route:
+    """The way between blocks and shards. Each hop addresses a narrower span of shards, and the last single ones."""
+
+    def __init__(self, blocks: DataFrame, shards: int, scratch: str):
+        self._blocks, self._shards, self._scratch = blocks, shards, scratch
+        self.spans = spans_of_hops(shards, FAN_OUT.of(blocks.sparkSession))
+
+    def requests(self, orders: Sequence[int], counted: bool) -> tuple[DataFrame, list[DataFrame]]:
+        """The blocks' distinct n-grams, taken :meth:`forth`."""
+        layout = _arrow(_PIECES)
+        listed = partial(ngrams.list_ngrams, orders=orders, shards=self._shards, span=self.spans[0], counted=counted)
+
+        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (row for batch in batches for row in batch.to_pylist()):
+                yield pa.RecordBatch.from_pylist(list(listed(block)), layout)
+
+        return self.forth(self._blocks.drop("doc_ids").mapInArrow(ask, _PIECES))
+
+    def forth(self, pieces: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """What reaches the shards of pieces for the widest spans, and what each level of relays received."""
+        schema, relayed = pieces.schema.toDDL(), []
+        for span in self.spans[1:]:
+            relays = max(math.ceil(self._blocks.count() * span / self.spans[0]), 1)
+            addressed = pieces.withColumn("relay", F.pmod(keyed_hash("relay", span, "block"), relays))
+            relayed.append(_stored(addressed, f"{self._scratch}/relayed-{uuid.uuid4().hex}"))
+            pass_on = partial(ngrams.pass_on, shards=self._shards, span=span)
+            pieces = _per_group(relayed[-1], ["relay", "n", "shard"], pass_on, schema)
+        return pieces, relayed
+
+    def back(self, replies: DataFrame, relayed: list[DataFrame]) -> DataFrame:
+        """The shards' replies as they reach the blocks."""
+        for span, requests in reversed(list(zip(self.spans, relayed))):
+            met = _stack(requests, replies.withColumnRenamed("block", "relay"))
+            by_relay = met.withColumn("span", F.floor(F.col("shard") / span))
+            replies = _per_group(by_relay, ["relay", "n", "span"], ngrams.hand_back, _PIECES)
+        return replies
+
+
+def spans_of_hops(shards: int, fan_out: int) -> list[int]:
+    """How many shards a piece is meant for at each hop: as few hops as the fan-out allows, all about equally wide."""
+    hops = max(math.ceil(math.log(shards, fan_out)), 1)
+    return [math.ceil(shards ** (1 / hops)) ** hop for hop in reversed(range(hops))]
 
 
 def fit_katz(docs: DataFrame, order: int = ORDER, max_discounted: int = MAX_DISCOUNTED_COUNT) -> KatzModel:
@@ -130,15 +183,16 @@ def fit_katz(docs: DataFrame, order: int = ORDER, max_discounted: int = MAX_DISC
 
         add_up = partial(ngrams.add_up_counts, n_frequencies=max_discounted + 1)
         figures = "types bigint, total bigint, frequencies array<bigint>"
-        requests = _requests(blocks, range(1, order + 1), shards, True)
+        route = _Route(blocks, shards, scratch)
+        requests, relayed = route.requests(range(1, order + 1), counted=True)
         summed = _per_group(requests, ["n", "shard"], add_up, f"{_PIECES}, {figures}")
         summed = _stored(summed.withColumn("is_reply", F.col("block").isNotNull()), f"{scratch}/sums", "is_reply")
         counts = summed.where("NOT is_reply")
         statistics = _statistics(counts, order, max_discounted)
 
         sum_up = partial(ngrams.sum_contexts, discounts=statistics.discounts, total=n_tokens, shards=shards)
-        answered = _stack(blocks, summed.where("is_reply").select("block", "n", "shard", "counts"))
-        sums = _per_group(answered, ["block"], sum_up, f"{_SHARD}, keys binary, freed binary, covered binary")
+        answered = _stack(blocks, route.back(summed.where("is_reply").select("block", "n", "shard", "counts"), relayed))
+        sums, _ = route.forth(_per_group(answered, ["block"], partial(sum_up, span=route.spans[0]), _CONTEXT_SUMS))
         backoffs = _per_group(sums, ["n", "shard"], ngrams.weigh_contexts, f"{_SHARD}, keys binary, weights binary")
         backoffs = _stored(backoffs, f"{folder}/backoffs", "n")
         counts = _stored(counts.select("n", "shard", "keys", "counts"), f"{folder}/counts", "n")
@@ -189,16 +243,6 @@ def _blocks(docs: DataFrame, path: str) -> tuple[DataFrame, int]:
     return blocks, blocks.agg(F.sum("size")).first()[0] or 0
 
 
-def _requests(blocks: DataFrame, orders: Sequence[int], shards: int, counted: bool) -> DataFrame:
-    layout, list_ngrams = _arrow(_PIECES), partial(ngrams.list_ngrams, orders=orders, shards=shards, counted=counted)
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (row for batch in batches for row in batch.to_pylist()):
-            yield pa.RecordBatch.from_pylist(list(list_ngrams(block)), layout)
-
-    return blocks.drop("doc_ids").mapInArrow(ask, _PIECES)
-
-
 def _per_group(df: DataFrame, by: list[str], step: Callable[[list[dict]], Iterable[dict]], schema: str) -> DataFrame:
     layout = _arrow(schema)
     return df.groupBy(*by).applyInArrow(lambda rows: pa.Table.from_pylist(list(step(rows.to_pylist())), layout), schema)

@@ -6,6 +6,7 @@ An n-gram is known by a 64-bit hash, and a shard is a range of hashes. Rows are
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise, starmap
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -19,6 +20,8 @@ from lossframe.llm.kernels.batches import by_text_bytes
 
 Row = dict[str, Any]
 
+_SUMMED = {"counts": np.int64, "freed": np.float64, "covered": np.float64}
+
 
 class _Grams(NamedTuple):
     """The distinct n-grams of a block, and which of them ends at each token; -1 where none fits into the text."""
@@ -58,21 +61,37 @@ def make_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
         yield pa.record_batch(columns)
 
 
-def list_ngrams(block: Row, orders: Sequence[int], shards: int, counted: bool) -> Iterator[Row]:
-    """The block's distinct n-grams, as one request to each shard of each of the ``orders``."""
+def list_ngrams(block: Row, orders: Sequence[int], shards: int, span: int, counted: bool) -> Iterator[Row]:
+    """The block's distinct n-grams, as one request to each ``span`` of shards of each of the ``orders``."""
     for n, (keys, fits) in enumerate(_keys(block, max(orders)), 1):
         if n in orders:
             keys, counts = np.unique(keys[fits], return_counts=True)
-            for piece in _by_shard(keys, shards, **({"counts": counts} if counted else {})):
+            for piece in _by_shard(keys, shards, span, **({"counts": counts} if counted else {})):
                 yield {"block": block["block"], "n": n, **piece}
 
 
+def pass_on(pieces: list[Row], shards: int, span: int) -> Iterator[Row]:
+    """A relay's pieces merged, with the figures of equal keys added up, and cut for the next narrower ``span``."""
+    keys, places = _merge(pieces)
+    sums = {name: _summed(pieces, places, name, len(keys)) for name in _SUMMED if pieces[0].get(name)}
+    for piece in _by_shard(keys, shards, span, **sums):
+        yield {"block": pieces[0]["relay"], "n": pieces[0]["n"], **piece}
+
+
+def hand_back(rows: list[Row]) -> Iterator[Row]:
+    """From the requests that a relay merged and the replies that it got, the reply to each request."""
+    requests = [row for row in rows if row["keys"]]
+    replies, n = sorted((row for row in rows if not row["keys"]), key=lambda row: row["shard"]), rows[0]["n"]
+    answers = {name: _answers(replies, n, name) for name in ("counts", "weights") if replies[0][name]}
+    for request, own in zip(requests, _merge(requests)[1]):
+        address = {name: request[name] for name in ("block", "n", "shard")}
+        yield address | {name: pack(values[own]) for name, values in answers.items()}
+
+
 def add_up_counts(requests: list[Row], n_frequencies: int) -> Iterator[Row]:
     """A shard of the count table with its counts of counts, and for each block the totals of the n-grams it sent."""
     keys, places = _merge(requests)
-    counts = np.zeros(len(keys), np.int64)
-    for request, own in zip(requests, places):
-        counts[own] += unpack(request["counts"])
+    counts = _summed(requests, places, "counts", len(keys))
     shard = {"n": requests[0]["n"], "shard": requests[0]["shard"]}
     frequencies = [int(np.count_nonzero(counts == count)) for count in range(1, n_frequencies + 1)]
     figures = {"types": len(keys), "total": int(counts.sum()), "frequencies": frequencies}
@@ -81,7 +100,9 @@ def add_up_counts(requests: list[Row], n_frequencies: int) -> Iterator[Row]:
         yield {**shard, "block": request["block"], "counts": pack(counts[own])}
 
 
-def sum_contexts(rows: list[Row], discounts: Sequence[Sequence[float]], total: int, shards: int) -> Iterator[Row]:
+def sum_contexts(
+    rows: list[Row], discounts: Sequence[Sequence[float]], total: int, shards: int, span: int
+) -> Iterator[Row]:
     """Per context, the block's part of two sums over the words seen after it.
 
     ``freed`` is the probability that discounting takes from them, and ``covered`` what the next lower order gives
@@ -99,18 +120,15 @@ def sum_contexts(rows: list[Row], discounts: Sequence[Sequence[float]], total: i
             freed = np.bincount(before, (taken / counts / context_counts)[fits], len(context.keys))
             covered = np.bincount(before, (lower / counts)[fits], len(context.keys))
             used = freed > 0
-            for piece in _by_shard(context.keys[used], shards, freed=freed[used], covered=covered[used]):
-                yield {"n": n - 1, **piece}
+            for piece in _by_shard(context.keys[used], shards, span, freed=freed[used], covered=covered[used]):
+                yield {"block": block["block"], "n": n - 1, **piece}
         context, lower, context_counts = grams, (counts - taken) / context_counts, np.roll(counts, 1)
 
 
 def weigh_contexts(parts: list[Row]) -> Iterator[Row]:
     """A shard of the backoff table: log10 of the weight that makes each context's probabilities add up to 1."""
     keys, places = _merge(parts)
-    freed, covered = np.zeros((2, len(keys)))
-    for part, own in zip(parts, places):
-        freed[own] += unpack(part["freed"], np.float64)
-        covered[own] += unpack(part["covered"], np.float64)
+    freed, covered = (_summed(parts, places, name, len(keys)) for name in ("freed", "covered"))
     weights = np.log10(freed / np.maximum(1 - covered, np.finfo(float).eps))
     yield {"n": parts[0]["n"], "shard": parts[0]["shard"], "keys": _pack_keys(keys), "weights": pack(weights)}
 
@@ -184,13 +202,19 @@ def _discount(by_count: Sequence[float], counts: np.ndarray) -> np.ndarray:
     return np.take(by_count, counts, mode="clip")
 
 
-def _by_shard(keys: np.ndarray, shards: int, **columns: np.ndarray) -> Iterator[Row]:
-    """Cut ascending keys, and the values that go with them, at the borders of the shards."""
-    borders = np.searchsorted(keys, np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards))
-    edges = np.append(borders, len(keys))
-    for shard in np.flatnonzero(np.diff(edges)).tolist():
-        part = slice(edges[shard], edges[shard + 1])
-        yield {"shard": shard, "keys": _pack_keys(keys[part]), **{name: pack(v[part]) for name, v in columns.items()}}
+def _by_shard(keys: np.ndarray, shards: int, span: int, **columns: np.ndarray) -> Iterator[Row]:
+    """Cut ascending keys, and their values, into a piece for each ``span`` of shards, addressed to its first."""
+    firsts = np.minimum(keys // np.uint64((2**64 - 1) // shards), shards - 1).astype(np.int64) // span * span
+    for part in starmap(slice, pairwise(np.flatnonzero(np.diff(firsts, prepend=-1, append=-1)))):
+        packed = {name: pack(values[part]) for name, values in columns.items()}
+        yield {"shard": int(firsts[part.start]), "keys": _pack_keys(keys[part]), **packed}
+
+
+def _summed(pieces: list[Row], places: list[np.ndarray], name: str, n_keys: int) -> np.ndarray:
+    sums = np.zeros(n_keys, _SUMMED[name])
+    for piece, own in zip(pieces, places):
+        sums[own] += unpack(piece[name], sums.dtype)
+    return sums
 
 
 def _merge(pieces: list[Row]) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -3,11 +3,14 @@ import random
 import re
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from lossframe.llm import katz
-from tests.llm.support import ODD_ROWS, documents, with_clashing_columns, words
+from lossframe.llm.kernels import ngrams
+from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns, words
 from tests.support import assert_same_rows, settings
 
 START, END, UNKNOWN = " start", " end", " unknown"
@@ -92,6 +95,30 @@ def test_scores_match_the_recursion(spark, tmp_path, order):
     assert_same_rows(scored.collect(), scores_by_hand(train, rows, order))
 
 
+def test_relays_change_no_score_and_keep_every_group_small(spark, monkeypatch):
+    train = list(enumerate(skewed_texts(1, 300)))
+    per_group, largest = katz._per_group, []
+
+    def measuring(df, by, step, schema):
+        largest.append(df.groupBy(*by).count().agg({"count": "max"}).first()[0])
+        return per_group(df, by, step, schema)
+
+    monkeypatch.setattr(katz, "_per_group", measuring)
+    with settings(spark, {katz.BLOCK_BYTES.setting: 100, katz.SHARD_TOKENS.setting: 50, katz.FAN_OUT.setting: 6}):
+        model = katz.fit_katz(documents(spark, train))
+        scored = model.score(documents(spark, train))
+    assert_same_rows(scored.collect(), scores_by_hand(train, train, 2))
+    assert len(katz.spans_of_hops(model.shards, 6)) == 3 and max(largest) < 30
+
+
+@pytest.mark.parametrize("shards", [1, 40, 512, 513, 40_000, 400_000, 8_000_000])
+def test_a_block_sends_a_bounded_number_of_pieces_to_any_number_of_shards(shards):
+    batch = pa.record_batch({"doc_id": [1], "text": [prose(1, 50_000).encode()]})
+    [block], spans = next(ngrams.make_blocks([batch], 1)).to_pylist(), katz.spans_of_hops(shards, 512)
+    assert len(list(ngrams.list_ngrams({**block, "block": 0}, [2], shards, spans[0], counted=True))) <= 512
+    assert spans[-1] == 1 and all(wide / narrow <= 512 for wide, narrow in pairwise(spans))
+
+
 def test_a_model_without_training_text_knows_nothing(spark):
     scored = katz.fit_katz(documents(spark, []), order=3).score(documents(spark, [(1, "two words"), (2, None)]))
     assert sorted(scored.collect()) == [(1, 3, 0, 0.0, 0.0), (2, 1, 0, 0.0, 0.0)]
