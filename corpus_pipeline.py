@@ -2,42 +2,61 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns of ``documents``. To run them all: ``python corpus_pipeline.py run DATA_DIR --output-dir FOLDER``.
+
+Every stage reads whole texts of any length, takes a null id as an id like any other, passes nulls in other columns and
+further columns of any name through, and gives no rows for no rows.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lossframe import cli, runtime
 from lossframe.llm import decontamination, mixing, quality_rules, queries, simhash
-from lossframe.sources.tables import read_table
+from lossframe.sources import files
+from lossframe.sources.tables import read_table, table_path
+from lossframe.sources.versions import Versions
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty texts among them."""
+    """Drop the documents that a quality rule rejects, null and empty texts among them. Repeated rows all stay."""
     return quality_rules.keep_passing(docs, quality_rules.plan_cascade(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the smallest id."""
+    """Keep one row of each group of near duplicates: that with the smallest id.
+
+    Repeated rows become one, and null and empty texts form one group. Different texts that tie in that id all stay.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold an item of the table ``benchmark``, with all their repeated rows.
+
+    Null and empty texts stay, and such items match nothing.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them, under their own ids, until every source has its target share."""
+    """Leave documents out or repeat them, under their own ids, until every source has its target share.
+
+    Null is a source too. Repeated rows count as one document, and texts without words are left out.
+    """
     selection, _ = queries.standard_mix(docs)
     return mixing.mixed_corpus(docs, selection)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every row to a token store, and return its ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` there."""
+    """Write every row to a token store, and return its ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` there.
+
+    A null or empty text is the end id alone. Repeated rows are each written, next to each other.
+    """
     return queries.stored_token_index(docs, output_dir)
 
 
@@ -49,21 +68,31 @@ STAGES = [
     ("token_ids", write_token_ids),
 ]
 
+_OTHER_TABLES = {"decontamination": ["benchmark"]}
+
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the table ``documents`` through all stages and return the index of the token store.
 
-    Each stage's result is written as Parquet under its name, and the store under ``tokens``, in ``output_dir`` or a new
-    shared folder. An empty table gives an empty index, and further columns pass through whatever they are called.
+    Each stage publishes its result as the Parquet table ``docs`` under its name, the last beside the store ``tokens``,
+    in ``output_dir`` or a new shared folder. Given the same folder again, the run resumes at the first stage that is
+    unfinished or whose input files have changed. An empty table gives an empty index, and further columns pass through
+    whatever they are called.
     """
-    folder = output_dir or runtime.new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    root = output_dir or runtime.new_folder(spark, "corpus")
+    docs, origin = read_table(spark, sf_dir, "documents"), files.fingerprint(spark, table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        options = {"output_dir": f"{folder}/tokens"} if stage is write_token_ids else {}
-        stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        also_read = [files.fingerprint(spark, table_path(sf_dir, table)) for table in _OTHER_TABLES.get(name, ())]
+        build = partial(_write_stage, stage, docs, sf_dir)
+        saved = Versions(spark, f"{root}/{name}").made_from((origin, also_read), build)
+        docs, origin = spark.read.parquet(f"{saved.path}/docs"), saved.token
     return docs
 
 
+def _write_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, folder: str) -> None:
+    options = {"output_dir": f"{folder}/tokens"} if stage is write_token_ids else {}
+    stage(docs.sparkSession, docs, sf_dir, **options).write.parquet(f"{folder}/docs")
+
+
 if __name__ == "__main__":
     cli.main(areas=[sys.modules[__name__]])

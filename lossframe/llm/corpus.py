@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossframe import runtime
-from lossframe.operators.joins import lookup_join
+from lossframe.operators.joins import sparse_lookup_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -66,7 +66,7 @@ def checkpoint_in_batches(df: DataFrame) -> DataFrame:
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Every row of ``docs`` as the struct ``row``, beside the one row of ``findings`` with its key, if there is one."""
-    return lookup_join(docs.select(F.struct("*").alias("row"), *key()), findings, KEY, "left")
+    return sparse_lookup_join(docs.select(F.struct("*").alias("row"), *key()), findings, KEY)
 
 
 def with_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; ``labels`` has ``doc_id`` and ``quality``;
 ``benchmark`` has ``item_id`` and ``text``; ``pages`` has ``page_id``, ``url`` and ``html``; ``embeddings`` has
-``vec_id``, ``embedding`` and ``label``.
+``vec_id``, ``embedding`` and ``label``; ``captures`` has ``page_id``, ``url`` and ``fetched_at``; ``url_lists`` has
+``list_name``, ``pattern``, ``action``, ``dated_at`` and optionally ``expires_at``.
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ from lossframe.llm import (
     quality_rules,
     simhash,
     token_store,
+    url_lists,
     warc,
 )
 from lossframe.operators.joins import lookup_join
-from lossframe.sources.tables import read_table
+from lossframe.sources.tables import read_table, table_path
 
 # The sources, in code point order, take these weights in turn, and together this many times the corpus's words.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -128,6 +130,12 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every capture whether the dated URL lists blocked it at the time when it was fetched."""
+    captures, entries = (spark.read.parquet(table_path(data_dir, name)) for name in ("captures", "url_lists"))
+    return url_lists.judge_captures(captures, entries)
+
+
 def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document with word-level BPE, and give its token count and digests of both results.
 
