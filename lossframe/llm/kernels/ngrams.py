@@ -6,7 +6,6 @@ An n-gram is known by a 64-bit hash, and a shard is a range of hashes. Rows are
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise, starmap
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -204,10 +203,16 @@ def _discount(by_count: Sequence[float], counts: np.ndarray) -> np.ndarray:
 
 def _by_shard(keys: np.ndarray, shards: int, span: int, **columns: np.ndarray) -> Iterator[Row]:
     """Cut ascending keys, and their values, into a piece for each ``span`` of shards, addressed to its first."""
-    firsts = np.minimum(keys // np.uint64((2**64 - 1) // shards), shards - 1).astype(np.int64) // span * span
-    for part in starmap(slice, pairwise(np.flatnonzero(np.diff(firsts, prepend=-1, append=-1)))):
+    if not len(keys):
+        return
+    width = (2**64 - 1) // shards
+    lowest, highest = (min(int(key) // width, shards - 1) for key in keys[[0, -1]])
+    firsts = np.arange(lowest - lowest % span, highest + 1, span, dtype=np.uint64)
+    edges = np.append(np.searchsorted(keys, firsts * np.uint64(width)), len(keys))
+    for number in np.flatnonzero(np.diff(edges)):
+        part = slice(edges[number], edges[number + 1])
         packed = {name: pack(values[part]) for name, values in columns.items()}
-        yield {"shard": int(firsts[part.start]), "keys": _pack_keys(keys[part]), **packed}
+        yield {"shard": int(firsts[number]), "keys": _pack_keys(keys[part]), **packed}
 
 
 def _summed(pieces: list[Row], places: list[np.ndarray], name: str, n_keys: int) -> np.ndarray:
