@@ -22,6 +22,9 @@ from lossframe.kernels import grids
 from lossframe.operators.risk import CONFIDENCE_LEVELS
 from lossframe.operators.simulation import ErrorModel
 
+MAX_SIGMA = 2.0
+_MAX_CENTER = 300
+
 # Claims share a class if their log sizes, and the spreads of their errors, are about this close.
 _CLASS_WIDTH = 0.02
 _CLASSES_PER_PART = 32
@@ -45,24 +48,30 @@ def size_classes(claims: DataFrame, errors: ErrorModel, by: Sequence[str] = ())
 def loss_distribution(claims: DataFrame, errors: ErrorModel, by: Sequence[str] = ()) -> DataFrame:
     """Per portfolio, adjoining cells of totals from ``low`` to ``high``, within which all totals are equally likely.
 
-    ``below`` is the chance that the total falls short of the cell, and ``up_to`` that it does not exceed it.
+    ``below`` is the chance that the total falls short of the cell, and ``up_to`` that it does not exceed it. No evenly
+    spaced points can hold the tail of a ``sigma`` above ``MAX_SIGMA``, or losses whose squares overflow. A portfolio
+    with such a claim gets a single cell of nulls.
     """
     classes = runtime.checkpoint(size_classes(claims, errors, by))
     tasks = runtime.task_count(claims.sparkSession, runtime.measured_size(classes).rows / _MIN_CLASSES_PER_TASK)
-    grouped = classes.withColumn("group", F.struct(*by, F.lit(0).alias("_book")))
-    place = F.row_number().over(Window.partitionBy("group").orderBy("size_class", "spread_class"))
+    portfolio = Window.partitionBy("group")
+    place = F.row_number().over(portfolio.orderBy("size_class", "spread_class"))
+    fits = F.bool_and((F.col("sigma") <= MAX_SIGMA) & (F.col("center") <= _MAX_CENTER)).over(portfolio)
+    grouped = classes.withColumn("group", F.struct(*by, F.lit(0).alias("_book"))).withColumn("fits", fits)
 
     def with_group(columns: str) -> T.StructType:
         return T.StructType([grouped.schema["group"], *T.StructType.fromDDL(columns)])
 
     return (
-        grouped.withColumn("part", F.ceil(place / _CLASSES_PER_PART))
+        grouped.where("fits")
+        .withColumn("part", F.ceil(place / _CLASSES_PER_PART))
         .repartition(tasks, "group", "part")
         .groupBy("group", "part")
         .applyInArrow(grids.convolve_classes, with_group(grids.GRID))
         .repartition(tasks, "group")
         .groupBy("group")
         .applyInArrow(grids.convolve_to_cells, with_group(grids.CELLS))
+        .unionByName(grouped.where("NOT fits").select("group").distinct(), allowMissingColumns=True)
         .select("group.*", "low", "high", "below", "up_to")
         .drop("_book")
     )
@@ -87,5 +96,5 @@ def distribution_at_risk(
             (F.sum(F.when(in_tail, (up_to - reached) * (start + high) / 2)) / (1 - level / 100)).alias("tail_var"),
         )
 
-    measured = cells.groupBy(*by).agg(F.array(*map(measures, levels)).alias("measures"))
-    return measured.select(*by, F.inline("measures")).where("mean_total IS NOT NULL")
+    measured = cells.groupBy(*by).agg(F.array(*map(measures, levels)).alias("measures"), F.count("*").alias("cells"))
+    return measured.where("cells > 0").select(*by, F.inline("measures"))

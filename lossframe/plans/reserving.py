@@ -92,7 +92,10 @@ def open_portfolio_reserves(
 
 
 def convolved_portfolio_risk(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Every portfolio's Value at Risk, tail Value at Risk and buffer for its open claims, computed without trials."""
+    """Every portfolio's Value at Risk, tail Value at Risk and buffer for its open claims, computed without trials.
+
+    They are null if the model errs so widely that its ``sigma`` is above 2.
+    """
     by = ["portfolio_id"]
     claims, errors = _open_book(spark, data_dir, model_dir, TRIALS, DEFAULT_SEED)
     claims = claims.where(is_finite("pred") & is_finite("pred_log"))
