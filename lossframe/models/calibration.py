@@ -4,8 +4,8 @@ A model of the log loss predicts medians, whose sum falls short of what claims c
 sizes. The calibration is the non-decreasing function of the prediction with the least squared error in dollars.
 
 It is fitted exactly, without binning. Tasks pool adjacent violators within ordered slices of the predictions, which
-leaves only the pools that reach across slices to be found. For that the driver sees sums over *spans* of neighbouring
-pools, a bounded number at a time, and has only those spans divided that might hold the end of such a pool.
+leaves only the pools that reach across slices to be found. For that, sums over *spans* of neighbouring pools are
+collected, a bounded number at a time, and only those spans are divided that might hold the end of such a pool.
 """
 
 from __future__ import annotations
