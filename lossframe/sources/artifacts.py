@@ -69,7 +69,8 @@ def load_scorer(spark: SparkSession, folder: str) -> tuple[Encoder, TreeModel]:
 
 def scorer_fingerprint(spark: SparkSession, folder: str) -> str:
     """Changes with any file that :func:`load_scorer` reads."""
-    return files.fingerprint(spark, table_path(folder, "{model_features,model_vocabulary,model_trees}"))
+    paths = [table_path(folder, name) for name in ("model_features", "model_vocabulary", "model_trees")]
+    return " ".join(files.fingerprint(spark, path) for path in paths if files.exists(spark, path))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
