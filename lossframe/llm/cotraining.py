@@ -4,7 +4,8 @@ One classifier sees what a page says and another what is known about it. In each
 unlabelled documents, and each hands some that it is sure of to the other as further examples. In the end each view is
 calibrated on true labels that it was not fitted to, and the two are combined.
 
-The classifiers are fitted on bounded samples (see :class:`Schedule`). Looking for examples and scoring cover all rows.
+The classifiers are fitted on bounded samples (see :class:`Schedule`). Looking for examples and scoring cover all rows,
+and no vector is shuffled but those of the examples.
 """
 
 from __future__ import annotations
@@ -18,21 +19,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lossframe import runtime
 from lossframe.functions.keyed import DEFAULT_SEED, keyed_hash, keyed_uniform
 from lossframe.llm import corpus
 from lossframe.llm.kernels import views as kernel
-from lossframe.llm.logistic import Logistic, fit_logistic, probability
-from lossframe.operators.joins import lookup_join
+from lossframe.llm.logistic import Logistic, SparseRows, fit_logistic, probability
 
 VIEWS = ("content", "metadata")
+WORD_BUCKETS = 1 << 18
 
-_FOLDS = 4
-_VIEW_PENALTY = 0.01
-_CALIBRATION_PENALTY = 1.0
+# A view's weights, eight bytes for each slot, travel to every task. Wider vectors are an error.
+MAX_SLOTS = 1 << 22
+
+FOLDS = 4
+VIEW_PENALTY = 0.01
+CALIBRATION_PENALTY = 1.0
 
 
 class Schedule(NamedTuple):
@@ -40,6 +45,9 @@ class Schedule(NamedTuple):
 
     In each of the ``exchanges`` a view passes on about ``per_exchange`` documents whose class has a calibrated
     probability of ``confidence`` or more, with the classes in the proportion of the true labels.
+
+    Long documents have long vectors. So the true examples, like those of one exchange, also end with the document that
+    brings their vectors to ``max_entries`` numbers.
     """
 
     max_labelled: int = 10_000
@@ -47,24 +55,7 @@ class Schedule(NamedTuple):
     per_exchange: int = 1_000
     confidence: float = 0.95
     seed: int = DEFAULT_SEED
-
-
-class _Examples(NamedTuple):
-    keys: np.ndarray
-    features: np.ndarray
-    labels: np.ndarray
-
-    @classmethod
-    def of(cls, table: pa.Table, column: str, width: int) -> _Examples:
-        table = table.sort_by("key")
-        features = table[column].combine_chunks().flatten().to_numpy().reshape(table.num_rows, width)
-        return cls(table["key"].to_numpy(), features, table["label"].to_numpy())
-
-    def where(self, chosen: np.ndarray | slice) -> _Examples:
-        return _Examples(*(values[chosen] for values in self))
-
-    def plus(self, more: _Examples) -> _Examples:
-        return _Examples(*map(np.concatenate, zip(self, more)))
+    max_entries: int = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -76,23 +67,32 @@ class QualityModel:
     received: Mapping[str, int]
 
     def score(self, views: DataFrame) -> DataFrame:
-        """Per row: ``doc_id`` and the chances of good quality, ``content_score``, ``metadata_score`` and ``score``."""
-        odds = views.select("doc_id", *[self.views[view].log_odds_of(view).alias(view) for view in VIEWS])
-        combined = probability(self.combination.log_odds_of(F.array(*VIEWS))).alias("score")
-        return odds.select("doc_id", *[probability(view).alias(f"{view}_score") for view in VIEWS], combined)
+        """Per row: ``doc_id`` and the chances of good quality, ``content_score``, ``metadata_score`` and ``score``.
+
+        The rows need not be those learned from. A slot that none of these had counts for nothing.
+        """
+        weights, intercept = self.combination
+        combined = sum((float(weight) * F.col(view) for view, weight in zip(VIEWS, weights)), F.lit(intercept))
+        chances = [probability(view).alias(f"{view}_score") for view in VIEWS]
+        odds = views.select("doc_id", *_log_odds(views, self.views))
+        return odds.select("doc_id", *chances, probability(combined).alias("score"))
 
 
 def document_views(
-    docs: DataFrame, tag_columns: Sequence[str] = ("source", "lang"), word_buckets: int = 128
+    docs: DataFrame, tag_columns: Sequence[str] = ("source", "lang"), word_buckets: int = WORD_BUCKETS
 ) -> DataFrame:
-    """Per row, stored: ``doc_id``, ``text_hash`` and the vectors ``content`` and ``metadata``.
+    """Per row, stored: ``doc_id``, ``text_hash`` and the sparse vectors ``content`` and ``metadata``.
+
+    The content is hashed words, word shapes and their repetition. The metadata is the values of ``tag_columns``, of
+    which null is one, and the page's size and layout. A null text is an empty one.
 
-    The content is hashed words and word shapes. The metadata is the values of ``tag_columns``, of which null is one,
-    and the page's size, layout and compressibility. Any other vectors of fixed lengths, such as embeddings, do as well.
+    ``content_slots`` and ``metadata_slots`` say where the values stand. Dense vectors, such as embeddings, do as well
+    and need no such column.
     """
     tags = [F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in tag_columns]
     pages = docs.select(*corpus.key(), corpus.text_bytes(), F.array(*tags).cast("array<binary>").alias("tags"))
-    schema = pages.select(*corpus.KEY, *[F.lit(None).cast("array<float>").alias(view) for view in VIEWS]).schema
+    vectors = T.StructType.fromDDL(", ".join(f"{view} array<float>, {view}_slots array<int>" for view in VIEWS))
+    schema = T.StructType([*pages.select(*corpus.KEY).schema, *vectors])
     return runtime.checkpoint(pages.mapInArrow(partial(kernel.describe, word_buckets=word_buckets), schema))
 
 
@@ -105,33 +105,87 @@ def cotrain(
     labels every score is 0.5, and with labels of one class every document is put into it. The result does not depend
     on the order or layout of the rows.
     """
-    keyed = views.withColumn("key", keyed_hash("cotraining", schedule.seed, *corpus.KEY))
-    widths = dict(zip(VIEWS, keyed.select(*map(F.size, VIEWS)).first() or (0, 0)))
-    sample = _labelled_sample(keyed, labels, label, schedule.max_labelled)
-    true = {view: _Examples.of(sample, view, widths[view]) for view in VIEWS}
-    received = {view: true[view].where(slice(0)) for view in VIEWS}
-    truth = true[VIEWS[0]]
-
-    fits = {view: _fit_view(true[view], received[view]) for view in VIEWS}
-    for exchange in range(schedule.exchanges if len(set(truth.labels)) == 2 else 0):
-        known = np.unique(np.concatenate([truth.keys, *[examples.keys for examples in received.values()]]))
-        pool = keyed.join(F.broadcast(views.sparkSession.createDataFrame(pa.table({"key": known}))), "key", "left_anti")
-        teachers = {view: model for view, (model, _) in fits.items()}
-        taught = _confident_examples(pool, teachers, truth.labels.mean(), schedule, exchange)
-        for view in VIEWS:
-            lessons = taught.filter(pc.field("pupil") == view)
-            received[view] = received[view].plus(_Examples.of(lessons, "features", widths[view]))
-            fits[view] = _fit_view(true[view], received[view])
-
-    unseen_odds = np.column_stack([odds for _, odds in fits.values()])
+    vectors = [name for view in VIEWS for name in _columns(views.columns, view)]
+    key = keyed_hash("cotraining", schedule.seed, *corpus.KEY).alias("key")
+    entries = sum(F.coalesce(F.array_size(view), F.lit(0)) for view in VIEWS).alias("entries")
+    keyed = views.select("doc_id", key, entries, *vectors)
+
+    truth = _with_vectors(keyed, _labelled_sample(keyed, labels, label, schedule.max_labelled), schedule.max_entries)
+    learners = {view: _Learner(view, width, truth) for view, width in _widths(views).items()}
+    true_labels, known = truth["label"].to_numpy(), truth.select(["key"])
+    for exchange in range(schedule.exchanges if len(set(true_labels)) == 2 else 0):
+        teachers = {view: learner.model for view, learner in learners.items()}
+        pool = keyed.join(_keys(keyed, known), "key", "left_anti")
+        offers = _confident_offers(pool, teachers, true_labels.mean(), schedule, exchange)
+        lessons = _with_vectors(keyed, offers, schedule.max_entries)
+        known = pa.concat_tables([known, lessons.select(["key"])], promote_options="default")
+        for view, learner in learners.items():
+            learner.learn(lessons.filter(pc.equal(lessons["pupil"], view)))
+
+    unseen_odds = np.column_stack([learner.unseen_odds for learner in learners.values()])
     return QualityModel(
-        {view: model for view, (model, _) in fits.items()},
-        fit_logistic(unseen_odds, truth.labels, _CALIBRATION_PENALTY),
-        {view: len(examples.keys) for view, examples in received.items()},
+        {view: learner.model for view, learner in learners.items()},
+        fit_logistic(unseen_odds, true_labels, CALIBRATION_PENALTY),
+        {view: learner.received for view, learner in learners.items()},
     )
 
 
+class _Learner:
+    """One view's calibrated ``model``, and its ``unseen_odds`` for each true example, from a fit without that one."""
+
+    def __init__(self, view: str, width: int, truth: pa.Table):
+        self._width, self._examples = width, truth.select(["label", *_columns(truth.column_names, view)])
+        self._true_labels = truth["label"].to_numpy()
+        # Each class is dealt out to the folds in turn.
+        self._folds = np.argsort(np.argsort(self._true_labels, kind="stable")) % FOLDS
+        self._fold_models: list[Logistic | None] = [None] * FOLDS
+        self.received = 0
+        self._fit()
+
+    def learn(self, lessons: pa.Table) -> None:
+        if lessons.num_rows:
+            self.received += lessons.num_rows
+            more = lessons.select(self._examples.column_names)
+            self._examples = pa.concat_tables([self._examples, more], promote_options="default")
+            self._fit()
+
+    def _fit(self) -> None:
+        folds, odds = np.append(self._folds, np.full(self.received, -1)), np.zeros((len(self._folds), 1))
+        for fold, start in enumerate(self._fold_models):
+            # A fold goes on from its own last fit, since every other one has seen its labels.
+            self._fold_models[fold] = fitted = fit_logistic(*self._rows(folds != fold), VIEW_PENALTY, start)
+            odds[self._folds == fold, 0] = fitted.log_odds(self._rows(folds == fold)[0])
+        average = Logistic(*(np.mean(parts, axis=0) for parts in zip(*self._fold_models)))
+        whole = fit_logistic(*self._rows(np.full(len(folds), True)), VIEW_PENALTY, average)
+        calibration = fit_logistic(odds, self._true_labels, CALIBRATION_PENALTY)
+        self.model, self.unseen_odds = whole.then(calibration), calibration.log_odds(odds)
+
+    def _rows(self, chosen: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+        labels, *vectors = self._examples.filter(chosen).columns
+        return SparseRows(self._width, *[column.combine_chunks() for column in vectors]), labels.to_numpy()
+
+
+def _columns(present: Sequence[str], view: str) -> list[str]:
+    """A view's values and, if it is sparse, its slots."""
+    return [name for name in (view, f"{view}_slots") if name in present]
+
+
+def _log_odds(views: DataFrame, models: Mapping[str, Logistic]) -> list[Column]:
+    return [models[view].log_odds_of(*_columns(views.columns, view)).alias(view) for view in VIEWS]
+
+
+def _widths(views: DataFrame) -> dict[str, int]:
+    def width(view: str) -> Column:
+        return F.array_max(f"{view}_slots") + 1 if f"{view}_slots" in views.columns else F.array_size(view)
+
+    widths = views.agg(*[F.max(width(view)).alias(view) for view in VIEWS]).fillna(0).first().asDict()
+    if max(widths.values()) > MAX_SLOTS:
+        raise ValueError(f"A view may have {MAX_SLOTS} slots, not {max(widths.values())}.")
+    return widths
+
+
 def _labelled_sample(keyed: DataFrame, labels: DataFrame, label: str, size: int) -> pa.Table:
+    """``key``, ``label`` and ``entries`` of the labelled documents with the smallest keys."""
     value = F.col(label).cast("int")
     agreed = (
         labels.where(F.col("doc_id").isNotNull())
@@ -139,47 +193,46 @@ def _labelled_sample(keyed: DataFrame, labels: DataFrame, label: str, size: int)
         .agg(F.min(value).alias("label"), F.max(value).alias("highest"))
         .where("label = highest AND label IN (0, 1)")
     )
-    chosen = keyed.select("doc_id", "key").distinct().join(agreed, "doc_id").select("key", "label").orderBy("key")
-    rows = lookup_join(keyed, chosen.limit(size), ["key"])
-    return rows.select("key", "label", *VIEWS).dropDuplicates(["key"]).toArrow()
-
-
-def _fit_view(true: _Examples, received: _Examples) -> tuple[Logistic, np.ndarray]:
-    """A calibrated classifier, and its log odds for each true example as given by a fit without that example."""
-
-    def fit(examples: _Examples, start: Logistic | None = None) -> Logistic:
-        examples = examples.plus(received)
-        return fit_logistic(examples.features, examples.labels, _VIEW_PENALTY, start)
-
-    # Each class is dealt out to the folds in turn.
-    folds = np.argsort(np.argsort(true.labels, kind="stable")) % _FOLDS
-    model, odds = fit(true), np.zeros((len(folds), 1))
-    for fold in range(_FOLDS):
-        odds[folds == fold, 0] = fit(true.where(folds != fold), model).log_odds(true.features[folds == fold])
-    calibration = fit_logistic(odds, true.labels, _CALIBRATION_PENALTY)
-    return model.then(calibration), calibration.log_odds(odds)
+    documents = keyed.groupBy("doc_id", "key").agg(F.max("entries").alias("entries"))
+    return documents.join(agreed, "doc_id").select("key", "label", "entries").orderBy("key").limit(size).toArrow()
 
 
-def _confident_examples(
+def _confident_offers(
     pool: DataFrame, teachers: Mapping[str, Logistic], good_share: float, schedule: Schedule, exchange: int
 ) -> pa.Table:
-    """A random choice of what each view is sure of: ``key``, ``label``, the ``pupil`` view and its ``features``."""
-    offers = [
-        F.struct(
-            F.lit(pupil).alias("pupil"), F.col(pupil).alias("features"), teachers[view].log_odds_of(view).alias("odds")
-        )
-        for view, pupil in zip(VIEWS, reversed(VIEWS))
-    ]
-    sure = (
-        pool.select("key", F.inline(F.array(*offers)))
+    """A random choice of what each view is sure of: ``key``, the ``pupil`` view, ``label`` and ``entries``."""
+    judged = pool.select("key", "entries", *_log_odds(pool, teachers))
+    pairs = zip(VIEWS, reversed(VIEWS))
+    offers = [F.struct(F.lit(pupil).alias("pupil"), F.col(teacher).alias("odds")) for teacher, pupil in pairs]
+    sure = runtime.checkpoint(
+        judged.select("key", "entries", F.inline(F.array(*offers)))
         .where(F.abs("odds") >= math.log(schedule.confidence / (1 - schedule.confidence)))
         .withColumn("label", (F.col("odds") > 0).cast("int"))
     )
     good = round(schedule.per_exchange * good_share)
     wanted = F.when(F.col("label") == 1, good).otherwise(schedule.per_exchange - good)
 
-    # Counting first lets each task draw its own part, so no ranking of the whole pool is needed.
+    # Counting the four groups first lets each task draw its own part, so no ranking of the whole pool is needed.
     group, draw = ["pupil", "label"], keyed_uniform(f"exchange {exchange}", schedule.seed, "key")
     sizes = sure.groupBy(*group).agg(F.approx_count_distinct("key").alias("size"))
-    drawn = lookup_join(sure, sizes, group).where(draw * F.col("size") < wanted)
-    return drawn.select("key", "label", "pupil", "features").dropDuplicates(["key", "pupil"]).toArrow()
+    drawn = sure.join(F.broadcast(sizes), group).where(draw * F.col("size") < wanted)
+    return drawn.groupBy("key", *group).agg(F.max("entries").alias("entries")).toArrow()
+
+
+def _with_vectors(keyed: DataFrame, chosen: pa.Table, max_entries: int) -> pa.Table:
+    """The ``chosen`` rows by key, up to that which brings them to ``max_entries``, with the vectors of both views."""
+    chosen = chosen.sort_by([(name, "ascending") for name in chosen.column_names])
+    entries = chosen["entries"].to_numpy()
+    chosen = chosen.filter(np.cumsum(entries) - entries < max_entries)
+    # Rows of one document may differ in their tags; the least stands for all.
+    least = F.min(F.struct(*[name for view in VIEWS for name in _columns(keyed.columns, view)])).alias("least")
+    found = keyed.join(_keys(keyed, chosen), "key", "left_semi").groupBy("key").agg(least)
+    vectors = found.select("key", "least.*").toArrow()
+    vectors = vectors.drop_columns("key").take(pc.index_in(chosen["key"], vectors["key"].combine_chunks()))
+    return pa.table([*chosen.columns, *vectors.columns], [*chosen.column_names, *vectors.column_names])
+
+
+def _keys(keyed: DataFrame, examples: pa.Table) -> DataFrame:
+    """The keys of examples, whose number the schedule bounds, ready to be broadcast."""
+    keys = [(key,) for key in examples["key"].to_pylist()]
+    return F.broadcast(runtime.local_table(keyed.sparkSession, keys, "key bigint"))

@@ -1,4 +1,8 @@
-"""Two descriptions of a page: what its words are, and what a crawler can tell about it without reading them."""
+"""Two descriptions of a page: what its words are, and what a crawler can tell about it without reading them.
+
+They share no input. The first sees the sequence of words, but neither tags nor white space. The second sees tags and
+the lengths of lines, but no character of them.
+"""
 
 from __future__ import annotations
 
@@ -12,45 +16,64 @@ import pyarrow as pa
 
 from lossframe.llm.kernels.batches import by_text_bytes
 
-_CLASSES = [list(kind.encode()) for kind in (string.ascii_uppercase, string.digits, string.punctuation, " \t", "\n")]
 _SHAPES = bytes.maketrans(
     (string.ascii_uppercase + string.digits + string.ascii_lowercase).encode() + bytes(range(128, 256)),
     b"A" * 26 + b"0" * 10 + b"a" * (26 + 128),
 )
-_SHAPE_BUCKETS = _TAG_BUCKETS = 64
-_DESCRIBED_AT_ONCE = 4 << 20
+
+# A vector starts with a few measures. Buckets of word shapes or of tags follow, and in the content those of words.
+_MEASURES = 4
+_SMALL_BUCKETS = 1 << 12
+_DESCRIBED_AT_ONCE = 2 << 20
+
+Vector = tuple[np.ndarray, np.ndarray]
 
 
 def describe(batches: Iterable[pa.RecordBatch], word_buckets: int) -> Iterator[pa.RecordBatch]:
-    """The rows with the vectors ``content`` and ``metadata`` in place of ``text`` and ``tags``."""
-    vectors = pa.list_(pa.float32())
+    """The rows with the values and slots of ``content`` and ``metadata`` in place of ``text`` and ``tags``."""
     for batch in by_text_bytes(batches, _DESCRIBED_AT_ONCE):
-        texts = batch["text"].to_pylist()
-        content = pa.array([_content(text, word_buckets) for text in texts], vectors)
-        metadata = pa.array(list(map(_metadata, texts, batch["tags"].to_pylist())), vectors)
-        yield batch.drop_columns(["text", "tags"]).append_column("content", content).append_column("metadata", metadata)
+        texts, described = batch["text"].to_pylist(), batch.drop_columns(["text", "tags"])
+        views = {
+            "content": [_content(text, word_buckets) for text in texts],
+            "metadata": list(map(_metadata, texts, batch["tags"].to_pylist())),
+        }
+        for view, vectors in views.items():
+            values, slots = zip(*vectors)
+            offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
+            for name, lists in ((view, values), (f"{view}_slots", slots)):
+                described = described.append_column(name, pa.ListArray.from_arrays(offsets, np.concatenate(lists)))
+        yield described
 
 
-def _content(text: bytes, word_buckets: int) -> np.ndarray:
-    """Hashed words, hashed word shapes such as ``Aa,``, and how much words and pairs of words repeat."""
+def _content(text: bytes, word_buckets: int) -> Vector:
+    """How much words and pairs of words repeat, hashed word shapes such as ``Aa,``, and hashed words."""
     words, shapes = text.lower().split(), np.frombuffer(text.translate(_SHAPES) + b" ", np.uint8)
     counts, n = Counter(words), max(len(words), 1)
     shape_counts = Counter(shapes[:-1][shapes[:-1] != shapes[1:]].tobytes().split())
-    repetition = 1 - len(counts) / n, 1 - len(set(zip(words, words[1:]))) / n, max(counts.values(), default=0) / n
-    parts = _hashed(counts, word_buckets), _hashed(shape_counts, _SHAPE_BUCKETS), repetition
-    return np.concatenate(parts, dtype="f4")
+    repetition = [1 - len(counts) / n, 1 - len(set(zip(words, words[1:]))) / n, max(counts.values(), default=0) / n]
+    return _vector(
+        repetition,
+        _hashed(shape_counts, _MEASURES, _SMALL_BUCKETS),
+        _hashed(counts, _MEASURES + _SMALL_BUCKETS, word_buckets),
+    )
+
+
+def _metadata(page: bytes, tags: list[bytes]) -> Vector:
+    """Hashed tags, and the page's size, lines and longest and shortest line, as logarithms and by powers of two."""
+    lines = list(map(len, page.split(b"\n")))
+    extent = len(page), len(lines), max(lines), min(lines)
+    classes = [b"%d:%d" % (measure, amount.bit_length()) for measure, amount in enumerate(extent)]
+    return _vector(np.log1p(extent) / 10, _hashed(Counter(tags + classes), _MEASURES, _SMALL_BUCKETS))
 
 
-def _metadata(page: bytes, tags: list[bytes]) -> np.ndarray:
-    """Hashed tags, the page's size, its number of lines, how well it compresses, and its make-up by kinds of bytes."""
-    histogram, size = np.bincount(np.frombuffer(page, np.uint8), minlength=256), len(page) + 1
-    make_up = np.sqrt([histogram[members].sum() / size for members in _CLASSES])
-    extent = np.log10([size, histogram[ord("\n")] + 1]) / 4
-    compression = np.log(size / len(zlib.compress(page, 1))) / 2
-    return np.concatenate([_hashed(Counter(tags), _TAG_BUCKETS) / 4, make_up, extent, [compression]], dtype="f4")
+def _vector(measures: np.ndarray | list[float], *parts: Vector) -> Vector:
+    values, slots = zip((measures, np.arange(len(measures))), *parts)
+    return np.concatenate(values, dtype=np.float32), np.concatenate(slots, dtype=np.int32)
 
 
-def _hashed(counts: Counter, buckets: int) -> np.ndarray:
-    """The square root of each bucket's share, which gives a vector of length 1."""
-    places = np.fromiter(map(zlib.crc32, counts), np.int64) % buckets
-    return np.sqrt(np.bincount(places, np.fromiter(counts.values(), float), buckets) / max(counts.total(), 1))
+def _hashed(counts: Counter, first_slot: int, buckets: int) -> Vector:
+    """The square root of each term's share, and its bucket. Equal values stand together, so that they compress."""
+    amounts = np.fromiter(counts.values(), np.int64, len(counts))
+    slots = first_slot + np.fromiter(map(zlib.crc32, counts), np.int64, len(counts)) % buckets
+    order = np.argsort(amounts, kind="stable")
+    return np.sqrt(amounts[order] / max(amounts.sum(), 1)), slots[order]

@@ -1,31 +1,78 @@
-"""Logistic regression, fitted to a bounded sample by a few steps of Newton's method and applied as an expression."""
+"""Logistic regression on dense or sparse rows, fitted to a bounded sample by truncated Newton steps.
+
+Each step is found by conjugate gradients, which only multiply by the rows. The cost therefore follows the number of
+entries, and no matrix of all pairs of features is ever formed.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lossframe.functions import sql_text
-
 _MAX_STEPS = 50
-_TOLERANCE = 1e-6
+_MAX_DIRECTIONS = 100
+_TOLERANCE_PER_ROW = 1e-6
+_RESIDUAL_SHARE = 0.1
 _INTERCEPT_PENALTY = 1e-3
 
 
+class SparseRows:
+    """A matrix of ``width`` columns, given as each row's ``values`` and the ``slots`` that they stand in.
+
+    Without slots, values fill a row from the left. Values in one slot add up, those beyond the last column are left
+    out, and null rows and values are 0.
+    """
+
+    # Makes NumPy leave ``vector @ rows`` to this class.
+    __array_ufunc__ = None
+
+    def __init__(self, width: int, values: pa.Array, slots: pa.Array | None = None):
+        self.shape = len(values), width
+        self._sizes = pc.list_value_length(values).fill_null(0).to_numpy()
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._values = pc.list_flatten(values).fill_null(0).to_numpy()
+        if slots is None:
+            self._slots = np.arange(len(self._values)) - np.repeat(self._starts, self._sizes)
+        else:
+            self._slots = pc.list_flatten(slots).to_numpy().astype(np.intp)
+        if not (inside := self._slots < width).all():
+            self._sizes = np.bincount(np.repeat(np.arange(len(values)), self._sizes)[inside], minlength=len(values))
+            self._starts = np.cumsum(self._sizes) - self._sizes
+            self._values, self._slots = self._values[inside], self._slots[inside]
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        terms, sums, filled = weights.take(self._slots), np.zeros(self.shape[0]), self._sizes > 0
+        terms *= self._values
+        sums[filled] = np.add.reduceat(terms, self._starts[filled])
+        return sums
+
+    def __rmatmul__(self, factors: np.ndarray) -> np.ndarray:
+        terms = np.repeat(factors, self._sizes)
+        terms *= self._values
+        return np.bincount(self._slots, terms, self.shape[1])
+
+
 class Logistic(NamedTuple):
     weights: np.ndarray
     intercept: float
 
-    def log_odds(self, features: np.ndarray) -> np.ndarray:
+    def log_odds(self, features: np.ndarray | SparseRows) -> np.ndarray:
         return features @ self.weights + self.intercept
 
-    def log_odds_of(self, vector: Column | str) -> Column:
-        weights = F.expr(sql_text.array(map(sql_text.double, self.weights), "DOUBLE"))
-        terms = F.zip_with(vector, weights, lambda value, weight: value * weight)
-        return F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+    def log_odds_of(self, *values_and_slots: str) -> Column:
+        """The log odds of each row's vector, given as for :class:`SparseRows`. The weights travel to every task."""
+
+        @F.arrow_udf("double")
+        def log_odds(*lists: pa.Array) -> pa.Array:
+            return pa.array(self.log_odds(SparseRows(len(self.weights), *lists)))
+
+        return log_odds(*values_and_slots)
 
     def then(self, scaling: Logistic) -> Logistic:
         """This model with its log odds passed through a model of one feature."""
@@ -33,28 +80,56 @@ class Logistic(NamedTuple):
         return Logistic(slope * self.weights, slope * self.intercept + scaling.intercept)
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float, start: Logistic | None = None) -> Logistic:
+def fit_logistic(
+    features: np.ndarray | SparseRows, labels: np.ndarray, penalty: float, start: Logistic | None = None
+) -> Logistic:
     """Minimise the summed log loss plus ``penalty / 2`` times the squared weights. Without rows all odds are even."""
-    design = np.column_stack([features, np.ones(len(features))])
     penalties = np.append(np.full(features.shape[1], penalty), _INTERCEPT_PENALTY)
 
-    def loss(candidate: np.ndarray) -> float:
-        odds = design @ candidate
-        return np.sum(np.logaddexp(0, odds) - labels * odds) + penalties @ candidate**2 / 2
+    def per_row(direction: np.ndarray) -> np.ndarray:
+        return features @ direction[:-1] + direction[-1]
+
+    def per_weight(factors: np.ndarray) -> np.ndarray:
+        return np.append(factors @ features, factors.sum())
+
+    def loss(candidate: np.ndarray, odds: np.ndarray) -> float:
+        return np.sum(np.logaddexp(0, odds) - labels * odds) + _dot(penalties, candidate**2) / 2
 
     weights = np.append(*start) if start else np.zeros(len(penalties))
+    odds = per_row(weights)
     for _ in range(_MAX_STEPS):
-        fitted = (1 + np.tanh(design @ weights / 2)) / 2
-        gradient = design.T @ (fitted - labels) + penalties * weights
-        scaled = design * np.sqrt(fitted * (1 - fitted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(penalties), gradient)
-        if gradient @ step < _TOLERANCE:
+        fitted = (1 + np.tanh(odds / 2)) / 2
+        gradient, spread = per_weight(fitted - labels) + penalties * weights, fitted * (1 - fitted)
+        step = _solve_roughly(lambda way: per_weight(spread * per_row(way)) + penalties * way, gradient)
+        shift, before = per_row(step), loss(weights, odds)
+        while loss(weights - step, odds - shift) > before:
+            step, shift = step / 2, shift / 2
+        weights, odds = weights - step, odds - shift
+        if _dot(gradient, step) <= _TOLERANCE_PER_ROW * len(labels):
             break
-        while loss(weights - step) > loss(weights):
-            step /= 2
-        weights -= step
     return Logistic(weights[:-1], float(weights[-1]))
 
 
 def probability(log_odds: Column | str) -> Column:
     return 1 / (1 + F.exp(F.negative(log_odds)))
+
+
+def _solve_roughly(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """An x that brings ``times(x)``, a positive definite product, near ``target``."""
+    solution, residual, direction = np.zeros(len(target)), target, target
+    size = _dot(residual, residual)
+    enough = _RESIDUAL_SHARE**2 * size
+    for _ in range(_MAX_DIRECTIONS):
+        if size <= enough:
+            break
+        image = times(direction)
+        length = size / _dot(direction, image)
+        solution, residual = solution + length * direction, residual - length * image
+        size, previous = _dot(residual, residual), size
+        direction = residual + size / previous * direction
+    return solution
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Unlike ``@``, this adds up in the same order whatever the number of cores."""
+    return float(np.einsum("i,i", left, right))

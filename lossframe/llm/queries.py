@@ -59,7 +59,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document's quality with two co-trained classifiers, and keep those that are more likely good."""
+    """Score every document's quality with two co-trained classifiers, and keep those that score 0.5 or more."""
     views = cotraining.document_views(_documents(spark, data_dir))
     scored = cotraining.cotrain(views, read_table(spark, data_dir, "labels")).score(views)
     return scored.withColumn("kept", F.col("score") >= 0.5)

@@ -1,9 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lossframe.llm import cotraining
+from lossframe.functions.keyed import keyed_hash
+from lossframe.llm import corpus, cotraining
 from lossframe.llm.cotraining import Schedule
-from lossframe.llm.logistic import fit_logistic
+from lossframe.llm.logistic import SparseRows, fit_logistic
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, table
 
@@ -57,3 +59,99 @@ def test_odd_rows_and_labels_are_scored(spark):
     assert all((row.score >= 0.5) == row.doc_id % 2 for row in scored if row.doc_id in range(60))
     assert {row.score for row in scores([])} == {0.5}
     assert min(row.score for row in scores([(1, 1), (3, 1)])) > 0.9
+
+
+def plain_fit(features, labels, penalty):
+    """The log odds of a logistic regression by full Newton steps, as a function of rows."""
+    design = np.column_stack([features, np.ones(len(features))])
+    penalties, weights = np.append(np.full(features.shape[1], penalty), 1e-3), np.zeros(design.shape[1])
+    for _ in range(40):
+        fitted = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * (fitted * (1 - fitted)) @ design + np.diag(penalties)
+        weights -= np.linalg.solve(curvature, design.T @ (fitted - labels) + penalties * weights)
+    return lambda rows: rows @ weights[:-1] + weights[-1]
+
+
+def plain_view(features, labelled, labels, lessons):
+    """The calibrated log odds of all rows, and those of the labelled rows from fits without them."""
+
+    def fit(kept):
+        rows, classes = [*labelled[kept], *lessons], np.array([*labels[kept], *lessons.values()])
+        return plain_fit(features[rows], classes, cotraining.VIEW_PENALTY)
+
+    folds, unseen = np.zeros(len(labels), int), np.zeros((len(labels), 1))
+    for turn, example in enumerate(sorted(range(len(labels)), key=lambda i: labels[i])):
+        folds[example] = turn % cotraining.FOLDS
+    for fold in set(folds):
+        unseen[folds == fold, 0] = fit(folds != fold)(features[labelled[folds == fold]])
+    calibrated = plain_fit(unseen, labels, cotraining.CALIBRATION_PENALTY)
+    return calibrated(fit(folds >= 0)(features)[:, None]), calibrated(unseen)
+
+
+def plain_cotraining(views, labelled, labels, schedule):
+    """All scores, and the number of lessons of each view, if a view passes on everything that it is sure of."""
+    lessons = [{}, {}]
+    fits = [plain_view(features, labelled, labels, {}) for features in views]
+    for _ in range(schedule.exchanges):
+        pool = set(range(len(views[0]))) - {*labelled, *lessons[0], *lessons[1]}
+        for (odds, _), taught in zip(fits, reversed(lessons)):
+            taught |= {i: int(odds[i] > 0) for i in pool if 1 / (1 + np.exp(-abs(odds[i]))) >= schedule.confidence}
+        fits = [plain_view(features, labelled, labels, taught) for features, taught in zip(views, lessons)]
+    odds, unseen = map(np.column_stack, zip(*fits))
+    return 1 / (1 + np.exp(-plain_fit(unseen, labels, cotraining.CALIBRATION_PENALTY)(odds))), list(map(len, lessons))
+
+
+def test_scores_equal_those_of_a_plain_version(spark):
+    good = np.arange(400) % 2
+    features = (np.random.default_rng(3).normal(size=(2, 400, 4)) + good[:, None]).astype("f4").astype(float)
+    views = table(spark, VIEWS, [(i, 0, *features[:, i].tolist()) for i in range(400)])
+    schedule = Schedule(exchanges=2, per_exchange=10_000, confidence=0.9)
+    model = cotraining.cotrain(views, table(spark, LABELS, [(i, i % 2) for i in range(80)]), schedule=schedule)
+
+    in_turn = views.where("doc_id < 80").orderBy(keyed_hash("cotraining", schedule.seed, *corpus.KEY))
+    labelled = np.array([row.doc_id for row in in_turn.collect()])
+    scores, lessons = plain_cotraining(features, labelled, good[labelled], schedule)
+    assert list(model.received.values()) == lessons and all(lessons)
+    assert [row.score for row in sorted(model.score(views).collect())] == pytest.approx(scores, abs=1e-3)
+
+
+def test_sparse_rows_fit_like_their_dense_form():
+    chance, dense = np.random.default_rng(4), np.zeros((300, 50))
+    slots = [chance.integers(0, 50, chance.integers(0, 12)) for _ in dense]
+    values = [chance.normal(size=len(places)) for places in slots]
+    for row, places, numbers in zip(dense, slots, values):
+        np.add.at(row, places, numbers)
+    # Some rows are empty, some repeat a slot, and the last ten slots lie beyond the width.
+    dense, sparse = dense[:, :40], SparseRows(40, pa.array(values), pa.array(slots))
+    labels = chance.logistic(size=300) < dense @ chance.normal(size=40)
+    expected = plain_fit(dense, labels, 1.0)(dense)
+    assert fit_logistic(sparse, labels, 1.0).log_odds(sparse) == pytest.approx(expected, abs=0.01)
+    assert (SparseRows(2, pa.array([[1.0, None, 5.0], None, [], [0.0, 3.0]])) @ np.ones(2)).tolist() == [1, 0, 0, 3]
+
+
+def test_the_views_share_no_signal(spark):
+    page = "Some plain words\nand some more, 12 of them"
+    rows = [(1, page), (2, page.replace(" ", " \n\t"), "fr", "books"), (3, "X" * 16 + "\n" + "! " * 12 + "?")]
+    views = cotraining.document_views(documents(spark, rows)).orderBy("doc_id")
+    content, metadata = (views.select(view, f"{view}_slots").collect() for view in cotraining.VIEWS)
+    assert content[0] == content[1] != content[2]
+    assert metadata[0] == metadata[2] != metadata[1]
+
+
+def test_one_telling_word_among_thousands_is_learned(spark):
+    """Good and bad pages are alike but for one of ten words each, which would drown in a few buckets."""
+    rows = [(i, f"{prose(i, 30, 5_000)} {'yea' if i % 2 else 'nay'}{'abcdefghij'[i // 2 % 10]}") for i in range(900)]
+    views = cotraining.document_views(documents(spark, rows))
+    labels = table(spark, LABELS, [(i, i % 2) for i in range(600)])
+    model = cotraining.cotrain(views.where("doc_id < 600"), labels, schedule=Schedule(exchanges=0))
+    unseen = model.score(views.where("doc_id >= 600")).collect()
+    assert np.mean([(row.score >= 0.5) == row.doc_id % 2 for row in unseen]) > 0.98
+
+
+def test_examples_end_at_the_bound_on_their_entries(spark):
+    """Each document has a slot of its own, which gets a weight only if the document is an example."""
+    rows = [(i, 0, [1.0, 1.0], [1.0], [i % 2, 2 + i]) for i in range(100)]
+    views = table(spark, f"{VIEWS}, content_slots array<int>", rows)
+    labels = table(spark, LABELS, [(i, i % 2) for i in range(100)])
+    model = cotraining.cotrain(views, labels, schedule=Schedule(exchanges=0, max_entries=59))
+    assert np.count_nonzero(model.views["content"].weights[2:]) == 20
