@@ -48,6 +48,28 @@ def memberships(docs: DataFrame, source: str = "source") -> DataFrame:
     )
 
 
+def pool_equal_texts(members: DataFrame) -> DataFrame:
+    """:func:`memberships` in which a text that several documents have counts once, and belongs to all their sources.
+
+    The document with the smallest id stands for it. The others get size 0, so they are never taken, and no text is
+    repeated more often than one document may be. Texts are equal if their 64-bit hashes and their sizes are.
+    """
+    text = ["text_hash", "size"]
+    shared = (
+        members.withColumn("name", F.explode("sources"))
+        .groupBy(*text)
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            (F.min(F.struct("doc_id")) != F.max(F.struct("doc_id"))).alias("is_shared"),
+            F.array_sort(F.collect_set(F.struct("name"))["name"]).alias("all_sources"),
+        )
+        .where("is_shared")
+    )
+    is_copy = F.col("is_shared") & ~F.col("doc_id").eqNullSafe(F.col("first_id"))
+    pooled = {"size": F.when(is_copy, 0).otherwise(F.col("size")), "sources": F.coalesce("all_sources", "sources")}
+    return runtime.checkpoint(lookup_join(members, shared, text, "left").withColumns(pooled).select(*members.columns))
+
+
 def source_sizes(members: DataFrame) -> dict[Source, int]:
     """The words of each source, in code point order with null last. A shared document counts for all its sources."""
     sizes = Counter()

@@ -5,7 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lossframe.llm import flow, mixing
+from lossframe.functions.keyed import DEFAULT_SEED, keyed_uniform
+from lossframe.llm import corpus, flow, mixing, queries
 from tests.llm.support import ODD_ROWS, bag, documents, prose, with_clashing_columns
 from tests.support import table
 
@@ -71,3 +72,47 @@ def test_odd_rows_are_mixed(spark):
     mixed = mixing.mixed_corpus(docs, mixing.select_documents(members, {"web": 10**9, "books": 47, "absent": 5}))
     assert mixed.columns == docs.columns
     assert bag(mixed, "doc_id") == {(904,): 1, (None,): 1, (905,): 2, (906,): 2}
+
+
+def plain_targets(sizes, weights, total):
+    full = {}
+    while True:
+        left, rest = total - sum(full.values()), sizes.keys() - full.keys()
+        shares = {source: left * weights[source] / sum(map(weights.get, rest)) for source in rest}
+        over = {source: 2 * sizes[source] for source in rest if shares[source] > 2 * sizes[source]}
+        if not over:
+            return full | shares
+        full |= over
+
+
+def test_the_standard_mix_equals_a_plain_selection(spark):
+    weights = {"B": 5, "a": 2, "b": 1, "é": 5, None: 2}
+    sources = ["B"] * 8 + ["a"] * 60 + ["b"] * 300 + ["é"] * 400 + [None] * 150
+    sizes = [1 + i * i % 23 for i in range(len(sources))]
+    docs = documents(spark, [(i, prose(i, sizes[i]), "en", source) for i, source in enumerate(sources)])
+    selection, summary = queries.standard_mix(docs)
+
+    totals = {name: sum(size for size, source in zip(sizes, sources) if source == name) for name in weights}
+    targets = plain_targets(totals, weights, 1.5 * sum(sizes))
+    assert dict(summary.select("source", "target").collect()) == pytest.approx(targets)
+
+    in_turn = [row.doc_id for row in docs.orderBy(keyed_uniform("mix", DEFAULT_SEED, *corpus.key())).collect()]
+    copies, offered = Counter(), Counter()
+    for i in in_turn * 2:
+        copies[i] += offered[sources[i]] + sizes[i] // 2 < round(targets[sources[i]])
+        offered[sources[i]] += sizes[i]
+    assert dict(selection.select("doc_id", "copies").collect()) == dict(copies)
+    assert set(copies.values()) == {0, 1, 2}
+
+
+def test_pooled_texts_count_once_and_serve_all_their_sources(spark, any_limits):
+    shared = [(i, prose("shared", 10), "en", source) for i, source in [(None, None), (3, "b"), (2, "a"), (4, "a")]]
+    alone = [(5, prose(5, 10), "en", "a"), (None, prose(6, 7), "en", "c"), (7, None, "en", "c"), (8, "", "en", "c")]
+    docs = with_clashing_columns(documents(spark, shared + alone))
+    members = mixing.pool_equal_texts(mixing.memberships(docs))
+    assert mixing.source_sizes(members) == {"a": 20, "b": 10, "c": 7, None: 10}
+
+    # Only the shared text can fill the quota of b, so a must make do with its other document.
+    selection = mixing.select_documents(members, {"a": 20, "b": 20})
+    assert dict(selection.where("copies > 0").select("doc_id", "taken_for").collect()) == {2: ["b"] * 2, 5: ["a"] * 2}
+    assert bag(mixing.mixed_corpus(docs, selection), "doc_id") == {(2,): 2, (5,): 2}
