@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -138,7 +139,7 @@ class _Learner:
         self._true_labels = truth["label"].to_numpy()
         # Each class is dealt out to the folds in turn.
         self._folds = np.argsort(np.argsort(self._true_labels, kind="stable")) % FOLDS
-        self._fold_models: list[Logistic | None] = [None] * FOLDS
+        self._fits: list[Logistic | None] = [None] * (FOLDS + 1)
         self.received = 0
         self._fit()
 
@@ -150,20 +151,18 @@ class _Learner:
             self._fit()
 
     def _fit(self) -> None:
-        folds, odds = np.append(self._folds, np.full(self.received, -1)), np.zeros((len(self._folds), 1))
-        for fold, start in enumerate(self._fold_models):
-            # A fold goes on from its own last fit, since every other one has seen its labels.
-            self._fold_models[fold] = fitted = fit_logistic(*self._rows(folds != fold), VIEW_PENALTY, start)
-            odds[self._folds == fold, 0] = fitted.log_odds(self._rows(folds == fold)[0])
-        average = Logistic(*(np.mean(parts, axis=0) for parts in zip(*self._fold_models)))
-        whole = fit_logistic(*self._rows(np.full(len(folds), True)), VIEW_PENALTY, average)
+        labels, *vectors = (column.combine_chunks() for column in self._examples.columns)
+        rows, folds = SparseRows(self._width, *vectors), np.append(self._folds, np.full(self.received, -1))
+        fit = partial(fit_logistic, rows, labels.to_numpy(), VIEW_PENALTY)
+        # The last fit leaves out nothing. Each goes on from its own weights, as the others have seen its fold's labels.
+        with ThreadPoolExecutor(FOLDS + 1) as pool:
+            self._fits = list(pool.map(fit, self._fits, [folds != fold for fold in range(FOLDS + 1)]))
+        *without_fold, whole = self._fits
+        by_fold = np.array([model.log_odds(rows) for model in without_fold])
+        odds = by_fold[self._folds, np.arange(len(self._folds)), None]
         calibration = fit_logistic(odds, self._true_labels, CALIBRATION_PENALTY)
         self.model, self.unseen_odds = whole.then(calibration), calibration.log_odds(odds)
 
-    def _rows(self, chosen: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-        labels, *vectors = self._examples.filter(chosen).columns
-        return SparseRows(self._width, *[column.combine_chunks() for column in vectors]), labels.to_numpy()
-
 
 def _columns(present: Sequence[str], view: str) -> list[str]:
     """A view's values and, if it is sparse, its slots."""

@@ -7,6 +7,7 @@ entries, and no matrix of all pairs of features is ever formed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ _MAX_DIRECTIONS = 100
 _TOLERANCE_PER_ROW = 1e-6
 _RESIDUAL_SHARE = 0.1
 _INTERCEPT_PENALTY = 1e-3
+_ENTRIES_AT_ONCE = 1 << 19
 
 
 class SparseRows:
@@ -34,28 +36,34 @@ class SparseRows:
 
     def __init__(self, width: int, values: pa.Array, slots: pa.Array | None = None):
         self.shape = len(values), width
-        self._sizes = pc.list_value_length(values).fill_null(0).to_numpy()
-        self._starts = np.cumsum(self._sizes) - self._sizes
-        self._values = pc.list_flatten(values).fill_null(0).to_numpy()
+        sizes = pc.list_value_length(values).fill_null(0).to_numpy()
+        offsets, numbers = np.append(0, np.cumsum(sizes)), pc.list_flatten(values).fill_null(0).to_numpy()
         if slots is None:
-            self._slots = np.arange(len(self._values)) - np.repeat(self._starts, self._sizes)
+            places = np.arange(len(numbers)) - np.repeat(offsets[:-1], sizes)
         else:
-            self._slots = pc.list_flatten(slots).to_numpy().astype(np.intp)
-        if not (inside := self._slots < width).all():
-            self._sizes = np.bincount(np.repeat(np.arange(len(values)), self._sizes)[inside], minlength=len(values))
-            self._starts = np.cumsum(self._sizes) - self._sizes
-            self._values, self._slots = self._values[inside], self._slots[inside]
+            places = pc.list_flatten(slots).to_numpy().astype(np.intp)
+        if len(beyond := np.flatnonzero(places >= width)):
+            offsets -= np.searchsorted(beyond, offsets)
+            numbers, places = np.delete(numbers, beyond), np.delete(places, beyond)
+
+        # Products go through blocks of rows, so that they need little memory beside the matrix.
+        firsts = np.searchsorted(offsets, np.arange(0, offsets[-1], _ENTRIES_AT_ONCE))
+        self._blocks = []
+        for first, end in pairwise(sorted({*firsts, len(values)})):
+            entries, own = slice(offsets[first], offsets[end]), offsets[first : end + 1] - offsets[first]
+            self._blocks.append((slice(first, end), own[:-1], np.diff(own), numbers[entries], places[entries]))
 
     def __matmul__(self, weights: np.ndarray) -> np.ndarray:
-        terms, sums, filled = weights.take(self._slots), np.zeros(self.shape[0]), self._sizes > 0
-        terms *= self._values
-        sums[filled] = np.add.reduceat(terms, self._starts[filled])
+        sums = np.zeros(self.shape[0])
+        for rows, starts, sizes, values, slots in self._blocks:
+            sums[rows][sizes > 0] = np.add.reduceat(weights.take(slots) * values, starts[sizes > 0])
         return sums
 
     def __rmatmul__(self, factors: np.ndarray) -> np.ndarray:
-        terms = np.repeat(factors, self._sizes)
-        terms *= self._values
-        return np.bincount(self._slots, terms, self.shape[1])
+        sums = np.zeros(self.shape[1])
+        for rows, _, sizes, values, slots in self._blocks:
+            sums += np.bincount(slots, np.repeat(factors[rows], sizes) * values, self.shape[1])
+        return sums
 
 
 class Logistic(NamedTuple):
@@ -81,9 +89,16 @@ class Logistic(NamedTuple):
 
 
 def fit_logistic(
-    features: np.ndarray | SparseRows, labels: np.ndarray, penalty: float, start: Logistic | None = None
+    features: np.ndarray | SparseRows,
+    labels: np.ndarray,
+    penalty: float,
+    start: Logistic | None = None,
+    counted: np.ndarray | bool = True,
 ) -> Logistic:
-    """Minimise the summed log loss plus ``penalty / 2`` times the squared weights. Without rows all odds are even."""
+    """Minimise the log loss summed over the ``counted`` rows, plus ``penalty / 2`` times the squared weights.
+
+    Without rows all odds are even.
+    """
     penalties = np.append(np.full(features.shape[1], penalty), _INTERCEPT_PENALTY)
 
     def per_row(direction: np.ndarray) -> np.ndarray:
@@ -93,13 +108,14 @@ def fit_logistic(
         return np.append(factors @ features, factors.sum())
 
     def loss(candidate: np.ndarray, odds: np.ndarray) -> float:
-        return np.sum(np.logaddexp(0, odds) - labels * odds) + _dot(penalties, candidate**2) / 2
+        return np.sum(counted * (np.logaddexp(0, odds) - labels * odds)) + _dot(penalties, candidate**2) / 2
 
     weights = np.append(*start) if start else np.zeros(len(penalties))
     odds = per_row(weights)
     for _ in range(_MAX_STEPS):
         fitted = (1 + np.tanh(odds / 2)) / 2
-        gradient, spread = per_weight(fitted - labels) + penalties * weights, fitted * (1 - fitted)
+        gradient = per_weight(counted * (fitted - labels)) + penalties * weights
+        spread = counted * fitted * (1 - fitted)
         step = _solve_roughly(lambda way: per_weight(spread * per_row(way)) + penalties * way, gradient)
         shift, before = per_row(step), loss(weights, odds)
         while loss(weights - step, odds - shift) > before:

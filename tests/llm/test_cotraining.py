@@ -155,3 +155,10 @@ def test_examples_end_at_the_bound_on_their_entries(spark):
     labels = table(spark, LABELS, [(i, i % 2) for i in range(100)])
     model = cotraining.cotrain(views, labels, schedule=Schedule(exchanges=0, max_entries=59))
     assert np.count_nonzero(model.views["content"].weights[2:]) == 20
+
+
+def test_products_are_right_across_blocks_of_rows():
+    chance = np.random.default_rng(5)
+    dense, weights, factors = chance.normal(size=(1_500, 900)), chance.normal(size=900), chance.normal(size=1_500)
+    sparse = SparseRows(900, pa.array(list(dense)))
+    assert sparse @ weights == pytest.approx(dense @ weights) and factors @ sparse == pytest.approx(factors @ dense)
