@@ -1,7 +1,8 @@
 """The languages are made up: each draws its words from syllables of its own over one alphabet."""
 
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -82,3 +83,38 @@ def test_odd_rows_get_a_defined_language(spark):
     special = {901: "und", 902: "und", 903: "und", 1: "und", 3: "und", 2: "fr"}
     assert bag(model.predict(docs), "doc_id", "lang_pred") == Counter((r[0], special.get(r[0], "en")) for r in rows)
     assert bag(fit_language_filter(docs.limit(0)).predict(docs), "lang_pred", "score") == {("und", 0.0): len(rows)}
+
+
+def plain_grams(text):
+    letters = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+    return [letters[i : i + n] for n in (3, 5) for i in range(len(letters) - n + 1)]
+
+
+def test_predictions_equal_those_of_plain_sets_of_grams(spark):
+    known = [(i, f"{speak(f'l{i}', 0, 100 * (i + 1))}, {speak('l0', i, 15)}", f"l{i}") for i in range(10)]
+    frequencies = defaultdict(dict)
+    for _, text, lang in known:
+        counts = Counter(plain_grams(text))
+        total = counts.total()
+        for gram, count in counts.items():
+            frequencies[gram][lang] = count / total
+    holders = {gram: [lang for lang in f if f[lang] >= max(f.values()) / 4] for gram, f in frequencies.items()}
+
+    texts = [f"{speak(f'l{i % 11}', i, 1 + i % 7).title()} (42) {speak(f'l{i % 3}', i, i % 5)}" for i in range(150)]
+    model = fit_language_filter(documents(spark, known))
+    rates = dict(zip(model.languages, model.false_positive_rates()))
+    predicted = model.predict(documents(spark, enumerate(texts))).collect()
+    assert len(predicted) == len(texts)
+    for row in predicted:
+        grams = plain_grams(texts[row.doc_id])
+        hits = Counter(lang for gram in grams for lang in holders.get(gram, []))
+        assert hits[row.lang_pred] == max(hits.values(), default=0)
+        corrected = [(hits[lang] / len(grams) - rate) / (1 - rate) for lang, rate in rates.items()]
+        assert row.score == pytest.approx(max(0, *corrected), abs=1e-12)
+
+
+@pytest.mark.parametrize("repeats, winner", [(2, "z"), (1, "a")])
+def test_a_tie_goes_to_the_language_with_more_text_and_then_to_the_first_by_name(spark, repeats, winner):
+    model = fit_language_filter(documents(spark, [(1, "common", "a"), *[(2, "common", "z")] * repeats]))
+    predicted = model.predict(documents(spark, [(1, "common"), (2, "ωψχφ")]))
+    assert sorted(predicted.collect()) == [(1, winner, 1.0), (2, winner, 0.0)]
