@@ -8,6 +8,7 @@ the columns that identify a portfolio. Totals are read more than once, so pass t
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ SCENARIOS = {
     "Severe": 95,
     "Catastrophic": 99,
 }
+PROFILE_LEVELS = tuple(sorted({*CONFIDENCE_LEVELS, *SCENARIOS.values()}))
 
 # The percentiles that bound a claim's interval, and the coverage in percent that counts as calibrated.
 INTERVAL = (5, 95)
@@ -76,17 +78,91 @@ def point_estimates(members: DataFrame, estimates: DataFrame, by: Sequence[str],
     )
 
 
+@dataclass(frozen=True)
+class RiskProfile:
+    """One row of ``figures`` per portfolio, from which its summary, tails, reserves and scenarios are read off.
+
+    The functions of the same names each rank the totals anew. A stored profile serves them all with one ranking.
+    """
+
+    figures: DataFrame
+    by: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, totals: DataFrame, by: Sequence[str] = (), levels: Sequence[float] = PROFILE_LEVELS) -> RiskProfile:
+        """The moments of the totals, and at each level their percentile and the size and mean of the tail."""
+        total = F.col("total")
+        figures = {
+            "n": F.count("*"),
+            "mean": F.avg(total),
+            "std_population": F.stddev_pop(total),
+            "minimum": F.min(total),
+            "maximum": F.max(total),
+        }
+        for level in levels:
+            figures[percentile_name(level)] = F.max(_at(level))
+            figures[_tail_name("n", level)] = F.count_if(total >= _at(level))
+            figures[_tail_name("mean", level)] = _tail_mean(level)
+        portfolios = with_percentiles(totals, "total", by, levels).groupBy(*by)
+        return cls(portfolios.agg(*[figure.alias(name) for name, figure in figures.items()]), by)
+
+    def stored(self) -> RiskProfile:
+        return RiskProfile(runtime.checkpoint(self.figures), self.by)
+
+    def loss_summary(self) -> DataFrame:
+        return self.figures.selectExpr(
+            *self.by,
+            "n AS n_trials",
+            "mean AS mean_total",
+            "p50 AS median_total",
+            "std_population AS std_total",
+            "minimum AS min_total",
+            "maximum AS max_total",
+            "maximum - minimum AS total_range",
+        )
+
+    def tail_value_at_risk(self, levels: Sequence[float] = CONFIDENCE_LEVELS) -> DataFrame:
+        rows = [
+            F.struct(
+                F.lit(level).alias("confidence"),
+                _at(level).alias("value_at_risk"),
+                F.col(_tail_name("n", level)).alias("n_tail"),
+                F.col(_tail_name("mean", level)).alias("tail_var"),
+            )
+            for level in levels
+        ]
+        return self.figures.select(*self.by, F.inline(F.array(*rows))).where("n_tail > 0")
+
+    def reserve_plan(self, estimates: DataFrame) -> DataFrame:
+        reserve, capital = _at(RESERVE_LEVEL), _at(CAPITAL_LEVEL)
+        return null_safe_join(self.figures, estimates.select(*self.by, "point_estimate"), self.by).select(
+            *self.by,
+            "point_estimate",
+            reserve.alias("reserve"),
+            (reserve - F.col("point_estimate")).alias("risk_margin"),
+            capital.alias("regulatory_capital"),
+            F.col(_tail_name("mean", CAPITAL_LEVEL)).alias("stress_loss"),
+            (capital - reserve).alias("extra_capital"),
+            reserve.alias("reinsurance_trigger"),
+            F.col(_tail_name("mean", RESERVE_LEVEL)).alias("loss_if_triggered"),
+        )
+
+    def scenario_table(self, sizes: DataFrame, scenarios: Mapping[str, int] = SCENARIOS) -> DataFrame:
+        rows = [
+            F.struct(F.lit(name).alias("scenario"), F.lit(pct).alias("pct"), _at(pct).alias("total_loss"))
+            for name, pct in scenarios.items()
+        ]
+        return (
+            null_safe_join(self.figures, sizes.select(*self.by, "n_claims"), self.by)
+            .select(*self.by, "p50", "n_claims", F.inline(F.array(*rows)))
+            .withColumn("vs_expected", F.col("total_loss") - _at(50))
+            .withColumn("per_claim", F.try_divide("total_loss", "n_claims"))
+            .drop("p50", "n_claims")
+        )
+
+
 def loss_summary(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return describe(totals, "total", by, [50]).selectExpr(
-        *by,
-        "n AS n_trials",
-        "mean AS mean_total",
-        "p50 AS median_total",
-        "std_population AS std_total",
-        "minimum AS min_total",
-        "maximum AS max_total",
-        "maximum - minimum AS total_range",
-    )
+    return RiskProfile(describe(totals, "total", by, [50]), by).loss_summary()
 
 
 def value_at_risk(totals: DataFrame, by: Sequence[str] = (), levels: Sequence[float] = CONFIDENCE_LEVELS) -> DataFrame:
@@ -99,17 +175,7 @@ def tail_value_at_risk(
     totals: DataFrame, by: Sequence[str] = (), levels: Sequence[float] = CONFIDENCE_LEVELS
 ) -> DataFrame:
     """:func:`value_at_risk` with the number (n_tail) and the mean (tail_var) of the totals at or above it."""
-    rows = [
-        F.struct(
-            F.lit(level).alias("confidence"),
-            F.max(_at(level)).alias("value_at_risk"),
-            F.count_if(F.col("total") >= _at(level)).alias("n_tail"),
-            _tail_mean(level).alias("tail_var"),
-        )
-        for level in levels
-    ]
-    measured = with_percentiles(totals, "total", by, levels).groupBy(*by).agg(F.array(*rows).alias("levels"))
-    return measured.select(*by, F.inline("levels")).where("n_tail > 0")
+    return RiskProfile.of(totals, by, levels).tail_value_at_risk(levels)
 
 
 def tail_allocation(
@@ -161,27 +227,7 @@ def capital_buffers(at_risk: DataFrame, estimates: DataFrame, by: Sequence[str]
 
 def reserve_plan(totals: DataFrame, estimates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Reserve at 95% confidence and reinsure from there; hold regulatory capital at 99%."""
-    measures = (
-        with_percentiles(totals, "total", by, [RESERVE_LEVEL, CAPITAL_LEVEL])
-        .groupBy(*by)
-        .agg(
-            F.max(_at(RESERVE_LEVEL)).alias("reserve"),
-            F.max(_at(CAPITAL_LEVEL)).alias("regulatory_capital"),
-            _tail_mean(RESERVE_LEVEL).alias("loss_if_triggered"),
-            _tail_mean(CAPITAL_LEVEL).alias("stress_loss"),
-        )
-    )
-    return null_safe_join(measures, estimates.select(*by, "point_estimate"), by).selectExpr(
-        *by,
-        "point_estimate",
-        "reserve",
-        "reserve - point_estimate AS risk_margin",
-        "regulatory_capital",
-        "stress_loss",
-        "regulatory_capital - reserve AS extra_capital",
-        "reserve AS reinsurance_trigger",
-        "loss_if_triggered",
-    )
+    return RiskProfile.of(totals, by, [RESERVE_LEVEL, CAPITAL_LEVEL]).reserve_plan(estimates)
 
 
 def reinsurance_layer(
@@ -206,18 +252,8 @@ def scenario_table(
     totals: DataFrame, sizes: DataFrame, by: Sequence[str] = (), scenarios: Mapping[str, int] = SCENARIOS
 ) -> DataFrame:
     """Each scenario's total, its gap to the median, and its loss per claim. ``sizes`` gives n_claims."""
-    rows = [
-        F.struct(F.lit(name).alias("scenario"), F.lit(pct).alias("pct"), _at(pct).alias("total_loss"))
-        for name, pct in scenarios.items()
-    ]
     described = describe(totals, "total", by, sorted({50, *scenarios.values()}))
-    return (
-        null_safe_join(described, sizes.select(*by, "n_claims"), by)
-        .select(*by, "p50", "n_claims", F.inline(F.array(*rows)))
-        .withColumn("vs_expected", F.col("total_loss") - _at(50))
-        .withColumn("per_claim", F.try_divide("total_loss", "n_claims"))
-        .drop("p50", "n_claims")
-    )
+    return RiskProfile(described, by).scenario_table(sizes, scenarios)
 
 
 def exceedance_curve(totals: DataFrame, by: Sequence[str] = (), tail_pct: float = 5) -> DataFrame:
@@ -299,6 +335,10 @@ def _at(level: float) -> Column:
     return F.col(percentile_name(level))
 
 
+def _tail_name(figure: str, level: float) -> str:
+    return f"tail_{figure}_{percentile_name(level)}"
+
+
 def _tail_mean(level: float) -> Column:
     """Taken over the excess, so that summing errors can never put it below the Value at Risk."""
     return F.max(_at(level)) + F.avg(F.when(F.col("total") >= _at(level), F.col("total") - _at(level)))

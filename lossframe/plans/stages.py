@@ -119,21 +119,26 @@ def assess_portfolio(
         lambda: runtime.checkpoint(sample_claims(scored, size, seed=seed)),
     )
     simulated = simulation.totals_by_trial(simulation.simulate_totals(portfolio, errors)).select("trial", "total")
-    totals, intervals, sums = runtime.concurrently(
+
+    def totals_and_profile() -> tuple[DataFrame, risk.RiskProfile]:
+        stored = runtime.checkpoint(simulated)
+        return stored, risk.RiskProfile.of(stored).stored()
+
+    (totals, profile), intervals, sums = runtime.concurrently(
         spark,
-        lambda: runtime.checkpoint(simulated),
+        totals_and_profile,
         lambda: runtime.checkpoint(simulation.simulate_intervals(portfolio, errors)),
         lambda: runtime.checkpoint(risk.portfolio_totals(portfolio)),
     )
 
     coverage = risk.interval_coverage(intervals).select("coverage_pct", "calibrated")
-    summary = with_columns_of(sums, risk.loss_summary(totals), coverage)
+    summary = with_columns_of(sums, profile.loss_summary(), coverage)
     saved = artifacts.write_tables(
         folder,
         summary=summary.withColumns({"mu": F.lit(errors.mu), "sigma": F.lit(errors.sigma)}),
-        measures=risk.capital_buffers(risk.tail_value_at_risk(totals), sums).drop(*sums.columns),
-        scenarios=risk.scenario_table(totals, sums),
-        reserves=risk.reserve_plan(totals, sums),
+        measures=risk.capital_buffers(profile.tail_value_at_risk(), sums).drop(*sums.columns),
+        scenarios=profile.scenario_table(sums),
+        reserves=profile.reserve_plan(sums),
         claim_intervals=risk.assess_intervals(intervals),
         exceedance=risk.exceedance_curve(totals),
         convergence=risk.convergence(totals),

@@ -4,7 +4,7 @@ from pytest import approx
 
 from lossframe import runtime
 from lossframe.operators import risk
-from tests.support import rows_of, table
+from tests.support import assert_same_rows, plan_of, rows_of, table
 
 TOTALS = [120, 100, 150, 110, 300, 130, 150, 200, 140, 100]
 
@@ -85,3 +85,26 @@ def test_the_calibrated_band_includes_its_ends(spark):
     intervals = table(spark, "hits int, ci_low double, ci_high double, loss double", rows)
     coverage = risk.interval_coverage(intervals, ["hits"])
     assert rows_of(coverage, "hits", "calibrated") == [(16, False), (17, True), (19, True), (20, False)]
+
+
+def test_a_stored_profile_gives_every_measure_without_ranking_again(spark, any_limits):
+    books = {1: np.array(TOTALS, float), None: np.arange(41.0) ** 2, 3: np.array([7.0])}
+    rows = [(book, trial, total) for book, totals in books.items() for trial, total in enumerate(totals)]
+    totals = runtime.checkpoint(table(spark, "book int, trial int, total double", rows))
+    sums = table(spark, "book int, n_claims int, point_estimate double", [(book, 2, 5.0) for book in books])
+    profile = risk.RiskProfile.of(totals, ["book"]).stored()
+
+    def tail(values, level):
+        beyond = values[values >= np.percentile(values, level) - 1e-9]
+        return np.percentile(values, level), len(beyond), beyond.mean()
+
+    def check(found, rows_for):
+        assert "Window" not in plan_of(found) and "Aggregate" not in plan_of(found)
+        assert_same_rows(found.collect(), [(book, *row) for book, values in books.items() for row in rows_for(values)])
+
+    check(profile.loss_summary(), lambda v: [(len(v), v.mean(), np.median(v), v.std(), v.min(), v.max(), np.ptp(v))])
+    check(profile.tail_value_at_risk(), lambda v: [(level, *tail(v, level)) for level in risk.CONFIDENCE_LEVELS])
+    reserves = profile.reserve_plan(sums).select("book", "risk_margin", "stress_loss")
+    check(reserves, lambda v: [(np.percentile(v, 95) - 5, tail(v, 99)[2])])
+    scenarios = profile.scenario_table(sums).select("book", "pct", "per_claim")
+    check(scenarios, lambda v: [(pct, np.percentile(v, pct) / 2) for pct in risk.SCENARIOS.values()])
