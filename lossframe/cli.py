@@ -49,6 +49,7 @@ _OPTIONS = {
     "output_dir": (str, "where the job keeps what it saves; give the same folder again to resume or update"),
     "model_dir": (str, "the saved models to use instead of those in the data folder"),
     "every": (str, "keep running, and look for new files at this interval, such as '1 minute'"),
+    "set_aside": (bool, "leave out malformed records instead of failing"),
     "test_size": (float, "the share of claims to hold out"),
     "folds": (int, "into how many parts to divide the claims"),
     "buckets": (int, "into how many files to divide each table, instead of going by their size"),
@@ -106,6 +107,8 @@ def _parser(areas: Sequence[ModuleType]) -> argparse.ArgumentParser:
             flag, default = "--" + option.replace("_", "-"), defaults[option]
             if default is inspect.Parameter.empty:
                 command.add_argument(flag, type=kind, required=True, help=purpose)
+            elif kind is bool:
+                command.add_argument(flag, action="store_true", help=purpose)
             else:
                 shown = purpose if default is None else f"{purpose} (default: {default})"
                 command.add_argument(flag, type=kind, default=default, help=shown)

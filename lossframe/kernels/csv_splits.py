@@ -19,6 +19,7 @@ SUMMARY = "file string, offset bigint, header binary, from_outside boolean, from
 EDGE = pa.struct(
     {"file": pa.string(), "offset": pa.int64(), "origin": pa.int64(), "layout": pa.int32(), "text": pa.binary()}
 )
+SOURCE = pa.struct({"file": pa.string(), "text": pa.binary(), "fits": pa.bool_()})
 
 _TEXT = r'(?:[^"]|"")*'
 _TO_SEPARATOR = r'(?:[^",\r][^,\r]*)?[,\r]'
@@ -26,6 +27,7 @@ _TO_OPENING = rf'(?:(?:"{_TEXT}")?{_TO_SEPARATOR})*"'
 _OPEN_FROM_OUTSIDE = rf"^{_TO_OPENING}{_TEXT}$"
 _OPEN_FROM_INSIDE = rf'^(?:{_TEXT}"{_TO_SEPARATOR}{_TO_OPENING})?{_TEXT}$'
 _FIELD = rf'(?:"{_TEXT}")?[^,\r]*'
+_RECORD = rf"(?=[^\r]){_FIELD}(?:,{_FIELD})*".encode()
 _HEADER_AND_REST = rf"\r*({_FIELD}(?:,{_FIELD})*)(.*)".encode()
 
 
@@ -149,10 +151,40 @@ def _joined(lines: pa.Array, ends: Sequence[int]) -> pa.Array:
 
 
 def _parse(records: pa.Array, columns: Sequence[str], schema: pa.Schema, file: str) -> Iterator[pa.RecordBatch]:
+    """A record with the wrong number of fields is an error, unless the schema has a ``source`` that can say so."""
+    if "source" not in schema.names:
+        yield from _padded(_fields(records, columns, file), schema)
+        return
+
+    def sources(texts: pa.Array, fits: bool) -> pa.Array:
+        parts = pa.repeat(file, len(texts)), texts.cast(pa.binary()), pa.repeat(fits, len(texts))
+        return pa.StructArray.from_arrays(parts, fields=list(SOURCE))
+
+    records = _one_by_one(records)
+    fitting = pc.equal(pc.count_substring(_outlines(records), ","), len(columns) - 1)
+    good, bad = records.filter(fitting), records.filter(pc.invert(fitting))
+    yield from _padded(_fields(good, columns, file).append_column("source", sources(good, True)), schema)
+    yield from _padded(pa.table({"source": sources(bad, False)}), schema)
+
+
+def _one_by_one(records: pa.Array) -> pa.Array:
+    """Every record that is not blank as an entry of its own, without the CR at its end."""
+    if pc.any(pc.match_substring_regex(_outlines(records), r"\r[^\r]")).as_py():
+        records = pa.array([one for entry in records.to_pylist() for one in re.findall(_RECORD, entry)], records.type)
+    trimmed = pc.replace_substring_regex(records, r"\r+$", "")
+    return trimmed.filter(pc.greater(pc.binary_length(trimmed), 0))
+
+
+def _outlines(records: pa.Array) -> pa.Array:
+    """The records with a letter for each quoted text, so that every comma and CR that is left separates."""
+    return pc.replace_substring_regex(records, rf'(^|[,\r])"{_TEXT}"', r"\1q")
+
+
+def _fields(records: pa.Array, columns: Sequence[str], file: str) -> pa.Table:
     # The blank line ahead keeps the parser from taking a U+FEFF in the first field for a byte order mark.
     text = b"\n" + _joined(records, [len(records)])[0].as_py() + b"\n"
     try:
-        parsed = csv.read_csv(
+        return csv.read_csv(
             pa.BufferReader(text),
             csv.ReadOptions(column_names=columns, use_threads=False, block_size=len(text) + 1),
             csv.ParseOptions(newlines_in_values=True),
@@ -160,7 +192,11 @@ def _parse(records: pa.Array, columns: Sequence[str], schema: pa.Schema, file: s
         )
     except pa.ArrowInvalid as error:
         raise ValueError(f"A record in {file} does not fit its header. {error}") from None
-    for batch in parsed.to_batches():
-        found = dict(zip(columns, batch.columns))
+
+
+def _padded(rows: pa.Table, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows in ``schema``, with nulls for the columns that they lack."""
+    for batch in filter(len, rows.to_batches()):
+        found = dict(zip(rows.column_names, batch.columns))
         arrays = [found[field.name] if field.name in found else pa.nulls(len(batch), field.type) for field in schema]
         yield pa.RecordBatch.from_arrays(arrays, schema=schema)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossframe import runtime
 from lossframe.operators import deliveries
+from lossframe.sources.csv_files import read_set_aside
 from lossframe.sources.delivery_log import DeliveryLog
-from lossframe.sources.tables import read_table
+from lossframe.sources.tables import parse_csv_claims, read_table
 from lossframe.sources.upserts import KeyedTable
 from lossframe.sources.versions import Versions, output_root
 
@@ -27,6 +28,15 @@ def quarantined_lines(spark: SparkSession, data_dir: str, output_dir: str | None
     return _load(spark, data_dir, output_dir).rejected().drop("delivered_at")
 
 
+def rejected_csv_records(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """Parse CSV files of claims on disk, and list the malformed records with the reason, for their sender to correct.
+
+    Records may span lines. The sound ones are kept as ``parsed_claims``, and a rerun parses only new files.
+    """
+    store = output_dir and f"{output_dir}/parsed_claims"
+    return read_set_aside(spark, parse_csv_claims(spark, csv_path, store, set_aside=True))
+
+
 def merge_claim_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert delivered new and corrected claims into a stored copy of the book of settled claims.
 

@@ -30,13 +30,16 @@ def score_open_claims(
         return artifacts.write_table(_predicted(spark, data_dir, model_dir), f"{folder}/predictions")
 
 
-def score_from_csv(spark: SparkSession, csv_path: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_from_csv(
+    spark: SparkSession, csv_path: str, model_dir: str, output_dir: str | None = None, set_aside: bool = False
+) -> DataFrame:
     """Predict and save the size of the open claims in a headed CSV file, or a folder of them, beside their notes.
 
     The claims are kept as the typed table ``parsed_claims``. A rerun parses them again only if a file has changed, and
-    scores them again only if they or the model have.
+    scores them again only if they or the model have. With ``set_aside`` a malformed record does not fail the job;
+    ``rejected_csv_records`` lists those that were left out.
     """
-    parsed = parse_csv_claims(spark, csv_path, output_dir and f"{output_dir}/parsed_claims")
+    parsed = parse_csv_claims(spark, csv_path, output_dir and f"{output_dir}/parsed_claims", set_aside)
 
     def score(folder: str) -> None:
         claims = csv_files.read_parsed(spark, parsed)

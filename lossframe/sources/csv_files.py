@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from lossframe.functions import csv_text
 from lossframe.functions import sql_text as sql
 from lossframe.operators import wide
 from lossframe.operators.ranking import with_places
-from lossframe.sources import files
-from lossframe.sources.csv_records import CsvFiles, read_records
+from lossframe.sources import arrivals, files
+from lossframe.sources.csv_records import CsvFiles, read_records, read_rejections
 from lossframe.sources.versions import Version, Versions
 
 # Fields that mean "no value", quoted or not.
@@ -23,7 +24,26 @@ MISSING_TOKENS = (*csv_text.MISSING_TOKENS, "n/a")
 
 _INFINITY = r"(?i)\A[+-]?inf(?:inity)?\z"
 _FIRST_ROWS = 100
-_TYPES_FILE = "_types.json"
+_WIDENING = ("bigint", "double", "string")
+_CONTENTS_FILE = "_contents.json"
+
+
+class _Contents(NamedTuple):
+    """What a version of a parsed table holds. ``parts`` names the versions with its records, itself last."""
+
+    request: str
+    state: arrivals.State | None
+    parts: list[str]
+    types: dict[str, str]
+    has_rows: bool
+
+    @classmethod
+    def of(cls, spark: SparkSession, parsed: Version) -> _Contents:
+        stored = cls(**json.loads(files.read_text(spark, f"{parsed.path}/{_CONTENTS_FILE}")))
+        return stored._replace(state=arrivals.State(*stored.state))
+
+    def folders(self, parsed: Version) -> list[str]:
+        return [f"{parsed.path.rpartition('/')[0]}/{name}" for name in self.parts]
 
 
 def read_claims(
@@ -32,6 +52,7 @@ def read_claims(
     schema: T.StructType | str | None = None,
     known_types: Mapping[str, str] | None = None,
     store: str | None = None,
+    set_aside: bool = False,
 ) -> DataFrame:
     """Read headed CSV files, with tokens such as NA as null. Many tasks share each large file.
 
@@ -40,12 +61,14 @@ def read_claims(
     type of each column that is not in ``known_types`` is inferred from all its values.
 
     The files are parsed into Parquet under ``store``, or else in the shared folder, and the result is read from
-    there. A later call, also of another application, parses them again only if one was added, removed or rewritten.
+    there. A later call, also of another application, parses only the files that have arrived since, and puts their new
+    columns last. It parses all again if one was removed or rewritten, or was added with an older time.
 
-    A value that does not fit its type fails the read; to set bad lines aside instead, pass :func:`read_file_lines` to
-    :mod:`lossframe.operators.deliveries`.
+    A record with the wrong number of fields, or with a value that does not fit a given type, fails the read. With
+    ``set_aside`` it is left out instead, and kept for :func:`read_set_aside`. A quote that is never closed fails the
+    read in any case, as it leaves open where the later records begin.
     """
-    return read_parsed(spark, parse_claims(spark, path, schema, known_types, store))
+    return read_parsed(spark, parse_claims(spark, path, schema, known_types, store, set_aside))
 
 
 def parse_claims(
@@ -54,31 +77,41 @@ def parse_claims(
     schema: T.StructType | str | None = None,
     known_types: Mapping[str, str] | None = None,
     store: str | None = None,
+    set_aside: bool = False,
 ) -> Version:
     """The stored table behind :func:`read_claims`. It stays the same version for as long as the files do."""
     path, given = str(path), dict(known_types or {})
     if schema is not None:
         struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         given = {field.name: field.dataType.simpleString() for field in struct}
+    request, now = (path, given, schema is None, set_aside), arrivals.state(spark, path)
+    versions = Versions(spark, store or runtime.lasting_folder(spark, "parsed-csv", request))
 
     def build(folder: str) -> None:
-        source = CsvFiles(spark, path)
+        earlier = _still_valid(spark, versions.latest(), path, repr(request))
+        source = CsvFiles(spark, path, arrivals.between(earlier.state, now), list(earlier.types))
         types = {name: given.get(name, "string") for name in (source.columns if schema is None else given)}
-        stored = source.write(folder, [_typed(name, kind) for name, kind in types.items()])
-        # One value that is no number settles a column as text, so only the others have to be read to their ends.
-        at_first = _infer_types(stored.limit(_FIRST_ROWS), [name for name in types if name not in given])
-        types |= _infer_types(stored, [name for name, kind in at_first.items() if kind != "string"])
-        files.write_text(spark, f"{folder}/{_TYPES_FILE}", json.dumps(types))
+        cast = "TRY_CAST" if set_aside else "CAST"
+        typed = [f"{cast}({_present(name)} AS {kind}) AS {sql.identifier(name)}" for name, kind in types.items()]
+        stored = source.write(folder, typed, _first_misfit(types) if set_aside else None)
+        has_rows = not stored.isEmpty()
+        types |= _widened_types(earlier, stored if has_rows else None, [name for name in types if name not in given])
+        parts = [*earlier.parts, folder.rpartition("/")[2]]
+        contents = _Contents(repr(request), now, parts, types, earlier.has_rows or has_rows)
+        files.write_text(spark, f"{folder}/{_CONTENTS_FILE}", json.dumps(contents._asdict()))
 
-    request = path, given, schema is None
-    root = store or runtime.lasting_folder(spark, "parsed-csv", request)
-    return Versions(spark, root).made_from((request, files.fingerprint(spark, path)), build)
+    return versions.made_from((request, now), build)
 
 
 def read_parsed(spark: SparkSession, parsed: Version) -> DataFrame:
-    types = json.loads(files.read_text(spark, f"{parsed.path}/{_TYPES_FILE}"))
-    casts = [f"CAST({sql.identifier(name)} AS {kind})" for name, kind in types.items()]
-    return read_records(spark, parsed.path).selectExpr(*casts)
+    contents = _Contents.of(spark, parsed)
+    casts = [f"CAST({sql.identifier(name)} AS {kind})" for name, kind in contents.types.items()]
+    return read_records(spark, *contents.folders(parsed)).selectExpr(*casts)
+
+
+def read_set_aside(spark: SparkSession, parsed: Version) -> DataFrame:
+    """The ``file``, ``reason``, first bad ``column_name`` and whole text of each ``record`` that was left out."""
+    return read_rejections(spark, *_Contents.of(spark, parsed).folders(parsed))
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -98,9 +131,43 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_id", F.col("place").alias("line_no"), "delivered_at", "raw_line")
 
 
-def _typed(name: str, kind: str) -> str:
+def _still_valid(spark: SparkSession, latest: Version | None, path: str, request: str) -> _Contents:
+    """The contents of the latest version if the files have only been added to since, and otherwise empty ones."""
+    if latest and files.exists(spark, f"{latest.path}/{_CONTENTS_FILE}"):
+        contents = _Contents.of(spark, latest)
+        if contents.request == request and arrivals.has_only_grown(spark, path, contents.state):
+            return contents
+    return _Contents(request, None, [], {}, False)
+
+
+def _present(name: str) -> str:
     field, tokens = sql.identifier(name), ", ".join(map(sql.text, MISSING_TOKENS))
-    return f"CAST(IF({field} IN ({tokens}), NULL, {field}) AS {kind}) AS {field}"
+    return f"IF({field} IN ({tokens}), NULL, {field})"
+
+
+def _first_misfit(types: Mapping[str, str]) -> str:
+    """SQL for the name of the first field whose value does not fit its type, or null."""
+    misfits = [
+        f"IF({_present(name)} IS NOT NULL AND TRY_CAST({_present(name)} AS {kind}) IS NULL, {sql.text(name)}, NULL)"
+        for name, kind in types.items()
+        if kind != "string"
+    ]
+    return f"coalesce({', '.join([*misfits, sql.text(None)])})"
+
+
+def _widened_types(earlier: _Contents, added: DataFrame | None, columns: Sequence[str]) -> dict[str, str]:
+    """The types that all values of these columns suggest together, for which only the ``added`` rows are read."""
+    # A new column has gaps in the earlier rows, if there are any, and so cannot be one of integers.
+    if earlier.has_rows or added is None:
+        types = {name: earlier.types.get(name, "double") for name in columns}
+    else:
+        types = dict.fromkeys(columns, "bigint")
+    if added is not None:
+        # One value that is no number settles a column as text, so only the others have to be read to their ends.
+        for rows in (added.limit(_FIRST_ROWS), added):
+            found = _infer_types(rows, [name for name, kind in types.items() if kind != "string"])
+            types |= {name: max(kind, types[name], key=_WIDENING.index) for name, kind in found.items()}
+    return types
 
 
 def _infer_types(fields: DataFrame, columns: Sequence[str]) -> dict[str, str]:

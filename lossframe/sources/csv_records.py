@@ -20,8 +20,9 @@ import json
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
@@ -38,58 +39,74 @@ _MAX_BOUNDARIES = 500_000
 _MIN_SPLIT_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
 
-_EDGE, _PART = "_csv_edge", "_csv_part"
-_RECORDS, _EDGES, _SCHEMA_FILE = f"{_PART}=records", f"{_PART}=edges", "_schema.json"
-_EDGE_TYPE = from_arrow_type(csv_splits.EDGE)
+_EDGE, _SOURCE, _REJECTION, _PART = "_csv_edge", "_csv_source", "_csv_rejection", "_csv_part"
+_RECORDS, _EDGES, _REJECTED = f"{_PART}=records", f"{_PART}=edges", f"{_PART}=rejected"
+_SCHEMA_FILE = "_schema.json"
+_REJECTION_TYPE = "STRUCT<file: STRING, reason: STRING, column_name: STRING, record: STRING>"
 
 
 class CsvFiles:
     """The headed UTF-8 CSV files at ``path``, after the first pass over them.
 
     Columns are matched by name, and those that a file lacks are null. Blank lines and empty files are skipped. A file
-    that ends inside quotes, a repeated column name and a record with the wrong number of fields are errors.
+    that ends inside quotes and a repeated column name are errors.
+
+    ``chosen``, a condition on ``_metadata``, picks some of the files. ``columns`` come first, even if no file has them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._callers_session, self._spark = spark, runtime.session_with(spark, _fixed_splits(spark, path))
-        self._lines = self._spark.read.text(path, lineSep="\n").select(
+    def __init__(self, spark: SparkSession, path: str, chosen: Column | None = None, columns: Sequence[str] = ()):
+        chosen = F.lit(True) if chosen is None else chosen
+        self._callers_session, self._spark = spark, runtime.session_with(spark, _fixed_splits(spark, path, chosen))
+        lines = self._spark.read.text(path, lineSep="\n").where(chosen)
+        self._lines = lines.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.col("value").cast("binary").alias("line"),
         )
         self.splits = runtime.checkpoint(_with_start_states(_summaries(self._lines)))
         self._layouts = _layouts(self.splits)
-        self.columns = list(dict.fromkeys(name for names in self._layouts.values() for name in names))
+        self.columns = list(dict.fromkeys(chain(columns, *self._layouts.values())))
         if not self.columns:
             raise ValueError(f"No file at {path} has a header.")
 
-    def write(self, folder: str, expressions: Sequence[str] = ()) -> DataFrame:
-        """Store all records as a Parquet table under the new ``folder``, and return it as :func:`read_records` does.
+    def write(self, folder: str, expressions: Sequence[str] = (), bad_column: str | None = None) -> DataFrame:
+        """Store the records as a Parquet table under the new ``folder``, and return it as :func:`read_records` does.
 
         ``expressions`` are SQL for the columns to store, in terms of the fields as text. The default is all fields.
+
+        A record with the wrong number of fields is an error, unless ``bad_column`` is given: SQL for the name of a
+        field that makes a record unusable, or null. Both kinds of record are then kept for :func:`read_rejections`.
         """
         numbered = {name: f"field_{number}" for number, name in enumerate(self.columns)}
         layouts = {header: [numbered[name] for name in names] for header, names in self._layouts.items()}
         schema = T.StructType([T.StructField(name, T.StringType()) for name in numbered.values()])
-        schema.add("edge", _EDGE_TYPE)
+        schema.add("edge", from_arrow_type(csv_splits.EDGE))
+        names, stored = [*self.columns, _EDGE], [*(expressions or map(identifier, self.columns)), _EDGE]
+        part = F.when(F.isnotnull(_EDGE), "edges")
+        if bad_column:
+            schema.add("source", from_arrow_type(csv_splits.SOURCE))
+            names.append(_SOURCE)
+            stored.append(f"{_rejection(bad_column)} AS {_REJECTION}")
+            part = part.when(F.isnotnull(_REJECTION), "rejected")
 
         def parsed(rows: DataFrame, kernel: Callable) -> DataFrame:
             fields = rows.mapInArrow(partial(kernel, layouts=layouts, schema=to_arrow_schema(schema)), schema)
-            return fields.toDF(*self.columns, _EDGE).selectExpr(*(expressions or map(identifier, self.columns)), _EDGE)
+            return fields.toDF(*names).selectExpr(*stored).withColumn(_PART, part.otherwise("records"))
 
         within = parsed(self._lines_with_states(), csv_splits.parse_splits)
-        part = F.when(F.isnull(_EDGE), "records").otherwise("edges")
-        within.withColumn(_PART, part).write.partitionBy(_PART).parquet(folder)
+        within.write.partitionBy(_PART).parquet(folder)
 
         if files.exists(self._spark, f"{folder}/{_EDGES}"):
             edges = self._spark.read.schema(within.select(_EDGE).schema).parquet(f"{folder}/{_EDGES}")
             crossing = parsed(_stitched(edges.select(f"{_EDGE}.*")), csv_splits.parse_stitched)
-            crossing.write.mode("append").parquet(f"{folder}/{_RECORDS}")
-        files.write_text(self._spark, f"{folder}/{_RECORDS}/{_SCHEMA_FILE}", within.drop(_EDGE).schema.json())
+            crossing.write.mode("append").partitionBy(_PART).parquet(folder)
+        files.make_folder(self._spark, f"{folder}/{_REJECTED}")
+        columns = within.drop(_EDGE, _REJECTION, _PART).schema
+        files.write_text(self._spark, f"{folder}/{_RECORDS}/{_SCHEMA_FILE}", columns.json())
         return read_records(self._callers_session, folder)
 
     def _lines_with_states(self) -> DataFrame:
-        layout = F.array_position(F.array(*map(F.lit, self._layouts)), F.col("header")) - 1
+        layout = F.array_position(F.array(*map(F.lit, self._layouts)).cast("array<binary>"), F.col("header")) - 1
         later = self.splits.where("offset > 0").select(
             F.xxhash64("file").alias("file_id"), "offset", "inside", "origin", layout.cast("int").alias("layout")
         )
@@ -97,23 +114,39 @@ class CsvFiles:
         return lines.join(F.broadcast(later), ["file_id", "offset"], "left").drop("file_id")
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The table that :meth:`CsvFiles.write` stored."""
-    schema = T.StructType.fromJson(json.loads(files.read_text(spark, f"{folder}/{_RECORDS}/{_SCHEMA_FILE}")))
-    return spark.read.schema(schema).parquet(f"{folder}/{_RECORDS}")
+def read_records(spark: SparkSession, *folders: str) -> DataFrame:
+    """The tables that :meth:`CsvFiles.write` stored, as one with the columns of the last."""
+    schema = T.StructType.fromJson(json.loads(files.read_text(spark, f"{folders[-1]}/{_RECORDS}/{_SCHEMA_FILE}")))
+    return spark.read.schema(schema).parquet(*[f"{folder}/{_RECORDS}" for folder in folders])
+
+
+def read_rejections(spark: SparkSession, *folders: str) -> DataFrame:
+    """What was set aside there: ``file``, ``reason``, ``column_name`` and the ``record`` as it stood in the file.
+
+    The reason is 'field_count', which names no column, or 'bad_value'.
+    """
+    stored = spark.read.schema(f"{_REJECTION} {_REJECTION_TYPE}")
+    return stored.parquet(*[f"{folder}/{_REJECTED}" for folder in folders]).select(f"{_REJECTION}.*")
+
+
+def _rejection(bad_column: str) -> str:
+    """SQL that is null for a sound record. One that does not fit its header has only null fields."""
+    reason = f"IF({_SOURCE}.fits, 'bad_value', 'field_count')"
+    details = f"CAST(struct({_SOURCE}.file, {reason}, {bad_column}, {_SOURCE}.text) AS {_REJECTION_TYPE})"
+    return f"IF(NOT {_SOURCE}.fits OR {bad_column} IS NOT NULL, {details}, NULL)"
 
 
-def _fixed_splits(spark: SparkSession, path: str) -> dict[str, int]:
+def _fixed_splits(spark: SparkSession, path: str, chosen: Column) -> dict[str, int]:
     """Settings under which both passes get the same splits, also if executors come or go between them."""
-    total = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0] or 0
+    total = spark.read.format("binaryFile").load(path).where(chosen).agg(F.sum("length")).first()[0] or 0
     per_core = max(math.ceil(total / spark.sparkContext.defaultParallelism), _MIN_SPLIT_BYTES)
     usual = runtime.bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
     return {
         "spark.sql.files.maxPartitionBytes": max(min(usual, per_core), math.ceil(total / _MAX_BOUNDARIES)),
         "spark.sql.files.minPartitionNum": 1,
         "spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES,
-        # Records and edges are then written side by side without being sorted apart.
-        "spark.sql.maxConcurrentOutputFileWriters": 3,
+        # Records, edges and rejections are then written side by side without being sorted apart.
+        "spark.sql.maxConcurrentOutputFileWriters": 4,
     }
 
 

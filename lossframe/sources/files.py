@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,8 +23,17 @@ def size(spark: SparkSession, path: str) -> int:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Hex digits that change when a file under ``path`` is added, removed or rewritten. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
-    return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"
+    return listing(spark, path).agg(F.hex(listing_hash())).first()[0] or "0"
+
+
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every data file under ``path``."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+
+
+def listing_hash() -> Column:
+    """Aggregate over a :func:`listing`, in any order."""
+    return F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

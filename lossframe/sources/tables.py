@@ -55,9 +55,9 @@ def claims_path(spark: SparkSession, folder: str, name: str = "claims") -> str:
     return csv if not files.exists(spark, parquet) and files.exists(spark, csv) else parquet
 
 
-def parse_csv_claims(spark: SparkSession, path: str, store: str | None = None) -> Version:
-    """Claims from a CSV file or folder as a stored table, which is made anew only when the files have changed."""
-    return csv_files.parse_claims(spark, path, known_types=_CSV_TYPES, store=store)
+def parse_csv_claims(spark: SparkSession, path: str, store: str | None = None, set_aside: bool = False) -> Version:
+    """Claims from a CSV file or folder as a stored table, which gets a new version only when the files have changed."""
+    return csv_files.parse_claims(spark, path, known_types=_CSV_TYPES, store=store, set_aside=set_aside)
 
 
 def read_csv_claims(spark: SparkSession, path: str) -> DataFrame:
