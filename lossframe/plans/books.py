@@ -2,10 +2,14 @@
 
 Judging estimates means gathering them by claim and joining them with the losses. On a book neither step shuffles a row,
 so it pays off from the second such job on. Every job of :mod:`lossframe.plans.accuracy` takes one as its data folder.
+
+Where files have only been added to the two tables, the book's next version shuffles and stores just their rows, and
+refers to the versions before it for the rest.
 """
 
 from __future__ import annotations
 
+import json
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +17,16 @@ from pyspark.sql import functions as F
 
 from lossframe import runtime
 from lossframe.plans import accuracy
-from lossframe.sources import files
-from lossframe.sources.buckets import bucket_count, write_bucketed
+from lossframe.sources import arrivals, files
+from lossframe.sources.buckets import Layout, bucket_count, extend_bucketed, is_bucketed, not_yet_stored, write_bucketed
 from lossframe.sources.tables import claims_path, read_table, table_path
 from lossframe.sources.versions import Versions, output_root
 
+# Each extension gives every bucket one more file to open, so after this many the book is stored whole again.
+MAX_EXTENSIONS = 31
+
 _TABLES = ("claims", "claim_estimates")
+_STATES_FILE = "_made_from.json"
 
 
 def bucket_claim_book(
@@ -26,7 +34,8 @@ def bucket_claim_book(
 ) -> DataFrame:
     """Store claims and their distinct estimates so that they join without a shuffle, and count what each table holds.
 
-    The book is published as ``claim_book``, and made anew only when a file of either table has changed.
+    The book is published as ``claim_book``, and extended by the files that have arrived since. It is made anew if a
+    file has been removed or rewritten, or if the columns or the number of buckets have changed.
     """
     book = _claim_book(spark, data_dir, output_dir, buckets)
 
@@ -53,13 +62,47 @@ def bucketed_model_residuals(
 
 
 def _claim_book(spark: SparkSession, data_dir: str, output_dir: str | None, buckets: int | None) -> str:
-    paths = [claims_path(spark, data_dir, name) for name in _TABLES]
-    buckets = buckets or bucket_count(sum(files.size(spark, path) for path in paths))
+    paths = {name: claims_path(spark, data_dir, name) for name in _TABLES}
+    now = {name: arrivals.state(spark, path) for name, path in paths.items()}
+    buckets = buckets or bucket_count(sum(files.size(spark, path) for path in paths.values()))
+    versions = Versions(spark, output_root(spark, output_dir, "claim_book"))
+
+    def store(name: str, folder: str, book: str | None, before: arrivals.State | None) -> None:
+        rows, may_repeat = read_table(spark, data_dir, name), name == "claim_estimates"
+        if _is_plain_parquet(spark, paths[name]):
+            rows = rows.where(arrivals.between(before, now[name]))
+        elif before:
+            rows = rows.limit(0)
+        if before:
+            earlier = table_path(book, name)
+            extend_bucketed(not_yet_stored(rows, earlier) if may_repeat else rows, table_path(folder, name), earlier)
+        else:
+            write_bucketed(rows.distinct() if may_repeat else rows, table_path(folder, name), buckets)
 
     def build(folder: str) -> None:
-        claims, estimates = (read_table(spark, data_dir, name) for name in _TABLES)
-        tables = zip(_TABLES, (claims, estimates.distinct()))
-        runtime.concurrently(spark, *[partial(write_bucketed, df, table_path(folder, n), buckets) for n, df in tables])
-
-    made_from = buckets, [files.fingerprint(spark, path) for path in paths]
-    return Versions(spark, output_root(spark, output_dir, "claim_book")).made_from(made_from, build).path
+        book = (latest := versions.latest()) and latest.path
+        held = {name: book and _extensible_state(spark, data_dir, name, book, buckets, now[name]) for name in _TABLES}
+        runtime.concurrently(spark, *[partial(store, name, folder, book, held[name]) for name in _TABLES])
+        files.write_text(spark, f"{folder}/{_STATES_FILE}", json.dumps({paths[name]: now[name] for name in _TABLES}))
+
+    return versions.made_from((buckets, paths, now), build).path
+
+
+def _extensible_state(
+    spark: SparkSession, data_dir: str, name: str, book: str, buckets: int, now: arrivals.State
+) -> arrivals.State | None:
+    """The state of a table's files that ``book`` holds, if adding to that gives what storing the table anew would."""
+    path, states = claims_path(spark, data_dir, name), f"{book}/{_STATES_FILE}"
+    held = files.exists(spark, states) and json.loads(files.read_text(spark, states)).get(path)
+    layout = Layout.of(spark, table_path(book, name))
+    columns = read_table(spark, data_dir, name).schema.toNullable().toDDL()
+    if not held or (layout.buckets, layout.columns) != (buckets, columns) or len(layout.earlier) >= MAX_EXTENSIONS:
+        return None
+    before = arrivals.State(*held)
+    grown = before == now or (_is_plain_parquet(spark, path) and arrivals.has_only_grown(spark, path, before))
+    return before if grown else None
+
+
+def _is_plain_parquet(spark: SparkSession, path: str) -> bool:
+    """Only then do a table's rows come straight from the files at its path, so that their times can pick them."""
+    return path.endswith(".parquet") and not is_bucketed(spark, path)

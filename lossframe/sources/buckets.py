@@ -3,6 +3,9 @@
 Groupings on the key, and joins between such tables with equally many buckets, then need no shuffle. Spark learns of
 buckets only from its catalog. The layout is therefore kept with the files, and whichever session reads them enters
 them in its own catalog as an external table. No metastore is needed.
+
+A table may extend an earlier one. It then holds only the added rows, and the catalog is given the earlier folders as
+further partitions. Spark reads a bucket's files from all partitions in one task, so there is still no shuffle.
 """
 
 from __future__ import annotations
@@ -10,24 +13,34 @@ from __future__ import annotations
 import json
 import math
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lossframe.functions.sql_text import identifier
 from lossframe.sources import files
 
 _LAYOUT_FILE = "_buckets.json"
+_FOLDER_NO = "_folder_no"
 
 _BUCKET_BYTES = 128 << 20
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 1 << 16
 
 
 class Layout(NamedTuple):
+    """``earlier`` has the folders of the tables that this one extends, oldest first."""
+
     key: str
     buckets: int
     columns: str
+    earlier: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> Layout:
+        return cls(**json.loads(files.read_text(spark, f"{path}/{_LAYOUT_FILE}")))
 
 
 def bucket_count(n_bytes: int) -> int:
@@ -41,32 +54,68 @@ def is_bucketed(spark: SparkSession, path: str) -> bool:
 
 def write_bucketed(df: DataFrame, path: str, buckets: int, key: str = "id") -> None:
     """Store ``df`` in a new folder, with one file per bucket. All rows of a key share a task, so merge copies first."""
-    layout = Layout(key, buckets, df.schema.toNullable().toDDL())
-    files.write_text(df.sparkSession, f"{path}/{_LAYOUT_FILE}", json.dumps(layout._asdict()))
-    append_bucketed(df, path)
+    _create(df, path, Layout(key, buckets, df.schema.toNullable().toDDL()))
+
+
+def extend_bucketed(df: DataFrame, path: str, earlier: str) -> None:
+    """Store ``df`` in a new folder as a table that also has the rows at ``earlier``, which stays as and where it is."""
+    layout = Layout.of(df.sparkSession, earlier)
+    _create(df, path, layout._replace(earlier=[*layout.earlier, _location(df.sparkSession, earlier)]))
 
 
 def append_bucketed(df: DataFrame, path: str) -> None:
     """Add rows, whose columns are matched by name. Only they are shuffled; each bucket gets one more file."""
-    layout, name = _in_catalog(df.sparkSession, path)
+    layout = Layout.of(df.sparkSession, path)._replace(earlier=())
+    name = _in_catalog(df.sparkSession, path, layout)
     typed = df.to(df.sparkSession.table(name).schema)
     typed.repartition(layout.buckets, identifier(layout.key)).write.insertInto(name)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    _, name = _in_catalog(spark, path)
+    layout = Layout.of(spark, path)
+    for folder in layout.earlier:
+        if not is_bucketed(spark, folder):
+            raise FileNotFoundError(f"The table at {path} extends the one at {folder}, which is gone.")
+    name = _in_catalog(spark, path, layout)
     spark.catalog.refreshTable(name)
-    return spark.table(name)
+    return spark.table(name).drop(_FOLDER_NO)
+
 
+def not_yet_stored(df: DataFrame, path: str) -> DataFrame:
+    """The distinct rows of ``df`` that the table at ``path`` lacks. That table is read but not shuffled.
 
-def _in_catalog(spark: SparkSession, path: str) -> tuple[Layout, str]:
-    """The layout, and the name under which the session now knows the table."""
-    layout = Layout(**json.loads(files.read_text(spark, f"{path}/{_LAYOUT_FILE}")))
-    location = unquote(files.make_folder(spark, path)).replace("\\", "\\\\").replace("'", "\\'")
-    name = f"spark_catalog.default.lossframe_{uuid.uuid5(uuid.NAMESPACE_URL, repr((location, layout))).hex}"
-    key = identifier(layout.key)
+    Keys must not be null. Each may have any number of copies, but only a few distinct rows.
+    """
+    key, buckets, *_ = Layout.of(df.sparkSession, path)
+    stored = read_bucketed(df.sparkSession, path)
+    # A join on all columns would not use the buckets, so rows are gathered by key and compared as lists.
+    rows = F.collect_list(F.struct(*[identifier(name) for name in stored.columns if name != key]))
+    known = stored.groupBy(identifier(key)).agg(rows.alias("_known"))
+    distinct = df.to(stored.schema).distinct().repartition(buckets, identifier(key))
+    met = distinct.groupBy(identifier(key)).agg(rows.alias("_arrived")).join(known.hint("merge"), key, "left")
+    return met.select(identifier(key), F.inline(F.coalesce(F.array_except("_arrived", "_known"), "_arrived")))
+
+
+def _create(df: DataFrame, path: str, layout: Layout) -> None:
+    files.write_text(df.sparkSession, f"{path}/{_LAYOUT_FILE}", json.dumps(layout._asdict()))
+    append_bucketed(df, path)
+
+
+def _in_catalog(spark: SparkSession, path: str, layout: Layout) -> str:
+    """The name under which the session now knows the table."""
+    folders = [*layout.earlier, _location(spark, path)]
+    places = ["LOCATION '" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'" for folder in folders]
+    name = f"spark_catalog.default.lossframe_{uuid.uuid5(uuid.NAMESPACE_URL, json.dumps([folders, layout])).hex}"
+    key, partitions = identifier(layout.key), f"PARTITIONED BY ({_FOLDER_NO} INT)" if layout.earlier else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({layout.columns}) USING parquet "
-        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {layout.buckets} BUCKETS LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {name} ({layout.columns}) USING parquet {partitions} "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {layout.buckets} BUCKETS {places[-1]}"
     )
-    return layout, name
+    if layout.earlier:
+        added = [f"PARTITION ({_FOLDER_NO} = {number}) {place}" for number, place in enumerate(places)]
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+    return name
+
+
+def _location(spark: SparkSession, path: str) -> str:
+    return unquote(files.make_folder(spark, path))
