@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Sequence
+from statistics import median
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,7 @@ REPEAT_WINDOW = 8
 
 # No rule counts as cheaper than this, since timing cannot tell smaller costs apart.
 _CLOCK_NOISE_SECONDS = 0.01
+_TIMINGS = 3
 
 
 def _count_duplicate_lines(text: Column, words: Column) -> Column:
@@ -121,13 +123,21 @@ def plan_cascade(
 
     # One row per combination of outcomes. This run also warms the executors up for the timed ones.
     combinations = sample.select(outcomes(rules).alias("outcomes")).groupBy("outcomes").count().collect()
-    overhead = seconds([])
-    costs = [max(seconds([rule]) - overhead, _CLOCK_NOISE_SECONDS) for rule in rules]
-    steps = order_rules(rules, costs, combinations)
+    steps = order_rules(rules, measure_costs(rules, seconds), combinations)
     log.info("Cascade: %s", ", ".join(f"{s.rule.name} ({s.selectivity:.1%}, {s.seconds:.2f} s)" for s in steps))
     return steps
 
 
+def measure_costs(rules: Sequence[Rule], seconds: Callable[[Sequence[Rule]], float]) -> list[float]:
+    """What each rule adds to a job without rules, by the medians of several timings.
+
+    The rules take turns, so that a pause of the cluster spoils one timing of a few rules rather than all of one.
+    """
+    jobs = [[], *([rule] for rule in rules)]
+    overhead, *medians = map(median, zip(*[[seconds(job) for job in jobs] for _ in range(_TIMINGS)]))
+    return [max(cost - overhead, _CLOCK_NOISE_SECONDS) for cost in medians]
+
+
 def order_rules(
     rules: Sequence[Rule], costs: Sequence[float], combinations: Sequence[tuple[Sequence[bool], int]]
 ) -> list[Step]:

@@ -70,6 +70,11 @@ def test_rules_are_ordered_by_further_rejections_per_cost():
     assert [step.selectivity for step in steps] == [0.5, 0.1, 1.0, 0, 0]
 
 
+def test_a_pause_during_the_timings_changes_no_cost():
+    timings = iter([1, 3, 1.5, 60, 60, 60, 1, 3, 1.5])
+    assert quality_rules.measure_costs(quality_rules.RULES[:2], lambda chosen: next(timings)) == [2, 0.5]
+
+
 def test_the_cascade_stops_at_the_first_rejection(spark):
     trap = Rule("trap", lambda signal: F.raise_error(signal("n_words").cast("string")).isNull())
     judged = quality_rules.judge(documents(spark, [(1, "short")]), [AS_LISTED[0], Step(trap, 0, 0)])
