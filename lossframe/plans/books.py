@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from lossframe import runtime
 from lossframe.plans import accuracy
 from lossframe.sources import arrivals, files
-from lossframe.sources.buckets import Layout, bucket_count, extend_bucketed, is_bucketed, not_yet_stored, write_bucketed
+from lossframe.sources.buckets import Layout, buckets_for, extend_bucketed, is_bucketed, not_yet_stored, write_bucketed
 from lossframe.sources.tables import claims_path, read_table, table_path
-from lossframe.sources.versions import Versions, output_root
+from lossframe.sources.versions import Version, Versions, output_root
 
 # Each extension gives every bucket one more file to open, so after this many the book is stored whole again.
 MAX_EXTENSIONS = 31
@@ -64,8 +64,8 @@ def bucketed_model_residuals(
 def _claim_book(spark: SparkSession, data_dir: str, output_dir: str | None, buckets: int | None) -> str:
     paths = {name: claims_path(spark, data_dir, name) for name in _TABLES}
     now = {name: arrivals.state(spark, path) for name, path in paths.items()}
-    buckets = buckets or bucket_count(sum(files.size(spark, path) for path in paths.values()))
     versions = Versions(spark, output_root(spark, output_dir, "claim_book"))
+    buckets = buckets or _fitting_buckets(spark, data_dir, versions.latest())
 
     def store(name: str, folder: str, book: str | None, before: arrivals.State | None) -> None:
         rows, may_repeat = read_table(spark, data_dir, name), name == "claim_estimates"
@@ -88,6 +88,14 @@ def _claim_book(spark: SparkSession, data_dir: str, output_dir: str | None, buck
     return versions.made_from((buckets, paths, now), build).path
 
 
+def _fitting_buckets(spark: SparkSession, data_dir: str, latest: Version | None) -> int:
+    """A book that has only just outgrown its buckets keeps them, so that it can still be extended."""
+    stored_bytes = sum(files.size(spark, claims_path(spark, data_dir, name)) for name in _TABLES)
+    wanted = buckets_for(*[read_table(spark, data_dir, name) for name in _TABLES], stored_bytes=stored_bytes)
+    held = latest and Layout.of(spark, table_path(latest.path, "claims")).buckets
+    return held if held == wanted // 2 else wanted
+
+
 def _extensible_state(
     spark: SparkSession, data_dir: str, name: str, book: str, buckets: int, now: arrivals.State
 ) -> arrivals.State | None:

@@ -75,3 +75,19 @@ def test_a_table_whose_earlier_rows_are_gone_is_refused(spark, tmp_path):
     Path(tmp_path, "_buckets.json").write_text(json.dumps(layout._asdict()))
     with pytest.raises(FileNotFoundError, match="which is gone"):
         buckets.read_bucketed(spark, str(tmp_path))
+
+
+def deliver_wide_claims(spark, folder, first, end):
+    """They take next to nothing in Parquet, and 488 bytes each in memory."""
+    claims = spark.range(first, end, numPartitions=1).selectExpr("id", *[f"'A' AS cat{n}" for n in range(1, 31)])
+    claims.write.parquet(table_path(folder, "claims"), "append")
+    deliver_estimates(spark, folder, [(first, "baseline", 9.0)])
+
+
+def test_a_book_is_extended_until_it_needs_more_than_twice_its_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "_BUCKET_BYTES", 100_000)
+    monkeypatch.setattr(buckets, "_MIN_BUCKETS", 1)
+    for first, end, expected in [(0, 300, (2, [0, 0])), (300, 600, (2, [1, 1])), (600, 1_200, (8, [0, 0]))]:
+        deliver_wide_claims(spark, tmp_path, first, end)
+        book, extends = updated_book(spark, tmp_path, n_buckets=None)
+        assert (buckets.Layout.of(spark, table_path(book, "claims")).buckets, extends) == expected
