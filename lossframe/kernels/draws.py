@@ -74,4 +74,4 @@ def merged_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         totals = totals + batch["totals"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0)
         n_claims += batch["n_claims"].to_numpy().sum()
     key = {name: batch[name][:1] for name in ("group", "correlation")}
-    yield pa.record_batch({**key, "n_claims": [n_claims], "totals": [totals]})
+    yield pa.record_batch({**key, "n_claims": [n_claims], "totals": pa.array([totals], batch["totals"].type)})

@@ -32,7 +32,12 @@ TRIALS = 10_000
 _MIN_DRAWS_PER_TASK = 2_000_000
 _MAX_DRAWS_PER_TASK = 2_000_000_000
 _MAX_MERGED_AT_ONCE = 256
-_TOTALS = "correlation double, n_claims bigint, totals array<double>"
+
+# A portfolio stays in one task unless it has more than this part of a task's claims.
+_MAX_TASK_SHARE = 1 / 16
+
+# Spark sorts a list without boxing its numbers only if it cannot hold nulls.
+_TOTALS = T.ArrayType(T.DoubleType(), containsNull=False)
 
 _log = logging.getLogger(__name__)
 
@@ -99,17 +104,18 @@ def simulate_totals(
 ) -> DataFrame:
     """Per portfolio and correlation between the claims' errors: n_claims, and totals, an array with one per trial.
 
-    Claims are dealt to tasks in equal ranges, so a large portfolio is shared by many. Each task adds its
-    claims' draws into one array per portfolio, and only those arrays are shuffled: no more of them than there
-    are portfolios plus tasks, and those of many tasks are merged in two levels. Independent errors (correlation 0)
-    give the thinnest tail.
+    Each task adds its claims' draws into one array per portfolio. A small portfolio is drawn by one task, and its
+    array is never shuffled. The claims of large ones are dealt out in equal ranges, and only their arrays are
+    shuffled: a few per task, however many portfolios there are, and those of many tasks are merged in two levels.
+    Independent errors (correlation 0) give the thinnest tail.
     """
     if not all(0 <= correlation <= 1 for correlation in correlations):
         raise ValueError(f"Correlations must lie between 0 and 1: {correlations}.")
     group = F.struct(*by) if by else F.struct(F.lit(0).alias("_book"))
     claims = runtime.checkpoint(claims)
     inputs = claims.select(group.alias("group"), *errors.inputs(key))
-    schema = T.StructType([inputs.schema["group"], *T.StructType.fromDDL(_TOTALS)])
+    schema = T.StructType([inputs.schema["group"]]).add("correlation", "double").add("n_claims", "long")
+    schema.add("totals", _TOTALS)
     add_up = partial(
         draws.partial_totals,
         schema=to_arrow_schema(schema),
@@ -117,12 +123,28 @@ def simulate_totals(
         correlations=correlations,
         shared_stream=errors.seed,
     )
-    tasks, deal_out = _tasks(claims, errors), inputs.repartitionByRange if by else inputs.repartition
-    totals = deal_out(tasks, "group", "stream").sortWithinPartitions("group", "stream").mapInArrow(add_up, schema)
-    if tasks > _MAX_MERGED_AT_ONCE:
-        lanes = totals.withColumn("lane", F.spark_partition_id() % math.isqrt(tasks))
-        totals = lanes.groupBy("group", "correlation", "lane").applyInArrow(draws.merged_totals, schema)
-    totals = totals.groupBy("group", "correlation").applyInArrow(draws.merged_totals, schema)
+    tasks = _tasks(claims, errors)
+
+    def added_up(dealt: DataFrame) -> DataFrame:
+        return dealt.sortWithinPartitions("group", "stream").mapInArrow(add_up, schema)
+
+    def merged(parts: DataFrame) -> DataFrame:
+        if tasks > _MAX_MERGED_AT_ONCE:
+            lanes = parts.withColumn("lane", F.spark_partition_id() % math.isqrt(tasks))
+            parts = lanes.groupBy("group", "correlation", "lane").applyInArrow(draws.merged_totals, schema)
+        return parts.groupBy("group", "correlation").applyInArrow(draws.merged_totals, schema)
+
+    if tasks == 1:
+        totals = added_up(inputs.repartition(1))
+    elif not by:
+        totals = merged(added_up(inputs.repartition(tasks, "group", "stream")))
+    else:
+        is_large = F.col("count") > _MAX_TASK_SHARE * runtime.measured_size(claims).rows / tasks
+        large = runtime.checkpoint(inputs.groupBy("group").count().where(is_large).select("group"))
+        whole, shared = (inputs.join(F.broadcast(large), "group", how) for how in ("anti", "semi"))
+        totals = added_up(whole.repartition(tasks, "group"))
+        if runtime.measured_size(large).rows:
+            totals = totals.union(merged(added_up(shared.repartitionByRange(tasks, "group", "stream"))))
     return totals.select("group.*", "correlation", "n_claims", "totals").drop("_book")
 
 

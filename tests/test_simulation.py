@@ -11,7 +11,8 @@ from lossframe.operators import risk, simulation, stress
 from lossframe.operators.simulation import ErrorModel
 from lossframe.plans import inputs, predictions, reserving
 from lossframe.sources.versions import Versions
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, rows_of, settings, table
+from tests.test_plans import shuffled_rows
 
 ERRORS = ErrorModel(mu=0.1, sigma=0.6)
 FEW_TRIALS = ErrorModel(mu=0.1, sigma=0.6, trials=51)
@@ -190,3 +191,13 @@ def test_many_small_tasks_are_merged_in_two_levels_to_the_same_totals(spark, mon
     monkeypatch.setattr(simulation, "_MAX_MERGED_AT_ONCE", 4)
     (merged,) = simulation.simulate_totals(claims, FEW_TRIALS).collect()
     assert merged.n_claims == 200 and merged.totals == approx(expected.totals)
+
+
+def test_the_totals_of_small_portfolios_are_not_shuffled(spark, monkeypatch):
+    claims = spark.range(600).selectExpr("id", "IF(id < 200, NULL, id DIV 2) AS portfolio", "7D AS pred_log")
+    expected = simulation.simulate_totals(claims, FEW_TRIALS, ["portfolio"]).collect()
+    monkeypatch.setattr(simulation, "_MAX_DRAWS_PER_TASK", 10_200)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        totals = simulation.simulate_totals(claims, FEW_TRIALS, ["portfolio"])
+        assert sum(rows for _, rows in shuffled_rows(totals)) == 600 + 3
+    assert_same_rows(totals.collect(), expected)
