@@ -36,7 +36,9 @@ def with_features(requests: DataFrame, categorical: Sequence[str], numeric: Sequ
 
     doubtful = F.when(F.isnull("features"), F.col("payload"))
     ordinary = with_ordinary_features(requests, categorical, numeric)
-    return ordinary.withColumn("features", F.coalesce("features", parse_strictly(doubtful)))
+    # Spark would push a later filter below these steps, copying the parser into it for every feature. It cannot push
+    # one below a generator.
+    return ordinary.withColumn("features", F.explode(F.array(F.coalesce("features", parse_strictly(doubtful)))))
 
 
 def with_ordinary_features(requests: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
