@@ -18,3 +18,7 @@ def scored(spark):
 
 def test_daily_routing_parses_each_payload_once(scored):
     assert plan_of(requests.daily_routing(scored)).count("from_json(") == 1
+
+
+def test_the_reserve_ledger_parses_each_payload_once(scored):
+    assert plan_of(requests.current_reserves(scored)).count("from_json(") == 1
