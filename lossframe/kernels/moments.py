@@ -47,6 +47,16 @@ def by_fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from (_as_row(fold, moments) for fold, moments in found.items())
 
 
+def of_claims(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The moments of a partition's ``cats``, ``conts`` and ``log_loss``, as a single fold."""
+    found = None
+    for batch in filter(len, batches):
+        new = Moments.of(np.column_stack([matrix(batch["cats"]), matrix(batch["conts"]), batch["log_loss"].to_numpy()]))
+        found = found.merged(new) if found else new
+    if found:
+        yield _as_row(0, found)
+
+
 def merge_fold(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the moments of one fold as they arrive."""
     yield _as_row(key[0].as_py(), reduce(Moments.merged, (own for batch in batches for own in unpack(batch))))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql import types as T
 
 from lossframe import runtime
 from lossframe.functions import sql_text as sql
+from lossframe.kernels import moments
 from lossframe.models.training_data import as_vectors
 from lossframe.operators.encoding import MAX_FEATURES, Layout
 from lossframe.operators.one_hot import Indicators
@@ -23,6 +26,7 @@ INTERCEPT = "intercept"
 _RIDGE = 1e-11
 _MAX_COEFFICIENTS = 10_000_000
 _MAX_ITERATIONS = 5_000
+_TERMS_PER_SUM = 16
 
 
 @dataclass(frozen=True)
@@ -39,17 +43,35 @@ class LinearModel:
         return runtime.local_table(spark, self.weights.items(), "term string, weight double")
 
     def log_prediction(self, encoder: Layout) -> Column:
-        total = sql.double(self.weights.get(INTERCEPT, 0.0))
+        terms = [sql.double(self.weights.get(INTERCEPT, 0.0))]
         for inputs, names in (("cats", encoder.categorical), ("conts", encoder.numeric)):
-            weights = sql.array((sql.double(self.weights.get(name, 0.0)) for name in names), "DOUBLE")
-            terms = f"zip_with({inputs}, {weights}, (x, weight) -> x * weight)"
-            total = f"aggregate({terms}, {total}, (so_far, term) -> so_far + term)"
-        return F.expr(total)
+            terms += [f"get({inputs}, {i}) * {sql.double(self.weights.get(name, 0.0))}" for i, name in enumerate(names)]
+        # Spelled out, the sum is compiled, which a lambda is not. The brackets keep the expression shallow.
+        while len(terms) > 1:
+            terms = [f"({' + '.join(terms[i : i + _TERMS_PER_SUM])})" for i in range(0, len(terms), _TERMS_PER_SUM)]
+        return F.expr(terms[0])
 
 
 def fit_linear(train: DataFrame, encoder: Layout) -> LinearModel:
-    """Fit log_loss of encoded claims, with an intercept. They are read twice, so should be stored."""
-    coefficients = _least_squares(as_vectors(train, encoder), len(encoder.features))
+    """Fit log_loss of encoded claims, with an intercept.
+
+    One pass gives the normal equations. Only where they overflow, or there are no claims, is the fit left to MLlib.
+    """
+    lanes = math.isqrt(runtime.task_count(train.sparkSession))
+    summed = (
+        train.select("cats", "conts", "log_loss")
+        .mapInArrow(moments.of_claims, moments.MOMENTS)
+        .withColumn("lane", F.spark_partition_id() % lanes)
+        .groupBy("fold", "lane")
+        .applyInArrow(moments.merge_fold, moments.MOMENTS)
+        .groupBy("fold")
+        .applyInArrow(moments.merge_fold, moments.MOMENTS)
+    )
+    found = next(moments.unpack(summed.toArrow()), None)
+    if found and np.isfinite(found.scatter).all():
+        coefficients = _solved(found)
+    else:
+        coefficients = _least_squares(as_vectors(train, encoder), len(encoder.features))
     return LinearModel(dict(zip((INTERCEPT, *encoder.features), coefficients, strict=True)))
 
 
@@ -72,6 +94,17 @@ def fit_one_hot_linear(train: DataFrame, indicators: Indicators) -> DataFrame:
     return named.unionByName(others, allowMissingColumns=True)
 
 
+def _solved(train: moments.Moments) -> list[float]:
+    """The intercept and the weights, of which a constant feature's is 0. The target is the last column."""
+    gram, products = train.scatter[:-1, :-1], train.scatter[:-1, -1]
+    used, weights = np.flatnonzero(gram.diagonal()), np.zeros(len(gram))
+    if deviation := math.sqrt(train.scatter[-1, -1] / train.n):
+        scale = np.sqrt(gram.diagonal()[used])
+        correlations = gram[np.ix_(used, used)] / np.outer(scale, scale) + np.eye(len(used)) * _RIDGE / deviation
+        weights[used] = np.linalg.solve(correlations, products[used] / scale) / scale
+    return [float(train.mean[-1] - train.mean[:-1] @ weights), *weights.tolist()]
+
+
 def _least_squares(vectors: DataFrame, width: int) -> list[float]:
     """The intercept and the weights; all 0 if there is nothing to learn from.
 

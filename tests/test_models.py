@@ -259,3 +259,16 @@ def test_spot_checks_grade_a_few_settled_claims(spark, small_tables):
     all_claims = score_claims(read_table(spark, small_tables, "claims"), *artifacts.load_scorer(spark, small_tables))
     assert len(checks) == 5
     assert {(row.id, row.estimate) for row in checks} < set(rows_of(all_claims, "id", "pred"))
+
+
+def test_least_squares_reads_the_claims_once_and_agrees_with_mllib(spark, encoder, planted):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    model = fit_linear(planted.mapInArrow(counted, planted.schema), encoder)
+    assert seen.value == 1_500
+    assert list(model.weights.values()) == approx(linear._least_squares(as_vectors(planted, encoder), 3), rel=1e-8)
