@@ -47,3 +47,9 @@ def test_an_oversized_parameter_table_is_refused_rather_than_cut(spark):
 def test_any_text_survives_being_written_as_sql(spark):
     texts = ["A", "", "it's", "back\\slash", "${env:HOME}", "two\nlines", "𝐀", None]
     assert spark.range(1).select(F.expr(sql.array(map(sql.text, texts), "STRING"))).first()[0] == texts
+
+
+def test_a_derived_session_takes_over_core_settings_that_a_builder_has_changed(spark, tmp_path):
+    changed = spark.newSession()
+    changed._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", str(tmp_path))
+    assert runtime.session_with(changed, {}).conf.get("spark.checkpoint.dir") == str(tmp_path)
