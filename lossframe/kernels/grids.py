@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
 from collections.abc import Iterable
 from statistics import NormalDist
 
@@ -15,6 +16,11 @@ CELLS = "low double, high double, below double, up_to double"
 _POINTS_PER_DEVIATION = 32
 _MAX_POINTS = 1 << 19
 
+# Up to the larger sigma a loss that cannot reach 0 has a deviation below its mean. Under the smaller, rounding shows.
+_MIN_SHAPE_SIGMA, _MAX_SHAPE_SIGMA = 0.01, 0.83
+_SHAPE_CENTER = 8.0
+_MAX_SHAPES = 512
+
 # The chance at either end that is moved in to the outermost point that is kept.
 _TAIL = 1e-9
 _Z_OF_TAIL = -NormalDist().inv_cdf(_TAIL)
@@ -22,6 +28,9 @@ _Z_OF_TAIL = -NormalDist().inv_cdf(_TAIL)
 _Z = np.linspace(-6.5, 8.5, 8_192)
 _Z_MASSES = np.exp(-_Z * _Z / 2) / np.exp(-_Z * _Z / 2).sum()
 
+# Lengths without large prime factors, which the transform handles as fast as powers of two.
+_FAST_LENGTHS = sorted(odd << bits for odd in (1, 3, 5, 9, 15, 25, 27, 45) for bits in range(_MAX_POINTS.bit_length()))
+
 
 class Grid:
     """The chance ``masses[i]`` of the loss ``origin + i * step``."""
@@ -36,18 +45,20 @@ class Grid:
 
     def __add__(self, other: Grid) -> Grid:
         """The sum of independent losses. Its step follows its deviation, so large sums need no more points."""
-        width = np.ptp(self.values) + np.ptp(other.values)
+        width = (self.values[-1] - self.values[0]) + (other.values[-1] - other.values[0])
         step = _step(self.mean + other.mean, np.hypot(self.deviation, other.deviation), width)
-        left, right = (_shared_out(grid.values, grid.masses, step) for grid in (self, other))
-        points = len(left) + len(right) - 1
-        padded = 1 << points.bit_length()
-        masses = np.fft.irfft(np.fft.rfft(left, padded) * np.fft.rfft(right, padded), padded)[:points]
-        return _trimmed(self.origin + other.origin, step, masses.clip(0))
+        sides = [_shared_out(grid.values, grid.masses, step) for grid in ([self] if other is self else [self, other])]
+        points = len(sides[0]) + len(sides[-1]) - 1
+        padded = _FAST_LENGTHS[bisect_left(_FAST_LENGTHS, points)]
+        spectra = [np.fft.rfft(side, padded) for side in sides]
+        masses = np.fft.irfft(spectra[0] * spectra[-1], padded)[:points]
+        return _trimmed(self.origin + other.origin, step, np.maximum(masses, 0))
 
 
 def lognormal(center: float, sigma: float) -> Grid:
     """max(exp(center + sigma * z) - 1, 0) for a standard Normal z."""
-    values, kept = (np.expm1(center + sigma * z).clip(0) for z in (_Z, _Z.clip(max=_Z_OF_TAIL)))
+    values = np.maximum(np.expm1(center + sigma * _Z), 0)
+    kept = np.minimum(values, max(np.expm1(center + sigma * _Z_OF_TAIL), 0))
     step = _step(*_mean_and_deviation(kept, _Z_MASSES), np.ptp(kept))
     return _trimmed(kept[0] + _Z_MASSES @ (values - kept), step, _shared_out(kept, _Z_MASSES, step))
 
@@ -61,6 +72,22 @@ def repeated(grid: Grid, n: int) -> Grid:
     return added_up(parts)
 
 
+def class_total(center: float, sigma: float, n: int, shapes: dict[tuple[float, int], Grid]) -> Grid:
+    """The sum of ``n`` such :func:`lognormal` losses.
+
+    Where none can reach the floor at 0 and deviations set every step, the center only scales and shifts the grid. One
+    that is kept in ``shapes`` then serves the classes of all sizes.
+    """
+    if min(center, _SHAPE_CENTER) + sigma * _Z[0] <= 0 or not _MIN_SHAPE_SIGMA <= sigma <= _MAX_SHAPE_SIGMA:
+        return repeated(lognormal(center, sigma), n)
+    if (sigma, n) not in shapes:
+        if len(shapes) >= _MAX_SHAPES:
+            shapes.clear()
+        shapes[sigma, n] = repeated(lognormal(_SHAPE_CENTER, sigma), n)
+    shape, scale = shapes[sigma, n], np.exp(center - _SHAPE_CENTER)
+    return Grid((shape.origin + n) * scale - n, shape.step * scale, shape.masses)
+
+
 def added_up(grids: Iterable[Grid]) -> Grid:
     """The narrowest two are added first, so that few are ever put on points that are coarse for them."""
     heap = sorted(grids)
@@ -69,10 +96,10 @@ def added_up(grids: Iterable[Grid]) -> Grid:
     return heap[0]
 
 
-def convolve_classes(classes: pa.Table) -> pa.Table:
+def convolve_classes(classes: pa.Table, shapes: dict[tuple[float, int], Grid]) -> pa.Table:
     """The grid of the total of some classes of a ``group``, each of ``n`` claims with a ``center`` and ``sigma``."""
     rows = classes.select(["center", "sigma", "n"]).to_pylist()
-    total = added_up(repeated(lognormal(row["center"], row["sigma"]), row["n"]) for row in rows)
+    total = added_up(class_total(row["center"], row["sigma"], row["n"], shapes) for row in rows)
     grid = {"origin": [total.origin], "step": [total.step], "masses": [total.masses]}
     return pa.table({"group": classes["group"][:1], **grid})
 
@@ -101,10 +128,13 @@ def _shared_out(values: np.ndarray, masses: np.ndarray, step: float) -> np.ndarr
     """The masses of ascending values, each divided between the points on its two sides so as to keep the mean."""
     if not step:
         return np.ones(1)
-    upper_share, lower = np.modf((values - values[0]) / step)
-    lower = lower.astype(np.int64)
-    moved_up = np.bincount(lower, masses * upper_share)
-    return np.append(np.bincount(lower, masses) - moved_up, 0) + np.append(0, moved_up)
+    places = (values - values[0]) / step
+    lower = places.astype(np.int64)
+    moved_up = np.bincount(lower, masses * (places - lower))
+    shared = np.bincount(lower, masses, len(moved_up) + 1)
+    shared[:-1] -= moved_up
+    shared[1:] += moved_up
+    return shared
 
 
 def _trimmed(origin: float, step: float, masses: np.ndarray) -> Grid:
@@ -112,5 +142,6 @@ def _trimmed(origin: float, step: float, masses: np.ndarray) -> Grid:
     masses = masses / masses.sum()
     up_to = masses.cumsum()
     first, last = up_to.searchsorted([_TAIL, 1 - _TAIL])
-    kept = np.diff(up_to[first:last], prepend=0, append=1)
+    bounds = np.concatenate([[0], up_to[first:last], [1]])
+    kept = bounds[1:] - bounds[:-1]
     return Grid(origin + step * (masses @ np.arange(len(masses)) - kept @ np.arange(len(kept))), step, kept)

@@ -62,12 +62,14 @@ def loss_distribution(claims: DataFrame, errors: ErrorModel, by: Sequence[str] =
     def with_group(columns: str) -> T.StructType:
         return T.StructType([grouped.schema["group"], *T.StructType.fromDDL(columns)])
 
+    # Each task gets a copy of its own to fill.
+    shapes = {}
     return (
         grouped.where("fits")
         .withColumn("part", F.ceil(place / _CLASSES_PER_PART))
         .repartition(tasks, "group", "part")
         .groupBy("group", "part")
-        .applyInArrow(grids.convolve_classes, with_group(grids.GRID))
+        .applyInArrow(lambda part: grids.convolve_classes(part, shapes), with_group(grids.GRID))
         .repartition(tasks, "group")
         .groupBy("group")
         .applyInArrow(grids.convolve_to_cells, with_group(grids.CELLS))
