@@ -118,7 +118,7 @@ class LinearSeverity(_Stage, Estimator):
     DECLARED = _TARGET
 
     def _fit(self, dataset: DataFrame) -> LinearSeverityModel:
-        train = runtime.checkpoint(_labelled(dataset, self.getOrDefault("target")))
+        train = _labelled(dataset, self.getOrDefault("target"))
         return LinearSeverityModel(fit_linear(train, _layout(dataset)))
 
 
