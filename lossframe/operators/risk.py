@@ -7,6 +7,7 @@ the columns that identify a portfolio. Totals are read more than once, so pass t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ CONFIDENCE_LEVELS = (75, 90, 95, 99)
 RESERVE_LEVEL = 95
 CAPITAL_LEVEL = 99
 
+_MIN_SCENARIOS_PER_TASK, _MAX_SCENARIOS_PER_TASK = 50_000, 500_000
+
 # Planning scenarios and the percentile of the total that each stands for.
 SCENARIOS = {
     "Best Case": 10,
@@ -297,11 +300,15 @@ def loss_density(totals: DataFrame, by: Sequence[str] = (), bins: int = 80) -> D
 
 def claim_intervals(draws: DataFrame, claim: Sequence[str] = ("id",), bounds: Sequence[float] = INTERVAL) -> DataFrame:
     """Per claim: n_trials, and two percentiles of its amounts as ci_low and ci_high. Cleans ``draws`` itself."""
+    # Scenarios shrink so much in a shuffle that Spark, which goes by those bytes, would have a task sort millions.
+    n_rows = draws.count()
+    busy = runtime.task_count(draws.sparkSession, useful=n_rows / _MIN_SCENARIOS_PER_TASK)
+    tasks = max(busy, math.ceil(n_rows / _MAX_SCENARIOS_PER_TASK))
     described = by_group_size(
         draws,
         claim,
         # For claims of few rows, one shuffle serves both to merge the copies and to sort.
-        lambda small: describe_small(clean_scenarios(small.repartition(*claim)), "amount", claim, bounds),
+        lambda small: describe_small(clean_scenarios(small.repartition(tasks, *claim)), "amount", claim, bounds),
         lambda large: describe_large(runtime.checkpoint(clean_scenarios(large)), "amount", claim, bounds),
     )
     low, high = bounds

@@ -108,3 +108,11 @@ def test_a_stored_profile_gives_every_measure_without_ranking_again(spark, any_l
     check(reserves, lambda v: [(np.percentile(v, 95) - 5, tail(v, 99)[2])])
     scenarios = profile.scenario_table(sums).select("book", "pct", "per_claim")
     check(scenarios, lambda v: [(pct, np.percentile(v, pct) / 2) for pct in risk.SCENARIOS.values()])
+
+
+def test_more_scenarios_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(risk, "_MAX_SCENARIOS_PER_TASK", 101)
+    draws = spark.range(2_020).selectExpr("id % 20 AS id", "id DIV 20 AS trial", "id DIV 20 AS amount")
+    intervals = risk.claim_intervals(draws)
+    assert intervals.rdd.getNumPartitions() == 20
+    assert rows_of(intervals) == [(claim, 101, 5, 95) for claim in range(20)]
