@@ -1,6 +1,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lossframe.operators import deliveries
 from lossframe.sources import artifacts, csv_files, files
@@ -112,3 +113,19 @@ def test_lines_of_a_file_keep_their_numbers_when_many_tasks_read_it(spark, tmp_p
         lines = csv_files.read_file_lines(spark, str(tmp_path))
     claims = deliveries.parse_claims(deliveries.data_lines(lines), deliveries.file_headers(lines))
     assert rows_of(claims, "id", "line_no") == [(number, number) for number in range(2, 2_000)]
+
+
+def test_splits_are_written_without_sorting_their_rows(spark, tmp_path, monkeypatch):
+    rows, plans = spark.range(10).selectExpr("id", "IF(id % 5 = 0, 'test', 'train') AS split"), []
+    save = DataFrameWriter.save
+
+    def recording(writer, path):
+        save(writer, path)
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore()
+        plans.append(runs.executionsList(runs.executionsCount() - 1, 1).head().physicalPlanDescription())
+
+    monkeypatch.setattr(DataFrameWriter, "save", recording)
+    artifacts.write_splits(rows, f"{tmp_path}/splits")
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    assert rows_of(artifacts.read_splits(spark, f"{tmp_path}/splits")) == rows_of(rows)
