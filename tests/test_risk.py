@@ -116,3 +116,10 @@ def test_more_scenarios_are_sorted_by_more_tasks(spark, monkeypatch):
     intervals = risk.claim_intervals(draws)
     assert intervals.rdd.getNumPartitions() == 20
     assert rows_of(intervals) == [(claim, 101, 5, 95) for claim in range(20)]
+
+
+def test_coverage_keeps_the_small_tasks_of_its_intervals(spark, monkeypatch):
+    monkeypatch.setattr(risk, "_MAX_SCENARIOS_PER_TASK", 101)
+    draws = spark.range(2_020).selectExpr("id % 20 AS id", "id DIV 20 AS trial", "id DIV 20 AS amount")
+    coverage = risk.interval_coverage(risk.claim_intervals(draws).selectExpr("*", "double(id) AS loss"))
+    assert ", 20), REPARTITION_BY_NUM" in plan_of(coverage) and coverage.first().coverage_pct == 75
