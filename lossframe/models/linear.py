@@ -43,7 +43,8 @@ class LinearModel:
         return runtime.local_table(spark, self.weights.items(), "term string, weight double")
 
     def log_prediction(self, encoder: Layout) -> Column:
-        terms = [sql.double(self.weights.get(INTERCEPT, 0.0))]
+        # This lambda never runs. It keeps the sum out of whole-stage code, one method too long for the JVM to compile.
+        terms = [f"aggregate(slice(conts, 1, 0), {sql.double(self.weights.get(INTERCEPT, 0.0))}, (start, x) -> start)"]
         for inputs, names in (("cats", encoder.categorical), ("conts", encoder.numeric)):
             terms += [f"get({inputs}, {i}) * {sql.double(self.weights.get(name, 0.0))}" for i, name in enumerate(names)]
         # Spelled out, the sum is compiled, which a lambda is not. The brackets keep the expression shallow.
