@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from lossframe import runtime
 from lossframe.plans import accuracy
 from lossframe.sources import arrivals, files
-from lossframe.sources.buckets import Layout, buckets_for, extend_bucketed, is_bucketed, not_yet_stored, write_bucketed
+from lossframe.sources.buckets import (
+    Layout,
+    buckets_for,
+    extend_bucketed,
+    is_bucketed,
+    not_yet_stored,
+    split_bytes,
+    write_bucketed,
+)
 from lossframe.sources.tables import claims_path, read_table, table_path
 from lossframe.sources.versions import Version, Versions, output_root
 
@@ -70,6 +78,8 @@ def _claim_book(spark: SparkSession, data_dir: str, output_dir: str | None, buck
     def store(name: str, folder: str, book: str | None, before: arrivals.State | None) -> None:
         rows, may_repeat = read_table(spark, data_dir, name), name == "claim_estimates"
         if _is_plain_parquet(spark, paths[name]):
+            splits = {"spark.sql.files.maxPartitionBytes": split_bytes(rows, files.size(spark, paths[name]))}
+            rows = read_table(runtime.session_with(spark, splits), data_dir, name)
             rows = rows.where(arrivals.between(before, now[name]))
         elif before:
             rows = rows.limit(0)
