@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lossframe import runtime
 from lossframe.functions import sql_text as sql
-from tests.support import table
+from tests.support import plan_of, table
 
 
 def test_a_checkpoint_is_reliable_measured_and_made_once(spark):
@@ -53,3 +53,13 @@ def test_a_derived_session_takes_over_core_settings_that_a_builder_has_changed(s
     changed = spark.newSession()
     changed._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", str(tmp_path))
     assert runtime.session_with(changed, {}).conf.get("spark.checkpoint.dir") == str(tmp_path)
+
+
+def test_rows_without_a_key_are_spread_evenly_without_a_sort(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(20_000 * cores, numPartitions=1).selectExpr("int(NULL) AS id", "rand(1) `a.b`", "map(1, 2) m")
+    rows.write.parquet(f"{tmp_path}/rows")
+    spread = runtime.spread(spark.read.parquet(f"{tmp_path}/rows"))
+    assert "RoundRobin" not in plan_of(spread)
+    sizes = [n for _, n in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sizes == pytest.approx([20_000] * cores, rel=0.05) and sum(sizes) == 20_000 * cores
