tail_risk_allocation: merge copies and add up trials in one shuffle

Symptom: The job shuffled over five times the bytes it read, and looked up a table with a row per portfolio and trial, which past the broadcast limit meant shuffling every scenario again.
Evidence: On 4.0 million draws (10 MB) it wrote and read 54 MB of shuffle: 43 to merge copies and 8 for partial trial totals, as merging scattered each trial over all tasks. The largest broadcast was 25 MB.
Fix: Shuffle once by portfolio and trial, merge copies in that sort and carry the trial's total on each row, so only one row per portfolio is looked up. Trials are counted first, and any too large for a task is still merged early and joined.
Effect: at 1 GB of input CPU 397 -> 262 s, shuffle 1.64 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.12 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 407 -> 302 MB; at 6 GB of input CPU 1570 -> 824 s, shuffle 12.33 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.74 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 410 -> 263 s, shuffle 1.63 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 407 -> 302 MB.

@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossframe import runtime
@@ -46,9 +46,34 @@ INTERVAL = (5, 95)
 CALIBRATED = (85, 95)
 
 
-def clean_scenarios(draws: DataFrame) -> DataFrame:
-    """Delivered scenarios with copies merged, and with null and negative amounts as 0."""
-    return draws.withColumn("amount", F.greatest("amount", F.lit(0))).distinct()
+def clean_scenarios(draws: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Delivered scenarios with copies merged, and with null and negative amounts as 0.
+
+    ``within`` names columns whose groups are known to fit a task. Copies are then found by sorting each group, so a
+    later window over the same groups needs no shuffle or sort of its own.
+    """
+    floored = draws.withColumn("amount", F.greatest("amount", F.lit(0)))
+    if not within:
+        return floored.distinct()
+    in_order = Window.partitionBy(*within).orderBy(*[name for name in draws.columns if name not in within])
+    is_first_copy = F.row_number().over(in_order) == F.rank().over(in_order)
+    return floored.withColumn("_first_copy", is_first_copy).where("_first_copy").drop("_first_copy")
+
+
+def scenarios_with_totals(draws: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`clean_scenarios` of whole-number amounts, each with its portfolio's loss in that trial as trial_total.
+
+    One shuffle serves both to merge the copies and to add up a trial. Only trials too large for a task are joined
+    with their totals instead.
+    """
+    # The trial leads because Spark sorts fastest on a first column of many values.
+    trial, total = ["trial", *by], F.sum("amount")
+    return by_group_size(
+        draws,
+        trial,
+        lambda small: clean_scenarios(small, trial).withColumn("trial_total", total.over(Window.partitionBy(*trial))),
+        lambda large: with_group_stats(runtime.checkpoint(clean_scenarios(large)), trial, trial_total=total),
+    )
 
 
 def trial_totals(scenarios: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -188,21 +213,28 @@ def tail_allocation(
 
     A claim's tail_contribution is its mean over the n_tail trials at or above the Value at Risk, and its capital what
     that exceeds its mean_amount over all trials by. A trial in which it has no row counts 0.
+
+    Scenarios that come from :func:`scenarios_with_totals` are spared the join with their trials.
     """
-    totals = runtime.checkpoint(trial_totals(scenarios, by).drop("n_claims"))
-    in_tails = F.array(*[F.col("total") >= _at(level) for level in levels]).alias("in_tail")
-    trials = runtime.checkpoint(with_percentiles(totals, "total", by, levels).select(*by, "trial", "total", in_tails))
+    totals = runtime.checkpoint(trial_totals(scenarios, by).drop("n_claims").withColumnRenamed("total", "trial_total"))
+    if "trial_total" not in scenarios.columns:
+        scenarios = lookup_join(scenarios, totals, [*by, "trial"], "left")
 
     def sums_in_tails(value: Column) -> Column:
-        return F.array(*[F.sum(F.when(F.col("in_tail")[i], value).otherwise(0)) for i in range(len(levels))])
+        return F.array(*[F.sum(F.when(F.col("trial_total") >= _at(level), value).otherwise(0)) for level in levels])
 
-    portfolios = trials.groupBy(*by).agg(
-        F.count("*").alias("n_trials"),
-        sums_in_tails(F.lit(1)).alias("n_tail"),
-        sums_in_tails(F.col("total")).alias("tail_total"),
+    portfolios = runtime.checkpoint(
+        with_percentiles(totals, "trial_total", by, levels)
+        .groupBy(*by)
+        .agg(
+            *[F.max(_at(level)).alias(percentile_name(level)) for level in levels],
+            F.count("*").alias("n_trials"),
+            sums_in_tails(F.lit(1)).alias("n_tail"),
+            sums_in_tails(F.col("trial_total")).alias("tail_total"),
+        )
     )
     claims = (
-        lookup_join(scenarios, trials, [*by, "trial"], "left")
+        lookup_join(scenarios, portfolios, by, "left")
         .groupBy(*by, key)
         .agg(F.sum("amount").alias("amount"), sums_in_tails(F.col("amount")).alias("tail_amount"))
     )

@@ -31,7 +31,8 @@ def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tail_risk_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim's part of its portfolio's tail Value at Risk, to show which claims tie up the capital."""
-    return risk.tail_allocation(runtime.checkpoint(risk.clean_scenarios(_draws(spark, data_dir))), _PORTFOLIO)
+    scenarios = runtime.checkpoint(risk.scenarios_with_totals(_draws(spark, data_dir), _PORTFOLIO))
+    return risk.tail_allocation(scenarios, _PORTFOLIO)
 
 
 def capital_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
